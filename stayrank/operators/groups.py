@@ -155,6 +155,13 @@ def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     return checkpoint(keyed.withColumn("_slice", F.aggregate(steps, F.lit(0), bisect)).drop("_key"))
 
 
+def _with_carry(sliced: DataFrame, carried: DataFrame, parts: list[str]) -> DataFrame:
+    """Join what earlier slices carry over. Only a cut causes a carry, so ``_MAX_SLICES`` bounds the broadcast."""
+    amounts = carried.columns[len(parts) :]
+    joined = sliced.join(F.broadcast(carried.dropna(how="all", subset=amounts)), parts, "left")
+    return joined.selectExpr(*map(quoted, sliced.columns), *amounts)
+
+
 def add_running_totals(
     rows: DataFrame, groups: Groups, order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
@@ -172,7 +179,7 @@ def add_running_totals(
     earlier = over(groups.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carried = {f"_before_{name}": f"sum({name}) {earlier}" for name in amounts}
     offsets = groups.split(sliced)[1].groupBy(*parts).agg(*named(sums))
-    joined = sliced.join(offsets.select(*parts, *named(carried)), parts, "left")
+    joined = _with_carry(sliced, offsets.select(*parts, *named(carried)), parts)
     window = over(parts, order, so_far)
     totals = {name: f"coalesce(_before_{name}, 0) + {sql} {window}" for name, sql in sums.items()}
     return derive(joined, totals).drop("_slice", *carried)
@@ -196,4 +203,4 @@ def add_previous_value(
     carried = ends.selectExpr(*parts, f"lag(_last) {over(groups.keys, ['_slice'])} AS _carried")
     window = over(parts, order)
     previous = f"if(row_number() {window} = 1, _carried, lag({value}) {window})"
-    return derive(sliced.join(carried, parts, "left"), {name: previous}).drop("_slice", "_carried")
+    return derive(_with_carry(sliced, carried, parts), {name: previous}).drop("_slice", "_carried")

@@ -49,10 +49,12 @@ SELECT b.*, count(*) FILTER (x >= bin_start AND (x < bin_end OR bin_no = 49)) AS
 FROM bins b JOIN cells USING (column_name) GROUP BY ALL
 """
 
-COLUMN_SUMMARIES = f"""
-SELECT column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-    min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-    quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-FROM {_cells([name for name, kind in LABELLED_LOG.items() if kind in ("int", "double")])}
-GROUP BY column_name
-"""
+COLUMN_SUMMARIES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+        min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+        quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+    FROM {_cells([name])}"""
+    for name, kind in LABELLED_LOG.items()
+    if kind in ("int", "double")
+)

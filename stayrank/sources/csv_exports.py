@@ -6,6 +6,7 @@ a header), 'malformed' (broken quoting or field count), 'bad_value' or 'accepted
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from stayrank.functions.expressions import (
 )
 from stayrank.operators.joins import lookup
 from stayrank.schema import CSV_LINES, IMPRESSION, MANDATORY, OUTCOMES, ddl
+from stayrank.session import small_table
 
 # A loaded impression has a numeric position; an unreadable one is null and no reason to reject.
 LOADED = {**IMPRESSION, "position": "double"}
@@ -108,9 +110,10 @@ def store_lines(parsed: DataFrame, folder: str) -> None:
     derive(parsed, columns).write.partitionBy("shelf").parquet(folder)
 
 
-def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines that ``store_lines`` wrote to ``folder``."""
-    return spark.read.schema(ddl(_STORED)).parquet(folder)
+def stored_lines(spark: SparkSession, *folders: str) -> DataFrame:
+    """All lines that ``store_lines`` wrote to ``folders``."""
+    parts = [spark.read.schema(ddl(_STORED)).parquet(folder) for folder in folders]
+    return reduce(DataFrame.union, parts) if parts else small_table(spark, [], ddl(_STORED))
 
 
 def accepted(stored: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def number_records(scan: DataFrame) -> DataFrame:
     records = stage(
         scan.selectExpr(
             "*",
-            "_metadata.file_path AS file_name",
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _place",
         )

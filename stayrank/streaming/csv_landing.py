@@ -1,7 +1,5 @@
 """Loading CSV exports as they land, each exactly once, with a ledger entry per file."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.session import small_table
@@ -33,8 +31,7 @@ class ExportLoader:
 
     def lines(self) -> DataFrame:
         """All loaded lines, to pass to ``csv_exports.accepted`` or ``csv_exports.quarantined``."""
-        loads = self._loads.committed().values()
-        return reduce(DataFrame.union, (stored_lines(self._spark, f"{load}/lines") for load in loads))
+        return stored_lines(self._spark, *(f"{load}/lines" for load in self._loads.committed().values()))
 
     def load(self, lines: DataFrame) -> None:
         """Load the lines of whole files, except files that the ledger already lists."""
