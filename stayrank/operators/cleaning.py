@@ -8,7 +8,7 @@ from itertools import compress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, double, finite, flag, named, quoted
+from stayrank.functions.expressions import derive, double, finite, flag, quoted
 from stayrank.operators.quantiles import cut_off, quantile
 from stayrank.schema import IDENTIFIERS, OUTCOMES, columns_of_type, numeric_columns
 
@@ -27,8 +27,10 @@ def nullify_non_finite(table: DataFrame) -> DataFrame:
 
 def fill_missing(table: DataFrame, columns: Sequence[str], fill: float = MISSING_FILL) -> DataFrame:
     """Make ``columns`` doubles in which null, NaN and infinities have become ``fill``."""
-    numbers = {name: finite(f"double({quoted(name)})") for name in columns}
-    return derive(table, {name: f"coalesce({sql}, {double(fill)})" for name, sql in numbers.items()})
+    # One array keeps the generated code of a wide table small enough for the JVM to compile.
+    numbers = ", ".join(f"double({quoted(name)})" for name in columns)
+    table = derive(table, {"_filled": f"transform(array({numbers}), x -> coalesce({finite('x')}, {double(fill)}))"})
+    return derive(table, {name: f"_filled[{place}]" for place, name in enumerate(columns)}).drop("_filled")
 
 
 def stack(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

@@ -26,17 +26,18 @@ def destination_relevance(log: DataFrame) -> DataFrame:
     return log.groupBy(DESTINATION, HOTEL).agg(F.expr(f"max({RELEVANCE}) AS relevance"))
 
 
-def dense_index(table: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the distinct values of ``key`` from 0 in ascending order."""
-    ids = checkpoint(table.select(key).distinct())
-    return derive(add_row_numbers(ids, Groups.of(ids), [key], name), {name: f"{name} - 1"})
+def add_dense_index(table: DataFrame, key: str, name: str, ids_from: DataFrame | None = None) -> DataFrame:
+    """Add the place, from 0, of each row's ``key`` among the distinct keys in ascending order."""
+    ids = checkpoint((table if ids_from is None else ids_from).select(key).distinct())
+    everything = Groups.of(ids)
+    index = derive(add_row_numbers(ids, everything, [key], name), {name: f"{name} - 1"})
+    return lookup(table, index, key, everything.n_rows)
 
 
 def add_matrix_indexes(matrix: DataFrame, row_key: str) -> DataFrame:
     """Add the gapless ``row_index`` and ``col_index`` that sparse matrix libraries expect."""
     matrix = checkpoint(matrix)
-    indexed = lookup(matrix, dense_index(matrix, row_key, "row_index"), row_key)
-    indexed = lookup(indexed, dense_index(matrix, HOTEL, "col_index"), HOTEL)
+    indexed = add_dense_index(add_dense_index(matrix, row_key, "row_index"), HOTEL, "col_index", matrix)
     return indexed.select(row_key, HOTEL, "row_index", "col_index", "relevance")
 
 
@@ -60,17 +61,23 @@ class Embedding:
 
     key: str
     vectors: DataFrame
+    n_vectors: int
     seen_ids: DataFrame
     size: int
 
-    def attach(self, rows: DataFrame, name: str, seen_flag: str | None = None) -> DataFrame:
-        """Add each row's vector as ``name`` and, if asked, whether the fit saw its id."""
-        table = self.vectors.toDF(self.key, name)
-        filled = {name: f"coalesce({name}, array_repeat(0D, {self.size}))"}
-        if seen_flag:
-            table = derive(self.seen_ids, {seen_flag: "true"}).join(table, self.key, "left")
-            filled[seen_flag] = f"{seen_flag} IS NOT NULL"
-        return derive(lookup(rows, table, self.key), filled)
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's vector as ``name``."""
+        rows = lookup(rows, self.vectors.toDF(self.key, name), self.key, self.n_vectors, self.size)
+        return derive(rows, self._zeros(name))
+
+    def attach_with_flag(self, rows: DataFrame, name: str, seen: str) -> DataFrame:
+        """Like ``attach``, and in the same join tell in column ``seen`` whether the fit saw the id."""
+        ids = checkpoint(self.seen_ids)
+        rows = lookup(rows, self.attach(ids, name), self.key, ids.count(), self.size)
+        return derive(rows, {seen: f"{name} IS NOT NULL", **self._zeros(name)})
+
+    def _zeros(self, name: str) -> dict[str, str]:
+        return {name: f"coalesce({name}, array_repeat(0D, {self.size}))"}
 
     def table(self, name: str) -> DataFrame:
         """One row per id that the fit saw, with its vector as ``name``."""
@@ -80,7 +87,7 @@ class Embedding:
 def fit_hotel_factors(log: DataFrame, size: int = EMBEDDING_SIZE) -> Embedding:
     """Latent hotel factors: the right singular vectors of the search-by-hotel matrix."""
     factors = truncated_svd(_cells(search_relevance(_engaged(log)), "srch_id"), size)
-    return Embedding(HOTEL, factors.columns, log.select(HOTEL).distinct(), size)
+    return Embedding(HOTEL, factors.columns, factors.n_columns, log.select(HOTEL).distinct(), size)
 
 
 @dataclass(frozen=True)
@@ -97,8 +104,8 @@ class Affinity:
         cells = _cells(destination_relevance(_engaged(log)), DESTINATION)
         factors = truncated_svd(cells, size, max_rank=hotels.limit(size + 1).count() - 1)
         return cls(
-            Embedding(DESTINATION, factors.rows, log.select(DESTINATION).distinct(), size),
-            Embedding(HOTEL, factors.columns, hotels, size),
+            Embedding(DESTINATION, factors.rows, factors.n_rows, log.select(DESTINATION).distinct(), size),
+            Embedding(HOTEL, factors.columns, factors.n_columns, hotels, size),
         )
 
     def apply(self, rows: DataFrame, flag_seen: bool = False) -> DataFrame:
@@ -106,16 +113,16 @@ class Affinity:
 
         With ``flag_seen``, ``both_seen`` tells whether the fit saw the destination and the hotel.
         """
-        rows = self.destinations.attach(rows, "svd_user", "_place_seen" if flag_seen else None)
-        rows = self.hotels.attach(rows, "svd_hotel", "_hotel_seen" if flag_seen else None)
+        for side, name in ((self.destinations, "svd_user"), (self.hotels, "svd_hotel")):
+            rows = side.attach_with_flag(rows, name, f"_{name}_seen") if flag_seen else side.attach(rows, name)
         products = [f"svd_user[{place}] * svd_hotel[{place}]" for place in range(self.hotels.size)]
         features = {
             "svd_interact": f"array({', '.join(products)})",
             "svd_dot_product": " + ".join(["0D", *products]),
         }
         if flag_seen:
-            features["both_seen"] = "_place_seen AND _hotel_seen"
-        return derive(rows, features).drop("_place_seen", "_hotel_seen")
+            features["both_seen"] = "_svd_user_seen AND _svd_hotel_seen"
+        return derive(rows, features).drop("_svd_user_seen", "_svd_hotel_seen")
 
     def recommend(self, pairs: DataFrame) -> DataFrame:
         """Score distinct (destination, hotel) pairs and rank each destination's hotels."""

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive, named, quoted
-from stayrank.operators.joins import lookup
+from stayrank.operators.joins import join_side, lookup
 from stayrank.sources.storage import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.stayrank.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-_MAX_BROADCAST_GROUPS = 100_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 4_000_000
@@ -56,9 +55,7 @@ class Groups:
         ).first()
         if not n_oversized or not keys:
             return cls(tuple(keys), limit, n_rows, oversized_rows)
-        sizes = checkpoint(sizes.where(large))
-        if n_oversized <= _MAX_BROADCAST_GROUPS:
-            sizes = F.broadcast(sizes)
+        sizes = join_side(checkpoint(sizes.where(large)), n_oversized * len(sizes.columns))
         return cls(tuple(keys), limit, n_rows, oversized_rows, sizes)
 
     def ordinary_only(self) -> "Groups":
@@ -146,13 +143,12 @@ def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     )
     text, n_cuts = cuts.selectExpr("to_json(cuts)", "size(cuts)").first()
     known_cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
-
-    def bisect(place, step):
-        passed = F.try_element_at(known_cuts, place + step) <= F.col("_key")
-        return F.when(passed, place + step).otherwise(place)
-
-    steps = F.lit([2**power for power in reversed(range(max(1, n_cuts.bit_length())))])
-    return checkpoint(keyed.withColumn("_slice", F.aggregate(steps, F.lit(0), bisect)).drop("_key"))
+    keyed = keyed.withColumn("_slice", F.lit(0))
+    for power in reversed(range(n_cuts.bit_length())):
+        further = F.expr(f"_slice + {2**power}")
+        passed = F.try_element_at(known_cuts, further) <= F.col("_key")
+        keyed = keyed.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    return checkpoint(keyed.drop("_key"))
 
 
 def _with_carry(sliced: DataFrame, carried: DataFrame, parts: list[str]) -> DataFrame:

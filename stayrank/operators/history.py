@@ -11,14 +11,16 @@ can be corrected by adding and subtracting.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive, double, named
 from stayrank.functions.outcomes import BOOKED_REVENUE, POSITION_VALUE
 from stayrank.operators.groups import Groups, add_group_aggregates
 from stayrank.operators.joins import lookup
-from stayrank.sources.storage import checkpoint
+from stayrank.schema import ddl
+from stayrank.session import small_table
+from stayrank.sources.storage import checkpoint, list_names
 
 HOTEL, DESTINATION = "prop_id", "srch_destination_id"
 
@@ -41,11 +43,25 @@ TOTALS = {
     "revenue": "sum(coalesce(_revenue, 0D))",
 }
 
-Priors = Mapping[str, float | None]
+# The log-wide means that smoothing and cold-start fallbacks rest on, as aggregates of the totals.
+PRIORS = {
+    "n_rows": "coalesce(sum(n_rows), 0L)",
+    "global_booking_rate": "try_divide(sum(bookings), sum(appearances))",
+    "global_click_rate": "try_divide(sum(clicks), sum(n_click_values))",
+    "global_position_avg": "try_divide(sum(positions), sum(n_positions))",
+    "global_avg_revenue": "try_divide(sum(revenue), sum(n_revenues))",
+}
 
 _PARSED = {"_position": POSITION_VALUE, "_revenue": BOOKED_REVENUE}
-_DESTINATION_TOTALS = ("appearances", "bookings", "clicks")
-_HOTEL_TOTALS = (*_DESTINATION_TOTALS, "positions", "n_revenues", "revenue")
+
+# Per key, the totals that its features need, under the names that they have in a lookup.
+_SUMS = {
+    DESTINATION: {f"_dest_{name}": name for name in ("appearances", "bookings", "clicks")},
+    HOTEL: {f"_hotel_{name}": name for name in ("appearances", "bookings", "clicks", "positions", "n_revenues", "revenue")},
+}
+
+# Up to this many totals, their number is a tight enough bound on the hotels and destinations.
+_FEW_TOTALS = 500_000
 
 
 def outcome_totals(log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION)) -> DataFrame:
@@ -53,135 +69,148 @@ def outcome_totals(log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION)) -
     return derive(log, _PARSED).groupBy(*keys).agg(*named(TOTALS))
 
 
-def priors_of(totals: DataFrame) -> DataFrame:
-    """One row of log-wide means, which smoothing and cold-start fallbacks rest on."""
-    return totals.selectExpr(
-        "coalesce(sum(n_rows), 0L) AS n_rows",
-        "try_divide(sum(bookings), sum(appearances)) AS global_booking_rate",
-        "try_divide(sum(clicks), sum(n_click_values)) AS global_click_rate",
-        "try_divide(sum(positions), sum(n_positions)) AS global_position_avg",
-        "try_divide(sum(revenue), sum(n_revenues)) AS global_avg_revenue",
-    )
+@dataclass(frozen=True)
+class Smoothing:
+    """The formulas that turn a key's sums into features."""
 
+    priors: Mapping[str, float | None]
+    weight: float
 
-def _sums(prefix: str, totals: Sequence[str]) -> dict[str, str]:
-    return {f"{prefix}{name}": f"sum({name})" for name in totals}
+    def prior(self, name: str) -> str:
+        """One of the log-wide means, as a literal."""
+        return double(self.priors[f"global_{name}"])
 
+    def _toward(self, prior: str, total: str, count: str) -> str:
+        weight = double(self.weight)
+        return f"try_divide({total} + {weight} * {prior}, {count} + {weight})"
 
-def _fallbacks(features: Sequence[str], priors: Priors) -> dict[str, str]:
-    """Expressions that fill looked-up ``features`` for hotels without history."""
-    defaults = {
-        "hotel_booking_rate": f"dest_booking_rate, {double(priors['global_booking_rate'])}",
-        "hotel_click_rate": f"dest_click_rate, {double(priors['global_click_rate'])}",
-        "hotel_avg_position": double(priors["global_position_avg"]),
-        "hotel_n_appearances": "0L",
-        "hotel_avg_gross_usd": double(priors["global_avg_revenue"]),
-        "hotel_total_gross_usd": "0D",
-    }
-    return {name: f"coalesce({name}, {defaults[name]})" for name in features}
+    def destination_rates(self) -> dict[str, str]:
+        """Rates that lean on the global ones."""
+        return {
+            "dest_booking_rate": self._toward(self.prior("booking_rate"), "_dest_bookings", "_dest_appearances"),
+            "dest_click_rate": self._toward(self.prior("click_rate"), "_dest_clicks", "_dest_appearances"),
+        }
 
+    def performance(self, booking_prior: str, click_prior: str) -> dict[str, str]:
+        """Hotel rates that lean on the given ones, and a position that leans on the global one."""
+        seen = "_hotel_appearances"
+        return {
+            "hotel_booking_rate": self._toward(booking_prior, "_hotel_bookings", seen),
+            "hotel_click_rate": self._toward(click_prior, "_hotel_clicks", seen),
+            "hotel_avg_position": self._toward(self.prior("position_avg"), "_hotel_positions", seen),
+            "hotel_n_appearances": seen,
+        }
 
-def apply_profiles(
-    rows: DataFrame, hotels: DataFrame, destinations: DataFrame, priors: Priors
-) -> DataFrame:
-    """Add hotel profiles to rows; unseen hotels get their destination's rates, else the priors."""
-    features = (*PERFORMANCE, *REVENUE)
-    rows = lookup(rows, destinations.select(DESTINATION, *DESTINATION_RATES), DESTINATION)
-    rows = lookup(rows, hotels.select(HOTEL, *features), HOTEL)
-    return derive(rows, _fallbacks(features, priors)).drop(*DESTINATION_RATES)
+    def revenue(self) -> dict[str, str]:
+        """A hotel's mean revenue, which leans on the global one, and its total."""
+        total = "if(_hotel_n_revenues = 0, 0D, _hotel_revenue)"
+        return {
+            "hotel_avg_gross_usd": self._toward(self.prior("avg_revenue"), total, "_hotel_n_revenues"),
+            "hotel_total_gross_usd": total,
+        }
 
 
 @dataclass(frozen=True)
 class History:
-    """Outcome totals of a labelled log, and the profiles and encodings that follow from them."""
+    """A labelled log's outcome sums by destination and by hotel, with bounds on their row counts."""
 
-    totals: DataFrame
-    priors: Priors
-    weight: float = PRIOR_WEIGHT
+    sums: Mapping[str, DataFrame]
+    max_rows: Mapping[str, int]
+    smoothing: Smoothing
 
     @classmethod
-    def fit(
-        cls, log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION), weight: float = PRIOR_WEIGHT
-    ) -> "History":
+    def fit(cls, log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION), weight: float = PRIOR_WEIGHT) -> "History":
         """Scan ``log`` once. Hotel performance needs both keys, other figures only their own."""
         return cls.from_totals(checkpoint(outcome_totals(log, keys)), weight)
 
     @classmethod
     def from_totals(cls, totals: DataFrame, weight: float = PRIOR_WEIGHT) -> "History":
         """Start from stored ``outcome_totals``."""
-        return cls(totals, priors_of(totals).first().asDict(), weight)
-
-    def _prior(self, name: str) -> str:
-        return double(self.priors[f"global_{name}"])
-
-    def _smooth(self, total: str, count: str, prior: str) -> str:
-        weight = double(self.weight)
-        return f"try_divide({total} + {weight} * {prior}, {count} + {weight})"
-
-    def _destination_rates(self) -> dict[str, str]:
-        seen = "_dest_appearances"
-        return {
-            "dest_booking_rate": self._smooth("_dest_bookings", seen, self._prior("booking_rate")),
-            "dest_click_rate": self._smooth("_dest_clicks", seen, self._prior("click_rate")),
-        }
-
-    def _performance(self) -> dict[str, str]:
-        seen = "_hotel_appearances"
-        return {
-            "hotel_booking_rate": self._smooth("_hotel_bookings", seen, "dest_booking_rate"),
-            "hotel_click_rate": self._smooth("_hotel_clicks", seen, "dest_click_rate"),
-            "hotel_avg_position": self._smooth("_hotel_positions", seen, self._prior("position_avg")),
-            "hotel_n_appearances": seen,
-        }
+        priors = totals.select(*named({**PRIORS, "n_totals": "count(*)"})).first().asDict()
+        n_totals, keys = priors.pop("n_totals"), [key for key in _SUMS if key in totals.columns]
+        max_rows = {key: n_totals if n_totals <= _FEW_TOTALS else totals.select(key).distinct().count() for key in keys}
+        smoothing, sums = Smoothing(priors, weight), {}
+        for key in keys:
+            aggregates = {name: f"sum({total})" for name, total in _SUMS[key].items()}
+            if DESTINATION in sums:
+                aggregates["modal_destination_id"] = f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION}))"
+            sums[key] = totals.groupBy(key).agg(*named(aggregates))
+        if len(sums) == len(_SUMS):
+            homes = sums[DESTINATION].selectExpr(DESTINATION, *smoothing.destination_rates().values())
+            homes = homes.toDF("modal_destination_id", "_home_booking_rate", "_home_click_rate")
+            sums[HOTEL] = lookup(sums[HOTEL], homes, "modal_destination_id", max_rows[DESTINATION])
+        return cls(sums, max_rows, smoothing)
+
+    def save(self, folder: str) -> None:
+        """Store the history in a new folder."""
+        for key, table in self.sums.items():
+            table.write.parquet(f"{folder}/sums/{key}")
+        constants = {**self.smoothing.priors, "weight": self.smoothing.weight}
+        small_table(table.sparkSession, [constants], ddl(dict.fromkeys(constants, "double"))).write.parquet(f"{folder}/priors")
 
-    def _revenue(self) -> dict[str, str]:
-        paid = "_hotel_n_revenues"
-        total = f"if({paid} = 0, 0D, _hotel_revenue)"
-        return {
-            "hotel_avg_gross_usd": self._smooth(total, paid, self._prior("avg_revenue")),
-            "hotel_total_gross_usd": total,
-        }
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "History":
+        """Read what ``save`` stored."""
+        priors = spark.read.parquet(f"{folder}/priors").first().asDict()
+        sums = {key: spark.read.parquet(f"{folder}/sums/{key}") for key in list_names(spark, f"{folder}/sums")}
+        return cls(sums, {key: table.count() for key, table in sums.items()}, Smoothing(priors, priors.pop("weight")))
 
     def destination_profile(self) -> DataFrame:
         """Each destination's booking and click rates, smoothed toward the global rates."""
-        sums = self.totals.groupBy(DESTINATION).agg(*named(_sums("_dest_", _DESTINATION_TOTALS)))
-        columns = {"dest_count": "_dest_appearances", **self._destination_rates()}
-        return sums.select(DESTINATION, *named(columns))
+        columns = {"dest_count": "_dest_appearances", **self.smoothing.destination_rates()}
+        return self.sums[DESTINATION].select(DESTINATION, *named(columns))
 
     def hotel_profile(self) -> DataFrame:
         """Each hotel's performance and revenue; rates lean on its most frequent destination."""
-        modal = {DESTINATION: f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION}))"}
-        sums = self.totals.groupBy(HOTEL).agg(*named({**modal, **_sums("_hotel_", _HOTEL_TOTALS)}))
-        columns = {"modal_destination_id": DESTINATION, **self._performance(), **self._revenue()}
-        return lookup(sums, self.destination_profile(), DESTINATION).select(HOTEL, *named(columns))
+        columns = {**self.smoothing.performance("_home_booking_rate", "_home_click_rate"), **self.smoothing.revenue()}
+        return self.sums[HOTEL].select(HOTEL, "modal_destination_id", *named(columns))
+
+    def plain_booking_rates(self) -> DataFrame:
+        """Each hotel's unsmoothed booking rate."""
+        return self.sums[HOTEL].selectExpr(HOTEL, "try_divide(_hotel_bookings, _hotel_appearances) AS prop_book_rate")
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add hotel performance and revenue to rows that are not part of the history."""
-        return apply_profiles(rows, self.hotel_profile(), self.destination_profile(), self.priors)
+        """Encode rows that are not part of the history with their hotel's and destination's profile.
 
-    def leave_search_out(self, log: DataFrame, searches: Groups) -> DataFrame:
+        An unseen hotel has nothing but its prior: the rates of the row's destination or, if that is
+        unseen too, the global ones.
+        """
+        nothing = {f"_own{name}": "0" for key in self.sums for name in _SUMS[key]}
+        return self._encode(derive(rows, nothing), held_out="true")
+
+    def leave_search_out(self, log: DataFrame, searches: Groups, held_out: str = "false") -> DataFrame:
         """Encode the history's own rows, each as if its whole search had not happened.
 
-        The other searches' totals are the key's totals minus this search's share. Adds all the
-        features that the history's keys allow. Passing ``searches.together(log)`` saves a shuffle.
+        Searches for which ``held_out`` is true were not fitted on and are treated as by ``apply``,
+        so both folds of a log take one pass. Passing ``searches.together(log)`` saves a shuffle.
         """
-        levels = []
-        if DESTINATION in self.totals.columns:
-            levels.append((DESTINATION, "_dest_", _DESTINATION_TOTALS, self._destination_rates()))
-        if HOTEL in self.totals.columns:
-            performance = self._performance() if levels else {}
-            levels.append((HOTEL, "_hotel_", _HOTEL_TOTALS, {**performance, **self._revenue()}))
-
         rows = derive(log, _PARSED)
-        for key, prefix, totals, _ in levels:
-            share = {f"_own{prefix}{name}": TOTALS[name] for name in totals}
-            rows = add_group_aggregates(rows, searches, share, within=[key])
-        for key, prefix, totals, features in levels:
-            sums = _sums(prefix, totals)
-            rows = lookup(rows, self.totals.groupBy(key).agg(*named(sums)), key)
-            rows = derive(rows, {name: f"{name} - _own{name}" for name in sums})
-            rows = derive(rows, features).drop(*sums, *(f"_own{name}" for name in sums))
-        return rows.drop(*_PARSED)
+        for key in self.sums:
+            shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
+            rows = add_group_aggregates(rows, searches, shares, within=[key])
+        return self._encode(rows.drop(*_PARSED), held_out)
+
+    def _encode(self, rows: DataFrame, held_out: str) -> DataFrame:
+        """Add every feature that the keys allow, from the key's sums less the search's own share."""
+        others = {}
+        for key, table in self.sums.items():
+            rows = lookup(rows, table.drop("modal_destination_id"), key, self.max_rows[key])
+            others.update({name: f"coalesce({name}, 0) - if({held_out}, 0, _own{name})" for name in _SUMS[key]})
+        rows = derive(rows, others)
+        if DESTINATION in self.sums:
+            rows = derive(rows, self.smoothing.destination_rates())
+        if HOTEL in self.sums:
+            priors = (f"coalesce(if({held_out}, _home_{rate}, NULL), dest_{rate})" for rate in ("booking_rate", "click_rate"))
+            performance = self.smoothing.performance(*priors) if DESTINATION in self.sums else {}
+            rows = derive(rows, {**performance, **self.smoothing.revenue()})
+        return rows.drop(*others, *(f"_own{name}" for name in others), "_home_booking_rate", "_home_click_rate")
+
+
+def fold_histories(log: DataFrame) -> tuple[History, History]:
+    """The history of fold 'train' and that of the whole ``log``, from a single scan."""
+    totals = checkpoint(outcome_totals(log, ["fold", HOTEL, DESTINATION]))
+    overall = totals.groupBy(HOTEL, DESTINATION).agg(*named({name: f"sum({name})" for name in TOTALS}))
+    return History.from_totals(totals.where("fold = 'train'")), History.from_totals(overall)
 
 
 def destination_revenue(log: DataFrame) -> DataFrame:
@@ -202,20 +231,21 @@ class RevenueProfile:
     """Revenue of each booked hotel, next to that of the destination it is mostly booked at."""
 
     hotels: DataFrame
-    fallbacks: Mapping[str, str]
+    booked: History
 
     @classmethod
     def fit(cls, log: DataFrame, weight: float = PRIOR_WEIGHT) -> "RevenueProfile":
         """Read only the booked rows of ``log``."""
         booked = History.fit(log.where("booking_bool = 1"), weight=weight)
         hotels = booked.hotel_profile().withColumnRenamed("modal_destination_id", DESTINATION)
-        hotels = lookup(hotels, destination_revenue(log), DESTINATION)
-        columns = (HOTEL, *REVENUE, "dest_avg_revenue", "dest_std_revenue")
-        return cls(hotels.select(*columns), _fallbacks(REVENUE, booked.priors))
+        hotels = lookup(hotels, destination_revenue(log), DESTINATION, booked.max_rows[DESTINATION])
+        return cls(hotels.select(HOTEL, *REVENUE, "dest_avg_revenue", "dest_std_revenue"), booked)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the profile; a hotel never booked gets the mean revenue and a total of 0."""
-        return derive(lookup(rows, self.hotels, HOTEL), self.fallbacks)
+        defaults = zip(REVENUE, (self.booked.smoothing.prior("avg_revenue"), "0D"))
+        rows = lookup(rows, self.hotels, HOTEL, self.booked.max_rows[HOTEL])
+        return derive(rows, {name: f"coalesce({name}, {default})" for name, default in defaults})
 
 
 def cold_start_report(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:

@@ -1,22 +1,38 @@
-"""Many-to-one joins that tolerate a hot key."""
+"""Many-to-one joins that suit tables of any size and tolerate a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import quoted
 
+# At eight bytes each, this many values make a broadcast of 64 MB.
+MAX_BROADCAST_VALUES = 8_000_000
+
+
+def join_side(table: DataFrame, n_values: int | None = None) -> DataFrame:
+    """Prepare the smaller side of a join, given a proven bound on its rows times columns, if any.
+
+    Without a small enough bound the join shuffles, and adaptive execution splits the partitions of
+    hot keys. It does so only if both sides come straight from a shuffle; a table fresh from a
+    ``groupBy`` on the join keys does not, and the rebalance sees to that.
+    """
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and n_values is not None and n_values <= MAX_BROADCAST_VALUES:
+        return F.broadcast(table)
+    return table.hint("rebalance")
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], max_rows: int | None = None, width: int | None = None
 ) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``.
+    """Add the columns of ``table``, which has one row per key, to ``rows``; no match gives nulls.
 
-    Such tables grow with the log, so no broadcast is forced: Spark broadcasts one only when its
-    size allows. Otherwise adaptive execution splits the partitions of hot keys, but only if both
-    sides come straight from a shuffle. A table fresh from a ``groupBy`` on the same keys does not,
-    and the rebalance, which moves just that smaller side, sees to it.
+    ``max_rows`` is a measured upper bound on the rows of ``table``, and ``width`` the number of
+    values in one of them if it holds arrays.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    joined = rows.join(table.hint("rebalance"), keys, how)
+    n_values = None if max_rows is None else max_rows * (width or len(table.columns))
+    joined = rows.join(join_side(table, n_values), keys, "left")
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *table.columns])))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive, double, named
@@ -50,31 +50,33 @@ def dcg_of(top: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top.groupBy(*keys).agg(F.expr(f"sum({GAIN} / log2(place + 1)) AS dcg"))
 
 
-def ndcg_by_search(rows: DataFrame, keys: Sequence[str] = ("srch_id",)) -> DataFrame:
-    """Size, DCG, ideal DCG and NDCG of each search, from ``score`` and ``relevance``."""
-    ideal = rows.groupBy(*keys).agg(*named({"n_rows": "count(*)", "ideal_dcg": IDEAL_DCG}))
-    achieved = dcg_of(top_rows(rows, keys, best_first("score"), NDCG_DEPTH, "place"), keys)
-    both = ideal.join(achieved, list(keys))
-    return both.selectExpr(*keys, "n_rows", "dcg", "ideal_dcg", f"{NDCG} AS ndcg")
+def ndcg_by_search(rows: DataFrame, by: Sequence[str] = (), graded: DataFrame | None = None) -> DataFrame:
+    """Size, DCG, ideal DCG and NDCG of each search, from ``score`` and ``relevance``.
+
+    ``rows`` may hold each search several times, under different values of the columns ``by``.
+    ``graded`` then has every row once, and needs no score.
+    """
+    graded, keys = rows if graded is None else graded, [*by, "srch_id"]
+    ideal = graded.groupBy("srch_id").agg(*named({"n_rows": "count(*)", "ideal_dcg": IDEAL_DCG}))
+    achieved = dcg_of(top_rows(rows, keys[::-1], best_first("score"), NDCG_DEPTH, "place"), keys)
+    return achieved.join(ideal, "srch_id").selectExpr(*keys, "n_rows", "dcg", "ideal_dcg", f"{NDCG} AS ndcg")
 
 
 def compare_orderings(log: DataFrame, scores: Mapping[str, str] = BASELINES) -> DataFrame:
     """Mean NDCG per named score, over all searches and over those with a click or booking."""
-    pairs = ", ".join(f"'{name}', double({sql})" for name, sql in scores.items())
-    rows = derive(log, LABELS).selectExpr(
-        "row_id", "srch_id", "relevance", f"stack({len(scores)}, {pairs}) AS (baseline, score)"
-    )
+    log, pairs = derive(log, LABELS), ", ".join(f"'{name}', double({sql})" for name, sql in scores.items())
+    rows = log.selectExpr("row_id", "srch_id", "relevance", f"stack({len(scores)}, {pairs}) AS (baseline, score)")
     summary = {
         "n_searches": "count(ndcg)",
         "mean_ndcg": "avg(ndcg)",
         "n_positive_searches": "count_if(ideal_dcg > 0)",
         "mean_ndcg_positive": "avg(if(ideal_dcg > 0, ndcg, NULL))",
     }
-    searches = ndcg_by_search(rows, ["baseline", "srch_id"])
+    searches = ndcg_by_search(rows, ["baseline"], graded=log)
     return with_every_group(searches, {"baseline": list(scores)}).agg(*named(summary))
 
 
-def with_every_group(rows: DataFrame, levels: Mapping[str, Sequence[str]]):
+def with_every_group(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> GroupedData:
     """Group by ``levels``, padded with one all-null row per group so that none goes missing."""
     padding = rows.sparkSession.range(1, numPartitions=1)
     for name, values in levels.items():

@@ -1,11 +1,11 @@
 """Describing a log: missing values, distributions and outliers, each returned as a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, double, named, quoted, text
+from stayrank.functions.expressions import derive, double, finite, named, quoted, text
 from stayrank.operators.cleaning import narrowing_casts
 from stayrank.operators.quantiles import as_series, quantile, quantiles
 
@@ -17,13 +17,10 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_ERROR = 0.0005
 
 
-def one_row_each(
-    table: DataFrame, lines: Sequence[Mapping[str, str]], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate once, and lay the results out as one row per entry of ``lines`` and group."""
+def one_row_each(table: DataFrame, lines: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Aggregate the table once, and lay the results out as one row per entry of ``lines``."""
     structs = (", ".join(f"{sql} AS {name}" for name, sql in line.items()) for line in lines)
-    rows = F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)}) AS _lines")
-    return table.groupBy(*keys).agg(rows).selectExpr(*keys, "inline(_lines)")
+    return table.selectExpr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -37,21 +34,31 @@ def missing_values(table: DataFrame) -> DataFrame:
     return gaps.orderBy(F.desc("n_null"), "column_name")
 
 
+def _pick(options: Iterable[str]) -> str:
+    """The one of ``options`` that belongs to a row's ``series``."""
+    return f"array({', '.join(options)})[series]"
+
+
+def _by_series(values: DataFrame, n_series: int, aggregates: Mapping[str, str]) -> DataFrame:
+    """Aggregate ``as_series`` rows; a series without values still gets its row."""
+    blanks = values.sparkSession.range(n_series, numPartitions=1).selectExpr("int(id) AS series")
+    return values.unionByName(blanks, allowMissingColumns=True).groupBy("series").agg(*named(aggregates))
+
+
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of numeric columns."""
-    lines = [
-        {
-            "column_name": text(name),
-            "n_values": f"count({quoted(name)})",
-            "mean_value": f"avg({quoted(name)})",
-            "std_value": f"stddev_samp({quoted(name)})",
-            "min_value": f"double(min({quoted(name)}))",
-            **dict(zip(QUARTILES, map(double, quartiles))),
-            "max_value": f"double(max({quoted(name)}))",
-        }
-        for name, quartiles in quantiles(table, columns, list(QUARTILES.values())).items()
-    ]
-    return one_row_each(table, lines)
+    quartiles = zip(*quantiles(table, columns, list(QUARTILES.values())).values())
+    summary = {
+        "column_name": _pick(map(text, columns)),
+        "n_values": "count(value)",
+        "mean_value": "avg(value)",
+        "std_value": "stddev_samp(value)",
+        "min_value": "min(value)",
+        **{name: _pick(map(double, values)) for name, values in zip(QUARTILES, quartiles)},
+        "max_value": "max(value)",
+    }
+    values = as_series(table, (f"double({quoted(name)})" for name in columns))
+    return _by_series(values, len(columns), summary).drop("series")
 
 
 def sketch_quantiles(table: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
@@ -84,22 +91,22 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_B
         (low - 0.5, high + 0.5) if low is not None and low == high else (low, high)
         for low, high in extremes
     ]
-    low, high = (f"array({', '.join(map(double, bounds))})[series]" for bounds in zip(*spans))
+    low, high = (_pick(map(double, bounds)) for bounds in zip(*spans))
     scale = {"low": low, "high": high, "width": f"({high} - {low}) / {bins}"}
 
     # Bisect on the very edges that are reported; dividing by the width can land one bin off.
-    values = derive(as_series(table, columns), {**scale, "bin_no": "0"})
+    values = as_series(table, (f"double({quoted(name)})" for name in columns), "0 AS bin_no")
+    values = derive(values, scale)
     for step in (2**power for power in reversed(range(bins.bit_length()))):
         reached = f"bin_no + {step} < {bins} AND low + (bin_no + {step}) * width <= value"
         values = derive(values, {"bin_no": f"if({reached}, bin_no + {step}, bin_no)"})
 
-    empty_bins = table.sparkSession.range(len(columns) * bins, numPartitions=1).selectExpr(
-        f"int(id DIV {bins}) AS series", f"int(id % {bins}) AS bin_no", "0L AS weight"
-    )
-    counts = values.select(*empty_bins.columns).union(empty_bins).groupBy("series", "bin_no")
-    counts = derive(counts.agg(F.expr("sum(weight) AS n_values")), scale)
+    blanks = table.sparkSession.range(len(columns) * bins, numPartitions=1)
+    blanks = blanks.selectExpr(f"int(id DIV {bins}) AS series", f"int(id % {bins}) AS bin_no", "NULL AS value")
+    counts = values.select(*blanks.columns).union(blanks).groupBy("series", "bin_no")
+    counts = derive(counts.agg(F.expr("count(value) AS n_values")), scale)
     return counts.where("low IS NOT NULL").selectExpr(
-        f"array({', '.join(map(text, columns))})[series] AS column_name",
+        f"{_pick(map(text, columns))} AS column_name",
         "bin_no",
         "low + bin_no * width AS bin_start",
         f"if(bin_no = {bins - 1}, high, low + (bin_no + 1) * width) AS bin_end",
@@ -126,18 +133,16 @@ def top_values(table: DataFrame, column: str, count: int) -> DataFrame:
 def narrowing_losses(table: DataFrame, casts: Mapping[str, str] | None = None) -> DataFrame:
     """Per numeric column: its 32-bit type, its range there, and how many values that changes."""
     casts = narrowing_casts(table) if casts is None else casts
-    lines = []
-    for name, kind in derive(table, casts).dtypes:
-        if kind in ("int", "bigint", "float"):
-            before, after = quoted(name), casts.get(name, quoted(name))
-            lines.append(
-                {
-                    "column_name": text(name),
-                    "narrowed_type": text(kind),
-                    "n_values": f"count({before})",
-                    "n_changed": f"count_if(NOT {before} <=> {after})" if kind == "float" else "0L",
-                    "min_value": f"double(min({after}))",
-                    "max_value": f"double(max({after}))",
-                }
-            )
-    return one_row_each(table, lines)
+    kinds = {name: kind for name, kind in derive(table, casts).dtypes if kind in ("int", "bigint", "float")}
+    kind = _pick(map(text, kinds.values()))
+    values = as_series(table, (f"double({quoted(name)})" for name in kinds))
+    values = derive(values, {"narrowed": f"if({kind} = 'float', {finite('float(value)')}, value)"})
+    summary = {
+        "column_name": _pick(map(text, kinds)),
+        "narrowed_type": kind,
+        "n_values": "count(value)",
+        "n_changed": "count_if(NOT value <=> narrowed)",
+        "min_value": "min(narrowed)",
+        "max_value": "max(narrowed)",
+    }
+    return _by_series(values, len(kinds), summary).drop("series")

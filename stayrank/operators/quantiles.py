@@ -7,7 +7,6 @@ further pass narrows the range another 4,096 times.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,96 +14,91 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import quoted
+from stayrank.functions.expressions import named, quoted
 
-_BUCKETS_PER_DOUBLING = 16
+_BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_RANGE = 4096
 
 
 @dataclass(frozen=True)
 class _Range:
-    """The values of one series from ``low`` to ``high``, with ``below`` smaller ones before."""
+    """The values of one column from ``low`` to ``high``, with ``below`` smaller ones before."""
 
-    series: int
-    low: float
-    high: float
-    below: int
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+    below: int = 0
 
 
-def as_series(table: DataFrame, columns: Sequence[str], kind: str = "double") -> DataFrame:
-    """The non-null cells of ``columns`` as (series, value, weight); series count from 0."""
-    cells = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in columns)
-    long = table.selectExpr(f"posexplode(array({cells})) AS (series, value)", "1L AS weight")
+def as_series(table: DataFrame, cells: Iterable[str], *kept: str) -> DataFrame:
+    """The non-null values of several expressions as rows (series, value); series count from 0."""
+    long = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (series, value)", *kept)
     return long.where("value IS NOT NULL")
 
 
 def magnitude_bucket(value: str, per_doubling: int) -> str:
     """A bucket number that never falls as ``value`` rises, on a signed logarithmic scale."""
-    size = f"floor((log2(abs(double({value}))) + 1075) * {per_doubling} + 1.5D)"
-    return f"coalesce(bigint(signum({value})) * {size}, 0L)"
-
-
-def _count_buckets(values: DataFrame, cell: str) -> dict[int, list]:
-    """Weight and extremes of each bucket in ascending order, by the range that it divides."""
-    cells = values.selectExpr(f"{cell} AS cell", "value", "weight").where("cell IS NOT NULL")
-    counts = cells.groupBy("cell.owner", "cell.bucket").agg(
-        F.expr("sum(weight) AS weight"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
-    by_owner = defaultdict(list)
-    for bucket in sorted(counts.toArrow().to_pylist(), key=lambda bucket: bucket["bucket"]):
-        by_owner[bucket["owner"]].append(bucket)
-    return by_owner
-
-
-def _subdivide(ranges: dict[int, _Range], kind: str) -> str:
-    """The (owner, bucket) of a value inside one of ``ranges``; null outside them."""
-    by_series = defaultdict(str)
-    for owner, part in ranges.items():
-        low, high = (f"CAST('{bound!r}' AS {kind})" for bound in (part.low, part.high))
-        bucket = f"floor((value - {low}) / ({high} - {low}) * {_BUCKETS_PER_RANGE})"
-        by_series[part.series] += (
-            f" WHEN value >= {low} AND value <= {high}"
-            f" THEN struct({owner} AS owner, {bucket} AS bucket)"
-        )
-    branches = (f"WHEN {series} THEN CASE {tests} END" for series, tests in by_series.items())
-    return f"CASE series {' '.join(branches)} END"
+    size = f"floor(ln(abs(double({value}))) * {per_doubling / math.log(2)}D + {1075 * per_doubling + 0.5}D)"
+    return f"if({value} = 0, 0L, if({value} < 0, -1, 1) * {size})"
 
 
-def order_statistics(
-    values: DataFrame, places: Callable[[int], Iterable[int]]
-) -> dict[int, tuple[int, dict[int, float]]]:
-    """For each series with values: its size n, and its sorted values at 0-based ``places(n)``.
+def _count_buckets(table: DataFrame, cells: Sequence[str], bucket: str, weight: str) -> list[list[dict]]:
+    """For each of ``cells``, the weight and extremes of its buckets in ascending order."""
+    buckets = as_series(table, cells, f"{weight} AS weight").groupBy("series", F.expr(f"{bucket} AS bucket"))
+    counts = buckets.agg(*named({"weight": "sum(weight)", "low": "min(value)", "high": "max(value)"}))
+    by_series = [[] for _ in cells]
+    for counted in counts.toArrow().sort_by("bucket").to_pylist():
+        by_series[counted["series"]].append(counted)
+    return by_series
+
+
+def _count_within(table: DataFrame, ranges: Sequence[_Range], kind: str, weight: str) -> list[list[dict]]:
+    lows = [f"{kind}('{part.low!r}')" for part in ranges]
+    highs = [f"{kind}('{part.high!r}')" for part in ranges]
+    values = [f"{kind}({quoted(part.column)})" for part in ranges]
+    cells = [f"if({value} >= {low} AND {value} <= {high}, {value}, NULL)" for value, low, high in zip(values, lows, highs)]
+    low, high = (f"array({', '.join(bounds)})[series]" for bounds in (lows, highs))
+    return _count_buckets(table, cells, f"floor((value - {low}) / ({high} - {low}) * {_BUCKETS_PER_RANGE})", weight)
+
 
-    ``values`` holds finite doubles or 64-bit integers; a row counts ``weight`` times.
+def order_statistics(
+    table: DataFrame,
+    columns: Sequence[str],
+    places: Callable[[int], Iterable[int]],
+    kind: str = "double",
+    weight: str = "1",
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """For each column: its number n of values, and its sorted values at the 0-based ``places(n)``.
+
+    Values are finite doubles or, by ``kind``, 64-bit integers. A row counts ``weight`` times.
     """
-    kind = dict(values.dtypes)["value"]
-    bucket = magnitude_bucket("value", _BUCKETS_PER_DOUBLING)
-    counted = _count_buckets(values, f"struct(series AS owner, {bucket} AS bucket)")
-    sizes = {series: sum(bucket["weight"] for bucket in counted[series]) for series in counted}
-    pending = {series: set(places(size)) for series, size in sizes.items()}
-    found = {series: {} for series in sizes}
-    ranges = {series: _Range(series, -math.inf, math.inf, 0) for series in sizes}
+    cells = [f"{kind}({quoted(name)})" for name in columns]
+    counted = _count_buckets(table, cells, magnitude_bucket("value", _BUCKETS_PER_DOUBLING), weight)
+    sizes = {name: sum(bucket["weight"] for bucket in buckets) for name, buckets in zip(columns, counted)}
+    pending = {name: set(places(size)) for name, size in sizes.items()}
+    found, ranges = {name: {} for name in columns}, [_Range(name) for name in columns]
     while True:
         narrower = []
-        for owner, part in ranges.items():
-            wanted, start = pending[part.series], part.below
-            for bucket in counted[owner]:
+        for part, buckets in zip(ranges, counted):
+            wanted, start = pending[part.column], part.below
+            for bucket in buckets:
                 low, high, end = bucket["low"], bucket["high"], start + bucket["weight"]
                 inside = {place for place in wanted if start <= place < end}
                 known = inside if low == high else inside & {start, end - 1}
-                found[part.series].update({at: low if at == start else high for at in known})
+                found[part.column].update({place: low if place == start else high for place in known})
                 wanted -= known
                 if inside - known:
-                    narrower.append(_Range(part.series, low, high, start))
+                    narrower.append(_Range(part.column, low, high, start))
                 start = end
         if not narrower:
-            return {series: (sizes[series], found[series]) for series in sizes}
-        ranges = dict(enumerate(narrower))
-        counted = _count_buckets(values, _subdivide(ranges, kind))
+            return {name: (sizes[name], found[name]) for name in columns}
+        ranges, counted = narrower, _count_within(table, narrower, kind, weight)
 
 
-def series_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[int, list[float | None]]:
-    """Linearly interpolated quantiles by series; a series without values gives ``None``s."""
+def quantiles(
+    table: DataFrame, columns: Sequence[str], shares: Sequence[float], weight: str = "1"
+) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles of several columns, found in shared passes; nulls are skipped."""
 
     def positions(size: int) -> list[Fraction]:
         return [Fraction(str(share)) * (size - 1) for share in shares]
@@ -116,18 +110,10 @@ def series_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[int, li
         low, high = Fraction(known[math.floor(at)]), Fraction(known[math.ceil(at)])
         return float(low + (high - low) * (at % 1))
 
-    result = defaultdict(lambda: [None] * len(shares))
-    for series, (size, known) in order_statistics(values, neighbours).items():
-        result[series] = [interpolate(at, known) for at in positions(size)]
-    return result
-
-
-def quantiles(
-    table: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Exact quantiles of the non-null values of several columns, found in shared passes."""
-    by_series = series_quantiles(as_series(table, columns), shares)
-    return {name: by_series[series] for series, name in enumerate(columns)}
+    return {
+        name: [interpolate(at, known) if size else None for at in positions(size)]
+        for name, (size, known) in order_statistics(table, columns, neighbours, weight=weight).items()
+    }
 
 
 def quantile(table: DataFrame, column: str, share: float) -> float | None:
@@ -137,10 +123,5 @@ def quantile(table: DataFrame, column: str, share: float) -> float | None:
 
 def cut_off(table: DataFrame, column: str, count: Callable[[int], int]) -> int | None:
     """The largest of the ``count(n)`` smallest values of an integer column; None for none."""
-
-    def last_place(size: int) -> list[int]:
-        taken = min(count(size), size)
-        return [taken - 1] if taken > 0 else []
-
-    _, known = order_statistics(as_series(table, [column], "bigint"), last_place).get(0, (0, {}))
-    return next(iter(known.values()), None)
+    found = order_statistics(table, [column], lambda size: [min(count(size), size) - 1], "bigint")
+    return next(iter(found[column][1].values()), None)

@@ -21,8 +21,8 @@ def add_stable_fold(log: DataFrame, share: float = VALID_SHARE, seed: int = SEED
     The fold follows from an MD5 digest of the search id alone, so any engine can reproduce it,
     it needs no shuffle, and no search changes sides as the log grows.
     """
-    draw = f"bigint(conv(substr(md5(concat('{seed}:', string(srch_id))), 1, 8), 16, 10))"
-    return derive(log, {"fold": f"if({draw} < {math.ceil(share * 2**32)}L, 'valid', 'train')"})
+    draw = f"left(md5(concat('{seed}:', string(srch_id))), 8)"
+    return derive(log, {"fold": f"if({draw} <= '{math.ceil(share * 2**32) - 1:08x}', 'valid', 'train')"})
 
 
 def add_exact_fold(log: DataFrame, share: float = VALID_SHARE, seed: int = SEED) -> DataFrame:

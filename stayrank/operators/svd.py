@@ -6,7 +6,7 @@ tall-skinny QR of which only the small triangular factors are collected.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ _logger = logging.getLogger(__name__)
 _EXTRA_DIRECTIONS = 40
 _MIN_ITERATIONS, _MAX_ITERATIONS = 4, 60
 _NEGLIGIBLE = 1e-13
+_STEEP = 1e4
+_FACTOR_SCHEMA = "vector array<double>"
 _MAX_COLLECTED_FACTORS = 256
 
 
@@ -37,6 +39,8 @@ class Factors:
     """V: orthonormal components, strongest first, all zero beyond the matrix's rank."""
 
     singular_values: np.ndarray
+    n_rows: int
+    n_columns: int
 
 
 def _to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,24 +53,12 @@ def _to_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def _triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition's vectors to the R of their QR, which has the same singular values."""
     factor = []
     for batch in batches:
         factor = [np.linalg.qr(np.vstack([*factor, _to_matrix(batch["vector"])]), mode="r")]
-    if factor:
-        yield pa.record_batch({"vector": _to_vectors(factor[0])})
-
-
-def _principal_axes(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values and right singular vectors of a checkpointed table of vectors."""
-    factors = table.select("vector").mapInArrow(_triangular_factor, "vector array<double>")
-    if table.rdd.getNumPartitions() > _MAX_COLLECTED_FACTORS:
-        factors = factors.repartition(_MAX_COLLECTED_FACTORS)
-        factors = factors.mapInArrow(_triangular_factor, factors.schema)
-    stacked = _to_matrix(factors.toArrow()["vector"].combine_chunks())
-    _, lengths, axes = np.linalg.svd(stacked, full_matrices=False)
-    axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
-    real = lengths > lengths[0] * _NEGLIGIBLE
-    return lengths[real], axes[real].T
+    for triangle in factor:
+        yield pa.record_batch({"vector": _to_vectors(triangle)})
 
 
 def _times_dense(table: DataFrame, matrix: np.ndarray) -> DataFrame:
@@ -77,59 +69,97 @@ def _times_dense(table: DataFrame, matrix: np.ndarray) -> DataFrame:
     return table.select("id", times("vector").alias("vector"))
 
 
-def _sum_by(cells: DataFrame, key: str, terms: list[str]) -> DataFrame:
+@dataclass(frozen=True)
+class _Block:
+    """A stored dense matrix with one vector per id of a ``side``, and its own small SVD."""
+
+    table: DataFrame
+    side: str
+    lengths: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def store(cls, table: DataFrame, side: str) -> "_Block":
+        table = checkpoint(table)
+        factors = table.select("vector").mapInArrow(_triangular_factor, _FACTOR_SCHEMA)
+        if table.rdd.getNumPartitions() > _MAX_COLLECTED_FACTORS:
+            factors = factors.repartition(_MAX_COLLECTED_FACTORS).mapInArrow(_triangular_factor, _FACTOR_SCHEMA)
+        _, lengths, axes = np.linalg.svd(_to_matrix(factors.toArrow()["vector"].combine_chunks()), full_matrices=False)
+        axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
+        real = lengths > lengths[0] * _NEGLIGIBLE
+        return cls(table, side, lengths[real], axes[real].T)
+
+    def basis(self, mixing: np.ndarray | None = None) -> DataFrame:
+        """An orthonormal basis of the block's columns, optionally recombined."""
+        to_basis = self.axes / self.lengths
+        return _times_dense(self.table, to_basis if mixing is None else to_basis @ mixing)
+
+
+def _sum_by(cells: DataFrame, side: str, terms: Iterable[str]) -> DataFrame:
     sums = ", ".join(f"sum(value * {term})" for term in terms)
-    return cells.groupBy(F.col(key).alias("id")).agg(F.expr(f"array({sums}) AS vector"))
+    return cells.groupBy(F.expr(f"{side} AS id")).agg(F.expr(f"array({sums}) AS vector"))
 
 
-def _times_sparse(cells: DataFrame, table: DataFrame, width: int, along: str, onto: str) -> DataFrame:
-    joined = lookup(cells, table.withColumnRenamed("id", along), along)
-    return _sum_by(joined, onto, [f"vector[{place}]" for place in range(width)])
+def _multiply(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, times: int) -> _Block:
+    """The block's basis multiplied by the matrix and its transpose in turn."""
+    table, side, width = block.basis(), block.side, len(block.lengths)
+    for _ in range(times):
+        joined = lookup(cells, table.withColumnRenamed("id", side), side, n_ids[side], width)
+        side = "row" if side == "column" else "column"
+        table = _sum_by(joined, side, (f"vector[{place}]" for place in range(width)))
+    return _Block.store(table, side)
 
 
-def _settled(energies: list[float], tolerance: float) -> bool:
-    """Whether the captured energy, extrapolated geometrically, has little left to gain."""
-    if len(energies) < _MIN_ITERATIONS:
+def _settled(progress: list[float], tolerance: float) -> bool:
+    """Whether a rising series, extrapolated geometrically, has little left to gain."""
+    if len(progress) < _MIN_ITERATIONS:
         return False
-    previous, latest = np.diff(energies[-3:]) / energies[-1]
-    return latest < 1e-12 or (latest < previous and latest**2 / (previous - latest) < tolerance)
+    previous, latest = np.diff(progress[-3:])
+    return latest < 1e-9 or (latest < previous and latest**2 / (previous - latest) < tolerance)
+
+
+def _iterate(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float) -> _Block:
+    progress = []
+    for _ in range(_MAX_ITERATIONS):
+        if block.lengths[0] < _STEEP * block.lengths[-1]:
+            block = _multiply(cells, n_ids, block, times=2)
+            squares = block.lengths[:rank]
+        else:
+            # Two products in a row would let one huge cell swamp the other directions.
+            block = _multiply(cells, n_ids, _multiply(cells, n_ids, block, times=1), times=1)
+            squares = block.lengths[:rank] ** 2
+        progress.append(np.log(squares).mean())
+        if _settled(progress, tolerance):
+            return block
+    _logger.warning("the SVD is still improving after %d iterations", _MAX_ITERATIONS)
+    return block
 
 
 def truncated_svd(
-    cells: DataFrame, size: int, max_rank: int | None = None, seed: int = 42, tolerance: float = 0.003
+    cells: DataFrame, size: int, max_rank: int | None = None, seed: int = 42, tolerance: float = 0.005
 ) -> Factors:
     """Factorize the uncentred matrix given as distinct (row, column, value) cells.
 
     Vectors always have ``size`` entries, of which at most ``max_rank`` are used. Iteration ends
-    once less than ``tolerance`` of the leading squared singular values seems uncaptured.
+    once the squared singular values seem, on average, within ``tolerance`` of their limits.
     """
-    spark = cells.sparkSession
-    ship_package(spark)
+    ship_package(cells.sparkSession)
     rank = size if max_rank is None else min(size, max_rank)
-    cells = checkpoint(cells.where("value != 0").selectExpr("row", "column", "double(value) value"))
-    if rank < 1 or cells.isEmpty():
+    cells = checkpoint(cells.where("value != 0").selectExpr("row", "column", "double(value) AS value"))
+    n_ids = cells.selectExpr(*(f"count(DISTINCT {side}) AS {side}" for side in ("row", "column"))).first().asDict()
+    if rank < 1 or not n_ids["row"]:
         nothing = cells.where("false").selectExpr("row AS id", "array(value) AS vector")
-        return Factors(nothing, nothing, np.zeros(0))
+        return Factors(nothing, nothing, np.zeros(0), 0, 0)
 
     width = rank + _EXTRA_DIRECTIONS
-    noise = [f"xxhash64({seed}L, {place}, row) / {2.0**63}D" for place in range(width)]
-    basis, energies = _sum_by(cells, "column", noise), []
-    basis = checkpoint(basis)
-    lengths, axes = _principal_axes(basis)
-    basis = _times_dense(basis, axes / lengths)
-    spans_everything = len(lengths) < width
-    while not spans_everything and not _settled(energies, tolerance):
-        if len(energies) == _MAX_ITERATIONS:
-            _logger.warning("the SVD is still improving after %d iterations", _MAX_ITERATIONS)
-            break
-        by_row = _times_sparse(cells, basis, len(lengths), "column", "row")
-        basis = checkpoint(_times_sparse(cells, by_row, len(lengths), "row", "column"))
-        lengths, axes = _principal_axes(basis)
-        basis = _times_dense(basis, axes / lengths)
-        energies.append(lengths[:rank].sum())
-
-    by_row = checkpoint(_times_sparse(cells, basis, len(lengths), "column", "row"))
-    lengths, axes = _principal_axes(by_row)
-    rank = min(rank, len(lengths))
-    leading = np.pad(axes[:, :rank], ((0, 0), (0, size - rank)))
-    return Factors(_times_dense(by_row, leading), _times_dense(basis, leading), lengths[:rank])
+    noise = (f"xxhash64({seed}L, {place}, row) * {2.0**-63}D" for place in range(width))
+    block = _Block.store(_sum_by(cells, "column", noise), "column")
+    # A narrower block already spans the whole matrix.
+    if len(block.lengths) == width:
+        block = _iterate(cells, n_ids, block, rank, tolerance)
+
+    image = _multiply(cells, n_ids, block, times=1)
+    rank = min(rank, len(image.lengths))
+    leading = np.pad(image.axes[:, :rank], ((0, 0), (0, size - rank)))
+    rows, columns = _times_dense(image.table, leading), block.basis(leading)
+    return Factors(rows, columns, image.lengths[:rank], n_ids["row"], n_ids["column"])

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, finite, highest_first, lowest_first
+from stayrank.functions.expressions import derive, finite, highest_first, lowest_first, named
 from stayrank.operators.groups import (
     Groups,
     add_group_aggregates,
@@ -58,14 +58,18 @@ def add_measure_ranks(
     measures = [name for name in measures if name in rows.columns]
     orders = {f"{name}_rank": RANKED_MEASURES[name](name) for name in measures}
     final = {f"{name}_rank": f"if({name} IS NULL, NULL, {name}_rank)" for name in measures}
-    if "price_usd" in measures:
-        rows = add_group_aggregates(rows, searches, {"_n_prices": "count(price_usd)"})
-        final["price_pct_rank"] = "if(price_usd IS NULL, NULL, price_usd_rank / _n_prices)"
     ordinary, oversized = searches.split(rows)
     ranked = _ranks_by_window(ordinary, searches.keys, orders)
+    prices = {"_n_prices": "count(price_usd)"} if "price_usd" in measures else {}
+    if prices:
+        ranked = add_group_aggregates(ranked, searches.ordinary_only(), prices)
+        final["price_pct_rank"] = "if(price_usd IS NULL, NULL, price_usd_rank / _n_prices)"
     if searches.oversized_rows and orders:
-        ranked = ranked.unionByName(_ranks_by_counting(oversized, searches.keys, orders))
-    return derive(ranked, final).drop("_n_prices")
+        counted = _ranks_by_counting(oversized, searches.keys, orders)
+        if prices:
+            counted = lookup(counted, oversized.groupBy(*searches.keys).agg(*named(prices)), searches.keys)
+        ranked = ranked.unionByName(counted)
+    return derive(ranked, final).drop(*prices)
 
 
 def add_deviations(

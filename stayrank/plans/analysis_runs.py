@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.functions.expressions import derive, double, named
 from stayrank.functions.outcomes import RELEVANCE
 from stayrank.operators.audits import audit_encodings
-from stayrank.operators.cleaning import stack, stack_logs
+from stayrank.operators.cleaning import stack_logs
 from stayrank.operators.groups import Groups
-from stayrank.operators.history import DESTINATION_RATES, REVENUE, History
+from stayrank.operators.history import DESTINATION_RATES, HOTEL, REVENUE, History
 from stayrank.operators.joins import lookup
 from stayrank.operators.ndcg import ndcg_by_search, with_every_group
 from stayrank.operators.personas import hotel_catalog
-from stayrank.operators.plain_stats import hotel_stats
 from stayrank.operators.profiling import describe, missing_values, outliers, top_values
 from stayrank.operators.segments import Segmenter, trip_profiles
-from stayrank.operators.splits import add_stable_fold, train_and_valid
+from stayrank.operators.splits import add_stable_fold
 from stayrank.plans.ranking_runs import Run
 from stayrank.ranker.trees import SCORE_DECIMALS
 from stayrank.sources.logs import read_log
@@ -85,18 +84,15 @@ def leakage_report(labelled: DataFrame) -> DataFrame:
 
     An encoding that does far better on fold 'train' than on 'valid' contains its own label.
     """
-    train, valid = train_and_valid(add_stable_fold(derive(labelled, {"relevance": RELEVANCE})))
-    history, searches = History.fit(train), Groups.of(labelled, ["srch_id"])
-    folds = {
-        "train": history.leave_search_out(searches.together(train), searches).drop("fold"),
-        "valid": history.apply(valid).drop("fold"),
-    }
+    log = add_stable_fold(derive(labelled, {"relevance": RELEVANCE}))
+    history, searches = History.fit(log.where("fold = 'train'")), Groups.of(log, ["srch_id"])
+    rows = history.leave_search_out(searches.together(log), searches, held_out="fold = 'valid'")
+    rows = lookup(rows, history.plain_booking_rates(), HOTEL, history.max_rows[HOTEL])
     rates = "stack(2, 'plain', prop_book_rate, 'smoothed', hotel_booking_rate) AS (encoding, rate)"
-    rows = lookup(stack(folds, "fold"), hotel_stats(train), "prop_id")
-    rows = checkpoint(rows.selectExpr("fold", "srch_id", "row_id", "relevance", rates))
+    rows = rows.selectExpr("fold", "srch_id", "row_id", "relevance", rates)
     rows = derive(rows, {"score": f"round(rate, {SCORE_DECIMALS})"})
-    levels = {"encoding": ["plain", "smoothed"], "fold": list(folds)}
-    by_search = ndcg_by_search(rows, [*levels, "srch_id"])
+    levels = {"encoding": ["plain", "smoothed"], "fold": ["train", "valid"]}
+    by_search = ndcg_by_search(rows, list(levels), graded=log)
     return with_every_group(by_search, levels).agg(*named({"n_searches": "count(ndcg)", "mean_ndcg": "avg(ndcg)"}))
 
 

@@ -35,7 +35,7 @@ def hotel_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_hotel_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latent hotel factors on every impression of both logs; unseen hotels get zeros."""
     factors = fit_hotel_factors(labelled_log(spark, data_dir))
-    rows = factors.attach(both_logs(spark, data_dir), "svd_feature", "hotel_seen")
+    rows = factors.attach_with_flag(both_logs(spark, data_dir), "svd_feature", "hotel_seen")
     return rows.select("log_name", "row_id", HOTEL, "hotel_seen", *named(elements("svd_feature")))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.functions.expressions import named
 from stayrank.operators import history, plain_stats
 from stayrank.operators.groups import Groups
 from stayrank.operators.history import (
@@ -29,7 +30,7 @@ from stayrank.sources.storage import scratch_path
 
 def global_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-wide booking rate, click rate, position and revenue."""
-    return history.priors_of(history.outcome_totals(labelled_log(spark, data_dir), keys=[]))
+    return history.outcome_totals(labelled_log(spark, data_dir), keys=[]).select(*named(history.PRIORS))
 
 
 def destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:

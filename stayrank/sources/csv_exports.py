@@ -59,13 +59,6 @@ def _parse(cell: str, kind: str) -> str:
     return parse_integer(cell, kind)
 
 
-def _is_bad(name: str, kind: str) -> str:
-    if name in MANDATORY:
-        return f"{name} IS NULL"
-    unreadable = f"{name} IS NULL AND _{name} IS NOT NULL"
-    return f"{unreadable} AND NOT {_spells_no_number(f'_{name}')}" if kind == "double" else unreadable
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header`` line and the column ``names`` in it."""
     first = lines.where("line_no = 1").selectExpr("file_name", f"{_LINE} AS header")
@@ -89,16 +82,30 @@ def _split_lines(lines: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``outcome``, its first ``bad_column`` if any, and its typed values."""
-    places = ", ".join(f"int(array_position(names, {text(name)})) - 1" for name in LOADED)
-    rows = _split_lines(lines, {"places": f"array({places})"})
-    rows = derive(rows, {f"_{name}": f"get(fields, places[{at}])" for at, name in enumerate(LOADED)})
-    rows = derive(rows, {f"_{name}": _cell(f"_{name}") for name in LOADED})
-    rows = derive(rows, {name: _parse(f"_{name}", kind) for name, kind in LOADED.items()})
-    tests = (f"WHEN {_is_bad(n, kind)} THEN {text(n)}" for n, kind in LOADED.items() if n != "position")
-    rows = derive(rows, {"bad_column": f"CASE WHEN outcome IS NOT NULL THEN NULL {' '.join(tests)} END"})
-    rows = derive(rows, {"outcome": "coalesce(outcome, if(bad_column IS NULL, 'accepted', 'bad_value'))"})
-    return rows.select(*CSV_LINES, "outcome", "bad_column", *LOADED)
+    """Every line with its ``outcome``, its first ``bad_column`` if any, and its typed values.
+
+    The columns of one type are parsed as one array. A separate expression for each would generate
+    a method too long for the JVM to compile.
+    """
+    by_kind = {kind: [name for name in LOADED if LOADED[name] == kind] for kind in LOADED.values()}
+    places = {
+        f"{kind}_places": f"transform(array({', '.join(map(text, names))}), n -> int(array_position(names, n)) - 1)"
+        for kind, names in by_kind.items()
+    }
+    rows = _split_lines(lines, places)
+    rows = derive(rows, {f"{kind}_cells": f"transform({kind}_places, at -> {_cell('get(fields, at)')})" for kind in by_kind})
+    rows = derive(rows, {f"{kind}_values": f"transform({kind}_cells, c -> {_parse('c', kind)})" for kind in by_kind})
+
+    values, faults = {}, []
+    for name, kind in LOADED.items():
+        cell, values[name] = (f"{kind}_{part}[{by_kind[kind].index(name)}]" for part in ("cells", "values"))
+        excused = "false" if name in MANDATORY else _spells_no_number(cell) if kind == "double" else f"{cell} IS NULL"
+        if name != "position":
+            faults.append(f"if({values[name]} IS NULL AND NOT {excused}, {text(name)}, NULL)")
+    first_fault = f"get(filter(array({', '.join(faults)}), name -> name IS NOT NULL), 0)"
+    rows = derive(rows, {"bad_column": f"if(outcome IS NULL, {first_fault}, NULL)", **values})
+    outcome = "coalesce(outcome, if(bad_column IS NULL, 'accepted', 'bad_value')) AS outcome"
+    return rows.selectExpr(*CSV_LINES, outcome, "bad_column", *LOADED)
 
 
 def store_lines(parsed: DataFrame, folder: str) -> None:

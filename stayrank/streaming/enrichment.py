@@ -1,11 +1,13 @@
 """Enriching arriving impressions with hotel history and the price cap, each message once."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive
 from stayrank.operators.cleaning import PriceCap
-from stayrank.operators.history import History, apply_profiles
+from stayrank.operators.history import History
 from stayrank.schema import FEED, ddl
 from stayrank.session import small_table
 from stayrank.sources.storage import Versions, checkpoint, list_names
@@ -21,22 +23,16 @@ class Enricher:
         spark = log.sparkSession
         fits = Versions(spark, folder)
         if not fits.committed():
-            history = History.fit(log)
-            constants = {**history.priors, "cap_usd": PriceCap.fit(log).usd}
             with fits.writing() as fit:
-                history.hotel_profile().write.parquet(f"{fit}/hotels")
-                history.destination_profile().write.parquet(f"{fit}/destinations")
-                schema = ddl(dict.fromkeys(constants, "double"))
-                small_table(spark, [constants], schema).write.parquet(f"{fit}/constants")
+                History.fit(log).save(f"{fit}/history")
+                small_table(spark, [asdict(PriceCap.fit(log))], "usd double").write.parquet(f"{fit}/cap")
         fit = fits.latest()
-        self._hotels = spark.read.parquet(f"{fit}/hotels")
-        self._destinations = spark.read.parquet(f"{fit}/destinations")
-        self._constants = spark.read.parquet(f"{fit}/constants").first().asDict()
+        self._history = History.load(spark, f"{fit}/history")
+        self._cap = PriceCap(spark.read.parquet(f"{fit}/cap").first().usd)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Treat ``rows`` as unlabelled: their own outcomes affect nothing."""
-        rows = apply_profiles(rows, self._hotels, self._destinations, self._constants)
-        return PriceCap(self._constants["cap_usd"]).apply(rows)
+        return self._cap.apply(self._history.apply(rows))
 
 
 def enrich_feed(log: DataFrame, feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def assert_encoded(rows, expected):
 
 
 def test_priors_ignore_revenue_on_unbooked_rows(history):
-    assert list(history.priors.values()) == [8, 0.375, 0.5, 1.625, 230]
+    assert list(history.smoothing.priors.values()) == [8, 0.375, 0.5, 1.625, 230]
 
 
 def test_training_rows_leave_their_whole_search_out(log, history):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from stayrank.operators.plain_stats import approximate_search_counts
 from stayrank.operators.profiling import describe, histograms, sketch_quantiles
-from stayrank.operators.quantiles import as_series, cut_off, order_statistics, quantiles, series_quantiles
+from stayrank.operators.quantiles import cut_off, order_statistics, quantiles
 
 SHARES = [0, 0.25, 0.5, 0.8, 0.99, 1]
 
@@ -33,15 +33,13 @@ def test_quantiles_match_numpy(spark, samples):
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
 def test_every_place_can_be_found(spark, values):
-    series = as_series(spark.createDataFrame(pa.table({"x": values})), ["x"])
-    assert order_statistics(series, range) == {0: (len(values), dict(enumerate(sorted(values))))}
+    table = spark.createDataFrame(pa.table({"x": values}))
+    assert order_statistics(table, ["x"], range) == {"x": (len(values), dict(enumerate(sorted(values))))}
 
 
 def test_weights_count_as_repeats(spark):
-    values = spark.createDataFrame([(0, 1.0, 3), (0, 5.0, 1)], "series int, value double, weight long")
-    found = series_quantiles(values, [0.5, 0.75])
-    assert found[0] == [1.0, 2.0]
-    assert found[1] == [None, None]
+    table = spark.createDataFrame([(1.0, None, 3), (5.0, None, 1)], "x double, void double, n long")
+    assert quantiles(table, ["x", "void"], [0.5, 0.75], weight="n") == {"x": [1.0, 2.0], "void": [None, None]}
 
 
 def test_cut_off_tells_apart_integers_that_doubles_cannot(spark):
