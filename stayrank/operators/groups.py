@@ -7,8 +7,8 @@ cut the large groups into ordered slices whose results are stitched together.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from stayrank.sources.storage import checkpoint
 MAX_GROUP_ROWS_SETTING = "spark.stayrank.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 4_000_000
@@ -58,22 +60,24 @@ class Groups:
         sizes = join_side(checkpoint(sizes.where(large)), n_oversized * len(sizes.columns))
         return cls(tuple(keys), limit, n_rows, oversized_rows, sizes)
 
-    def ordinary_only(self) -> "Groups":
-        """The groups that remain in the first table of ``split``."""
-        return Groups(self.keys, self.limit, self.n_rows - self.oversized_rows)
-
     def together(self, rows: DataFrame) -> DataFrame:
         """Partition by group if that is safe, so that several windows share one shuffle."""
         return rows if self.oversized_rows else rows.repartition(*self.keys)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary groups, and those of oversized groups."""
-        if not self.oversized_rows:
-            return rows, rows.where("false")
-        if not self.keys:
-            return rows.where("false"), rows
-        keys = list(self.keys)
-        return rows.join(self.sizes, keys, "left_anti"), rows.join(self.sizes, keys, "left_semi")
+    def oversized(self, rows: DataFrame) -> DataFrame:
+        """The rows of oversized groups, of which there must be some."""
+        return rows if self.oversized_rows == self.n_rows else self._filter(rows, "left_semi")
+
+    def separately(self, rows: DataFrame, operator: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """Run ``operator`` on the ordinary and on the oversized groups, so each gets its best plan."""
+        if self.oversized_rows in (0, self.n_rows):
+            return operator(rows, self)
+        ordinary = Groups(self.keys, self.limit, self.n_rows - self.oversized_rows)
+        large = operator(self.oversized(rows), replace(self, n_rows=self.oversized_rows))
+        return operator(self._filter(rows, "left_anti"), ordinary).unionByName(large)
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.sizes, list(self.keys), how).selectExpr(*map(quoted, rows.columns))
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
@@ -117,13 +121,22 @@ def top_rows(
 
 
 def add_group_aggregates(
-    rows: DataFrame, groups: Groups, aggregates: Mapping[str, str], within: Sequence[str] = ()
+    rows: DataFrame,
+    groups: Groups,
+    aggregates: Mapping[str, str],
+    within: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each row aggregates of its group, or of its part of the group sharing ``within``."""
+    """Give each row aggregates of its group, or of its part of the group sharing ``within``.
+
+    With oversized groups they are computed ahead and joined, from ``source`` if that holds the same
+    rows more cheaply.
+    """
     keys = [*groups.keys, *within]
-    if groups.oversized_rows:
-        return lookup(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys)
-    return derive(rows, {name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
+    if not groups.oversized_rows:
+        return derive(rows, {name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
+    table = checkpoint((rows if source is None else source).groupBy(*keys).agg(*named(aggregates)))
+    return lookup(rows, table, keys, table.count())
 
 
 def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
@@ -137,7 +150,7 @@ def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     n_slices = min(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), _MAX_SLICES)
     share = min(1.0, n_slices * _SAMPLES_PER_SLICE / groups.oversized_rows)
     stride = max(1, round(share * groups.oversized_rows / n_slices))
-    sample = groups.split(keyed)[1].select("_key").sample(fraction=share, seed=0)
+    sample = groups.oversized(keyed).select("_key").sample(fraction=share, seed=0)
     cuts = sample.selectExpr(
         f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0) AS cuts"
     )
@@ -174,7 +187,7 @@ def add_running_totals(
     sums = {name: f"sum({sql})" for name, sql in amounts.items()}
     earlier = over(groups.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carried = {f"_before_{name}": f"sum({name}) {earlier}" for name in amounts}
-    offsets = groups.split(sliced)[1].groupBy(*parts).agg(*named(sums))
+    offsets = groups.oversized(sliced).groupBy(*parts).agg(*named(sums))
     joined = _with_carry(sliced, offsets.select(*parts, *named(carried)), parts)
     window = over(parts, order, so_far)
     totals = {name: f"coalesce(_before_{name}, 0) + {sql} {window}" for name, sql in sums.items()}
@@ -195,7 +208,7 @@ def add_previous_value(
 
     sliced, parts = _sliced(rows, groups, order), [*groups.keys, "_slice"]
     last = F.expr(f"max_by({value}, struct({', '.join(order)})) AS _last")
-    ends = groups.split(sliced)[1].groupBy(*parts).agg(last)
+    ends = groups.oversized(sliced).groupBy(*parts).agg(last)
     carried = ends.selectExpr(*parts, f"lag(_last) {over(groups.keys, ['_slice'])} AS _carried")
     window = over(parts, order)
     previous = f"if(row_number() {window} = 1, _carried, lag({value}) {window})"

@@ -182,13 +182,17 @@ class History:
         """Encode the history's own rows, each as if its whole search had not happened.
 
         Searches for which ``held_out`` is true were not fitted on and are treated as by ``apply``,
-        so both folds of a log take one pass. Passing ``searches.together(log)`` saves a shuffle.
+        so both folds of a log take one pass.
         """
-        rows = derive(log, _PARSED)
-        for key in self.sums:
-            shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
-            rows = add_group_aggregates(rows, searches, shares, within=[key])
-        return self._encode(rows.drop(*_PARSED), held_out)
+
+        def add_own_shares(rows: DataFrame, groups: Groups) -> DataFrame:
+            rows = source = groups.together(derive(rows, _PARSED))
+            for key in self.sums:
+                shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
+                rows = add_group_aggregates(rows, groups, shares, [key], source)
+            return rows.drop(*_PARSED)
+
+        return self._encode(searches.separately(log, add_own_shares), held_out)
 
     def _encode(self, rows: DataFrame, held_out: str) -> DataFrame:
         """Add every feature that the keys allow, from the key's sums less the search's own share."""

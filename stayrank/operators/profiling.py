@@ -1,11 +1,13 @@
 """Describing a log: missing values, distributions and outliers, each returned as a table."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, double, finite, named, quoted, text
+from stayrank.functions.expressions import derive, double, named, quoted, text
 from stayrank.operators.cleaning import narrowing_casts
 from stayrank.operators.quantiles import as_series, quantile, quantiles
 
@@ -16,6 +18,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Sketched quantiles are off by at most this share of the rows.
 SKETCH_ERROR = 0.0005
 
+_COLUMNS_PER_SCAN = 10
+
 
 def one_row_each(table: DataFrame, lines: Sequence[Mapping[str, str]]) -> DataFrame:
     """Aggregate the table once, and lay the results out as one row per entry of ``lines``."""
@@ -23,6 +27,14 @@ def one_row_each(table: DataFrame, lines: Sequence[Mapping[str, str]]) -> DataFr
     return table.selectExpr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
 
 
+def _column_by_column(table: DataFrame, lines: Sequence[Mapping[str, str]]) -> DataFrame:
+    """``one_row_each`` for a few columns at a time, which keeps each aggregate in compiled code.
+
+    A columnar table is still read only once in all.
+    """
+    return reduce(DataFrame.union, (one_row_each(table, some) for some in batched(lines, _COLUMNS_PER_SCAN)))
+
+
 def missing_values(table: DataFrame) -> DataFrame:
     """Count and percentage of nulls for each column that has any, worst first."""
     lines = [
@@ -39,26 +51,21 @@ def _pick(options: Iterable[str]) -> str:
     return f"array({', '.join(options)})[series]"
 
 
-def _by_series(values: DataFrame, n_series: int, aggregates: Mapping[str, str]) -> DataFrame:
-    """Aggregate ``as_series`` rows; a series without values still gets its row."""
-    blanks = values.sparkSession.range(n_series, numPartitions=1).selectExpr("int(id) AS series")
-    return values.unionByName(blanks, allowMissingColumns=True).groupBy("series").agg(*named(aggregates))
-
-
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of numeric columns."""
-    quartiles = zip(*quantiles(table, columns, list(QUARTILES.values())).values())
-    summary = {
-        "column_name": _pick(map(text, columns)),
-        "n_values": "count(value)",
-        "mean_value": "avg(value)",
-        "std_value": "stddev_samp(value)",
-        "min_value": "min(value)",
-        **{name: _pick(map(double, values)) for name, values in zip(QUARTILES, quartiles)},
-        "max_value": "max(value)",
-    }
-    values = as_series(table, (f"double({quoted(name)})" for name in columns))
-    return _by_series(values, len(columns), summary).drop("series")
+    lines = [
+        {
+            "column_name": text(name),
+            "n_values": f"count({quoted(name)})",
+            "mean_value": f"avg({quoted(name)})",
+            "std_value": f"stddev_samp({quoted(name)})",
+            "min_value": f"double(min({quoted(name)}))",
+            **dict(zip(QUARTILES, map(double, quartiles))),
+            "max_value": f"double(max({quoted(name)}))",
+        }
+        for name, quartiles in quantiles(table, columns, list(QUARTILES.values())).items()
+    ]
+    return _column_by_column(table, lines)
 
 
 def sketch_quantiles(table: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
@@ -133,16 +140,18 @@ def top_values(table: DataFrame, column: str, count: int) -> DataFrame:
 def narrowing_losses(table: DataFrame, casts: Mapping[str, str] | None = None) -> DataFrame:
     """Per numeric column: its 32-bit type, its range there, and how many values that changes."""
     casts = narrowing_casts(table) if casts is None else casts
-    kinds = {name: kind for name, kind in derive(table, casts).dtypes if kind in ("int", "bigint", "float")}
-    kind = _pick(map(text, kinds.values()))
-    values = as_series(table, (f"double({quoted(name)})" for name in kinds))
-    values = derive(values, {"narrowed": f"if({kind} = 'float', {finite('float(value)')}, value)"})
-    summary = {
-        "column_name": _pick(map(text, kinds)),
-        "narrowed_type": kind,
-        "n_values": "count(value)",
-        "n_changed": "count_if(NOT value <=> narrowed)",
-        "min_value": "min(narrowed)",
-        "max_value": "max(narrowed)",
-    }
-    return _by_series(values, len(kinds), summary).drop("series")
+    lines = []
+    for name, kind in derive(table, casts).dtypes:
+        if kind in ("int", "bigint", "float"):
+            before, after = quoted(name), casts.get(name, quoted(name))
+            lines.append(
+                {
+                    "column_name": text(name),
+                    "narrowed_type": text(kind),
+                    "n_values": f"count({before})",
+                    "n_changed": f"count_if(NOT {before} <=> {after})" if kind == "float" else "0L",
+                    "min_value": f"double(min({after}))",
+                    "max_value": f"double(max({after}))",
+                }
+            )
+    return _column_by_column(table, lines)

@@ -36,7 +36,7 @@ def as_series(table: DataFrame, cells: Iterable[str], *kept: str) -> DataFrame:
     return long.where("value IS NOT NULL")
 
 
-def magnitude_bucket(value: str, per_doubling: int) -> str:
+def _magnitude_bucket(value: str, per_doubling: int) -> str:
     """A bucket number that never falls as ``value`` rises, on a signed logarithmic scale."""
     size = f"floor(ln(abs(double({value}))) * {per_doubling / math.log(2)}D + {1075 * per_doubling + 0.5}D)"
     return f"if({value} = 0, 0L, if({value} < 0, -1, 1) * {size})"
@@ -73,7 +73,7 @@ def order_statistics(
     Values are finite doubles or, by ``kind``, 64-bit integers. A row counts ``weight`` times.
     """
     cells = [f"{kind}({quoted(name)})" for name in columns]
-    counted = _count_buckets(table, cells, magnitude_bucket("value", _BUCKETS_PER_DOUBLING), weight)
+    counted = _count_buckets(table, cells, _magnitude_bucket("value", _BUCKETS_PER_DOUBLING), weight)
     sizes = {name: sum(bucket["weight"] for bucket in buckets) for name, buckets in zip(columns, counted)}
     pending = {name: set(places(size)) for name, size in sizes.items()}
     found, ranges = {name: {} for name in columns}, [_Range(name) for name in columns]

@@ -1,12 +1,14 @@
 """Features that compare a hotel with the others shown in the same search."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, finite, highest_first, lowest_first, named
+from stayrank.functions.expressions import derive, finite, highest_first, lowest_first
 from stayrank.operators.groups import (
+    WHOLE_GROUP,
     Groups,
     add_group_aggregates,
     add_row_numbers,
@@ -14,6 +16,7 @@ from stayrank.operators.groups import (
     over,
 )
 from stayrank.operators.joins import lookup
+from stayrank.operators.quantiles import as_series
 from stayrank.sources.storage import checkpoint
 
 # The measures that hotels are ranked by, each with the direction that puts the best first.
@@ -28,48 +31,48 @@ RANKED_MEASURES = {
 CENTRED_MEASURES = ("price_usd", "prop_starrating", "prop_review_score")
 
 
-def _ranks_by_window(rows: DataFrame, keys: Sequence[str], orders: Mapping[str, str]) -> DataFrame:
+def _ranks_by_window(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """A tie spans the places from ``rank()`` to the count of rows up to its last peer."""
-    windows = {name: over(keys, [order]) for name, order in orders.items()}
-    return derive(rows, {name: f"(rank() {w} + count(*) {w}) / 2" for name, w in windows.items()})
+    columns = {}
+    for name in measures:
+        order = [RANKED_MEASURES[name](name)]
+        columns[f"{name}_rank"] = f"(rank() {over(keys, order)} + count(*) {over(keys, order)}) / 2"
+        columns[f"_n_{name}"] = f"count({name}) {over(keys, order, WHOLE_GROUP)}"
+    return derive(rows, columns)
 
 
-def _ranks_by_counting(rows: DataFrame, keys: Sequence[str], orders: Mapping[str, str]) -> DataFrame:
+def _ranks_by_counting(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Rank distinct values instead of rows, so that even a huge tie is spread over tasks."""
-    cells = f"posexplode(array({', '.join(orders.values())})) AS (_measure, _value)"
-    ties = rows.selectExpr(*keys, cells).groupBy(*keys, "_measure", "_value")
+    orders = [RANKED_MEASURES[name](name) for name in measures]
+    ties = as_series(rows, map(finite, orders), *keys).groupBy(*keys, "series", "value")
     ties = checkpoint(ties.agg(F.expr("count(*) AS tied")))
-    measures = Groups.of(ties, [*keys, "_measure"])
-    places = checkpoint(add_running_totals(ties, measures, ["_value"], {"last_place": "tied"}))
-    for measure, (name, order) in enumerate(orders.items()):
-        ranks = places.where(f"_measure = {measure}")
-        ranks = ranks.selectExpr(*keys, "_value", f"last_place - (tied - 1) / 2 AS {name}")
-        rows = lookup(derive(rows, {"_value": order}), ranks, [*keys, "_value"]).drop("_value")
+    series = Groups.of(ties, [*keys, "series"])
+    places = add_running_totals(ties, series, ["value"], {"last_place": "tied"})
+    places = checkpoint(add_group_aggregates(places, series, {"n": "sum(tied)"}, source=ties))
+    for number, (name, order) in enumerate(zip(measures, orders)):
+        ranks = places.where(f"series = {number}").selectExpr(
+            *keys, "value AS _value", f"last_place - (tied - 1) / 2 AS {name}_rank", f"n AS _n_{name}"
+        )
+        rows = lookup(derive(rows, {"_value": order}), ranks, [*keys, "_value"], series.n_rows).drop("_value")
     return rows
 
 
-def add_measure_ranks(
-    rows: DataFrame, searches: Groups, measures: Sequence[str] = tuple(RANKED_MEASURES)
-) -> DataFrame:
+def add_measure_ranks(rows: DataFrame, searches: Groups, measures: Sequence[str] = tuple(RANKED_MEASURES)) -> DataFrame:
     """Add ``<measure>_rank`` for the measures present, and ``price_pct_rank`` with the price.
 
     Tied values share the average of their places and missing values have no rank.
     """
     measures = [name for name in measures if name in rows.columns]
-    orders = {f"{name}_rank": RANKED_MEASURES[name](name) for name in measures}
+    if not measures:
+        return rows
+
+    def rank(part: DataFrame, groups: Groups) -> DataFrame:
+        return (_ranks_by_counting if groups.oversized_rows else _ranks_by_window)(part, groups.keys, measures)
+
     final = {f"{name}_rank": f"if({name} IS NULL, NULL, {name}_rank)" for name in measures}
-    ordinary, oversized = searches.split(rows)
-    ranked = _ranks_by_window(ordinary, searches.keys, orders)
-    prices = {"_n_prices": "count(price_usd)"} if "price_usd" in measures else {}
-    if prices:
-        ranked = add_group_aggregates(ranked, searches.ordinary_only(), prices)
-        final["price_pct_rank"] = "if(price_usd IS NULL, NULL, price_usd_rank / _n_prices)"
-    if searches.oversized_rows and orders:
-        counted = _ranks_by_counting(oversized, searches.keys, orders)
-        if prices:
-            counted = lookup(counted, oversized.groupBy(*searches.keys).agg(*named(prices)), searches.keys)
-        ranked = ranked.unionByName(counted)
-    return derive(ranked, final).drop(*prices)
+    if "price_usd" in measures:
+        final["price_pct_rank"] = "if(price_usd IS NULL, NULL, price_usd_rank / _n_price_usd)"
+    return derive(searches.separately(rows, rank), final).drop(*(f"_n_{name}" for name in measures))
 
 
 def add_deviations(
@@ -89,7 +92,8 @@ def add_deviations(
         features[f"{name}_diff"] = f"if({constant}, 0D, {finite(diff)})"
         features[f"{name}_zscore"] = f"if({constant}, NULL, {score})"
         features[f"{name}_zscore_guarded"] = f"if({constant} AND _std_{name} IS NOT NULL, 0D, {score})"
-    return derive(add_group_aggregates(rows, searches, statistics), features).drop(*statistics)
+    rows = searches.separately(rows, partial(add_group_aggregates, aggregates=statistics))
+    return derive(rows, features).drop(*statistics)
 
 
 def best_first(score: str) -> list[str]:

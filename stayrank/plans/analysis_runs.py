@@ -58,7 +58,7 @@ def run_encoding(spark: SparkSession, labelled_path: str, unlabelled_path: str,
     labelled, unlabelled = read_log(spark, labelled_path), read_log(spark, unlabelled_path)
     history, searches = History.fit(labelled), Groups.of(labelled, ["srch_id"])
     encoded = {
-        "train": history.leave_search_out(searches.together(labelled), searches),
+        "train": history.leave_search_out(labelled, searches),
         "test": history.apply(unlabelled),
     }
     with Versions(spark, output).writing() as folder:
@@ -86,7 +86,7 @@ def leakage_report(labelled: DataFrame) -> DataFrame:
     """
     log = add_stable_fold(derive(labelled, {"relevance": RELEVANCE}))
     history, searches = History.fit(log.where("fold = 'train'")), Groups.of(log, ["srch_id"])
-    rows = history.leave_search_out(searches.together(log), searches, held_out="fold = 'valid'")
+    rows = history.leave_search_out(log, searches, held_out="fold = 'valid'")
     rows = lookup(rows, history.plain_booking_rates(), HOTEL, history.max_rows[HOTEL])
     rates = "stack(2, 'plain', prop_book_rate, 'smoothed', hotel_booking_rate) AS (encoding, rate)"
     rows = rows.selectExpr("fold", "srch_id", "row_id", "relevance", rates)

@@ -76,8 +76,7 @@ def position_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _left_out(spark: SparkSession, data_dir: str, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     log = labelled_log(spark, data_dir)
-    searches = Groups.of(log, ["srch_id"])
-    return History.fit(log, keys).leave_search_out(searches.together(log), searches).select("row_id", *features)
+    return History.fit(log, keys).leave_search_out(log, Groups.of(log, ["srch_id"])).select("row_id", *features)
 
 
 def loo_destination_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from stayrank.operators.groups import (
 from stayrank.operators.joins import lookup
 from stayrank.operators.within_search import best_first
 from stayrank.ranker.lists import Lists, array_of, deal_lists, gains_of, list_batches
+from stayrank.session import ship_package
 from stayrank.sources.storage import checkpoint, stage
 
 _SCHEMA = "row_id bigint, gradient double, hessian double"
@@ -158,8 +159,12 @@ def gradients(scored: DataFrame) -> DataFrame:
 
     A large positive gradient marks a hotel that is ranked far too low.
     """
+
+    def pull(part: DataFrame, searches: Groups) -> DataFrame:
+        if searches.oversized_rows:
+            return _without_pairs(part, searches)
+        return deal_lists(part, searches).mapInArrow(_paired, _SCHEMA)
+
+    ship_package(scored.sparkSession)
     rows = scored.selectExpr("bigint(srch_id)", "bigint(row_id)", "relevance", "double(score)")
-    searches = Groups.of(rows, ["srch_id"], _MAX_PAIRED_ROWS)
-    ordinary, oversized = searches.split(rows)
-    result = deal_lists(ordinary, searches.ordinary_only()).mapInArrow(_paired, _SCHEMA)
-    return result.union(_without_pairs(oversized, searches)) if searches.oversized_rows else result
+    return Groups.of(rows, ["srch_id"], _MAX_PAIRED_ROWS).separately(rows, pull)

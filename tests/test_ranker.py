@@ -219,12 +219,19 @@ def test_training_ends_only_when_no_feature_allows_a_split(train):
 def test_bins_are_balanced_and_never_part_equal_looking_values(spark):
     values = np.random.default_rng(0).lognormal(0, 3, 20_000)
     rounding = np.resize([-1e-17, 0, 1e-17, 0.3, 0.1 + 0.2], 20_000)
-    edges = fit_bin_edges(spark.createDataFrame(pd.DataFrame({"x": values, "y": rounding})), ["x", "y"])
+    edges = fit_bin_edges(spark.createDataFrame(pd.DataFrame({"x": values, "y": rounding})), ["x", "y"], 20_000)
     counts = np.bincount(to_bins(values, edges["x"]))
     assert len(counts) <= N_BINS and counts.max() < 1.2 * 20_000 / (N_BINS - 2)
     assert edges["y"][:-1] == pytest.approx([0.15])
 
 
+def test_the_edges_of_a_large_table_do_not_depend_on_its_layout(spark):
+    tables = (spark.range(200_000, numPartitions=n).selectExpr("id AS row_id", "sqrt(id) AS x") for n in (2, 7))
+    first, second = (fit_bin_edges(table, ["x"], 200_000)["x"] for table in tables)
+    np.testing.assert_array_equal(first, second)
+    assert np.bincount(to_bins(np.sqrt(np.arange(200_000)), first)).max() < 1.2 * 200_000 / (N_BINS - 2)
+
+
 def test_trees_survive_storage(spark, sampled, tmp_path):
     trees_table(spark, sampled.trees).write.parquet(f"{tmp_path}/model")
     assert load_trees(spark.read.parquet(f"{tmp_path}/model")) == sampled.trees
