@@ -86,6 +86,13 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, useful, math.ceil(n_rows / _MAX_TASK_ROWS))
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share a table among all cores before costly row work, if it was read in fewer splits."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    too_few = len(table.inputFiles()) < cores and table.rdd.getNumPartitions() < cores
+    return table.repartition(cores, key) if too_few else table
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A SQL window clause."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

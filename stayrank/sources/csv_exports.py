@@ -19,6 +19,7 @@ from stayrank.functions.expressions import (
     parse_integer,
     text,
 )
+from stayrank.operators.groups import spread
 from stayrank.operators.joins import lookup
 from stayrank.schema import CSV_LINES, IMPRESSION, MANDATORY, OUTCOMES, ddl
 from stayrank.session import small_table
@@ -68,10 +69,10 @@ def headers(lines: DataFrame) -> DataFrame:
 def _split_lines(lines: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
     """Add ``fields``, and the ``outcome`` of lines that are skipped or malformed."""
     files = headers(lines).select("file_name", "header", *named({"width": "size(names)", **from_header}))
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) < cores and lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "line_id")
-    rows = derive(lookup(lines, files, "file_name"), {"line": _LINE})
+    files = checkpoint(files)
+    n_files, longest = files.selectExpr("count(*)", "coalesce(max(octet_length(file_name || header)), 0)").first()
+    rows = lookup(spread(lines, "line_id"), files, "file_name", n_files, width=longest // 8 + len(LOADED))
+    rows = derive(rows, {"line": _LINE})
     # A generator keeps later filters from being rewritten into one split of the line per field.
     rows = derive(rows, {"fields": f"explode(array({_split_fields('line')}))"})
     outcome = (

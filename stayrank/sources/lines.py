@@ -10,6 +10,9 @@ from stayrank.operators.joins import lookup
 from stayrank.schema import CSV_LINES
 from stayrank.sources.storage import checkpoint, stage
 
+# A split's entry is mostly its path, which file systems limit to a few thousand bytes.
+_VALUES_PER_SPLIT = 512
+
 
 def number_records(scan: DataFrame) -> DataFrame:
     """Add ``file_name``, ``line_no`` within the file and ``line_id`` across files in name order.
@@ -33,7 +36,8 @@ def number_records(scan: DataFrame) -> DataFrame:
     splits = add_running_totals(splits, files, ["_split"], {"in_file": "n"})
     shifts = splits.selectExpr(*split, "overall - last AS line_id", "in_file - last AS line_no")
     numbers = {"line_id": "line_id + _place", "line_no": "line_no + _place"}
-    return derive(lookup(records, shifts, split), numbers).drop("_split", "_place")
+    records = lookup(records, shifts, split, everything.n_rows, _VALUES_PER_SPLIT)
+    return derive(records, numbers).drop("_split", "_place")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -51,8 +51,9 @@ class ExportLoader:
         """
 
         def load_files(batch: DataFrame) -> None:
-            if paths := [escape_glob(row.path) for row in batch.collect()]:
-                self.load(read_lines(self._spark, paths))
+            # Spark lists a batch's files twice when one of their names contains a glob character.
+            if paths := {escape_glob(row.path) for row in batch.collect()}:
+                self.load(read_lines(self._spark, sorted(paths)))
 
         listing = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING)
         arrivals = listing.option("maxFilesPerTrigger", files_per_batch).load(str(landing))
