@@ -19,12 +19,6 @@ MISSING_FILL = -999
 PRICE_CAP_SHARE = 0.99
 
 
-def nullify_non_finite(table: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null, which Spark's aggregates and comparisons skip."""
-    columns = columns_of_type(table, "double", "float")
-    return derive(table, {name: finite(quoted(name)) for name in columns})
-
-
 def fill_missing(table: DataFrame, columns: Sequence[str], fill: float = MISSING_FILL) -> DataFrame:
     """Make ``columns`` doubles in which null, NaN and infinities have become ``fill``."""
     # One array keeps the generated code of a wide table small enough for the JVM to compile.

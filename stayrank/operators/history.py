@@ -55,11 +55,15 @@ PRIORS = {
 _PARSED = {"_position": POSITION_VALUE, "_revenue": BOOKED_REVENUE}
 
 # Per key, the totals that its features need, under the names that they have in a lookup.
+_FOR_RATES = ("appearances", "bookings", "clicks")
 _SUMS = {
-    DESTINATION: {f"_dest_{name}": name for name in ("appearances", "bookings", "clicks")},
-    HOTEL: {f"_hotel_{name}": name for name in ("appearances", "bookings", "clicks", "positions", "n_revenues", "revenue")},
+    DESTINATION: {f"_dest_{name}": name for name in _FOR_RATES},
+    HOTEL: {f"_hotel_{name}": name for name in (*_FOR_RATES, "positions", "n_revenues", "revenue")},
 }
 
+# The rates of the destination that a hotel is most often shown for.
+_HOME_RATES = ("_home_booking_rate", "_home_click_rate")
+
 # Up to this many totals, their number is a tight enough bound on the hotels and destinations.
 _FEW_TOTALS = 500_000
 
@@ -137,16 +141,16 @@ class History:
             sums[key] = totals.groupBy(key).agg(*named(aggregates))
         if len(sums) == len(_SUMS):
             homes = sums[DESTINATION].selectExpr(DESTINATION, *smoothing.destination_rates().values())
-            homes = homes.toDF("modal_destination_id", "_home_booking_rate", "_home_click_rate")
+            homes = homes.toDF("modal_destination_id", *_HOME_RATES)
             sums[HOTEL] = lookup(sums[HOTEL], homes, "modal_destination_id", max_rows[DESTINATION])
         return cls(sums, max_rows, smoothing)
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Store the history in a new folder."""
         for key, table in self.sums.items():
             table.write.parquet(f"{folder}/sums/{key}")
         constants = {**self.smoothing.priors, "weight": self.smoothing.weight}
-        small_table(table.sparkSession, [constants], ddl(dict.fromkeys(constants, "double"))).write.parquet(f"{folder}/priors")
+        small_table(spark, [constants], ddl(dict.fromkeys(constants, "double"))).write.parquet(f"{folder}/priors")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "History":
@@ -162,7 +166,7 @@ class History:
 
     def hotel_profile(self) -> DataFrame:
         """Each hotel's performance and revenue; rates lean on its most frequent destination."""
-        columns = {**self.smoothing.performance("_home_booking_rate", "_home_click_rate"), **self.smoothing.revenue()}
+        columns = {**self.smoothing.performance(*_HOME_RATES), **self.smoothing.revenue()}
         return self.sums[HOTEL].select(HOTEL, "modal_destination_id", *named(columns))
 
     def plain_booking_rates(self) -> DataFrame:
@@ -204,10 +208,11 @@ class History:
         if DESTINATION in self.sums:
             rows = derive(rows, self.smoothing.destination_rates())
         if HOTEL in self.sums:
-            priors = (f"coalesce(if({held_out}, _home_{rate}, NULL), dest_{rate})" for rate in ("booking_rate", "click_rate"))
+            rates = zip(_HOME_RATES, DESTINATION_RATES)
+            priors = (f"coalesce(if({held_out}, {at_home}, NULL), {here})" for at_home, here in rates)
             performance = self.smoothing.performance(*priors) if DESTINATION in self.sums else {}
             rows = derive(rows, {**performance, **self.smoothing.revenue()})
-        return rows.drop(*others, *(f"_own{name}" for name in others), "_home_booking_rate", "_home_click_rate")
+        return rows.drop(*others, *(f"_own{name}" for name in others), *_HOME_RATES)
 
 
 def fold_histories(log: DataFrame) -> tuple[History, History]:

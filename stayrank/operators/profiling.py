@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, double, named, quoted, text
+from stayrank.functions.expressions import derive, double, quoted, text
 from stayrank.operators.cleaning import narrowing_casts
 from stayrank.operators.quantiles import as_series, quantile, quantiles
 

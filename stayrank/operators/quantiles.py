@@ -56,7 +56,7 @@ def _count_within(table: DataFrame, ranges: Sequence[_Range], kind: str, weight:
     lows = [f"{kind}('{part.low!r}')" for part in ranges]
     highs = [f"{kind}('{part.high!r}')" for part in ranges]
     values = [f"{kind}({quoted(part.column)})" for part in ranges]
-    cells = [f"if({value} >= {low} AND {value} <= {high}, {value}, NULL)" for value, low, high in zip(values, lows, highs)]
+    cells = [f"if({x} >= {low} AND {x} <= {high}, {x}, NULL)" for x, low, high in zip(values, lows, highs)]
     low, high = (f"array({', '.join(bounds)})[series]" for bounds in (lows, highs))
     return _count_buckets(table, cells, f"floor((value - {low}) / ({high} - {low}) * {_BUCKETS_PER_RANGE})", weight)
 

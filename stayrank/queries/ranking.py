@@ -70,7 +70,8 @@ def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
         {"patience": patience, **early_stop(curve, patience)._asdict()}
         for patience in (TUNED.patience, BROAD.patience)
     )
-    return small_table(spark, stops, "patience int, best_round int, best_ndcg double, stop_round int, stopped_early boolean")
+    schema = "patience int, best_round int, best_ndcg double, stop_round int, stopped_early boolean"
+    return small_table(spark, stops, schema)
 
 
 def ranking_gradients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import (
     DECIMAL_PATTERN,
@@ -23,6 +22,7 @@ from stayrank.operators.groups import spread
 from stayrank.operators.joins import lookup
 from stayrank.schema import CSV_LINES, IMPRESSION, MANDATORY, OUTCOMES, ddl
 from stayrank.session import small_table
+from stayrank.sources.storage import checkpoint
 
 # A loaded impression has a numeric position; an unreadable one is null and no reason to reject.
 LOADED = {**IMPRESSION, "position": "double"}
@@ -94,7 +94,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for kind, names in by_kind.items()
     }
     rows = _split_lines(lines, places)
-    rows = derive(rows, {f"{kind}_cells": f"transform({kind}_places, at -> {_cell('get(fields, at)')})" for kind in by_kind})
+    pick = f"place -> {_cell('get(fields, place)')}"
+    rows = derive(rows, {f"{kind}_cells": f"transform({kind}_places, {pick})" for kind in by_kind})
     rows = derive(rows, {f"{kind}_values": f"transform({kind}_cells, c -> {_parse('c', kind)})" for kind in by_kind})
 
     values, faults = {}, []

@@ -94,7 +94,8 @@ def daily_outcomes(spark: SparkSession, folder: str) -> MaintainedSummary:
 
     def finish(days: DataFrame) -> DataFrame:
         revenue = "if(n_revenues = 0, 0D, revenue) AS revenue_usd"
-        return days.selectExpr("search_date", "n_rows AS n_impressions", "n_searches", "n_clicks", "n_bookings", revenue)
+        counts = ("n_rows AS n_impressions", "n_searches", "n_clicks", "n_bookings")
+        return days.selectExpr("search_date", *counts, revenue)
 
     rows = impression_table(spark, folder, (*PAIR, "date_time", "click_bool", "booking_bool", "gross_bookings_usd"))
     return MaintainedSummary(rows, f"{folder}/daily_outcomes", ["search_date"], totals, finish, scope=["srch_id"])

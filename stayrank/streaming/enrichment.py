@@ -24,7 +24,7 @@ class Enricher:
         fits = Versions(spark, folder)
         if not fits.committed():
             with fits.writing() as fit:
-                History.fit(log).save(f"{fit}/history")
+                History.fit(log).save(spark, f"{fit}/history")
                 small_table(spark, [asdict(PriceCap.fit(log))], "usd double").write.parquet(f"{fit}/cap")
         fit = fits.latest()
         self._history = History.load(spark, f"{fit}/history")

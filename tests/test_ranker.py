@@ -130,8 +130,8 @@ def test_a_very_long_search_gets_the_gradients_of_all_its_pairs(spark, tiny_grou
 
 @pytest.mark.parametrize("settings", [SMALL, replace(SMALL, max_depth=None, max_leaves=9, pair_depth=5)])
 def test_boosting_matches_an_exhaustive_search_for_splits(train, settings):
-    trees = fit_ranker(train, FEATURES, settings).trees
-    np.testing.assert_allclose(column(add_scores(train, trees), "score"), slow_boosting(searches(0, 80), settings), atol=1e-4)
+    scores = column(add_scores(train, fit_ranker(train, FEATURES, settings).trees), "score")
+    np.testing.assert_allclose(scores, slow_boosting(searches(0, 80), settings), atol=1e-4)
 
 
 def test_the_curve_is_the_held_out_ndcg_after_each_tree(sampled, valid):

@@ -34,7 +34,8 @@ def test_lines_keep_their_numbers_across_splits(spark, settings, tmp_path):
 def test_a_log_survives_the_round_trip_through_csv(spark, settings, sample_dir, tmp_path):
     log = labelled_log(spark, sample_dir)
     ordered = log.orderBy("row_id").drop("row_id").coalesce(1)
-    ordered.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{tmp_path}/log", header=True, nullValue="NULL")
+    writer = ordered.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    writer.csv(f"{tmp_path}/log", header=True, nullValue="NULL")
     with settings({"spark.sql.files.maxPartitionBytes": "64k"}):
         again = read_log(spark, f"{tmp_path}/log")
     assert again.dtypes == log.dtypes
