@@ -22,7 +22,7 @@ _logger = logging.getLogger(__name__)
 
 _EXTRA_DIRECTIONS = 40
 _MIN_ITERATIONS, _MAX_ITERATIONS = 4, 60
-_NEGLIGIBLE = 1e-13
+_NEGLIGIBLE = 1e-11
 _STEEP = 1e4
 _FACTOR_SCHEMA = "vector array<double>"
 _MAX_COLLECTED_FACTORS = 256
@@ -119,15 +119,14 @@ def _settled(progress: list[float], tolerance: float) -> bool:
 
 
 def _iterate(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float) -> _Block:
-    progress = []
+    progress, steep = [], block.lengths[0] > _STEEP * block.lengths[-1]
     for _ in range(_MAX_ITERATIONS):
-        if block.lengths[0] < _STEEP * block.lengths[-1]:
-            block = _multiply(cells, n_ids, block, times=2)
-            squares = block.lengths[:rank]
-        else:
+        if steep:
             # Two products in a row would let one huge cell swamp the other directions.
             block = _multiply(cells, n_ids, _multiply(cells, n_ids, block, times=1), times=1)
-            squares = block.lengths[:rank] ** 2
+        else:
+            block = _multiply(cells, n_ids, block, times=2)
+        squares = block.lengths[:rank] ** (2 if steep else 1)
         progress.append(np.log(squares).mean())
         if _settled(progress, tolerance):
             return block

@@ -47,6 +47,12 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named file or folder that an object in this module has made in this run."""
+    store, location = _locate(spark, path)
+    store.delete(location, True)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -85,8 +91,7 @@ class RollingCheckpoint:
     def drop_superseded(self) -> None:
         """Remove the checkpoints made through ``mark`` that a newer, complete one replaces."""
         while len(self._marked) > 1 and self._marked[1].isCheckpointed():
-            store, location = _locate(self.spark, self._marked.pop(0).getCheckpointFile())
-            store.delete(location, True)
+            _remove_own(self.spark, self._marked.pop(0).getCheckpointFile())
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
@@ -100,6 +105,21 @@ def stage(table: DataFrame) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession, "stage"))
 
 
+class RollingStage:
+    """Stages one state of a table after another, keeping only the newest."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def replace(self, table: DataFrame) -> DataFrame:
+        """Stage ``table``, which may derive from the last result, and then remove that one."""
+        previous, self._path = self._path, scratch_path(table.sparkSession, "stage")
+        staged = write_table(table, self._path)
+        if previous:
+            _remove_own(table.sparkSession, previous)
+        return staged
+
+
 class Versions:
     """Numbered, write-once folders under one root, for one writer at a time.
 
@@ -140,5 +160,4 @@ class Versions:
         for number in [number for number in self._written_here if number < before]:
             name = self._written_here.pop(number)
             for path in (f"{self.root}/_commits/{name}", f"{self.root}/{name}"):
-                store, location = _locate(self.spark, path)
-                store.delete(location, True)
+                _remove_own(self.spark, path)

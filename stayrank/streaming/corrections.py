@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.expressions import derive, named
 from stayrank.functions.outcomes import BOOKED_REVENUE
-from stayrank.operators.groups import last_rows
 from stayrank.operators.history import DESTINATION, HOTEL, PERFORMANCE, History, outcome_totals
+from stayrank.operators.joins import lookup
 from stayrank.schema import FEED, IMPRESSION, OUTCOMES
+from stayrank.sources.storage import checkpoint
 from stayrank.streaming.streams import consume
 from stayrank.streaming.tables import MaintainedSummary, UpsertTable
 
@@ -35,10 +36,17 @@ def impression_table(spark: SparkSession, folder: str, columns: Sequence[str] =
     return UpsertTable(spark, f"{folder}/impressions", schema, PAIR, ["sent_at", "message_id"])
 
 
-def as_initial_rows(log: DataFrame, table: UpsertTable) -> DataFrame:
-    """The last delivered row of each pair in a labelled log, in the columns of ``table``."""
-    rows = derive(log, {"message_id": "bigint(NULL)", "sent_at": "CAST(NULL AS timestamp_ntz)"})
-    return last_rows(rows.select("row_id", *table.columns), PAIR, ["row_id"])
+def start_from_log(table: UpsertTable, log: DataFrame) -> None:
+    """Fill a new table with the last delivered row of each pair in a labelled log.
+
+    Only ids are shuffled to find the repeats, and a table from an earlier run is left as it is.
+    """
+    if table.has_snapshot():
+        return
+    repeated = log.groupBy(*PAIR).agg(*named({"_n": "count(*)", "_last": "max(row_id)"})).where("_n > 1")
+    repeated = checkpoint(repeated.drop("_n"))
+    rows = lookup(log, repeated, PAIR, repeated.count()).where("_last IS NULL OR _last = row_id")
+    table.start_from(derive(rows, {"message_id": "bigint(NULL)", "sent_at": "CAST(NULL AS timestamp_ntz)"}))
 
 
 def by_period(messages: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -52,7 +60,7 @@ def by_period(messages: DataFrame, n_batches: int) -> list[DataFrame]:
 def upsert_log(log: DataFrame, feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Start from the labelled ``log``, merge the ``feed`` into it, and return the current log."""
     table = impression_table(log.sparkSession, folder)
-    table.start_from(as_initial_rows(log, table))
+    start_from_log(table, log)
 
     def merge(batch: DataFrame) -> None:
         table.merge(batch)
@@ -106,7 +114,7 @@ def follow_feed(
 ) -> DataFrame:
     """Keep ``summary`` current from the ``feed``, optionally on top of a labelled ``log``."""
     if log is not None:
-        summary.rows.start_from(as_initial_rows(log, summary.rows))
+        start_from_log(summary.rows, log)
     consume(feed, summary.merge, folder, every)
     summary.refresh()
     return summary.read()
