@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from stayrank.ranker.trees import load_trees
 from stayrank.schema import FEED, UNLABELLED_LOG
 from stayrank.session import build_session
 from stayrank.sources.logs import read_log
-from stayrank.sources.sinks import write_report
+from stayrank.sources.sinks import write_report, write_summary
 from stayrank.sources.storage import Versions
 from stayrank.streaming import corrections
 from stayrank.streaming.csv_landing import ExportLoader
@@ -37,7 +36,7 @@ _ARGUMENTS = {
 
 
 def _train(run, preset, spark: SparkSession, args: argparse.Namespace) -> str:
-    settings = preset if args.rounds is None else replace(preset, rounds=args.rounds)
+    settings = preset.limited_to(args.rounds)
     return run(spark, args.labelled, args.unlabelled, args.output, settings, args.progress).folder
 
 
@@ -60,12 +59,36 @@ def auto(spark: SparkSession, args: argparse.Namespace) -> str:
     return _train(ranking_runs.run_automatic, BROAD, spark, args)
 
 
+def _compare(compare, spark: SparkSession, args: argparse.Namespace) -> str:
+    trials = compare(read_log(spark, args.labelled), TUNED.limited_to(args.rounds))
+    with Versions(spark, args.output).writing() as folder:
+        write_summary(trials, folder, ["ndcg_rank"])
+    return folder
+
+
+def tune(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Try random ranker settings against the tuned ones."""
+    return _compare(ranking_runs.run_tuning, spark, args)
+
+
+def select_features(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Retrain with and without each optional feature group."""
+    return _compare(ranking_runs.run_feature_selection, spark, args)
+
+
 def rank(spark: SparkSession, args: argparse.Namespace) -> str:
     """Rank a log with a stored model."""
     log, trees = read_log(spark, args.unlabelled), load_trees(spark.read.parquet(args.model))
     return ranking_runs.export_ranking(log, trees, args.output, args.single_file)
 
 
+def sample(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Cut the first rows of both logs, to try the other jobs on."""
+    with Versions(spark, args.output).writing() as folder:
+        analysis_runs.write_sample(read_log(spark, args.labelled), read_log(spark, args.unlabelled), folder)
+    return folder
+
+
 def explore(spark: SparkSession, args: argparse.Namespace) -> str:
     """Report missing values and outliers."""
     with Versions(spark, args.output).writing() as folder:
@@ -128,7 +151,10 @@ _JOBS = {
     validate: ("labelled", "unlabelled", "--rounds", "--progress"),
     submit: ("labelled", "unlabelled", "--rounds", "--progress"),
     auto: ("labelled", "unlabelled", "--rounds", "--progress"),
+    tune: ("labelled", "--rounds"),
+    select_features: ("labelled", "--rounds"),
     rank: ("unlabelled", "model", "--single-file"),
+    sample: ("labelled", "unlabelled"),
     explore: ("labelled", "--column"),
     catalog: ("labelled",),
     encode: ("labelled", "unlabelled"),

@@ -36,6 +36,7 @@ class Groups:
     """The groups of a table, and which of them have more than ``limit`` rows.
 
     It stays valid for any table with the same rows or fewer, so measure the cheapest one.
+    Keys must not be null.
     """
 
     keys: tuple[str, ...]

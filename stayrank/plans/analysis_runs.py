@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.functions.expressions import derive, double, named
 from stayrank.functions.outcomes import RELEVANCE
 from stayrank.operators.audits import audit_encodings
-from stayrank.operators.cleaning import stack_logs
+from stayrank.operators.cleaning import head, stack_logs
 from stayrank.operators.groups import Groups
 from stayrank.operators.history import DESTINATION_RATES, HOTEL, REVENUE, History
 from stayrank.operators.joins import lookup
@@ -24,6 +24,15 @@ from stayrank.sources.storage import Versions, checkpoint, write_table
 
 N_TOP_OUTLIERS = 20
 
+# The rows of each log that make up the development sample.
+SAMPLE_ROWS = {"train": 500_000, "test": 5_000}
+
+
+def write_sample(labelled: DataFrame, unlabelled: DataFrame, folder: str) -> DataFrame:
+    """Store the first rows of both logs, with all their columns, and return them stacked."""
+    logs = zip((labelled, unlabelled), SAMPLE_ROWS.items())
+    return stack_logs(*(write_table(head(log, n_rows), f"{folder}/{name}") for log, (name, n_rows) in logs))
+
 
 def run_exploration(spark: SparkSession, path: str, column: str = "price_usd") -> DataFrame:
     """Missing values and the outliers of one column, as report lines (section, item, amount)."""

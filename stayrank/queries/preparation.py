@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrank.functions.expressions import derive, named
 from stayrank.functions.outcomes import LABELS
 from stayrank.operators import splits
-from stayrank.operators.cleaning import PriceCap, head, narrowing_casts, stack, stack_logs
+from stayrank.operators.cleaning import PriceCap, narrowing_casts, stack, stack_logs
 from stayrank.operators.profiling import narrowing_losses
+from stayrank.plans.analysis_runs import write_sample
 from stayrank.queries.tables import labelled_log, unlabelled_log
 from stayrank.schema import IDENTIFIERS
-from stayrank.sources.storage import scratch_path, write_table
-
-# The rows of each log that make up the development sample.
-SAMPLE_ROWS = {"train": 500_000, "test": 5_000}
+from stayrank.sources.storage import scratch_path
 
 
 def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -21,12 +19,8 @@ def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def log_head_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the first rows of both logs, with all columns, for quick trials; return their ids."""
-    folder = output or scratch_path(spark, "sample")
-    samples = {
-        name: write_table(head(log, SAMPLE_ROWS[name]), f"{folder}/{name}")
-        for name, log in _logs(spark, data_dir).items()
-    }
-    return stack(samples, "log_name").select("log_name", *IDENTIFIERS)
+    sample = write_sample(*_logs(spark, data_dir).values(), output or scratch_path(spark, "sample"))
+    return sample.select("log_name", *IDENTIFIERS)
 
 
 def narrow_numeric_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

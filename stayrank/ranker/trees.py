@@ -1,6 +1,7 @@
 """Tree ensembles: storing them as tables and scoring tables with them."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,9 @@ SCORE_DECIMALS = 9
 # Every task holds the whole model; 3,000 trees of 127 leaves have 759,000 nodes.
 MAX_MODEL_NODES = 4_000_000
 
-NODE_SCHEMA = (
-    "struct<feature: string, threshold: double, missing_left: boolean, left_child: int,"
-    " right_child: int, split_gain: double, leaf_value: double, n_rows: bigint>"
+TREE_SCHEMA = (
+    "tree_id bigint, nodes array<struct<feature: string, threshold: double, missing_left: boolean,"
+    " left_child: int, right_child: int, split_gain: double, leaf_value: double, n_rows: bigint>>"
 )
 
 
@@ -78,8 +79,13 @@ def features_used(trees: Iterable[Tree]) -> list[str]:
 
 
 def model_inputs(features: Iterable[str]) -> dict[str, str]:
-    """Expressions that present features as finite doubles or null."""
-    return {name: finite(f"double({quoted(name)})") for name in features}
+    """Features as finite doubles or null, under names that cannot clash with other columns."""
+    return {f"_input_{place}": finite(f"double({quoted(name)})") for place, name in enumerate(features)}
+
+
+def input_arrays(table: pa.Table, features: Iterable[str]) -> Columns:
+    """The ``model_inputs`` of a batch, by feature."""
+    return {name: table[f"_input_{place}"].to_numpy() for place, name in enumerate(features)}
 
 
 def add_scores(
@@ -110,13 +116,14 @@ def load_trees(table: DataFrame) -> list[Tree]:
     return [tuple(Node(**node) for node in nodes) for nodes in stored["nodes"].to_pylist()]
 
 
-def trees_table(spark: SparkSession, trees: Sequence[Tree], first_id: int = 1) -> DataFrame:
+def tree_record(tree_id: int, tree: Tree) -> dict:
+    """One tree as a row of ``TREE_SCHEMA``."""
+    return {"tree_id": tree_id, "nodes": [node._asdict() for node in tree]}
+
+
+def trees_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
     """An ensemble in the form that ``load_trees`` reads."""
-    rows = (
-        {"tree_id": tree_id, "nodes": [node._asdict() for node in tree]}
-        for tree_id, tree in enumerate(trees, first_id)
-    )
-    return small_table(spark, rows, f"tree_id bigint, nodes array<{NODE_SCHEMA}>").coalesce(1)
+    return small_table(spark, starmap(tree_record, enumerate(trees, 1)), TREE_SCHEMA).coalesce(1)
 
 
 def node_table(trees: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ def random_trees(count: int) -> list[dict]:
     """A stored ensemble with lone leaves, thresholds that equal data values, and unordered ids."""
     draw = random.Random(6)
     tests = [("price_usd", 99.0), ("price_usd", 300.0), ("prop_starrating", 3.0), ("prop_review_score", 2.5)]
-    tests += [("comp2_rate", 0.0), ("prop_location_score2", 0.4), ("site_id", 1.5)]
+    tests += [("comp2_rate", 0.0), ("prop_location_score2", 0.4), ("site_id", 1.5), ("row_id", 2500.0)]
 
     def grow(nodes: list, depth: int) -> int:
         place = len(nodes)

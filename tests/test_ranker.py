@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,6 +18,7 @@ from stayrank.ranker.settings import RankerSettings
 from stayrank.ranker.training import Ranker, fit_ranker, train_together
 from stayrank.ranker.trees import Node, add_scores, load_trees, trees_table
 from stayrank.ranker.tuning import compare_feature_groups, search_settings
+from stayrank.sources.storage import create_file
 from tests.made_up import column
 
 FEATURES = ["price", "stars", "noise"]
@@ -141,16 +141,15 @@ def test_the_curve_is_the_held_out_ndcg_after_each_tree(sampled, valid):
 
 
 def test_partitioning_and_lost_blocks_do_not_change_the_model(spark, train, sampled, monkeypatch):
-    def lose_cached_blocks():
+    def lose_cached_blocks(ranker):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
 
     monkeypatch.setattr(groups, "_MIN_TASK_ROWS", 200)
     monkeypatch.setattr(boosting, "_REDUCTION_FAN_IN", 2)
     monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 2)
-    monkeypatch.setattr(training, "ROUNDS_PER_STRETCH", 1)
     ranker = Ranker(FEATURES, replace(SAMPLED, rounds=5))
-    train_together([ranker], train.repartition(7), on_progress=lose_cached_blocks)
+    train_together([ranker], train.repartition(7), on_tree=lose_cached_blocks)
     assert ranker.trees[:4] == sampled.trees
 
 
@@ -175,20 +174,23 @@ def test_an_oversized_search_trains_with_all_its_rows(train, tiny_groups):
     assert ranker.curve[-1] == pytest.approx(mean_ndcg(add_scores(hot, ranker.trees)))
 
 
-def test_a_resumed_fit_ignores_a_half_written_save_and_ends_the_same(train, valid, sampled, tmp_path, monkeypatch):
-    fit_ranker(train, FEATURES, replace(SAMPLED, rounds=2), valid, str(tmp_path))
-    (tmp_path / "0000000003-cut").mkdir()
-    # Stands for a save that a crash cut short.
-    Path(tmp_path / "0000000003-cut" / "part-00000.parquet").write_bytes(b"PAR1")
+def test_a_fit_cut_short_in_a_save_keeps_every_finished_tree(train, valid, sampled, tmp_path, monkeypatch):
+    def cut_short(spark, path, content):
+        third = b'"tree_id": 3' in content
+        create_file(spark, path, content[:40] if third else content)
+        if third:
+            raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(training, "create_file", cut_short)
+        fit_ranker(train, FEATURES, SAMPLED, valid, str(tmp_path))
     grown, next_trees = [], boosting.Booster.next_trees
     monkeypatch.setattr(boosting.Booster, "next_trees", lambda *args: grown.append(1) or next_trees(*args))
-    resumed = fit_ranker(train, FEATURES, SAMPLED, valid, str(tmp_path))
-    assert len(grown) == 2
-    assert (resumed.trees, resumed.curve) == (sampled.trees, sampled.curve)
+    for _ in range(2):
+        resumed = fit_ranker(train, FEATURES, SAMPLED, valid, str(tmp_path))
+        assert (resumed.trees, resumed.curve, len(grown)) == (sampled.trees, sampled.curve, 2)
     with pytest.raises(ValueError, match="other features or settings"):
         fit_ranker(train, FEATURES, SMALL, valid, str(tmp_path))
-    with pytest.raises(ValueError, match="validation rows"):
-        fit_ranker(train, FEATURES, SAMPLED, None, str(tmp_path))
 
 
 def test_early_stopping_wastes_no_round_and_scores_with_the_best(train, valid):
