@@ -13,7 +13,7 @@ from stayrank.schema import FEED, UNLABELLED_LOG
 from stayrank.session import build_session
 from stayrank.sources.logs import read_log
 from stayrank.sources.sinks import write_report, write_summary
-from stayrank.sources.storage import Versions
+from stayrank.sources.storage import Versions, clear_scratch
 from stayrank.streaming import corrections
 from stayrank.streaming.csv_landing import ExportLoader
 from stayrank.streaming.enrichment import enrich_feed
@@ -186,4 +186,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stayrank").setLevel(logging.INFO)
-    print(args.job(build_session(), args) or args.output)
+    spark = build_session()
+    print(args.job(spark, args) or args.output)
+    clear_scratch(spark)

@@ -24,7 +24,7 @@ def fill_missing(table: DataFrame, columns: Sequence[str], fill: float = MISSING
     # One array keeps the generated code of a wide table small enough for the JVM to compile.
     numbers = ", ".join(f"double({quoted(name)})" for name in columns)
     table = derive(table, {"_filled": f"transform(array({numbers}), x -> coalesce({finite('x')}, {double(fill)}))"})
-    return derive(table, {name: f"_filled[{place}]" for place, name in enumerate(columns)}).drop("_filled")
+    return derive(table, {name: f"get(_filled, {place})" for place, name in enumerate(columns)}).drop("_filled")
 
 
 def stack(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

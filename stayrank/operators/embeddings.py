@@ -43,7 +43,7 @@ def add_matrix_indexes(matrix: DataFrame, row_key: str) -> DataFrame:
 
 def elements(vector: str, size: int = EMBEDDING_SIZE) -> dict[str, str]:
     """Expressions that spread an array column over ``<vector>_0``, ``<vector>_1`` and so on."""
-    return {f"{vector}_{place}": f"{vector}[{place}]" for place in range(size)}
+    return {f"{vector}_{place}": f"get({vector}, {place})" for place in range(size)}
 
 
 def _cells(matrix: DataFrame, row_key: str) -> DataFrame:
@@ -108,21 +108,28 @@ class Affinity:
             Embedding(HOTEL, factors.columns, factors.n_columns, hotels, size),
         )
 
-    def apply(self, rows: DataFrame, flag_seen: bool = False) -> DataFrame:
-        """Add ``svd_user``, ``svd_hotel``, their products ``svd_interact`` and the sum of those.
-
-        With ``flag_seen``, ``both_seen`` tells whether the fit saw the destination and the hotel.
-        """
-        for side, name in ((self.destinations, "svd_user"), (self.hotels, "svd_hotel")):
-            rows = side.attach_with_flag(rows, name, f"_{name}_seen") if flag_seen else side.attach(rows, name)
-        products = [f"svd_user[{place}] * svd_hotel[{place}]" for place in range(self.hotels.size)]
-        features = {
-            "svd_interact": f"array({', '.join(products)})",
-            "svd_dot_product": " + ".join(["0D", *products]),
-        }
-        if flag_seen:
-            features["both_seen"] = "_svd_user_seen AND _svd_hotel_seen"
-        return derive(rows, features).drop("_svd_user_seen", "_svd_hotel_seen")
+    def sides(self) -> dict[str, Embedding]:
+        """Both embeddings, by the column that they fill."""
+        return {"svd_user": self.destinations, "svd_hotel": self.hotels}
+
+    def interact(self, rows: DataFrame) -> DataFrame:
+        """Add ``svd_interact``, the products of the two embeddings on a row, and ``svd_dot_product``."""
+        products = f"coalesce(zip_with(svd_user, svd_hotel, (a, b) -> a * b), array_repeat(0D, {self.hotels.size}))"
+        rows = derive(rows, {"svd_interact": products})
+        return derive(rows, {"svd_dot_product": "aggregate(svd_interact, 0D, (total, x) -> total + x)"})
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add both embeddings and their interaction."""
+        for name, side in self.sides().items():
+            rows = side.attach(rows, name)
+        return self.interact(rows)
+
+    def apply_with_flag(self, rows: DataFrame) -> DataFrame:
+        """Like ``apply``, and tell in ``both_seen`` whether the fit saw the destination and the hotel."""
+        flags = [f"_{name}_seen" for name in self.sides()]
+        for seen, (name, side) in zip(flags, self.sides().items()):
+            rows = side.attach_with_flag(rows, name, seen)
+        return derive(self.interact(rows), {"both_seen": " AND ".join(flags)}).drop(*flags)
 
     def recommend(self, pairs: DataFrame) -> DataFrame:
         """Score distinct (destination, hotel) pairs and rank each destination's hotels."""

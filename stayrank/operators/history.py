@@ -8,8 +8,8 @@ Everything derives from one table of additive totals, so the log is scanned once
 can be corrected by adding and subtracting.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +121,7 @@ class History:
     sums: Mapping[str, DataFrame]
     max_rows: Mapping[str, int]
     smoothing: Smoothing
+    array_values: int = 0
 
     @classmethod
     def fit(cls, log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION), weight: float = PRIOR_WEIGHT) -> "History":
@@ -169,9 +170,18 @@ class History:
         columns = {**self.smoothing.performance(*_HOME_RATES), **self.smoothing.revenue()}
         return self.sums[HOTEL].select(HOTEL, "modal_destination_id", *named(columns))
 
-    def plain_booking_rates(self) -> DataFrame:
-        """Each hotel's unsmoothed booking rate."""
-        return self.sums[HOTEL].selectExpr(HOTEL, "try_divide(_hotel_bookings, _hotel_appearances) AS prop_book_rate")
+    def carrying(self, key: str, add_columns: Callable[[DataFrame], DataFrame], n_values: int = 0) -> "History":
+        """This history with more columns per ``key``, which then reach the rows in the same join.
+
+        ``n_values`` counts the values in added arrays.
+        """
+        sums = {**self.sums, key: add_columns(self.sums[key])}
+        return replace(self, sums=sums, array_values=max(self.array_values, n_values))
+
+    def with_plain_booking_rate(self) -> "History":
+        """This history, also adding each hotel's unsmoothed ``prop_book_rate``."""
+        rate = {"prop_book_rate": "try_divide(_hotel_bookings, _hotel_appearances)"}
+        return self.carrying(HOTEL, lambda hotels: derive(hotels, rate))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Encode rows that are not part of the history with their hotel's and destination's profile.
@@ -202,7 +212,8 @@ class History:
         """Add every feature that the keys allow, from the key's sums less the search's own share."""
         others = {}
         for key, table in self.sums.items():
-            rows = lookup(rows, table.drop("modal_destination_id"), key, self.max_rows[key])
+            width = len(table.columns) + self.array_values
+            rows = lookup(rows, table.drop("modal_destination_id"), key, self.max_rows[key], width)
             others.update({name: f"coalesce({name}, 0) - if({held_out}, 0, _own{name})" for name in _SUMS[key]})
         rows = derive(rows, others)
         if DESTINATION in self.sums:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import quoted
 
-# At eight bytes each, this many values make a broadcast of 64 MB.
-MAX_BROADCAST_VALUES = 8_000_000
+# At eight bytes a value, the default allows a broadcast of 64 MB.
+MAX_BROADCAST_VALUES_SETTING = "spark.stayrank.maxBroadcastValues"
+DEFAULT_MAX_BROADCAST_VALUES = 8_000_000
 
 
 def join_side(table: DataFrame, n_values: int | None = None) -> DataFrame:
@@ -18,8 +19,8 @@ def join_side(table: DataFrame, n_values: int | None = None) -> DataFrame:
     hot keys. It does so only if both sides come straight from a shuffle; a table fresh from a
     ``groupBy`` on the join keys does not, and the rebalance sees to that.
     """
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and n_values is not None and n_values <= MAX_BROADCAST_VALUES:
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(DEFAULT_MAX_BROADCAST_VALUES)))
+    if n_values is not None and n_values <= limit:
         return F.broadcast(table)
     return table.hint("rebalance")
 

@@ -106,7 +106,7 @@ def _multiply(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, times:
     for _ in range(times):
         joined = lookup(cells, table.withColumnRenamed("id", side), side, n_ids[side], width)
         side = "row" if side == "column" else "column"
-        table = _sum_by(joined, side, (f"vector[{place}]" for place in range(width)))
+        table = _sum_by(joined, side, (f"get(vector, {place})" for place in range(width)))
     return _Block.store(table, side)
 
 

@@ -9,8 +9,7 @@ from stayrank.functions.outcomes import RELEVANCE
 from stayrank.operators.audits import audit_encodings
 from stayrank.operators.cleaning import head, stack_logs
 from stayrank.operators.groups import Groups
-from stayrank.operators.history import DESTINATION_RATES, HOTEL, REVENUE, History
-from stayrank.operators.joins import lookup
+from stayrank.operators.history import DESTINATION_RATES, REVENUE, History
 from stayrank.operators.ndcg import ndcg_by_search, with_every_group
 from stayrank.operators.personas import hotel_catalog
 from stayrank.operators.profiling import describe, missing_values, outliers, top_values
@@ -95,8 +94,7 @@ def leakage_report(labelled: DataFrame) -> DataFrame:
     """
     log = add_stable_fold(derive(labelled, {"relevance": RELEVANCE}))
     history, searches = History.fit(log.where("fold = 'train'")), Groups.of(log, ["srch_id"])
-    rows = history.leave_search_out(log, searches, held_out="fold = 'valid'")
-    rows = lookup(rows, history.plain_booking_rates(), HOTEL, history.max_rows[HOTEL])
+    rows = history.with_plain_booking_rate().leave_search_out(log, searches, held_out="fold = 'valid'")
     rates = "stack(2, 'plain', prop_book_rate, 'smoothed', hotel_booking_rate) AS (encoding, rate)"
     rows = rows.selectExpr("fold", "srch_id", "row_id", "relevance", rates)
     rows = derive(rows, {"score": f"round(rate, {SCORE_DECIMALS})"})

@@ -49,7 +49,7 @@ def destination_hotel_embeddings(spark: SparkSession, data_dir: str) -> DataFram
 
 def embedding_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both embeddings, their products and their dot product on every impression of both logs."""
-    rows = Affinity.fit(labelled_log(spark, data_dir)).apply(both_logs(spark, data_dir), flag_seen=True)
+    rows = Affinity.fit(labelled_log(spark, data_dir)).apply_with_flag(both_logs(spark, data_dir))
     features = ("both_seen", "svd_user", "svd_hotel", "svd_interact", "svd_dot_product")
     return rows.select("log_name", "row_id", DESTINATION, HOTEL, *features)
 

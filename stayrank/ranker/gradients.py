@@ -127,7 +127,7 @@ def _without_pairs(rows: DataFrame, searches: Groups) -> DataFrame:
     rivals, to rounding error, by a few dozen weighted grid scores. A row then needs only the
     running totals of those weights above and below it.
     """
-    rows = checkpoint(rows)
+    rows, max_searches = checkpoint(rows), searches.oversized_rows // searches.limit
     shape = {
         "n_booked": f"count_if(relevance = {BOOKED})",
         "n_engaged": "count_if(relevance > 0)",
@@ -135,12 +135,12 @@ def _without_pairs(rows: DataFrame, searches: Groups) -> DataFrame:
         "high": "max(score)",
     }
     ranked = add_row_numbers(rows, searches, best_first("score"), "place")
-    ranked = lookup(ranked, rows.groupBy("srch_id").agg(*named(shape)), "srch_id")
+    ranked = lookup(ranked, rows.groupBy("srch_id").agg(*named(shape)), "srch_id", max_searches)
     layout = {"discount": "1 / log2(place + 1)", "piece": f"place DIV {10 * searches.limit}"}
     ranked = stage(derive(ranked, layout))
     best_gain = f"if(place <= n_booked, {BOOKED_GAIN}, if(place <= n_engaged, {CLICKED_GAIN}, 0))"
     scale = F.expr(f"coalesce(try_divide(1, sum({best_gain} * discount)), 0D) AS scale")
-    scaled = lookup(ranked, ranked.groupBy("srch_id").agg(scale), "srch_id")
+    scaled = lookup(ranked, ranked.groupBy("srch_id").agg(scale), "srch_id", max_searches)
 
     parts, n_tasks = ["srch_id", "piece"], partitions_for(rows.sparkSession, searches.oversized_rows)
     schema = "srch_id bigint, piece bigint, cell bigint, weight double"

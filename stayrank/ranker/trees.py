@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import finite, named, quoted
+from stayrank.functions.expressions import named, quoted
 from stayrank.schema import require_columns
 from stayrank.session import ship_package, small_table
 
@@ -79,13 +79,18 @@ def features_used(trees: Iterable[Tree]) -> list[str]:
 
 
 def model_inputs(features: Iterable[str]) -> dict[str, str]:
-    """Features as finite doubles or null, under names that cannot clash with other columns."""
-    return {f"_input_{place}": finite(f"double({quoted(name)})") for place, name in enumerate(features)}
+    """Features as doubles, under names that cannot clash with other columns."""
+    return {f"_input_{place}": f"double({quoted(name)})" for place, name in enumerate(features)}
+
+
+def _nan_if_missing(column: pa.Array) -> np.ndarray:
+    values = column.to_numpy(zero_copy_only=False)
+    return np.where(np.isinf(values), np.nan, values)
 
 
 def input_arrays(table: pa.Table, features: Iterable[str]) -> Columns:
-    """The ``model_inputs`` of a batch, by feature."""
-    return {name: table[f"_input_{place}"].to_numpy() for place, name in enumerate(features)}
+    """The ``model_inputs`` of a batch by feature, with NaN for nulls and infinities."""
+    return {name: _nan_if_missing(table[f"_input_{place}"]) for place, name in enumerate(features)}
 
 
 def add_scores(
@@ -98,7 +103,7 @@ def add_scores(
 
     @F.arrow_udf("double")
     def score(initial: pa.Array, *values: pa.Array) -> pa.Array:
-        columns = {f: v.to_numpy(zero_copy_only=False) for f, v in zip(features, values)}
+        columns = dict(zip(features, map(_nan_if_missing, values)))
         total = np.array(initial)
         for tree in trees:
             total += tree_output(tree, columns, len(total))

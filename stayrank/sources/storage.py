@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_NAME = f"stayrank-{uuid.uuid4().hex}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,7 +50,7 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a uniquely named file or folder that an object in this module has made in this run."""
+    """Remove a uniquely named file or folder that this module has made in this run."""
     store, location = _locate(spark, path)
     store.delete(location, True)
 
@@ -66,7 +68,12 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_folder(spark)}/{_SCRATCH_NAME}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for its scratch paths. Call it last, before exiting."""
+    _remove_own(spark, f"{_checkpoint_folder(spark)}/{_SCRATCH_NAME}")
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def test_embeddings_use_fewer_components_than_hotels(spark):
 
 def test_a_log_without_clicks_gives_zero_embeddings(spark):
     log = log_of(spark, prop_id=[1, 2, 3])
-    for row in Affinity.fit(log).apply(log, flag_seen=True).collect():
+    for row in Affinity.fit(log).apply_with_flag(log).collect():
         assert row.both_seen and row.svd_hotel == row.svd_user == [0.0] * 20
 
 

@@ -94,6 +94,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan
 
 
+@pytest.mark.parametrize("max_rows, broadcast", [(10, True), (10**9, False), (None, False)])
+def test_a_lookup_is_broadcast_only_within_a_proven_bound(spark, settings, max_rows, broadcast):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert ("Broadcast" in executed_plan(lookup(spark.range(99), spark.range(10), "id", max_rows))) == broadcast
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings):
     table = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key")
     thresholds = {
