@@ -2,12 +2,13 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.plans import analysis_runs, ranking_runs
-from stayrank.ranker.settings import BROAD, TUNED
+from stayrank.ranker.settings import BROAD, TUNED, RankerSettings
 from stayrank.ranker.trees import load_trees
 from stayrank.schema import FEED, UNLABELLED_LOG
 from stayrank.session import build_session
@@ -29,13 +30,15 @@ _ARGUMENTS = {
     "landing": {"help": "folder that CSV exports arrive in"},
     "--rounds": {"type": int, "help": "boosting round limit, instead of the preset's"},
     "--progress": {"help": "folder to save finished trees in, and to resume from"},
+    "--with-position": {"action": "store_true", "help": "also train on the display position, which leaks"},
+    "--split-first": {"action": "store_true", "help": "keep validation outcomes out of the hotel rates"},
     "--single-file": {"action": "store_true", "help": "write one CSV file; for small rankings"},
     "--column": {"default": "price_usd", "help": "column to look for outliers in"},
     "--every": {"help": "keep polling at this interval, e.g. '1 minute', instead of catching up once"},
 }
 
 
-def _train(run, preset, spark: SparkSession, args: argparse.Namespace) -> str:
+def _train(run: Callable, preset: RankerSettings, spark: SparkSession, args: argparse.Namespace) -> str:
     settings = preset.limited_to(args.rounds)
     return run(spark, args.labelled, args.unlabelled, args.output, settings, args.progress).folder
 
@@ -56,10 +59,11 @@ def submit(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def auto(spark: SparkSession, args: argparse.Namespace) -> str:
     """Train on every numeric column that the logs share, and rank the unlabelled searches."""
-    return _train(ranking_runs.run_automatic, BROAD, spark, args)
+    run = partial(ranking_runs.run_automatic, with_position=args.with_position, split_first=args.split_first)
+    return _train(run, BROAD, spark, args)
 
 
-def _compare(compare, spark: SparkSession, args: argparse.Namespace) -> str:
+def _compare(compare: Callable, spark: SparkSession, args: argparse.Namespace) -> str:
     trials = compare(read_log(spark, args.labelled), TUNED.limited_to(args.rounds))
     with Versions(spark, args.output).writing() as folder:
         write_summary(trials, folder, ["ndcg_rank"])
@@ -78,7 +82,8 @@ def select_features(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def rank(spark: SparkSession, args: argparse.Namespace) -> str:
     """Rank a log with a stored model."""
-    log, trees = read_log(spark, args.unlabelled), load_trees(spark.read.parquet(args.model))
+    log = read_log(spark, args.unlabelled)
+    trees = load_trees(spark.read.parquet(args.model))
     return ranking_runs.export_ranking(log, trees, args.output, args.single_file)
 
 
@@ -120,7 +125,8 @@ def follow_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow_hotels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the hotel profiles of a labelled log current from the feed."""
-    summary, log = corrections.hotel_profiles(spark, args.output), read_log(spark, args.labelled)
+    summary = corrections.hotel_profiles(spark, args.output)
+    log = read_log(spark, args.labelled)
     corrections.follow_feed(summary, _feed(spark, args), args.output, log, args.every)
 
 
@@ -150,7 +156,7 @@ def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 _JOBS = {
     validate: ("labelled", "unlabelled", "--rounds", "--progress"),
     submit: ("labelled", "unlabelled", "--rounds", "--progress"),
-    auto: ("labelled", "unlabelled", "--rounds", "--progress"),
+    auto: ("labelled", "unlabelled", "--rounds", "--progress", "--with-position", "--split-first"),
     tune: ("labelled", "--rounds"),
     select_features: ("labelled", "--rounds"),
     rank: ("unlabelled", "model", "--single-file"),

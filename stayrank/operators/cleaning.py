@@ -86,6 +86,4 @@ class PriceCap:
     def report(self, rows: DataFrame) -> DataFrame:
         """One row with the cap and the number of uncapped ``rows`` that it would change."""
         cap = double(self.usd)
-        return rows.selectExpr(
-            f"{cap} AS cap_usd", "count(*) AS n_rows", f"count_if(price_usd > {cap}) AS n_capped"
-        )
+        return rows.selectExpr(f"{cap} AS cap_usd", "count(*) AS n_rows", f"count_if(price_usd > {cap}) AS n_capped")

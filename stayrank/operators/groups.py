@@ -117,9 +117,7 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _pick_rows(rows, keys, order, "max_by")
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 
     Spark applies such a limit before the shuffle too (``WindowGroupLimit``), so a group of any
@@ -159,9 +157,7 @@ def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     share = min(1.0, n_slices * _SAMPLES_PER_SLICE / groups.oversized_rows)
     stride = max(1, round(share * groups.oversized_rows / n_slices))
     sample = groups.oversized(keyed).select("_key").sample(fraction=share, seed=0)
-    cuts = sample.selectExpr(
-        f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0) AS cuts"
-    )
+    cuts = sample.selectExpr(f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0) AS cuts")
     text, n_cuts = cuts.selectExpr("to_json(cuts)", "size(cuts)").first()
     known_cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
     keyed = keyed.withColumn("_slice", F.lit(0))
@@ -179,9 +175,7 @@ def _with_carry(sliced: DataFrame, carried: DataFrame, parts: list[str]) -> Data
     return joined.selectExpr(*map(quoted, sliced.columns), *amounts)
 
 
-def add_running_totals(
-    rows: DataFrame, groups: Groups, order: Sequence[str], amounts: Mapping[str, str]
-) -> DataFrame:
+def add_running_totals(rows: DataFrame, groups: Groups, order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """Sum each of ``amounts`` over a group's rows up to and including the current one.
 
     ``order`` holds ascending sort keys that leave no ties within a group.
@@ -191,7 +185,8 @@ def add_running_totals(
         window = over(groups.keys, order, so_far)
         return derive(rows, {name: f"sum({sql}) {window}" for name, sql in amounts.items()})
 
-    sliced, parts = _sliced(rows, groups, order), [*groups.keys, "_slice"]
+    sliced = _sliced(rows, groups, order)
+    parts = [*groups.keys, "_slice"]
     sums = {name: f"sum({sql})" for name, sql in amounts.items()}
     earlier = over(groups.keys, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carried = {f"_before_{name}": f"sum({name}) {earlier}" for name in amounts}
@@ -207,14 +202,13 @@ def add_row_numbers(rows: DataFrame, groups: Groups, order: Sequence[str], name:
     return add_running_totals(rows, groups, order, {name: "1"})
 
 
-def add_previous_value(
-    rows: DataFrame, groups: Groups, order: Sequence[str], value: str, name: str
-) -> DataFrame:
+def add_previous_value(rows: DataFrame, groups: Groups, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each row the ``value`` of the row before it in its group; the first gets null."""
     if not groups.oversized_rows:
         return derive(rows, {name: f"lag({value}) {over(groups.keys, order)}"})
 
-    sliced, parts = _sliced(rows, groups, order), [*groups.keys, "_slice"]
+    sliced = _sliced(rows, groups, order)
+    parts = [*groups.keys, "_slice"]
     last = F.expr(f"max_by({value}, struct({', '.join(order)})) AS _last")
     ends = groups.oversized(sliced).groupBy(*parts).agg(last)
     carried = ends.selectExpr(*parts, f"lag(_last) {over(groups.keys, ['_slice'])} AS _carried")

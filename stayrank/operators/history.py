@@ -11,7 +11,7 @@ can be corrected by adding and subtracting.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive, double, named
@@ -73,6 +73,10 @@ def outcome_totals(log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION)) -
     return derive(log, _PARSED).groupBy(*keys).agg(*named(TOTALS))
 
 
+def _summed(key: str) -> list[Column]:
+    return named({name: f"sum({total})" for name, total in _SUMS[key].items()})
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """The formulas that turn a key's sums into features."""
@@ -132,18 +136,19 @@ class History:
     def from_totals(cls, totals: DataFrame, weight: float = PRIOR_WEIGHT) -> "History":
         """Start from stored ``outcome_totals``."""
         priors = totals.select(*named({**PRIORS, "n_totals": "count(*)"})).first().asDict()
-        n_totals, keys = priors.pop("n_totals"), [key for key in _SUMS if key in totals.columns]
-        max_rows = {key: n_totals if n_totals <= _FEW_TOTALS else totals.select(key).distinct().count() for key in keys}
-        smoothing, sums = Smoothing(priors, weight), {}
-        for key in keys:
-            aggregates = {name: f"sum({total})" for name, total in _SUMS[key].items()}
-            if DESTINATION in sums:
-                aggregates["modal_destination_id"] = f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION}))"
-            sums[key] = totals.groupBy(key).agg(*named(aggregates))
-        if len(sums) == len(_SUMS):
+        n_totals = priors.pop("n_totals")
+        smoothing = Smoothing(priors, weight)
+        sums, max_rows = {}, {}
+        for key in _SUMS:
+            if key in totals.columns:
+                sums[key] = totals.groupBy(key).agg(*_summed(key))
+                max_rows[key] = n_totals if n_totals <= _FEW_TOTALS else sums[key].count()
+        if HOTEL in sums and DESTINATION in sums:
+            modal = F.expr(f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION})) AS modal_destination_id")
+            hotels = totals.groupBy(HOTEL).agg(*_summed(HOTEL), modal)
             homes = sums[DESTINATION].selectExpr(DESTINATION, *smoothing.destination_rates().values())
             homes = homes.toDF("modal_destination_id", *_HOME_RATES)
-            sums[HOTEL] = lookup(sums[HOTEL], homes, "modal_destination_id", max_rows[DESTINATION])
+            sums[HOTEL] = lookup(hotels, homes, "modal_destination_id", max_rows[DESTINATION])
         return cls(sums, max_rows, smoothing)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -158,7 +163,8 @@ class History:
         """Read what ``save`` stored."""
         priors = spark.read.parquet(f"{folder}/priors").first().asDict()
         sums = {key: spark.read.parquet(f"{folder}/sums/{key}") for key in list_names(spark, f"{folder}/sums")}
-        return cls(sums, {key: table.count() for key, table in sums.items()}, Smoothing(priors, priors.pop("weight")))
+        weight = priors.pop("weight")
+        return cls(sums, {key: table.count() for key, table in sums.items()}, Smoothing(priors, weight))
 
     def destination_profile(self) -> DataFrame:
         """Each destination's booking and click rates, smoothed toward the global rates."""

@@ -56,7 +56,8 @@ def ndcg_by_search(rows: DataFrame, by: Sequence[str] = (), graded: DataFrame |
     ``rows`` may hold each search several times, under different values of the columns ``by``.
     ``graded`` then has every row once, and needs no score.
     """
-    graded, keys = rows if graded is None else graded, [*by, "srch_id"]
+    graded = rows if graded is None else graded
+    keys = [*by, "srch_id"]
     ideal = graded.groupBy("srch_id").agg(*named({"n_rows": "count(*)", "ideal_dcg": IDEAL_DCG}))
     achieved = dcg_of(top_rows(rows, keys[::-1], best_first("score"), NDCG_DEPTH, "place"), keys)
     return achieved.join(ideal, "srch_id").selectExpr(*keys, "n_rows", "dcg", "ideal_dcg", f"{NDCG} AS ndcg")
@@ -64,7 +65,8 @@ def ndcg_by_search(rows: DataFrame, by: Sequence[str] = (), graded: DataFrame |
 
 def compare_orderings(log: DataFrame, scores: Mapping[str, str] = BASELINES) -> DataFrame:
     """Mean NDCG per named score, over all searches and over those with a click or booking."""
-    log, pairs = derive(log, LABELS), ", ".join(f"'{name}', double({sql})" for name, sql in scores.items())
+    log = derive(log, LABELS)
+    pairs = ", ".join(f"'{name}', double({sql})" for name, sql in scores.items())
     rows = log.selectExpr("row_id", "srch_id", "relevance", f"stack({len(scores)}, {pairs}) AS (baseline, score)")
     summary = {
         "n_searches": "count(ndcg)",

@@ -121,9 +121,7 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_B
     )
 
 
-def outliers(
-    table: DataFrame, column: str, share: float = OUTLIER_SHARE
-) -> tuple[float | None, DataFrame]:
+def outliers(table: DataFrame, column: str, share: float = OUTLIER_SHARE) -> tuple[float | None, DataFrame]:
     """An exact upper quantile of ``column``, and the rows strictly above it."""
     threshold = quantile(table, column, share)
     return threshold, table.where(f"{quoted(column)} > {double(threshold)}")

@@ -76,13 +76,16 @@ def order_statistics(
     counted = _count_buckets(table, cells, _magnitude_bucket("value", _BUCKETS_PER_DOUBLING), weight)
     sizes = {name: sum(bucket["weight"] for bucket in buckets) for name, buckets in zip(columns, counted)}
     pending = {name: set(places(size)) for name, size in sizes.items()}
-    found, ranges = {name: {} for name in columns}, [_Range(name) for name in columns]
+    found = {name: {} for name in columns}
+    ranges = [_Range(name) for name in columns]
     while True:
         narrower = []
         for part, buckets in zip(ranges, counted):
             wanted, start = pending[part.column], part.below
             for bucket in buckets:
-                low, high, end = bucket["low"], bucket["high"], start + bucket["weight"]
+                low = bucket["low"]
+                high = bucket["high"]
+                end = start + bucket["weight"]
                 inside = {place for place in wanted if start <= place < end}
                 known = inside if low == high else inside & {start, end - 1}
                 found[part.column].update({place: low if place == start else high for place in known})
@@ -92,7 +95,8 @@ def order_statistics(
                 start = end
         if not narrower:
             return {name: (sizes[name], found[name]) for name in columns}
-        ranges, counted = narrower, _count_within(table, narrower, kind, weight)
+        ranges = narrower
+        counted = _count_within(table, narrower, kind, weight)
 
 
 def quantiles(
@@ -107,7 +111,8 @@ def quantiles(
         return [side(at) for at in positions(size) for side in (math.floor, math.ceil)]
 
     def interpolate(at: Fraction, known: dict[int, float]) -> float:
-        low, high = Fraction(known[math.floor(at)]), Fraction(known[math.ceil(at)])
+        low = Fraction(known[math.floor(at)])
+        high = Fraction(known[math.ceil(at)])
         return float(low + (high - low) * (at % 1))
 
     return {

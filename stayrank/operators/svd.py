@@ -102,7 +102,9 @@ def _sum_by(cells: DataFrame, side: str, terms: Iterable[str]) -> DataFrame:
 
 def _multiply(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, times: int) -> _Block:
     """The block's basis multiplied by the matrix and its transpose in turn."""
-    table, side, width = block.basis(), block.side, len(block.lengths)
+    table = block.basis()
+    side = block.side
+    width = len(block.lengths)
     for _ in range(times):
         joined = lookup(cells, table.withColumnRenamed("id", side), side, n_ids[side], width)
         side = "row" if side == "column" else "column"
@@ -119,7 +121,8 @@ def _settled(progress: list[float], tolerance: float) -> bool:
 
 
 def _iterate(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float) -> _Block:
-    progress, steep = [], block.lengths[0] > _STEEP * block.lengths[-1]
+    progress = []
+    steep = block.lengths[0] > _STEEP * block.lengths[-1]
     for _ in range(_MAX_ITERATIONS):
         if steep:
             # Two products in a row would let one huge cell swamp the other directions.
@@ -160,5 +163,6 @@ def truncated_svd(
     image = _multiply(cells, n_ids, block, times=1)
     rank = min(rank, len(image.lengths))
     leading = np.pad(image.axes[:, :rank], ((0, 0), (0, size - rank)))
-    rows, columns = _times_dense(image.table, leading), block.basis(leading)
+    rows = _times_dense(image.table, leading)
+    columns = block.basis(leading)
     return Factors(rows, columns, image.lengths[:rank], n_ids["row"], n_ids["column"])

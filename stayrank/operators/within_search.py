@@ -75,9 +75,7 @@ def add_measure_ranks(rows: DataFrame, searches: Groups, measures: Sequence[str]
     return derive(searches.separately(rows, rank), final).drop(*(f"_n_{name}" for name in measures))
 
 
-def add_deviations(
-    rows: DataFrame, searches: Groups, measures: Sequence[str] = CENTRED_MEASURES
-) -> DataFrame:
+def add_deviations(rows: DataFrame, searches: Groups, measures: Sequence[str] = CENTRED_MEASURES) -> DataFrame:
     """Add each measure's ``_diff`` from its search's mean, ``_zscore`` and ``_zscore_guarded``.
 
     The scores differ only where all values of a search are equal: null against 0. That case is

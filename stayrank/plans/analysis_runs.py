@@ -63,8 +63,10 @@ def run_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def run_encoding(spark: SparkSession, labelled_path: str, unlabelled_path: str, output: str) -> Run:
     """Publish both logs with hotel performance added, and audit the new features."""
-    labelled, unlabelled = read_log(spark, labelled_path), read_log(spark, unlabelled_path)
-    history, searches = History.fit(labelled), Groups.of(labelled, ["srch_id"])
+    labelled = read_log(spark, labelled_path)
+    unlabelled = read_log(spark, unlabelled_path)
+    history = History.fit(labelled)
+    searches = Groups.of(labelled, ["srch_id"])
     encoded = {
         "train": history.leave_search_out(labelled, searches),
         "test": history.apply(unlabelled),
@@ -93,7 +95,8 @@ def leakage_report(labelled: DataFrame) -> DataFrame:
     An encoding that does far better on fold 'train' than on 'valid' contains its own label.
     """
     log = add_stable_fold(derive(labelled, {"relevance": RELEVANCE}))
-    history, searches = History.fit(log.where("fold = 'train'")), Groups.of(log, ["srch_id"])
+    history = History.fit(log.where("fold = 'train'"))
+    searches = Groups.of(log, ["srch_id"])
     rows = history.with_plain_booking_rate().leave_search_out(log, searches, held_out="fold = 'valid'")
     rates = "stack(2, 'plain', prop_book_rate, 'smoothed', hotel_booking_rate) AS (encoding, rate)"
     rows = rows.selectExpr("fold", "srch_id", "row_id", "relevance", rates)

@@ -49,7 +49,8 @@ def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the stored ranker's ranking of the unlabelled log, and return the lines as written."""
-    log, trees = unlabelled_log(spark, data_dir), stored_trees(spark, data_dir)
+    log = unlabelled_log(spark, data_dir)
+    trees = stored_trees(spark, data_dir)
     return read_ranking(spark, export_ranking(log, trees, output or scratch_path(spark, "ranking")))
 
 

@@ -1,159 +1,28 @@
-"""LambdaRank gradients (Burges, 2010).
+"""The exact LambdaRank gradient of every row of a scored log."""
 
-Each pair of hotels with different outcomes pulls their scores apart, in proportion to the NDCG at
-stake if they swapped places and to the modelled chance that they are in the wrong order.
-"""
-
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayrank.functions.expressions import derive, named
-from stayrank.functions.outcomes import BOOKED, BOOKED_GAIN, CLICKED_GAIN
-from stayrank.operators.groups import (
-    Groups,
-    add_group_aggregates,
-    add_row_numbers,
-    add_running_totals,
-    partitions_for,
-)
-from stayrank.operators.joins import lookup
-from stayrank.operators.within_search import best_first
-from stayrank.ranker.lists import Lists, array_of, deal_lists, gains_of, list_batches
-from stayrank.session import ship_package
-from stayrank.sources.storage import checkpoint, stage
+from stayrank.operators.groups import Groups
+from stayrank.ranker.lists import array_of, deal_lists, list_batches
+from stayrank.ranker.long_searches import long_search_gradients
+from stayrank.ranker.pairs import GRADIENT_SCHEMA, list_gradients
 
-_SCHEMA = "row_id bigint, gradient double, hessian double"
-_GAINS = (0, CLICKED_GAIN, BOOKED_GAIN)
+# Longer searches have too many pairs to go through one by one.
 _MAX_PAIRED_ROWS = 400
-_INTERPOLATION_ERROR = 1e-15
-
-
-def _chance_of_wrong_order(lead: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(lead, 700)))
-
-
-def list_gradients(
-    lists: Lists, relevance: np.ndarray, scores: np.ndarray, depth: int, normalize: bool = False
-) -> np.ndarray:
-    """Gradient and hessian of each row of a batch, from pairs that touch the top ``depth`` places."""
-    order = lists.ranking(scores)
-    gain, score, n_rows = gains_of(relevance[order]), scores[order], len(order)
-
-    engaged = np.flatnonzero(gain)
-    home = lists.owner[engaged]
-    n_rivals = np.where(lists.place[engaged] < depth, lists.sizes[home], depth)
-    better = np.repeat(engaged, n_rivals)
-    shift = lists.starts[home] + n_rivals - np.cumsum(n_rivals)
-    worse = np.arange(len(better)) + np.repeat(shift, n_rivals)
-    unequal = gain[better] > gain[worse]
-    better, worse = better[unequal], worse[unequal]
-
-    owner, lead = lists.owner[better], score[better] - score[worse]
-    stake = (gain[better] - gain[worse]) * np.abs(lists.discount[better] - lists.discount[worse])
-    wrong = _chance_of_wrong_order(lead)
-    pull = wrong * stake / lists.ideal_dcg(relevance, depth)[owner]
-    if normalize:
-        all_tied = score[lists.starts] == score[lists.starts + lists.sizes - 1]
-        pull /= np.where(all_tied[owner], 1.0, 0.01 + np.abs(lead))
-        strain = np.maximum(2 * np.bincount(owner, pull), 1e-300)
-        pull *= (np.log1p(strain) / math.log(2) / strain)[owner]
-
-    bend = pull * (1 - wrong)
-    result = np.empty((2, n_rows))
-    result[0, order] = np.bincount(better, pull, n_rows) - np.bincount(worse, pull, n_rows)
-    result[1, order] = np.bincount(better, bend, n_rows) + np.bincount(worse, bend, n_rows)
-    return result
 
 
 def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, lists in list_batches(batches):
-        relevance, scores = array_of(table, "relevance"), array_of(table, "score")
+        relevance = array_of(table, "relevance")
+        scores = array_of(table, "score")
         gradient, hessian = list_gradients(lists, relevance, scores, depth=lists.sizes.max())
         row_id = array_of(table, "row_id")
         yield pa.record_batch({"row_id": row_id, "gradient": gradient, "hessian": hessian})
 
 
-def _stand_ins(piece: pa.Table) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """Grid scores that stand in for the rows, and for each gain the rows' shares in them.
-
-    The shares come plain and multiplied by the row's discount, in shape (2, rows, grid).
-    """
-    low, high = piece["low"][0].as_py(), piece["high"][0].as_py()
-    middle, radius = (low + high) / 2, max((high - low) / 2, 0.01)
-    size = math.ceil(-math.log(_INTERPOLATION_ERROR) / math.asinh(math.pi / radius)) + 4
-    grid = chebyshev.chebpts1(size)
-    to_shares = chebyshev.chebvander(grid, size - 1).T * 2 / size
-    to_shares[0] /= 2
-    shares = chebyshev.chebvander((array_of(piece, "score") - middle) / radius, size - 1) @ to_shares
-    both = np.stack([shares, shares * array_of(piece, "discount")[:, None]])
-    gains = gains_of(array_of(piece, "relevance"))
-    return middle + radius * grid, (both * (gains == gain)[:, None] for gain in _GAINS)
-
-
-def _summarize_piece(key: tuple[pa.Scalar, ...], piece: pa.Table) -> pa.Table:
-    weights = np.ravel([shares.sum(axis=1) for shares in _stand_ins(piece)[1]])
-    search, number = (pa.repeat(value, len(weights)) for value in key)
-    return pa.table({"srch_id": search, "piece": number, "cell": range(len(weights)), "weight": weights})
-
-
-def _finish_piece(piece: pa.Table, others: pa.Table) -> pa.Table:
-    grid, shares_by_gain = _stand_ins(piece)
-    outside = array_of(others.sort_by("cell"), "balance").reshape(len(_GAINS), 2, 1, len(grid))
-    order = np.argsort(array_of(piece, "place"))
-    piece = piece.take(order)
-    score, discount = array_of(piece, "score")[:, None], array_of(piece, "discount")[:, None]
-    gradient = hessian = np.zeros(len(piece))
-    for gain, shares, elsewhere in zip(_GAINS, shares_by_gain, outside):
-        shares = shares[:, order]
-        above_less_below = elsewhere + 2 * shares.cumsum(axis=1) - shares - shares.sum(1, keepdims=True)
-        discount_gaps = above_less_below[1] - discount * above_less_below[0]
-        stake = (gains_of(array_of(piece, "relevance")) - gain) * array_of(piece, "scale")
-        wrong = _chance_of_wrong_order(np.sign(stake)[:, None] * (score - grid))
-        gradient = gradient + stake * (discount_gaps * wrong).sum(axis=1)
-        hessian = hessian + np.abs(stake) * (discount_gaps * wrong * (1 - wrong)).sum(axis=1)
-    return pa.table({"row_id": piece["row_id"], "gradient": gradient, "hessian": hessian.clip(0)})
-
-
-def _without_pairs(rows: DataFrame, searches: Groups) -> DataFrame:
-    """The same sums for very long searches, in linear work spread over many tasks.
-
-    A pair's pull is a smooth function of the rival's score, so Chebyshev interpolation replaces all
-    rivals, to rounding error, by a few dozen weighted grid scores. A row then needs only the
-    running totals of those weights above and below it.
-    """
-    rows, max_searches = checkpoint(rows), searches.oversized_rows // searches.limit
-    shape = {
-        "n_booked": f"count_if(relevance = {BOOKED})",
-        "n_engaged": "count_if(relevance > 0)",
-        "low": "min(score)",
-        "high": "max(score)",
-    }
-    ranked = add_row_numbers(rows, searches, best_first("score"), "place")
-    ranked = lookup(ranked, rows.groupBy("srch_id").agg(*named(shape)), "srch_id", max_searches)
-    layout = {"discount": "1 / log2(place + 1)", "piece": f"place DIV {10 * searches.limit}"}
-    ranked = stage(derive(ranked, layout))
-    best_gain = f"if(place <= n_booked, {BOOKED_GAIN}, if(place <= n_engaged, {CLICKED_GAIN}, 0))"
-    scale = F.expr(f"coalesce(try_divide(1, sum({best_gain} * discount)), 0D) AS scale")
-    scaled = lookup(ranked, ranked.groupBy("srch_id").agg(scale), "srch_id", max_searches)
-
-    parts, n_tasks = ["srch_id", "piece"], partitions_for(rows.sparkSession, searches.oversized_rows)
-    schema = "srch_id bigint, piece bigint, cell bigint, weight double"
-    pieces = ranked.repartition(n_tasks, *parts).groupBy(*parts)
-    weights = checkpoint(pieces.applyInArrow(_summarize_piece, schema))
-    cells = Groups.of(weights, ["srch_id", "cell"])
-    weights = add_running_totals(weights, cells, ["piece"], {"so_far": "weight"})
-    weights = add_group_aggregates(weights, cells, {"total": "sum(weight)"})
-    balances = weights.selectExpr(*parts, "cell", "(so_far - weight) - (total - so_far) AS balance")
-    left, right = (side.repartition(n_tasks, *parts).groupBy(*parts) for side in (scaled, balances))
-    return left.cogroup(right).applyInArrow(_finish_piece, _SCHEMA)
-
-
 def gradients(scored: DataFrame) -> DataFrame:
     """Gradient and hessian per ``row_id`` from ``score`` and ``relevance``, counting every pair.
 
@@ -162,9 +31,8 @@ def gradients(scored: DataFrame) -> DataFrame:
 
     def pull(part: DataFrame, searches: Groups) -> DataFrame:
         if searches.oversized_rows:
-            return _without_pairs(part, searches)
-        return deal_lists(part, searches).mapInArrow(_paired, _SCHEMA)
+            return long_search_gradients(part, searches)
+        return deal_lists(part, searches).mapInArrow(_paired, GRADIENT_SCHEMA)
 
-    ship_package(scored.sparkSession)
     rows = scored.selectExpr("bigint(srch_id)", "bigint(row_id)", "relevance", "double(score)")
     return Groups.of(rows, ["srch_id"], _MAX_PAIRED_ROWS).separately(rows, pull)

@@ -60,14 +60,13 @@ def route(tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest) -> np
         if node.feature is None:
             reached[place] = number(place)
         else:
-            left, right = reached.pop(node.left_child), reached.pop(node.right_child)
+            left = reached.pop(node.left_child)
+            right = reached.pop(node.right_child)
             reached[place] = right + goes_left(columns[node.feature], node) * (left - right)
     return np.broadcast_to(reached[0], n_rows)
 
 
-def tree_output(
-    tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest = _value_goes_left
-) -> np.ndarray:
+def tree_output(tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest = _value_goes_left) -> np.ndarray:
     """What one tree adds to the score of each row of a batch; NaN stands for missing."""
     values = np.array([node.leaf_value or 0.0 for node in tree])
     return values.take(route(tree, columns, n_rows, goes_left))

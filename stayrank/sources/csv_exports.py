@@ -82,29 +82,35 @@ def _split_lines(lines: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
     return derive(rows, {"outcome": outcome})
 
 
+def _is_bad(name: str, cell: str, value: str) -> str:
+    """Whether a column's ``cell``, which was parsed to ``value``, is a reason to reject its line."""
+    if name in MANDATORY:
+        return f"{value} IS NULL"
+    if name == "position":
+        return "false"
+    unreadable = f"{value} IS NULL AND {cell} IS NOT NULL"
+    return f"{unreadable} AND NOT {_spells_no_number(cell)}" if LOADED[name] == "double" else unreadable
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``outcome``, its first ``bad_column`` if any, and its typed values.
 
     The columns of one type are parsed as one array. A separate expression for each would generate
     a method too long for the JVM to compile.
     """
-    by_kind = {kind: [name for name in LOADED if LOADED[name] == kind] for kind in LOADED.values()}
-    places = {
-        f"{kind}_places": f"transform(array({', '.join(map(text, names))}), n -> int(array_position(names, n)) - 1)"
-        for kind, names in by_kind.items()
-    }
-    rows = _split_lines(lines, places)
-    pick = f"place -> {_cell('get(fields, place)')}"
-    rows = derive(rows, {f"{kind}_cells": f"transform({kind}_places, {pick})" for kind in by_kind})
-    rows = derive(rows, {f"{kind}_values": f"transform({kind}_cells, c -> {_parse('c', kind)})" for kind in by_kind})
-
-    values, faults = {}, []
-    for name, kind in LOADED.items():
-        cell, values[name] = (f"{kind}_{part}[{by_kind[kind].index(name)}]" for part in ("cells", "values"))
-        excused = "false" if name in MANDATORY else _spells_no_number(cell) if kind == "double" else f"{cell} IS NULL"
-        if name != "position":
-            faults.append(f"if({values[name]} IS NULL AND NOT {excused}, {text(name)}, NULL)")
-    first_fault = f"get(filter(array({', '.join(faults)}), name -> name IS NOT NULL), 0)"
+    places, cells, parsed, values, faults = {}, {}, {}, {}, {}
+    for kind in dict.fromkeys(LOADED.values()):
+        names = [name for name in LOADED if LOADED[name] == kind]
+        wanted = f"array({', '.join(map(text, names))})"
+        places[f"{kind}_places"] = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+        cells[f"{kind}_cells"] = f"transform({kind}_places, place -> {_cell('get(fields, place)')})"
+        parsed[f"{kind}_values"] = f"transform({kind}_cells, cell -> {_parse('cell', kind)})"
+        for place, name in enumerate(names):
+            values[name] = f"{kind}_values[{place}]"
+            faults[name] = f"if({_is_bad(name, f'{kind}_cells[{place}]', values[name])}, {text(name)}, NULL)"
+
+    first_fault = f"get(filter(array({', '.join(faults[name] for name in LOADED)}), name -> name IS NOT NULL), 0)"
+    rows = derive(derive(_split_lines(lines, places), cells), parsed)
     rows = derive(rows, {"bad_column": f"if(outcome IS NULL, {first_fault}, NULL)", **values})
     outcome = "coalesce(outcome, if(bad_column IS NULL, 'accepted', 'bad_value')) AS outcome"
     return rows.selectExpr(*CSV_LINES, outcome, "bad_column", *LOADED)

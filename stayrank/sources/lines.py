@@ -31,7 +31,8 @@ def number_records(scan: DataFrame) -> DataFrame:
         )
     )
     splits = checkpoint(records.groupBy(*split).agg(*named({"n": "count(*)", "last": "max(_place)"})))
-    everything, files = Groups.of(splits), Groups.of(splits, ["file_name"])
+    everything = Groups.of(splits)
+    files = Groups.of(splits, ["file_name"])
     splits = add_running_totals(splits, everything, split, {"overall": "n"})
     splits = add_running_totals(splits, files, ["_split"], {"in_file": "n"})
     shifts = splits.selectExpr(*split, "overall - last AS line_id", "in_file - last AS line_no")

@@ -120,7 +120,8 @@ class RollingStage:
 
     def replace(self, table: DataFrame) -> DataFrame:
         """Stage ``table``, which may derive from the last result, and then remove that one."""
-        previous, self._path = self._path, scratch_path(table.sparkSession, "stage")
+        previous = self._path
+        self._path = scratch_path(table.sparkSession, "stage")
         staged = write_table(table, self._path)
         if previous:
             _remove_own(table.sparkSession, previous)

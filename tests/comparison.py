@@ -32,7 +32,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name, got, wanted in zip(actual.schema.names, actual.columns, expected.columns):
         assert got.type == wanted.type, f"{name} is {got.type} instead of {wanted.type}"
         assert got.is_null().equals(wanted.is_null()), f"{name} has other nulls"
-        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        got = got.drop_null().to_numpy()
+        wanted = wanted.drop_null().to_numpy()
         if got.dtype.kind == "f":
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-10, equal_nan=False, err_msg=name)
         else:

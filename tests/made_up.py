@@ -182,7 +182,8 @@ def odd_exports(log: list[dict]) -> dict[str, list[str]]:
     }
     files = {"header_only.csv": [",".join(IMPRESSION)]}
     for name, (names, ending) in layouts.items():
-        header, body = ",".join(names), [line(row, names) for row in draw.sample(log, 60)]
+        header = ",".join(names)
+        body = [line(row, names) for row in draw.sample(log, 60)]
         files[name] = [text + ending for text in (header, *body, "", " ", header, body[0], body[1][:9], body[2] * 40)]
     return files
 

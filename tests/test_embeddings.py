@@ -23,7 +23,8 @@ def best_energy(matrix, rank=20) -> float:
 
 
 def assert_leading_components(matrix, vectors, rank):
-    matrix, used = np.asarray(matrix), np.arange(vectors.shape[1]) < rank
+    matrix = np.asarray(matrix)
+    used = np.arange(vectors.shape[1]) < rank
     np.testing.assert_allclose(vectors.T @ vectors, np.diag(used), atol=1e-7)
     lengths = np.linalg.norm(matrix @ vectors, axis=0)
     assert (lengths[1:] <= lengths[:-1] * (1 + 1e-6)).all()

@@ -86,3 +86,10 @@ def test_the_automatic_matrix_takes_up_unknown_columns_and_position_on_request(s
     assert "odd. name" in names and not {"note", "row_id", "booking_bool", "relevance"} & set(names)
     assert column(matrix.where("log_name = 'train'"), "log_position") == [0, -999]
     assert column(matrix.where("log_name = 'test'"), "log_position") == [0, 0]
+
+
+def test_splitting_first_keeps_validation_outcomes_out_of_the_plain_rates(spark):
+    log = derive(add_stable_fold(log_of(spark, srch_id=range(40))), {"booking_bool": "int(fold = 'valid')"})
+    assert set(column(log, "booking_bool")) == {0, 1}
+    matrix, _ = automatic_matrix(log.drop("fold"), log.drop("fold"), split_first=True)
+    assert set(column(matrix, "prop_book_rate")) == {0}

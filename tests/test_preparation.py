@@ -18,7 +18,8 @@ def held_out(log):
 
 
 def test_only_plain_numerals_are_positions(spark):
-    good, bad = ["3", " 3 ", "03", "+3", "3.0", "3e0"], ["", "NaN", "3,0", "3th", "３", "3d", "1e999", "3\n", None]
+    good = ["3", " 3 ", "03", "+3", "3.0", "3e0"]
+    bad = ["", "NaN", "3,0", "3th", "３", "3d", "1e999", "3\n", None]
     labels = derive(log_of(spark, position=good + bad), LABELS)
     assert column(labels, "position_value") == [3.0] * len(good) + [None] * len(bad)
 
@@ -96,7 +97,8 @@ def test_the_layout_describes_the_ordered_log(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("query", [preparation.log_head_sample, preparation.narrow_numeric_columns])
 def test_prepared_logs_are_delivered_whole(spark, odd_dir, tmp_path, query):
     query(spark, odd_dir, str(tmp_path))
-    log, stored = labelled_log(spark, odd_dir), spark.read.parquet(f"{tmp_path}/train")
+    log = labelled_log(spark, odd_dir)
+    stored = spark.read.parquet(f"{tmp_path}/train")
     assert stored.columns == log.columns
     assert column(stored, "position") == column(log, "position")
     assert (tmp_path / "test" / "_SUCCESS").exists()

@@ -12,8 +12,9 @@ from stayrank.operators.ndcg import ndcg_by_search
 from stayrank.ranker import boosting, training
 from stayrank.ranker.bins import N_BINS, fit_bin_edges, to_bins
 from stayrank.ranker.curves import early_stop
-from stayrank.ranker.gradients import gradients, list_gradients
+from stayrank.ranker.gradients import gradients
 from stayrank.ranker.lists import Lists
+from stayrank.ranker.pairs import list_gradients
 from stayrank.ranker.settings import RankerSettings
 from stayrank.ranker.training import Ranker, fit_ranker, train_together
 from stayrank.ranker.trees import Node, add_scores, load_trees, trees_table
@@ -112,8 +113,10 @@ def sampled(train, valid):
 
 @pytest.mark.parametrize("depth, normalize", [(99, False), (4, False), (4, True)])
 def test_batched_gradients_match_the_double_loop(depth, normalize):
-    draw, lists = np.random.default_rng(0), Lists(np.array([9, 1, 25, 3, 2]))
-    relevance, scores = draw.choice([0, 0, 1, 5], 40), draw.normal(0, 1, 40).round(1)
+    draw = np.random.default_rng(0)
+    lists = Lists(np.array([9, 1, 25, 3, 2]))
+    relevance = draw.choice([0, 0, 1, 5], 40)
+    scores = draw.normal(0, 1, 40).round(1)
     relevance[-2:], scores[:9] = 0, 0
     parts = zip(np.split(relevance, lists.starts[1:]), np.split(scores, lists.starts[1:]))
     expected = np.hstack([slow_gradients(*part, depth, normalize) for part in parts])

@@ -54,7 +54,8 @@ def test_the_validation_run_ranks_with_its_best_round(spark, data_dir, tmp_path)
     assert_beats_cheapest_first(spark, data_dir, ranked.where("fold = 'valid'"))
     for fold in ("valid", "test"):
         assert_exported(ranked.where(f"fold = '{fold}'"), f"{folder}/{fold}_ranking")
-    curve, report = read_csv(f"{folder}/validation_curve"), report_of(folder)
+    curve = read_csv(f"{folder}/validation_curve")
+    report = report_of(folder)
     assert ranked.first().n_trees == curve["valid_ndcg"].argmax() + 1 == report["model", "best_round"]
     assert read_csv(f"{folder}/feature_importance").shape == (49, 3)
     assert report["test_ranking", "searches_ranked"] == report["test_ranking", "searches_read"] > 0
@@ -123,7 +124,8 @@ def run_command(spark, *words):
 def test_the_encoding_run_delivers_both_logs_and_a_report(spark, odd_dir, tmp_path):
     paths = (tables.path_of(odd_dir, name) for name in (tables.LABELLED, tables.UNLABELLED))
     folder = run_command(spark, "encode", *paths, tmp_path)
-    log, encoded = tables.unlabelled_log(spark, odd_dir), pd.read_parquet(f"{folder}/test")
+    log = tables.unlabelled_log(spark, odd_dir)
+    encoded = pd.read_parquet(f"{folder}/test")
     assert list(encoded.columns[:-4]) == log.columns and len(encoded) == log.count()
     report = report_of(folder)
     assert report["test_unseen_hotels", "share"] == pytest.approx((encoded["hotel_n_appearances"] == 0).mean())
@@ -134,3 +136,28 @@ def test_any_column_can_be_explored_for_outliers(spark, odd_dir, tmp_path):
     log = tables.path_of(odd_dir, tables.LABELLED)
     report = read_csv(run_command(spark, "explore", log, tmp_path, "--column", "orig_destination_distance"))
     assert (report["section"] == "orig_destination_distance_outliers").sum() == 9
+
+
+@pytest.mark.parametrize(
+    "job, inputs, result",
+    [
+        ("sample", [tables.LABELLED, tables.UNLABELLED], "*/test/*.parquet"),
+        ("catalog", [tables.LABELLED], "*/*.parquet"),
+        ("rank", [tables.UNLABELLED, tables.STORED_RANKER], "*/*.csv"),
+        ("follow-log", [tables.LABELLED, tables.FEED_MESSAGES], "impressions/changes/*/*.parquet"),
+        ("follow-hotels", [tables.LABELLED, tables.FEED_MESSAGES], "hotel_profile/*/summary/*.parquet"),
+        ("follow-destinations", [tables.FEED_MESSAGES], "destination_profile/*/summary/*.parquet"),
+        ("follow-days", [tables.FEED_MESSAGES], "daily_outcomes/*/summary/*.parquet"),
+        ("follow-ranking", [tables.UNLABELLED, tables.STORED_RANKER], "ranking/changes/*/*.parquet"),
+        ("enrich", [tables.LABELLED, tables.FEED_MESSAGES], "enriched/*/*.parquet"),
+    ],
+)
+def test_commands_write_their_results(spark, odd_dir, tmp_path, job, inputs, result):
+    run_command(spark, job, *(tables.path_of(odd_dir, name) for name in inputs), tmp_path)
+    assert list(tmp_path.glob(result))
+
+
+@pytest.mark.parametrize("job", ["tune", "select-features"])
+def test_comparisons_list_the_best_trial_first(spark, sample_dir, tmp_path, job):
+    trials = read_csv(run_command(spark, job, tables.path_of(sample_dir, tables.LABELLED), tmp_path, "--rounds", 1))
+    assert len(trials) == 8 and trials["valid_ndcg"].is_monotonic_decreasing and trials["selected"][0]

@@ -119,7 +119,8 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
 
 
 def test_only_versions_written_in_this_run_are_retired(spark, tmp_path):
-    earlier, current = Versions(spark, tmp_path), Versions(spark, tmp_path)
+    earlier = Versions(spark, tmp_path)
+    current = Versions(spark, tmp_path)
     folders = []
     for versions in (earlier, current, current):
         with versions.writing() as folder:
