@@ -58,11 +58,15 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.split("[")[0] != "local":
+    current = context.getCheckpointDir() or ""
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        store, location = _locate(spark, shared)
+        if not current.startswith(store.makeQualified(location).toString().rstrip("/") + "/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="stayrank-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stayrank-"))
     return context.getCheckpointDir()
 
 

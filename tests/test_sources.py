@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from stayrank.sources.csv_exports import parse_lines
 from stayrank.sources.lines import read_lines
 from stayrank.sources.logs import read_log
 from stayrank.sources.sinks import read_ranking, write_ranking
-from stayrank.sources.storage import Versions, scratch_path
+from stayrank.sources.storage import Versions, checkpoint, scratch_path, stage
 from tests import made_up
 from tests.comparison import assert_same_rows
 from tests.made_up import column, log_of
@@ -131,5 +132,16 @@ def test_only_versions_written_in_this_run_are_retired(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [True, False, True]
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert scratch_path(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
+def test_scratch_space_and_checkpoints_follow_the_session_setting(spark, settings, tmp_path):
+    with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings({"spark.checkpoint.dir": str(tmp_path)}):
+            assert stage(spark.range(3)).count() == checkpoint(spark.range(3)).count() == 3
+    (application,) = tmp_path.iterdir()
+    assert {path.name.split("-")[0] for path in application.iterdir()} == {"rdd", "stayrank"}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "trial")
