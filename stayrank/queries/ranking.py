@@ -1,4 +1,4 @@
-"""Ranking with a stored model or a simple rule, and judging rankings."""
+"""Ranking with a stored model or a simple rule, and evaluating rankings."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -157,7 +157,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """The type of every column of every file, judged by all of its well-formed lines.
+    """The type of every column of every file, inferred from all of its well-formed lines.
 
     As in data frame libraries, whole numbers with gaps make a 'double' column.
     """

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from stayrank.operators.history import destination_revenue
 from stayrank.plans.ranking_runs import export_ranking
 from stayrank.queries.tables import labelled_log, stored_trees, unlabelled_log
 from stayrank.schema import CSV_LINES
@@ -145,3 +146,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "trial")
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, settings, sample_dir):
+    with settings({"spark.sql.maxMetadataStringLength": 1000}):
+        plan = destination_revenue(labelled_log(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(booking_bool,1)" in plan
+    assert "struct<srch_destination_id:bigint,gross_bookings_usd:double,booking_bool:int>" in plan
