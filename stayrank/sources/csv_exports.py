@@ -31,6 +31,7 @@ OUTCOME_NAMES = ("skipped", "malformed", "bad_value", "accepted")
 _STORED = {**CSV_LINES, "outcome": "string", "bad_column": "string", **LOADED, "shelf": "string"}
 _LINE = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 _FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+_NO_NUMBER_PATTERN = r"(?i)^(?:nan|inf|-inf)\z"
 _TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -49,7 +50,7 @@ def _cell(field: str) -> str:
 
 
 def _spells_no_number(cell: str) -> str:
-    return f"lower({cell}) IN ('nan', 'inf', '-inf')"
+    return f"({cell} RLIKE r'{_NO_NUMBER_PATTERN}')"
 
 
 def _parse(cell: str, kind: str) -> str:
@@ -162,14 +163,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     As in data frame libraries, whole numbers with gaps make a 'double' column.
     """
     rows = _split_lines(lines, {}).where("outcome IS NULL")
-    cells = rows.selectExpr("file_name", "posexplode(fields) AS (place, field)")
+    cells = rows.selectExpr("file_name", "posexplode_outer(fields) AS (place, field)")
     generality = (
         f"CASE WHEN cell IS NULL THEN 1 WHEN {parse_integer('cell')} IS NOT NULL THEN 0"
         f" WHEN cell RLIKE r'{DECIMAL_PATTERN}' OR {_spells_no_number('cell')} THEN 1 ELSE 2 END"
     )
     counts = {"generality": f"max({generality})", "n_values": "count(cell)", "n": "count(*)"}
     seen = derive(cells, {"cell": _cell("field")}).groupBy("file_name", "place").agg(*named(counts))
-    columns = headers(lines).selectExpr("file_name", "posexplode(names) AS (place, column_name)")
+    columns = headers(lines).selectExpr("file_name", "posexplode_outer(names) AS (place, column_name)")
     return columns.join(seen, ["file_name", "place"], "left").selectExpr(
         "file_name",
         "place + 1 AS ordinal",
