@@ -6,25 +6,23 @@ from stayrank.schema import IDENTIFIERS, UNLABELLED_LOG
 
 _NUMERIC = [name for name in UNLABELLED_LOG if name != "date_time"]
 
-_NODES = """(
-SELECT round_no, unnest(range(len(nodes))) AS place, unnest(nodes, recursive := true)
-FROM (SELECT row_number() OVER (ORDER BY tree_id)::INTEGER AS round_no, nodes FROM ranker_trees))"""
+_NODES = "(SELECT unnest(nodes, recursive := true) FROM ranker_trees)"
 
 
 def _leaves(log: str) -> str:
     """The leaf value that each row of ``log`` reaches in each round."""
     return f"""(
-    WITH RECURSIVE cells AS MATERIALIZED (
-        SELECT row_id, unnest({_NUMERIC}) AS feature, unnest([{", ".join(_NUMERIC)}]) AS cell FROM {log}
-    ), nodes AS MATERIALIZED {_NODES}, walk AS (
-        SELECT row_id, unnest(range(1, (SELECT count(*) + 1 FROM ranker_trees))) AS round_no, 0 AS place
-        FROM {log}
-        UNION ALL
-        SELECT row_id, round_no, if(coalesce(cell <= threshold, missing_left), left_child, right_child)
-        FROM walk JOIN nodes USING (round_no, place) JOIN cells USING (row_id, feature)
-    )
-    SELECT row_id, round_no::INTEGER AS round_no, leaf_value FROM walk JOIN nodes USING (round_no, place)
-    WHERE feature IS NULL)"""
+    SELECT row_id, round_no, leaf_values[list_reduce(steps, lambda here, step: CASE
+        WHEN inputs[here] IS NULL THEN here
+        WHEN coalesce(cells[inputs[here]] <= thresholds[here], missing_lefts[here]) THEN lefts[here]
+        ELSE rights[here] END, 1)] AS leaf_value
+    FROM (SELECT row_id, [{", ".join(_NUMERIC)}] AS cells FROM {log}), (
+        SELECT row_number() OVER (ORDER BY tree_id)::INTEGER AS round_no, range(len(nodes) // 2) AS steps,
+            [list_position({_NUMERIC}, n.feature) FOR n IN nodes] AS inputs,
+            [n.threshold FOR n IN nodes] AS thresholds, [n.missing_left FOR n IN nodes] AS missing_lefts,
+            [n.left_child + 1 FOR n IN nodes] AS lefts, [n.right_child + 1 FOR n IN nodes] AS rights,
+            [n.leaf_value FOR n IN nodes] AS leaf_values
+        FROM ranker_trees))"""
 
 
 def ranked(log: str) -> str:
