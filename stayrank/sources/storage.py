@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would give it, so that it means the same everywhere."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names in a folder; a file lists itself and an absent path lists nothing."""
     store, location = _locate(spark, path)
@@ -116,6 +122,24 @@ def stage(table: DataFrame) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession, "stage"))
 
 
+class Workspace:
+    """The staged tables of one computation, removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_path(spark, "work")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        _remove_own(self.spark, self._folder)
+
+    def stage(self, table: DataFrame) -> DataFrame:
+        """Compute ``table`` once; the result can be read until the block ends."""
+        return write_table(table, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 class RollingStage:
     """Stages one state of a table after another, keeping only the newest."""
 
