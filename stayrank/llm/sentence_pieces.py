@@ -10,8 +10,10 @@ The sentencepiece library only opens the model file. Encoding and decoding are m
 """
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -178,7 +180,13 @@ class PieceCodec:
             filled = starts < ends
             first_visible = ids[np.searchsorted(token_starts, starts[filled], side="right") - 1]
             starts[filled] += self._model.opens_word[first_visible]
-        return pa.array([_as_text(data[start:end].tobytes()) for start, end in zip(starts, ends)], pa.string())
+        # A control token has no text, but the bytes on its two sides do not form a character.
+        controls = token_starts[:-1][np.diff(token_starts) == 0].tolist()
+        texts = []
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            cuts = [start, *controls[bisect(controls, start) : bisect(controls, end)], end]
+            texts.append("".join(_as_text(data[first:last].tobytes()) for first, last in pairwise(cuts)))
+        return pa.array(texts, pa.string())
 
 
 def _as_text(data: bytes) -> str:

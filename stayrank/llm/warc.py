@@ -9,10 +9,12 @@ Tasks reach the folder through PyArrow, so it must be on a shared mount, HDFS or
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,10 @@ _MIN_SHARD_BYTES = 8 << 20
 _MAX_SHARDS = 20_000
 
 
+def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+
+
 def _originals(index: DataFrame, min_revisit_bytes: int, workspace: Workspace) -> DataFrame:
     """For each page id and digest that becomes a revisit, the page that holds the payload."""
     eligible = index.where(f"page_id IS NOT NULL AND size >= {min_revisit_bytes}")
@@ -81,7 +87,7 @@ def _rolled(records: Iterable[tuple], max_file_bytes: int) -> Iterator[tuple[str
 
 def _write_file(folder: str, name: str, records: Iterable[tuple]) -> dict:
     """Write under a name of this attempt's own, then rename. A retry renames the same bytes into place."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _open_folder(folder)
     store.create_dir(root)
     temporary = f"{root}/.{name}.{uuid.uuid4().hex}.open"
     opening = info_member(name)
@@ -177,7 +183,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read_file(entry: dict) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _open_folder(folder)
         pending, pending_bytes, n_records = [], 0, 0
         with store.open_input_stream(f"{root}/{entry['file_name']}", compression=None) as source:
             for n_records, page in enumerate(read_pages(source), 1):
