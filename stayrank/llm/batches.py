@@ -22,11 +22,12 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_bounds(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys starts, followed by the end of the last."""
-    if not len(keys):
+def run_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of rows with equal keys starts, followed by the end of the last."""
+    if not len(keys[0]):
         return np.zeros(1, np.int64)
-    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+    changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(keys[0])]])
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
@@ -53,17 +54,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Recut batches sorted by an integer ``key`` so that no group is split; each comes with its groups."""
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Recut batches sorted by integer ``keys`` so that no group is split; each comes with its groups."""
+
+    def bounds_in(batch):
+        return run_bounds(*(batch[key].to_numpy() for key in keys)).tolist()
 
     def grouped(parts):
-        batch = pa.concat_batches(parts)
-        bounds = run_bounds(batch[key].to_numpy()).tolist()
+        bounds = bounds_in(batch := pa.concat_batches(parts))
         return batch, list(map(slice, bounds[:-1], bounds[1:]))
 
     pending = []
     for batch in filter(len, batches):
-        if last_start := int(run_bounds(batch[key].to_numpy())[-2]):
+        if last_start := bounds_in(batch)[-2]:
             yield grouped([*pending, batch[:last_start]])
             pending = []
         pending.append(batch[last_start:])

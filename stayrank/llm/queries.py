@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from stayrank.llm import packing, sentence_pieces, warc
 from stayrank.llm.byte_tokens import token_pieces
+from stayrank.llm.jaccard import jaccard_join
+from stayrank.llm.language_model import LanguageModel
+from stayrank.llm.near_vectors import near_duplicate_vectors
+from stayrank.llm.neighbourhoods import Similarity
+from stayrank.llm.neighbours import nearest_neighbours
+from stayrank.llm.pii import find_personal_data
+from stayrank.llm.pii_patterns import PATTERN_KINDS
 from stayrank.llm.quality import KEEP_THRESHOLD, QualityClassifier
 from stayrank.llm.word_cache import tokenizer_file
 from stayrank.queries.tables import read_table
@@ -19,6 +26,11 @@ def in_fold(fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), Similarity(width=3, threshold=0.9))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict; the labels of a fifth are held out of the fit."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -32,15 +44,45 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or scratch_path(spark, "archive")
     warc.write_archive(read_table(spark, data_dir, "pages"), output)
     records = warc.read_archive(spark, output)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file_name")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on four fifths of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(documents.where(~in_fold(1)))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", in_fold(1).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    pieces = token_pieces(documents, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packing layout of all documents."""
+    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that patterns vouch for, and all spans as text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("base", F.expr("filter(spans, s -> s.by_pattern)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = sentence_pieces.PieceModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
@@ -50,3 +92,14 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "sha2(array_join(CAST(pieces.ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(pieces.decoded, 256) AS decoded_sha256",
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group under a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
