@@ -81,12 +81,17 @@ class Groups:
         return rows.join(self.sizes, list(self.keys), how).selectExpr(*map(quoted, rows.columns))
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
+def partitions_for(spark: SparkSession, n_rows: int, min_task_rows: int = _MIN_TASK_ROWS) -> int:
     """How many partitions an iterative job should use: all cores, unless tasks would be tiny."""
-    useful = min(math.ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    useful = min(math.ceil(n_rows / min_task_rows), spark.sparkContext.defaultParallelism)
     return max(1, useful, math.ceil(n_rows / _MAX_TASK_ROWS))
 
 
+def fixed_partitions_for(n_rows: int) -> int:
+    """A number of partitions that follows from the rows alone, for jobs whose result depends on it."""
+    return max(1, math.ceil(math.sqrt(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a table among all cores before costly row work, if it was read in fewer splits."""
     cores = table.sparkSession.sparkContext.defaultParallelism
@@ -145,6 +150,22 @@ def add_group_aggregates(
     return lookup(rows, table, keys, table.count())
 
 
+def together_with(rows: DataFrame, groups: Groups, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Partition by group, none of them oversized, and add the columns of ``tables``, each by its own key.
+
+    Only the distinct pairs of group and key are joined. Their matches travel in the same shuffle as the
+    rows and are handed over in a window, so wide rows move once and no hot key gathers them.
+    """
+    everything = derive(rows, {"_is_row": "true"})
+    for key, table in tables.items():
+        packed = table.select(key, F.struct(*table.drop(key).columns).alias(f"_by_{key}"))
+        matches = lookup(rows.select(*groups.keys, key).distinct(), packed, key)
+        everything = everything.unionByName(matches, allowMissingColumns=True)
+    handed = {f"_by_{key}": f"first(_by_{key}, true) {over([*groups.keys, key])}" for key in tables}
+    gathered = derive(groups.together(everything), handed).where("_is_row")
+    return gathered.selectExpr(*map(quoted, rows.columns), *(f"{name}.*" for name in handed))
+
+
 def _sliced(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which never falls along ``order`` and cuts oversized groups evenly.
 

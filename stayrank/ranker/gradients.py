@@ -6,19 +6,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayrank.operators.groups import Groups
-from stayrank.ranker.lists import array_of, deal_lists, list_batches
+from stayrank.ranker.lists import MAX_LIST_ROWS, array_of, deal_lists, list_batches
 from stayrank.ranker.long_searches import long_search_gradients
 from stayrank.ranker.pairs import GRADIENT_SCHEMA, list_gradients
 
-# Longer searches have too many pairs to go through one by one.
-_MAX_PAIRED_ROWS = 400
-
 
 def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, lists in list_batches(batches):
         relevance = array_of(table, "relevance")
         scores = array_of(table, "score")
-        gradient, hessian = list_gradients(lists, relevance, scores, depth=lists.sizes.max())
+        gradient, hessian = list_gradients(lists, relevance, scores)
         row_id = array_of(table, "row_id")
         yield pa.record_batch({"row_id": row_id, "gradient": gradient, "hessian": hessian})
 
@@ -35,4 +32,4 @@ def gradients(scored: DataFrame) -> DataFrame:
         return deal_lists(part, searches).mapInArrow(_paired, GRADIENT_SCHEMA)
 
     rows = scored.selectExpr("bigint(srch_id)", "bigint(row_id)", "relevance", "double(score)")
-    return Groups.of(rows, ["srch_id"], _MAX_PAIRED_ROWS).separately(rows, pull)
+    return Groups.of(rows, ["srch_id"], MAX_LIST_ROWS).separately(rows, pull)

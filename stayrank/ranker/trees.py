@@ -1,6 +1,6 @@
 """Tree ensembles: storing them as tables and scoring tables with them."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import starmap
 from typing import NamedTuple
 
@@ -40,14 +40,13 @@ class Node(NamedTuple):
 
 Tree = Sequence[Node]
 Columns = Mapping[str, np.ndarray]
-SplitTest = Callable[[np.ndarray, Node], np.ndarray]
 
 
-def _value_goes_left(values: np.ndarray, split: Node) -> np.ndarray:
+def _goes_left(values: np.ndarray, split: Node) -> np.ndarray:
     return ~(values > split.threshold) if split.missing_left else values <= split.threshold
 
 
-def route(tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest) -> np.ndarray:
+def route(tree: Tree, columns: Columns, n_rows: int) -> np.ndarray:
     """The leaf that each row of a batch reaches, resolved bottom-up without branching."""
     visits = [0]
     for place in visits:
@@ -62,14 +61,14 @@ def route(tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest) -> np
         else:
             left = reached.pop(node.left_child)
             right = reached.pop(node.right_child)
-            reached[place] = right + goes_left(columns[node.feature], node) * (left - right)
+            reached[place] = right + _goes_left(columns[node.feature], node) * (left - right)
     return np.broadcast_to(reached[0], n_rows)
 
 
-def tree_output(tree: Tree, columns: Columns, n_rows: int, goes_left: SplitTest = _value_goes_left) -> np.ndarray:
+def tree_output(tree: Tree, columns: Columns, n_rows: int) -> np.ndarray:
     """What one tree adds to the score of each row of a batch; NaN stands for missing."""
     values = np.array([node.leaf_value or 0.0 for node in tree])
-    return values.take(route(tree, columns, n_rows, goes_left))
+    return values.take(route(tree, columns, n_rows))
 
 
 def features_used(trees: Iterable[Tree]) -> list[str]:

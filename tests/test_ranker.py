@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayrank.operators import groups
+from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
 from stayrank.operators.ndcg import ndcg_by_search
 from stayrank.ranker import boosting, training
-from stayrank.ranker.bins import N_BINS, fit_bin_edges, to_bins
+from stayrank.ranker.bins import fit_bin_edges, to_bins
 from stayrank.ranker.curves import early_stop
 from stayrank.ranker.gradients import gradients
 from stayrank.ranker.lists import Lists
@@ -25,6 +25,7 @@ from tests.made_up import column
 FEATURES = ["price", "stars", "noise"]
 SMALL = RankerSettings(rounds=4, max_depth=3, max_leaves=6, min_leaf_rows=15, l1=0.01, l2=0.5, min_split_gain=0.05)
 SAMPLED = replace(SMALL, row_share=0.8, feature_share=0.67)
+N_BINS = SMALL.n_bins
 
 
 def searches(seed: int, count: int) -> pd.DataFrame:
@@ -40,16 +41,16 @@ def searches(seed: int, count: int) -> pd.DataFrame:
 
 def slow_gradients(relevance, scores, depth, normalize):
     """The textbook double loop over one search."""
-    gains = [2**grade - 1 for grade in relevance]
+    gains, depth = [2**grade - 1 for grade in relevance], depth or len(scores)
     place = np.argsort(np.argsort(-np.asarray(scores), kind="stable"))
     ideal = sum(gain / math.log2(at + 2) for at, gain in enumerate(sorted(gains, reverse=True)[:depth]))
-    result, total = np.zeros((2, len(gains))), 0
+    result, total, all_tied = np.zeros((2, len(gains))), 0, max(scores) == min(scores)
     for i, j in np.ndindex(len(gains), len(gains)):
         if gains[i] > gains[j] and min(place[i], place[j]) < depth:
             stake = (gains[i] - gains[j]) * abs(1 / math.log2(place[i] + 2) - 1 / math.log2(place[j] + 2)) / ideal
-            if normalize and max(scores) > min(scores):
+            if normalize and not all_tied:
                 stake /= 0.01 + abs(scores[i] - scores[j])
-            p = 1 / (1 + math.exp(scores[i] - scores[j]))
+            p = 1 / (1 + math.exp(min(scores[i] - scores[j], 700)))
             result[0, [i, j]] += [p * stake, -p * stake]
             result[1, [i, j]] += p * (1 - p) * stake
             total += 2 * p * stake
@@ -111,7 +112,7 @@ def sampled(train, valid):
     return fit_ranker(train, FEATURES, SAMPLED, valid)
 
 
-@pytest.mark.parametrize("depth, normalize", [(99, False), (4, False), (4, True)])
+@pytest.mark.parametrize("depth, normalize", [(None, False), (None, True), (4, False), (4, True)])
 def test_batched_gradients_match_the_double_loop(depth, normalize):
     draw = np.random.default_rng(0)
     lists = Lists(np.array([9, 1, 25, 3, 2]))
@@ -123,7 +124,17 @@ def test_batched_gradients_match_the_double_loop(depth, normalize):
     np.testing.assert_allclose(list_gradients(lists, relevance, scores, depth, normalize), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("score_spread", [0, 12])
+@pytest.mark.parametrize("score_spread", [0, 0.01, 3, 5000])
+@pytest.mark.parametrize("depth, normalize", [(None, False), (None, True), (70, True)])
+def test_sweeping_a_long_list_matches_the_double_loop(score_spread, depth, normalize):
+    draw = np.random.default_rng(0)
+    relevance, scores = draw.choice([0, 0, 0, 1, 5], 300), score_spread * draw.normal(0, 1, 300).round(2)
+    expected = slow_gradients(relevance.tolist(), scores.tolist(), depth, normalize)
+    found = list_gradients(Lists(np.array([300])), relevance, scores, depth, normalize)
+    np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("score_spread", [0, 12, 5000])
 def test_a_very_long_search_gets_the_gradients_of_all_its_pairs(spark, tiny_groups, score_spread):
     rows = searches(2, 50).assign(srch_id=1, score=np.random.default_rng(0).normal(0, score_spread, 600).round(1))
     found = gradients(spark.createDataFrame(rows)).orderBy("row_id").drop("row_id").collect()
@@ -148,7 +159,7 @@ def test_partitioning_and_lost_blocks_do_not_change_the_model(spark, train, samp
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
 
-    monkeypatch.setattr(groups, "_MIN_TASK_ROWS", 200)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 200)
     monkeypatch.setattr(boosting, "_REDUCTION_FAN_IN", 2)
     monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 2)
     ranker = Ranker(FEATURES, replace(SAMPLED, rounds=5))
@@ -170,11 +181,17 @@ def test_each_tree_sees_its_share_of_rows_and_features(sampled):
         assert len({node.feature for node in tree} - {None}) <= 2
 
 
-def test_an_oversized_search_trains_with_all_its_rows(train, tiny_groups):
-    hot = train.selectExpr("if(srch_id < 30, 0, srch_id) AS srch_id", "row_id", "relevance", *FEATURES)
-    ranker = fit_ranker(hot, FEATURES, replace(SMALL, rounds=2), valid=hot)
-    assert ranker.trees[0][0].n_rows == 960
-    assert ranker.curve[-1] == pytest.approx(mean_ndcg(add_scores(hot, ranker.trees)))
+@pytest.mark.parametrize("changes", [{}, {"pair_depth": 30, "normalize": False}])
+def test_dividing_a_hot_search_among_tasks_changes_no_tree(train, settings, monkeypatch, changes):
+    hot = train.selectExpr("if(srch_id < 30, 0, least(srch_id, 70)) AS srch_id", "row_id", "relevance", *FEATURES)
+    wanted = replace(SAMPLED, rounds=3, **changes)
+    whole = fit_ranker(hot, FEATURES, wanted)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 400)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 2)
+    with settings({MAX_GROUP_ROWS_SETTING: 20}):
+        divided = fit_ranker(hot, FEATURES, wanted, valid=hot)
+    assert divided.trees == whole.trees
+    assert divided.curve[-1] == pytest.approx(mean_ndcg(add_scores(hot, divided.trees)))
 
 
 def test_a_fit_cut_short_in_a_save_keeps_every_finished_tree(train, valid, sampled, tmp_path, monkeypatch):
@@ -187,8 +204,8 @@ def test_a_fit_cut_short_in_a_save_keeps_every_finished_tree(train, valid, sampl
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(training, "create_file", cut_short)
         fit_ranker(train, FEATURES, SAMPLED, valid, str(tmp_path))
-    grown, next_trees = [], boosting.Booster.next_trees
-    monkeypatch.setattr(boosting.Booster, "next_trees", lambda *args: grown.append(1) or next_trees(*args))
+    grown, boost = [], boosting.Booster.boost
+    monkeypatch.setattr(boosting.Booster, "boost", lambda self, due: grown.extend(*due.values()) or boost(self, due))
     for _ in range(2):
         resumed = fit_ranker(train, FEATURES, SAMPLED, valid, str(tmp_path))
         assert (resumed.trees, resumed.curve, len(grown)) == (sampled.trees, sampled.curve, 2)
@@ -224,7 +241,7 @@ def test_training_ends_only_when_no_feature_allows_a_split(train):
 def test_bins_are_balanced_and_never_part_equal_looking_values(spark):
     values = np.random.default_rng(0).lognormal(0, 3, 20_000)
     rounding = np.resize([-1e-17, 0, 1e-17, 0.3, 0.1 + 0.2], 20_000)
-    edges = fit_bin_edges(spark.createDataFrame(pd.DataFrame({"x": values, "y": rounding})), ["x", "y"], 20_000)
+    edges = fit_bin_edges(spark.createDataFrame(pd.DataFrame({"x": values, "y": rounding})), ["x", "y"], N_BINS)
     counts = np.bincount(to_bins(values, edges["x"]))
     assert len(counts) <= N_BINS and counts.max() < 1.2 * 20_000 / (N_BINS - 2)
     assert edges["y"][:-1] == pytest.approx([0.4973 * 0.3])
@@ -232,11 +249,21 @@ def test_bins_are_balanced_and_never_part_equal_looking_values(spark):
 
 def test_the_edges_of_a_large_table_do_not_depend_on_its_layout(spark):
     tables = (spark.range(200_000, numPartitions=n).selectExpr("id AS row_id", "sqrt(id) AS x") for n in (2, 7))
-    first, second = (fit_bin_edges(table, ["x"], 200_000)["x"] for table in tables)
+    first, second = (fit_bin_edges(table, ["x"], N_BINS)["x"] for table in tables)
     np.testing.assert_array_equal(first, second)
     assert np.bincount(to_bins(np.sqrt(np.arange(200_000)), first)).max() < 1.2 * 200_000 / (N_BINS - 2)
 
 
+def test_rare_values_get_edges_and_a_dominant_one_takes_a_single_bin(spark):
+    columns = {"flag": "int(id % 20000 = 7)", "close": "1000 + int(id = 5)", "sparse": "if(id % 100 < 93, -999, -ln(id))"}
+    rows = spark.range(2_000_000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    edges = fit_bin_edges(rows, list(columns), 256)
+    assert edges["flag"][:-1] == pytest.approx([0.4973]) and edges["close"][:-1] == pytest.approx([1000.4973])
+    known = np.flatnonzero(np.arange(2_000_000) % 100 >= 93)
+    counts = np.bincount(to_bins(-np.log(known), edges["sparse"]))
+    assert len(counts) == 256 and counts[1] == 0 and counts.max() < 1.2 * len(known) / 254
+
+
 def test_trees_survive_storage(spark, sampled, tmp_path):
     trees_table(spark, sampled.trees).write.parquet(f"{tmp_path}/model")
     assert load_trees(spark.read.parquet(f"{tmp_path}/model")) == sampled.trees
