@@ -7,29 +7,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.operators.splits import Split
 from stayrank.plans import analysis_runs, ranking_runs
+from stayrank.plans.models import RankingModel
 from stayrank.ranker.settings import BROAD, TUNED, RankerSettings
-from stayrank.ranker.trees import load_trees
 from stayrank.schema import FEED, UNLABELLED_LOG
 from stayrank.session import build_session
 from stayrank.sources.logs import read_log
 from stayrank.sources.sinks import write_report, write_summary
-from stayrank.sources.storage import Versions, clear_scratch
+from stayrank.sources.storage import clear_scratch, published, publishing
 from stayrank.streaming import corrections
 from stayrank.streaming.csv_landing import ExportLoader
 from stayrank.streaming.enrichment import enrich_feed
-from stayrank.streaming.live_ranking import rank_stream
+from stayrank.streaming.live_ranking import rank_stream, rerank_stream
 from stayrank.streaming.streams import read_stream
 
 _ARGUMENTS = {
     "labelled": {"help": "log with outcomes: Parquet or headed CSV"},
     "unlabelled": {"help": "log to rank: Parquet or headed CSV"},
-    "model": {"help": "stored trees, such as the 'model' folder of a training run"},
+    "model": {"help": "the 'model' folder of a training run, or a table of trees over raw columns"},
     "feed": {"help": "folder that Parquet files of feed messages arrive in"},
     "arrivals": {"help": "folder that Parquet files of unlabelled impressions arrive in"},
     "landing": {"help": "folder that CSV exports arrive in"},
     "--rounds": {"type": int, "help": "boosting round limit, instead of the preset's"},
     "--progress": {"help": "folder to save finished trees in, and to resume from"},
+    "--split": {"type": Split.parse, "default": Split(), "help": "method:share:seed, by default stable:0.2:42"},
+    "--splits": {"type": Split.parse, "action": "append", "help": "a method:share:seed to compare; may be repeated"},
     "--with-position": {"action": "store_true", "help": "also train on the display position, which leaks"},
     "--split-first": {"action": "store_true", "help": "keep validation outcomes out of the hotel rates"},
     "--single-file": {"action": "store_true", "help": "write one CSV file; for small rankings"},
@@ -49,7 +52,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> str:
     """Train with early stopping, and rank the held-out and the unlabelled searches."""
-    return _train(ranking_runs.run_validation, TUNED, spark, args)
+    return _train(partial(ranking_runs.run_validation, split=args.split), TUNED, spark, args)
 
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -59,15 +62,15 @@ def submit(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def auto(spark: SparkSession, args: argparse.Namespace) -> str:
     """Train on every numeric column that the logs share, and rank the unlabelled searches."""
-    run = partial(ranking_runs.run_automatic, with_position=args.with_position, split_first=args.split_first)
-    return _train(run, BROAD, spark, args)
+    options = {"with_position": args.with_position, "split_first": args.split_first, "split": args.split}
+    return _train(partial(ranking_runs.run_automatic, **options), BROAD, spark, args)
 
 
 def _compare(compare: Callable, spark: SparkSession, args: argparse.Namespace) -> str:
     trials = compare(read_log(spark, args.labelled), TUNED.limited_to(args.rounds))
-    with Versions(spark, args.output).writing() as folder:
+    with publishing(spark, args.output) as folder:
         write_summary(trials, folder, ["ndcg_rank"])
-    return folder
+    return published(args.output)
 
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -80,32 +83,35 @@ def select_features(spark: SparkSession, args: argparse.Namespace) -> str:
     return _compare(ranking_runs.run_feature_selection, spark, args)
 
 
+def compare_splits(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Rebuild the features and retrain under several splits, to see how much the validation NDCG moves."""
+    splits, settings = args.splits or ranking_runs.COMPARED_SPLITS, TUNED.limited_to(args.rounds)
+    return ranking_runs.run_split_comparison(spark, args.labelled, args.output, splits, settings).folder
+
+
 def rank(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Rank a log with a stored model."""
-    log = read_log(spark, args.unlabelled)
-    trees = load_trees(spark.read.parquet(args.model))
-    return ranking_runs.export_ranking(log, trees, args.output, args.single_file)
+    """Build the features of a raw log and rank it with a stored model."""
+    return ranking_runs.run_scoring(spark, args.model, args.unlabelled, args.output, args.single_file).folder
 
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> str:
     """Cut the first rows of both logs, to try the other jobs on."""
-    with Versions(spark, args.output).writing() as folder:
-        analysis_runs.write_sample(read_log(spark, args.labelled), read_log(spark, args.unlabelled), folder)
-    return folder
+    analysis_runs.write_sample(read_log(spark, args.labelled), read_log(spark, args.unlabelled), args.output)
+    return published(args.output)
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> str:
     """Report missing values and outliers."""
-    with Versions(spark, args.output).writing() as folder:
+    with publishing(spark, args.output) as folder:
         write_report([analysis_runs.run_exploration(spark, args.labelled, args.column)], folder)
-    return folder
+    return published(args.output)
 
 
 def catalog(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write one row per hotel, with its personas."""
-    with Versions(spark, args.output).writing() as folder:
+    with publishing(spark, args.output) as folder:
         analysis_runs.run_catalog(spark, args.labelled).write.parquet(folder)
-    return folder
+    return published(args.output)
 
 
 def encode(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -143,9 +149,17 @@ def follow_days(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def follow_ranking(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the five best hotels of each arriving search current."""
-    rows = read_stream(spark, args.arrivals, UNLABELLED_LOG)
-    rank_stream(rows, load_trees(spark.read.parquet(args.model)), args.output, every=args.every)
+    """Keep the ranking of each arriving search current: all of it, or for bare trees its five best hotels."""
+    rows, model = read_stream(spark, args.arrivals, UNLABELLED_LOG), RankingModel.load(spark, args.model)
+    if model.features:
+        rerank_stream(rows, model, args.output, args.every)
+    else:
+        rank_stream(rows, model.trees, args.output, every=args.every)
+
+
+def rerank(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the feed's searches ranked by a trained model as their impressions arrive and are corrected."""
+    rerank_stream(_feed(spark, args), RankingModel.load(spark, args.model), args.output, args.every)
 
 
 def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,11 +168,12 @@ def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _JOBS = {
-    validate: ("labelled", "unlabelled", "--rounds", "--progress"),
+    validate: ("labelled", "unlabelled", "--rounds", "--progress", "--split"),
     submit: ("labelled", "unlabelled", "--rounds", "--progress"),
-    auto: ("labelled", "unlabelled", "--rounds", "--progress", "--with-position", "--split-first"),
+    auto: ("labelled", "unlabelled", "--rounds", "--progress", "--split", "--with-position", "--split-first"),
     tune: ("labelled", "--rounds"),
     select_features: ("labelled", "--rounds"),
+    compare_splits: ("labelled", "--rounds", "--splits"),
     rank: ("unlabelled", "model", "--single-file"),
     sample: ("labelled", "unlabelled"),
     explore: ("labelled", "--column"),
@@ -170,6 +185,7 @@ _JOBS = {
     follow_destinations: ("feed", "--every"),
     follow_days: ("feed", "--every"),
     follow_ranking: ("arrivals", "model", "--every"),
+    rerank: ("feed", "model", "--every"),
     enrich: ("labelled", "feed", "--every"),
 }
 

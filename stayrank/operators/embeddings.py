@@ -90,6 +90,13 @@ def fit_hotel_factors(log: DataFrame, size: int = EMBEDDING_SIZE) -> Embedding:
     return Embedding(HOTEL, factors.columns, factors.n_columns, log.select(HOTEL).distinct(), size)
 
 
+def add_interactions(rows: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """Add ``svd_interact``, the products of the two embeddings on a row, and ``svd_dot_product``."""
+    products = f"coalesce(zip_with(svd_user, svd_hotel, (a, b) -> a * b), array_repeat(0D, {size}))"
+    rows = derive(rows, {"svd_interact": products})
+    return derive(rows, {"svd_dot_product": "aggregate(svd_interact, 0D, (total, x) -> total + x)"})
+
+
 @dataclass(frozen=True)
 class Affinity:
     """Destination and hotel embeddings whose dot product reconstructs a pair's relevance."""
@@ -112,24 +119,18 @@ class Affinity:
         """Both embeddings, by the column that they fill."""
         return {"svd_user": self.destinations, "svd_hotel": self.hotels}
 
-    def interact(self, rows: DataFrame) -> DataFrame:
-        """Add ``svd_interact``, the products of the two embeddings on a row, and ``svd_dot_product``."""
-        products = f"coalesce(zip_with(svd_user, svd_hotel, (a, b) -> a * b), array_repeat(0D, {self.hotels.size}))"
-        rows = derive(rows, {"svd_interact": products})
-        return derive(rows, {"svd_dot_product": "aggregate(svd_interact, 0D, (total, x) -> total + x)"})
-
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add both embeddings and their interaction."""
         for name, side in self.sides().items():
             rows = side.attach(rows, name)
-        return self.interact(rows)
+        return add_interactions(rows, self.hotels.size)
 
     def apply_with_flag(self, rows: DataFrame) -> DataFrame:
         """Like ``apply``, and tell in ``both_seen`` whether the fit saw the destination and the hotel."""
         flags = [f"_{name}_seen" for name in self.sides()]
         for seen, (name, side) in zip(flags, self.sides().items()):
             rows = side.attach_with_flag(rows, name, seen)
-        return derive(self.interact(rows), {"both_seen": " AND ".join(flags)}).drop(*flags)
+        return derive(add_interactions(rows, self.hotels.size), {"both_seen": " AND ".join(flags)}).drop(*flags)
 
     def recommend(self, pairs: DataFrame) -> DataFrame:
         """Score distinct (destination, hotel) pairs and rank each destination's hotels."""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.expressions import derive, double, named
 from stayrank.functions.outcomes import BOOKED_REVENUE, POSITION_VALUE
-from stayrank.operators.groups import Groups, add_group_aggregates
-from stayrank.operators.joins import lookup
+from stayrank.operators.groups import Groups, add_group_aggregates, together_with
+from stayrank.operators.joins import fits_broadcast, lookup
 from stayrank.schema import ddl
 from stayrank.session import small_table
 from stayrank.sources.storage import checkpoint, list_names
@@ -64,7 +64,7 @@ _SUMS = {
 # The rates of the destination that a hotel is most often shown for.
 _HOME_RATES = ("_home_booking_rate", "_home_click_rate")
 
-# Up to this many totals, their number is a tight enough bound on the hotels and destinations.
+# Up to this many totals, it is cheaper to sum them per key for each use than to store and count the sums.
 _FEW_TOTALS = 500_000
 
 
@@ -139,23 +139,23 @@ class History:
         n_totals = priors.pop("n_totals")
         smoothing = Smoothing(priors, weight)
         sums, max_rows = {}, {}
-        for key in _SUMS:
-            if key in totals.columns:
-                sums[key] = totals.groupBy(key).agg(*_summed(key))
-                max_rows[key] = n_totals if n_totals <= _FEW_TOTALS else sums[key].count()
-        if HOTEL in sums and DESTINATION in sums:
-            modal = F.expr(f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION})) AS modal_destination_id")
-            hotels = totals.groupBy(HOTEL).agg(*_summed(HOTEL), modal)
-            homes = sums[DESTINATION].selectExpr(DESTINATION, *smoothing.destination_rates().values())
-            homes = homes.toDF("modal_destination_id", *_HOME_RATES)
-            sums[HOTEL] = lookup(hotels, homes, "modal_destination_id", max_rows[DESTINATION])
+        for key in [key for key in _SUMS if key in totals.columns]:
+            table = totals.groupBy(key).agg(*_summed(key))
+            if key == HOTEL and DESTINATION in sums:
+                modal = F.expr(f"min_by({DESTINATION}, struct(-n_rows, {DESTINATION})) AS modal_destination_id")
+                hotels = totals.groupBy(HOTEL).agg(*_summed(HOTEL), modal)
+                homes = sums[DESTINATION].selectExpr(DESTINATION, *smoothing.destination_rates().values())
+                homes = homes.toDF("modal_destination_id", *_HOME_RATES)
+                table = lookup(hotels, homes, "modal_destination_id", max_rows[DESTINATION])
+            sums[key] = table if n_totals <= _FEW_TOTALS else checkpoint(table)
+            max_rows[key] = n_totals if n_totals <= _FEW_TOTALS else sums[key].count()
         return cls(sums, max_rows, smoothing)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the history in a new folder."""
         for key, table in self.sums.items():
             table.write.parquet(f"{folder}/sums/{key}")
-        constants = {**self.smoothing.priors, "weight": self.smoothing.weight}
+        constants = {**self.smoothing.priors, "weight": self.smoothing.weight, "array_values": self.array_values}
         small_table(spark, [constants], ddl(dict.fromkeys(constants, "double"))).write.parquet(f"{folder}/priors")
 
     @classmethod
@@ -163,8 +163,8 @@ class History:
         """Read what ``save`` stored."""
         priors = spark.read.parquet(f"{folder}/priors").first().asDict()
         sums = {key: spark.read.parquet(f"{folder}/sums/{key}") for key in list_names(spark, f"{folder}/sums")}
-        weight = priors.pop("weight")
-        return cls(sums, {key: table.count() for key, table in sums.items()}, Smoothing(priors, weight))
+        weight, array_values = priors.pop("weight"), int(priors.pop("array_values", 0))
+        return cls(sums, {key: table.count() for key, table in sums.items()}, Smoothing(priors, weight), array_values)
 
     def destination_profile(self) -> DataFrame:
         """Each destination's booking and click rates, smoothed toward the global rates."""
@@ -205,21 +205,37 @@ class History:
         so both folds of a log take one pass.
         """
 
-        def add_own_shares(rows: DataFrame, groups: Groups) -> DataFrame:
-            rows = source = groups.together(derive(rows, _PARSED))
-            for key in self.sums:
-                shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
-                rows = add_group_aggregates(rows, groups, shares, [key], source)
-            return rows.drop(*_PARSED)
+        def encode(rows: DataFrame, groups: Groups) -> DataFrame:
+            return self.leave_gathered_search_out(self.gather(rows, groups), groups, held_out)
 
-        return self._encode(searches.separately(log, add_own_shares), held_out)
+        return searches.separately(log, encode)
+
+    def gather(self, rows: DataFrame, searches: Groups) -> DataFrame:
+        """Partition rows by search for their windows; sums too large to broadcast come along in that shuffle."""
+        large = {
+            key: table.drop("modal_destination_id")
+            for key, table in self.sums.items()
+            if not fits_broadcast(table, self.max_rows[key] * self._width(key))
+        }
+        return together_with(rows, searches, large) if large and not searches.oversized_rows else searches.together(rows)
+
+    def leave_gathered_search_out(self, rows: DataFrame, searches: Groups, held_out: str) -> DataFrame:
+        """``leave_search_out`` for rows that come from ``gather``."""
+        rows = source = derive(rows, _PARSED)
+        for key in self.sums:
+            shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
+            rows = add_group_aggregates(rows, searches, shares, [key], source)
+        return self._encode(rows.drop(*_PARSED), held_out)
+
+    def _width(self, key: str) -> int:
+        return len(self.sums[key].columns) + self.array_values
 
     def _encode(self, rows: DataFrame, held_out: str) -> DataFrame:
         """Add every feature that the keys allow, from the key's sums less the search's own share."""
         others = {}
         for key, table in self.sums.items():
-            width = len(table.columns) + self.array_values
-            rows = lookup(rows, table.drop("modal_destination_id"), key, self.max_rows[key], width)
+            if not _SUMS[key].keys() <= set(rows.columns):
+                rows = lookup(rows, table.drop("modal_destination_id"), key, self.max_rows[key], self._width(key))
             others.update({name: f"coalesce({name}, 0) - if({held_out}, 0, _own{name})" for name in _SUMS[key]})
         rows = derive(rows, others)
         if DESTINATION in self.sums:

@@ -12,6 +12,12 @@ MAX_BROADCAST_VALUES_SETTING = "spark.stayrank.maxBroadcastValues"
 DEFAULT_MAX_BROADCAST_VALUES = 8_000_000
 
 
+def fits_broadcast(table: DataFrame, n_values: int | None) -> bool:
+    """Whether a table with at most this many rows times columns may be sent to every executor."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(DEFAULT_MAX_BROADCAST_VALUES)))
+    return n_values is not None and n_values <= limit
+
+
 def join_side(table: DataFrame, n_values: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join, given a proven bound on its rows times columns, if any.
 
@@ -19,10 +25,7 @@ def join_side(table: DataFrame, n_values: int | None = None) -> DataFrame:
     hot keys. It does so only if both sides come straight from a shuffle; a table fresh from a
     ``groupBy`` on the join keys does not, and the rebalance sees to that.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(DEFAULT_MAX_BROADCAST_VALUES)))
-    if n_values is not None and n_values <= limit:
-        return F.broadcast(table)
-    return table.hint("rebalance")
+    return F.broadcast(table) if fits_broadcast(table, n_values) else table.hint("rebalance")
 
 
 def lookup(

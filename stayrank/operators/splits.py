@@ -1,6 +1,7 @@
 """Dividing a log into folds and laying it out for training, always keeping searches whole."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,31 @@ def add_exact_fold(log: DataFrame, share: float = VALID_SHARE, seed: int = SEED)
     return derive(log, {"fold": f"if({held_out}, 'valid', 'train')"})
 
 
+_METHODS = {"stable": add_stable_fold, "exact": add_exact_fold}
+
+
+@dataclass(frozen=True)
+class Split:
+    """How searches are held out for validation: by the 'stable' or the 'exact' method."""
+
+    method: str = "stable"
+    share: float = VALID_SHARE
+    seed: int = SEED
+
+    def __post_init__(self):
+        if self.method not in _METHODS or not 0 <= self.share <= 1:
+            raise ValueError(f"a split needs a method out of {', '.join(_METHODS)} and a share from 0 to 1")
+
+    @classmethod
+    def parse(cls, spelled: str) -> "Split":
+        """Read ``method:share:seed``; the later parts may be left out."""
+        return cls(*(kind(part) for kind, part in zip((str, float, int), spelled.split(":", 2))))
+
+    def apply(self, log: DataFrame) -> DataFrame:
+        """Add ``fold``."""
+        return _METHODS[self.method](log, self.share, self.seed)
+
+
 def train_and_valid(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of fold 'train' and those of fold 'valid'."""
     return table.where("fold = 'train'"), table.where("fold = 'valid'")

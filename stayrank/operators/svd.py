@@ -5,7 +5,6 @@ Randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Dense factors
 tall-skinny QR of which only the small triangular factors are collected.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,10 +17,8 @@ from stayrank.operators.joins import lookup
 from stayrank.session import ship_package
 from stayrank.sources.storage import checkpoint
 
-_logger = logging.getLogger(__name__)
-
 _EXTRA_DIRECTIONS = 40
-_MIN_ITERATIONS, _MAX_ITERATIONS = 4, 60
+_MIN_ITERATIONS = 4
 _NEGLIGIBLE = 1e-11
 _STEEP = 1e4
 _FACTOR_SCHEMA = "vector array<double>"
@@ -120,10 +117,12 @@ def _settled(progress: list[float], tolerance: float) -> bool:
     return latest < 1e-9 or (latest < previous and latest**2 / (previous - latest) < tolerance)
 
 
-def _iterate(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float) -> _Block:
+def _iterate(
+    cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float, max_iterations: int
+) -> _Block:
     progress = []
     steep = block.lengths[0] > _STEEP * block.lengths[-1]
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         if steep:
             # Two products in a row would let one huge cell swamp the other directions.
             block = _multiply(cells, n_ids, _multiply(cells, n_ids, block, times=1), times=1)
@@ -133,17 +132,22 @@ def _iterate(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: in
         progress.append(np.log(squares).mean())
         if _settled(progress, tolerance):
             return block
-    _logger.warning("the SVD is still improving after %d iterations", _MAX_ITERATIONS)
-    return block
+    raise ArithmeticError(f"the SVD is still improving after {max_iterations} iterations")
 
 
 def truncated_svd(
-    cells: DataFrame, size: int, max_rank: int | None = None, seed: int = 42, tolerance: float = 0.005
+    cells: DataFrame,
+    size: int,
+    max_rank: int | None = None,
+    seed: int = 42,
+    tolerance: float = 0.005,
+    max_iterations: int = 200,
 ) -> Factors:
     """Factorize the uncentred matrix given as distinct (row, column, value) cells.
 
     Vectors always have ``size`` entries, of which at most ``max_rank`` are used. Iteration ends
     once the squared singular values seem, on average, within ``tolerance`` of their limits.
+    If that takes more than ``max_iterations``, an ArithmeticError is raised.
     """
     ship_package(cells.sparkSession)
     rank = size if max_rank is None else min(size, max_rank)
@@ -158,7 +162,7 @@ def truncated_svd(
     block = _Block.store(_sum_by(cells, "column", noise), "column")
     # A narrower block already spans the whole matrix.
     if len(block.lengths) == width:
-        block = _iterate(cells, n_ids, block, rank, tolerance)
+        block = _iterate(cells, n_ids, block, rank, tolerance, max_iterations)
 
     image = _multiply(cells, n_ids, block, times=1)
     rank = min(rank, len(image.lengths))

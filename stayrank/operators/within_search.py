@@ -94,12 +94,12 @@ def add_deviations(rows: DataFrame, searches: Groups, measures: Sequence[str] =
     return derive(rows, features).drop(*statistics)
 
 
-def best_first(score: str) -> list[str]:
-    """Sort keys for a result list: descending score, missing last, ties to the earlier row."""
-    return [highest_first(score), "row_id"]
+def best_first(score: str, tie: str = "row_id") -> list[str]:
+    """Sort keys for a result list: descending score, missing last, ties to the lower ``tie``."""
+    return [highest_first(score), tie]
 
 
-def add_result_rank(rows: DataFrame, searches: Groups, score: str = "score") -> DataFrame:
+def add_result_rank(rows: DataFrame, searches: Groups, score: str = "score", tie: str = "row_id") -> DataFrame:
     """Add ``rank_in_search``, from 1 for the best-scored hotel of each search."""
-    ranked = add_row_numbers(rows, searches, best_first(score), "rank_in_search")
+    ranked = add_row_numbers(rows, searches, best_first(score, tie), "rank_in_search")
     return derive(ranked, {"rank_in_search": "int(rank_in_search)"})

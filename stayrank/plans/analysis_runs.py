@@ -13,13 +13,13 @@ from stayrank.operators.history import DESTINATION_RATES, REVENUE, History
 from stayrank.operators.ndcg import ndcg_by_search, with_every_group
 from stayrank.operators.personas import hotel_catalog
 from stayrank.operators.profiling import describe, missing_values, outliers, top_values
-from stayrank.operators.segments import Segmenter, trip_profiles
+from stayrank.operators.segments import Segmenter, attach_segments, trip_profiles
 from stayrank.operators.splits import add_stable_fold
 from stayrank.plans.ranking_runs import Run
 from stayrank.ranker.trees import SCORE_DECIMALS
 from stayrank.sources.logs import read_log
 from stayrank.sources.sinks import figures, write_report, write_summary
-from stayrank.sources.storage import Versions, checkpoint, write_table
+from stayrank.sources.storage import checkpoint, published, publishing, write_table
 
 N_TOP_OUTLIERS = 20
 
@@ -27,10 +27,13 @@ N_TOP_OUTLIERS = 20
 SAMPLE_ROWS = {"train": 500_000, "test": 5_000}
 
 
-def write_sample(labelled: DataFrame, unlabelled: DataFrame, folder: str) -> DataFrame:
-    """Store the first rows of both logs, with all their columns, and return them stacked."""
-    logs = zip((labelled, unlabelled), SAMPLE_ROWS.items())
-    return stack_logs(*(write_table(head(log, n_rows), f"{folder}/{name}") for log, (name, n_rows) in logs))
+def write_sample(labelled: DataFrame, unlabelled: DataFrame, output: str) -> DataFrame:
+    """Publish the first rows of both logs, with all their columns, and return them stacked."""
+    spark = labelled.sparkSession
+    with publishing(spark, output) as folder:
+        for log, (name, n_rows) in zip((labelled, unlabelled), SAMPLE_ROWS.items()):
+            head(log, n_rows).write.parquet(f"{folder}/{name}")
+    return stack_logs(*(spark.read.parquet(f"{published(output)}/{name}") for name in SAMPLE_ROWS))
 
 
 def run_exploration(spark: SparkSession, path: str, column: str = "price_usd") -> DataFrame:
@@ -71,7 +74,7 @@ def run_encoding(spark: SparkSession, labelled_path: str, unlabelled_path: str,
         "train": history.leave_search_out(labelled, searches),
         "test": history.apply(unlabelled),
     }
-    with Versions(spark, output).writing() as folder:
+    with publishing(spark, output) as folder:
         train, test = (
             write_table(log.drop(*DESTINATION_RATES, *REVENUE), f"{folder}/{name}")
             for name, log in encoded.items()
@@ -86,7 +89,7 @@ def run_encoding(spark: SparkSession, labelled_path: str, unlabelled_path: str,
             figures(cold_start, "'test_unseen_hotels'"),
         ]
         write_report(report, f"{folder}/report")
-    return Run(folder, audit)
+    return Run(published(output), audit)
 
 
 def leakage_report(labelled: DataFrame) -> DataFrame:
@@ -112,3 +115,13 @@ def holdout_segments(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     profiles = checkpoint(derive(profiles, {"fold": "if(log_name = 'test', 'test', fold)"}))
     assigned = Segmenter.fit(profiles.where("fold = 'train'")).assign(profiles)
     return assigned.select("fold", "srch_id", "user_cluster", "squared_distance")
+
+
+def run_segment_features(spark: SparkSession, labelled_path: str, unlabelled_path: str, output: str) -> Run:
+    """Publish the folds 'train', 'valid' and 'test', each row with the traveller type of its search."""
+    labelled, unlabelled = read_log(spark, labelled_path), read_log(spark, unlabelled_path)
+    rows = derive(add_stable_fold(stack_logs(labelled, unlabelled)), {"fold": "if(log_name = 'test', 'test', fold)"})
+    rows = attach_segments(rows.drop("log_name"), holdout_segments(labelled, unlabelled), ["fold", "srch_id"])
+    with publishing(spark, output) as folder:
+        rows.write.partitionBy("fold").parquet(folder)
+    return Run(published(output), spark.read.schema(rows.schema).parquet(published(output)))

@@ -2,15 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.functions.expressions import derive
+from stayrank.functions.outcomes import POSITION_VALUE
+from stayrank.operators.cleaning import stack_logs
 from stayrank.queries.tables import EXPORT_LINES, read_table
 from stayrank.sources import csv_exports
-from stayrank.sources.storage import scratch_path
+from stayrank.sources.logs import read_log
+from stayrank.sources.storage import published, publishing, scratch_path
 
 
 def _load(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    folder = output or scratch_path(spark, "exports")
-    csv_exports.store_lines(csv_exports.parse_lines(read_table(spark, data_dir, EXPORT_LINES)), folder)
-    return csv_exports.stored_lines(spark, folder)
+    output = output or scratch_path(spark, "exports")
+    with publishing(spark, output) as folder:
+        csv_exports.store_lines(csv_exports.parse_lines(read_table(spark, data_dir, EXPORT_LINES)), folder)
+    return csv_exports.stored_lines(spark, published(output))
+
+
+def load_logs(spark: SparkSession, labelled_path: str, unlabelled_path: str) -> DataFrame:
+    """Two whole logs, as tables or CSV files, in one typed table with a numeric position."""
+    logs = stack_logs(read_log(spark, labelled_path), read_log(spark, unlabelled_path))
+    return derive(logs, {"position": POSITION_VALUE})
 
 
 def csv_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

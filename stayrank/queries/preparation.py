@@ -10,7 +10,7 @@ from stayrank.operators.profiling import narrowing_losses
 from stayrank.plans.analysis_runs import write_sample
 from stayrank.queries.tables import labelled_log, unlabelled_log
 from stayrank.schema import IDENTIFIERS
-from stayrank.sources.storage import scratch_path
+from stayrank.sources.storage import publishing, scratch_path
 
 
 def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -25,11 +25,12 @@ def log_head_sample(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def narrow_numeric_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both logs in 32-bit numbers, and report what each column lost."""
-    folder, losses = output or scratch_path(spark, "narrowed"), {}
-    for name, log in _logs(spark, data_dir).items():
-        casts = narrowing_casts(log)
-        derive(log, casts).write.parquet(f"{folder}/{name}")
-        losses[name] = narrowing_losses(log, casts)
+    losses = {}
+    with publishing(spark, output or scratch_path(spark, "narrowed")) as folder:
+        for name, log in _logs(spark, data_dir).items():
+            casts = narrowing_casts(log)
+            derive(log, casts).write.parquet(f"{folder}/{name}")
+            losses[name] = narrowing_losses(log, casts)
     return stack(losses, "log_name")
 
 
@@ -70,5 +71,6 @@ def stable_search_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_group_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled log ordered by search, and return each search's size and offset in it."""
     log = labelled_log(spark, data_dir)
-    splits.order_by_search(log).write.parquet(output or scratch_path(spark, "ordered"))
+    with publishing(spark, output or scratch_path(spark, "ordered")) as folder:
+        splits.order_by_search(log).write.parquet(folder)
     return splits.search_layout(log)

@@ -27,7 +27,7 @@ from stayrank.ranker.trees import SCORE_DECIMALS, add_scores, importance
 from stayrank.schema import IDENTIFIERS, numeric_columns
 from stayrank.session import small_table
 from stayrank.sources.sinks import read_ranking, write_summary
-from stayrank.sources.storage import Versions, scratch_path
+from stayrank.sources.storage import publishing, scratch_path
 
 
 def _graded_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
     """The stored ranker's features by total gain, unused ones included; also published as CSV."""
     offered = [name for name in numeric_columns(unlabelled_log(spark, data_dir)) if name not in IDENTIFIERS]
     gains = importance(read_table(spark, data_dir, STORED_RANKER), offered)
-    with Versions(spark, output or scratch_path(spark, "importance")).writing() as folder:
+    with publishing(spark, output or scratch_path(spark, "importance")) as folder:
         write_summary(gains, folder, ["importance_rank"], ["feature", "importance"])
     return gains
 

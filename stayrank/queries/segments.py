@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrank.operators.segments import Scaler, attach_segments, pooled_segments, trip_profiles
-from stayrank.plans.analysis_runs import holdout_segments
-from stayrank.queries.tables import both_logs, labelled_log, unlabelled_log
-from stayrank.sources.storage import checkpoint
+from stayrank.operators.segments import SEGMENT_COLUMNS, Scaler, attach_segments, pooled_segments, trip_profiles
+from stayrank.plans.analysis_runs import holdout_segments, run_segment_features
+from stayrank.queries.tables import LABELLED, UNLABELLED, both_logs, labelled_log, path_of, unlabelled_log
+from stayrank.sources.storage import checkpoint, scratch_path
 
 
 def search_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,13 @@ def search_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_segments(labelled_log(spark, data_dir), unlabelled_log(spark, data_dir))
 
 
+def train_segment_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each impression's traveller type, learned from the training searches alone, also one-hot encoded."""
+    paths = path_of(data_dir, LABELLED), path_of(data_dir, UNLABELLED), output or scratch_path(spark, "segments")
+    return run_segment_features(spark, *paths).result.select("fold", "row_id", "srch_id", *SEGMENT_COLUMNS)
+
+
 def pooled_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression's traveller type, learned from both logs together, also one-hot encoded."""
     logs = both_logs(spark, data_dir)
-    return attach_segments(logs.select("log_name", "row_id", "srch_id"), pooled_segments(logs))
+    return attach_segments(logs.select("log_name", "row_id", "srch_id"), pooled_segments(logs)[1])

@@ -1,6 +1,7 @@
 """Session set-up, and making the package importable on executors."""
 
 import io
+import json
 import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -41,6 +42,16 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
+def save_constants(spark: SparkSession, path: str, constants: Mapping) -> None:
+    """Store a few fitted numbers and names as a new JSON file."""
+    create_file(spark, path, json.dumps(constants).encode())
+
+
+def load_constants(spark: SparkSession, path: str) -> dict:
+    """Read what ``save_constants`` stored."""
+    return json.loads(spark.read.text(path).first()[0])
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that tasks can import it uninstalled."""
     with _shipping:

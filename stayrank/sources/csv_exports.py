@@ -6,7 +6,6 @@ a header), 'malformed' (broken quoting or field count), 'bad_value' or 'accepted
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +20,16 @@ from stayrank.functions.expressions import (
 from stayrank.operators.groups import spread
 from stayrank.operators.joins import lookup
 from stayrank.schema import CSV_LINES, IMPRESSION, MANDATORY, OUTCOMES, ddl
-from stayrank.session import small_table
 from stayrank.sources.storage import checkpoint
 
 # A loaded impression has a numeric position; an unreadable one is null and no reason to reject.
 LOADED = {**IMPRESSION, "position": "double"}
 OUTCOME_NAMES = ("skipped", "malformed", "bad_value", "accepted")
 
-_STORED = {**CSV_LINES, "outcome": "string", "bad_column": "string", **LOADED, "shelf": "string"}
+_STORED = {**CSV_LINES, "outcome": "string", "bad_column": "string", **LOADED}
+
+# A line is 'late' if it arrives after the rest of its file has been loaded.
+_REJECTED = "outcome IN ('malformed', 'bad_value', 'late')"
 _LINE = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 _FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 _NO_NUMBER_PATTERN = r"(?i)^(?:nan|inf|-inf)\z"
@@ -120,7 +121,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def store_lines(parsed: DataFrame, folder: str) -> None:
     """Write, in one pass, the tables ``shelf=accepted``, ``shelf=quarantine`` and ``shelf=skipped``."""
     columns = {
-        "shelf": "if(outcome IN ('malformed', 'bad_value'), 'quarantine', outcome)",
+        "shelf": f"if({_REJECTED}, 'quarantine', outcome)",
         "line_text": "if(outcome = 'accepted', NULL, line_text)",
     }
     derive(parsed, columns).write.partitionBy("shelf").parquet(folder)
@@ -128,18 +129,17 @@ def store_lines(parsed: DataFrame, folder: str) -> None:
 
 def stored_lines(spark: SparkSession, *folders: str) -> DataFrame:
     """All lines that ``store_lines`` wrote to ``folders``."""
-    parts = [spark.read.schema(ddl(_STORED)).parquet(folder) for folder in folders]
-    return reduce(DataFrame.union, parts) if parts else small_table(spark, [], ddl(_STORED))
+    return spark.read.schema(ddl(_STORED)).parquet(*folders, recursiveFileLookup=True)
 
 
 def accepted(stored: DataFrame) -> DataFrame:
     """The typed impressions among stored lines."""
-    return stored.where("shelf = 'accepted'").select("line_id", "file_name", *LOADED)
+    return stored.where("outcome = 'accepted'").select("line_id", "file_name", *LOADED)
 
 
 def quarantined(stored: DataFrame) -> DataFrame:
     """The rejected ones among stored lines, with their place, text and reason."""
-    rejected = stored.where("shelf = 'quarantine'")
+    rejected = stored.where(_REJECTED)
     return rejected.selectExpr(*CSV_LINES, "outcome AS reason", "bad_column")
 
 
@@ -186,7 +186,7 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     loaded = "FILTER (WHERE outcome = 'accepted')"
     entries = {
         "n_accepted": f"count(*) {loaded}",
-        "n_rejected": "count_if(outcome IN ('malformed', 'bad_value'))",
+        "n_rejected": f"count_if({_REJECTED})",
         "n_searches": "count(DISTINCT if(outcome = 'accepted', srch_id, NULL))",
         "n_bookings": "count_if(outcome = 'accepted' AND booking_bool = 1)",
         "first_search_at": f"min(date_time) {loaded}",

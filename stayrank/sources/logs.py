@@ -4,16 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrank.functions.expressions import finite, quoted
-from stayrank.schema import LABELLED_LOG, MANDATORY, ddl, require_columns
+from stayrank.functions.expressions import finite, quoted, text
+from stayrank.schema import LABELLED_LOG, MANDATORY, require_columns
 from stayrank.sources.lines import number_records
 from stayrank.sources.storage import list_names
 
-_CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "escape": '"',
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+_INFERENCE_OPTIONS = {
+    "inferSchema": True,
     "nullValue": "NULL",
     "nanValue": "nan",
     "positiveInf": "inf",
@@ -47,13 +45,30 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return named_csv(name) or any(map(named_csv, list_names(spark, path)))
 
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Known columns are read as declared; only unknown ones cost a pass to infer their types."""
-    columns = dict(spark.read.csv(path, **_CSV_OPTIONS).dtypes)
-    if not columns.keys() <= LABELLED_LOG.keys():
-        columns = dict(spark.read.csv(path, inferSchema=True, **_CSV_OPTIONS).dtypes)
-    schema = {name: LABELLED_LOG.get(name, kind) for name, kind in columns.items()}
-    return spark.read.csv(path, schema=ddl(schema), **_CSV_OPTIONS)
+def _parse_cell(cell: str, kind: str) -> str:
+    """The value of a CSV field. An integer may be written as ``93.0``, but a fraction fails the load."""
+    if kind == "string":
+        return f"nullif({quoted(cell)}, 'NULL')"
+    spelled = bare = f"trim({quoted(cell)})"
+    if kind in ("int", "bigint"):
+        spelled = f"if(contains({bare}, '.'), regexp_replace({bare}, '[.]0*$', ''), {bare})"
+    failure = f"raise_error(concat({text(f'MALFORMED_RECORD: {cell} must be of type {kind}, not ')}, {bare}))"
+    missing = f"{bare} IS NULL OR {bare} IN ('', 'NULL', 'nan', 'NaN')"
+    return f"if({missing}, NULL, coalesce(try_cast({spelled} AS {kind}), {failure}))"
+
+
+def _scan_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """The fields as text, and how to parse each column. Only unknown columns cost a pass to infer their types.
+
+    Files are read in parallel splits, unless a quoted field runs over a line break; then only whole files can be.
+    """
+    open_quote = """octet_length(value) % 2 != octet_length(replace(value, '"', '')) % 2"""
+    options = {**_CSV_OPTIONS, "multiLine": not spark.read.text(path).where(open_quote).isEmpty()}
+    scan = spark.read.csv(path, **options)
+    kinds = LABELLED_LOG
+    if not all(cell.strip() in kinds for cell in scan.columns):
+        kinds = dict(spark.read.csv(path, **options, **_INFERENCE_OPTIONS).dtypes) | kinds
+    return scan, {cell.strip(): _parse_cell(cell, kinds[cell.strip()]) for cell in scan.columns}
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -63,9 +78,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     go through ``csv_exports`` instead, which sets bad lines aside.
     """
     path = str(path)
-    is_csv = _is_csv(spark, path)
-    scan = _scan_csv(spark, path) if is_csv else spark.read.parquet(path)
-    require_columns(scan, MANDATORY, f"the log at {path}")
-    if "row_id" not in scan.columns:
-        scan = number_records(scan).selectExpr("line_id AS row_id", *map(quoted, scan.columns))
-    return conform(scan)
+    if _is_csv(spark, path):
+        scan, columns = _scan_csv(spark, path)
+    else:
+        scan = spark.read.parquet(path)
+        columns = {name: quoted(name) for name in scan.columns}
+    require_columns(scan.toDF(*columns), MANDATORY, f"the log at {path}")
+    if "row_id" not in columns:
+        scan, columns = number_records(scan), {"row_id": "line_id", **columns}
+    return conform(scan.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items())))

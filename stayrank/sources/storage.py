@@ -1,4 +1,4 @@
-"""Shared storage: scratch space that survives lost executors, and write-once output folders.
+"""Shared storage: scratch space that survives lost executors, and output folders that are never overwritten.
 
 Paths go through Hadoop's file system API, so any store that Spark can write to will do.
 """
@@ -156,6 +156,36 @@ class RollingStage:
         return staged
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    store, target = _locate(spark, new_path)
+    store.mkdirs(target.getParent())
+    if not store.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def published(output: str) -> str:
+    """The folder that holds the result of the last job that succeeded in ``output``."""
+    return f"{output}/current"
+
+
+@contextmanager
+def publishing(spark: SparkSession, output: str) -> Iterator[str]:
+    """Yield a folder to fill, then make it ``published(output)``; for one writer at a time.
+
+    A failed attempt leaves the earlier result in place. A replaced one is kept under ``_earlier``,
+    where Spark's readers do not look.
+    """
+    attempt = f"{output}/_attempt-{uuid.uuid4().hex}"
+    try:
+        yield attempt
+        if list_names(spark, published(output)):
+            last = max(map(int, list_names(spark, f"{output}/_earlier")), default=0)
+            _rename(spark, published(output), f"{output}/_earlier/{last + 1:010d}")
+        _rename(spark, attempt, published(output))
+    finally:
+        _remove_own(spark, attempt)
+
+
 class Versions:
     """Numbered, write-once folders under one root, for one writer at a time.
 

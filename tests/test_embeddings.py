@@ -119,3 +119,9 @@ def test_recommendations_follow_the_reconstructed_relevance(spark, sample_dir, t
     assert 0.99 * energy <= (lists["relevance"] * lists["score"]).sum() <= energy * (1 + 1e-9)
     lists = lists.sort_values(["score", "prop_id"], ascending=[False, True])
     assert (lists["rank_in_destination"] == lists.groupby("srch_destination_id").cumcount() + 1).all()
+
+
+def test_an_iteration_that_has_not_settled_is_an_error(spark):
+    cells = spark.range(6400).selectExpr("id DIV 80 AS row", "id % 80 AS column", "xxhash64(id) % 7 AS value")
+    with pytest.raises(ArithmeticError, match="after 2 iterations"):
+        svd.truncated_svd(cells, 3, max_iterations=2)

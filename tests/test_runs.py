@@ -9,11 +9,13 @@ import pytest
 from stayrank import cli
 from stayrank.functions.outcomes import RELEVANCE
 from stayrank.operators.ndcg import ndcg_by_search
+from stayrank.operators.splits import Split
+from stayrank.plans import ranking_runs
 from stayrank.plans.ranking_runs import run_submission, run_validation
-from stayrank.queries import tables, training
+from stayrank.queries import ingest, preparation, ranking, tables, training
 from stayrank.queries.features_sql import VALIDATION_FEATURE_MATRIX
 from stayrank.ranker.settings import TUNED
-from stayrank.sources.storage import Versions
+from stayrank.sources.storage import published
 from tests.comparison import sql_session
 
 
@@ -48,9 +50,42 @@ def assert_exported(ranked, folder):
     pd.testing.assert_frame_equal(read_csv(folder), rows[["srch_id", "prop_id"]].reset_index(drop=True))
 
 
-def test_the_validation_run_ranks_with_its_best_round(spark, data_dir, tmp_path):
-    ranked = training.validation_ranking_job(spark, data_dir, str(tmp_path), rounds=5)
-    folder = Versions(spark, tmp_path).latest()
+def run_command(spark, *words):
+    args = cli.parse(list(map(str, words)))
+    return args.job(spark, args)
+
+
+def assert_saved_model_ranks_alike(spark, data_dir, folder):
+    log = tables.path_of(data_dir, tables.UNLABELLED)
+    again = run_command(spark, "rank", log, f"{folder}/model", Path(folder).parent / "again")
+    pd.testing.assert_frame_equal(read_csv(f"{again}/ranking"), read_csv(f"{folder}/test_ranking"))
+    assert report_of(again)["ranking", "rows_ranked"] == report_of(folder)["test_ranking", "rows_read"]
+
+
+@pytest.mark.parametrize(
+    "query, module, callee, rounds",
+    [
+        (training.validation_ranking_job, ranking_runs, "run_validation", 1244),
+        (training.submission_ranking_job, ranking_runs, "run_submission", 1244),
+        (training.auto_feature_ranking_job, ranking_runs, "run_automatic", 3000),
+        (training.ranker_parameter_search, ranking_runs, "run_tuning", 1244),
+        (training.feature_group_selection, ranking_runs, "run_feature_selection", 1244),
+        (training.ranker_training, training, "fit_ranker", 1244),
+        (training.resumable_ranker_training, training, "fit_ranker", 1244 // 2),
+    ],
+)
+def test_training_queries_use_the_full_round_limit(spark, sample_dir, monkeypatch, query, module, callee, rounds):
+    def report_limit(*arguments, **_):
+        raise InterruptedError(next(argument.rounds for argument in arguments if isinstance(argument, type(TUNED))))
+
+    monkeypatch.setattr(module, callee, report_limit)
+    with pytest.raises(InterruptedError, match=f"^{rounds}$"):
+        query(spark, sample_dir)
+
+
+def test_the_validation_run_stops_fifty_rounds_after_its_best_and_ranks_with_that(spark, data_dir, tmp_path):
+    ranked = training.validation_ranking_job(spark, data_dir, str(tmp_path))
+    folder = published(tmp_path)
     assert_beats_cheapest_first(spark, data_dir, ranked.where("fold = 'valid'"))
     for fold in ("valid", "test"):
         assert_exported(ranked.where(f"fold = '{fold}'"), f"{folder}/{fold}_ranking")
@@ -60,28 +95,68 @@ def test_the_validation_run_ranks_with_its_best_round(spark, data_dir, tmp_path)
     assert read_csv(f"{folder}/feature_importance").shape == (49, 3)
     assert report["test_ranking", "searches_ranked"] == report["test_ranking", "searches_read"] > 0
     assert report["train_feature_nulls", "star_pref_delta"] > 0
+    assert report["model", "trees_built"] == report["model", "best_round"] + 50
+    assert_saved_model_ranks_alike(spark, data_dir, folder)
 
 
 def test_the_submission_run_reports_its_price_cap(spark, sample_dir, tmp_path):
     ranked = training.submission_ranking_job(spark, sample_dir, str(tmp_path), rounds=3)
-    folder = Versions(spark, tmp_path).latest()
+    folder = published(tmp_path)
     assert ranked.count() == tables.both_logs(spark, sample_dir).count()
     assert_beats_cheapest_first(spark, sample_dir, ranked.where("log_name = 'train'"))
     assert_exported(ranked.where("log_name = 'test'"), f"{folder}/test_ranking")
     report = report_of(folder)
     assert (report["model", "n_features"], ranked.first().n_trees) == (70, 3)
     assert 0 < report["train_price_cap", "n_capped"] <= 0.011 * report["train_price_cap", "n_rows"]
+    assert_saved_model_ranks_alike(spark, sample_dir, folder)
+
+
+def test_a_saved_model_ranks_logs_that_it_has_never_seen(spark, odd_dir, tmp_path):
+    ranked = training.saved_model_ranking_job(spark, odd_dir, str(tmp_path), rounds=2)
+    for name in ("test", "feed"):
+        assert_exported(ranked.where(f"log_name = '{name}'"), f"{published(tmp_path / name)}/ranking")
+    feed = pd.read_parquet(tables.path_of(odd_dir, tables.FEED_MESSAGES)).sort_values(["sent_at", "message_id"])
+    latest = feed.drop_duplicates(["srch_id", "prop_id"], keep="last")
+    assert sorted(ranked.where("log_name = 'feed'").toPandas()["row_id"]) == sorted(latest["message_id"])
+
+
+def test_each_compared_split_has_its_own_folds_and_ndcg(spark, sample_dir, tmp_path):
+    splits = [Split.parse("exact:0.25"), Split.parse("stable:0:7")]
+    rows = training.split_comparison_job(spark, sample_dir, str(tmp_path), rounds=3, splits=splits)
+    log = tables.labelled_log(spark, sample_dir).selectExpr("row_id", "srch_id", f"{RELEVANCE} AS relevance")
+    by_search = ndcg_by_search(rows.where("fold = 'valid'").join(log, ["row_id", "srch_id"])).toPandas()
+    assert len(by_search) == -(-log.select("srch_id").distinct().count() // 4)
+    outcomes = rows.selectExpr("split_no", "fold", "score IS NULL", "valid_ndcg").distinct().collect()
+    ndcg = pytest.approx(by_search["ndcg"].mean())
+    assert sorted(outcomes) == [(1, "train", True, ndcg), (1, "valid", False, ndcg), (2, "train", True, None)]
+    assert read_csv(published(tmp_path))[["method", "share", "seed"]].values.tolist() == [["exact", 0.25, 42], ["stable", 0, 7]]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.csv_log_ingest,
+        preparation.log_head_sample,
+        preparation.narrow_numeric_columns,
+        preparation.search_group_layout,
+        ranking.feature_importance,
+    ],
+)
+def test_writing_queries_can_be_rerun_into_one_output(spark, odd_dir, tmp_path, query):
+    first, second = (query(spark, odd_dir, str(tmp_path)).count() for _ in range(2))
+    assert first == second and sorted(path.name for path in tmp_path.iterdir()) == ["_earlier", "current"]
 
 
 def test_the_automatic_run_finds_its_own_features(spark, data_dir, tmp_path):
     ranked = training.auto_feature_ranking_job(spark, data_dir, str(tmp_path), rounds=2)
-    folder = Versions(spark, tmp_path).latest()
+    folder = published(tmp_path)
     assert_beats_cheapest_first(spark, data_dir, ranked.where("fold = 'valid'"))
     assert_exported(ranked.where("fold = 'test'"), f"{folder}/test_ranking")
     gains = read_csv(f"{folder}/feature_importance")
     assert list(gains.columns) == ["feature", "importance"] and gains["importance"].is_monotonic_decreasing
     assert {"site_id", "prop_book_rate", "user_cluster", "cluster_5"} <= set(gains["feature"])
     assert not {"row_id", "srch_id", "click_bool", "relevance", "log_position"} & set(gains["feature"])
+    assert_saved_model_ranks_alike(spark, data_dir, folder)
 
 
 def test_trained_trees_obey_the_settings_and_count_their_rows(spark, sample_dir):
@@ -106,7 +181,7 @@ def test_stopped_trees_reappear_after_resuming(spark, sample_dir, tmp_path):
     trees = training.resumable_ranker_training(spark, sample_dir, str(tmp_path), rounds=5).collect()
     stopped, resumed = (sorted(row[1:] for row in trees if row.stage == stage) for stage in ("stopped", "resumed"))
     assert [tree[0] for tree in resumed] == [1, 2, 3, 4, 5] and stopped == resumed[:2]
-    assert spark.read.parquet(Versions(spark, tmp_path / "model").latest()).count() == 5
+    assert spark.read.parquet(f"{published(tmp_path)}/model/trees").count() == 5
 
 
 @pytest.mark.parametrize("run", [run_validation, run_submission])
@@ -116,11 +191,6 @@ def test_a_labelled_log_without_revenue_is_refused(spark, odd_dir, tmp_path, run
         run(spark, f"{tmp_path}/log", tables.path_of(odd_dir, tables.UNLABELLED), f"{tmp_path}/out")
 
 
-def run_command(spark, *words):
-    args = cli.parse(list(map(str, words)))
-    return args.job(spark, args)
-
-
 def test_the_encoding_run_delivers_both_logs_and_a_report(spark, odd_dir, tmp_path):
     paths = (tables.path_of(odd_dir, name) for name in (tables.LABELLED, tables.UNLABELLED))
     folder = run_command(spark, "encode", *paths, tmp_path)
@@ -143,7 +213,7 @@ def test_any_column_can_be_explored_for_outliers(spark, odd_dir, tmp_path):
     [
         ("sample", [tables.LABELLED, tables.UNLABELLED], "*/test/*.parquet"),
         ("catalog", [tables.LABELLED], "*/*.parquet"),
-        ("rank", [tables.UNLABELLED, tables.STORED_RANKER], "*/*.csv"),
+        ("rank", [tables.UNLABELLED, tables.STORED_RANKER], "current/ranking/*.csv"),
         ("follow-log", [tables.LABELLED, tables.FEED_MESSAGES], "impressions/changes/*/*.parquet"),
         ("follow-hotels", [tables.LABELLED, tables.FEED_MESSAGES], "hotel_profile/*/summary/*.parquet"),
         ("follow-destinations", [tables.FEED_MESSAGES], "destination_profile/*/summary/*.parquet"),

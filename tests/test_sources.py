@@ -4,17 +4,18 @@ import gzip
 from pathlib import Path
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from stayrank.operators.history import destination_revenue
 from stayrank.plans.ranking_runs import export_ranking
-from stayrank.queries.tables import labelled_log, stored_trees, unlabelled_log
+from stayrank.queries.tables import UNLABELLED, labelled_log, path_of, stored_trees, unlabelled_log
 from stayrank.schema import CSV_LINES
 from stayrank.sources.csv_exports import parse_lines
 from stayrank.sources.lines import read_lines
 from stayrank.sources.logs import read_log
 from stayrank.sources.sinks import read_ranking, write_ranking
-from stayrank.sources.storage import Versions, checkpoint, scratch_path, stage
+from stayrank.sources.storage import Versions, checkpoint, published, publishing, scratch_path, stage
 from tests import made_up
 from tests.comparison import assert_same_rows
 from tests.made_up import column, log_of
@@ -59,6 +60,24 @@ def test_a_damaged_csv_log_fails_instead_of_losing_rows(spark, tmp_path):
         read_log(spark, tmp_path / "log.csv").collect()
 
 
+def test_a_log_written_by_pandas_loads(spark, sample_dir, tmp_path):
+    pd.read_parquet(path_of(sample_dir, UNLABELLED)).to_csv(tmp_path / "log.csv", index=False)
+    assert_same_rows(read_log(spark, tmp_path / "log.csv").toArrow(), unlabelled_log(spark, sample_dir).toArrow())
+
+
+def test_integers_may_end_in_zeros_but_not_in_a_fraction(spark, tmp_path):
+    for name, hotel in (("whole", f"{2**53 + 1}.0"), ("fraction", "1.5")):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n1,{hotel},3,2025-01-31 10:00:00,1,1\n")
+    assert read_log(spark, tmp_path / "whole.csv").first().prop_id == 2**53 + 1
+    with pytest.raises(Exception, match="prop_id must be of type bigint, not 1.5"):
+        read_log(spark, tmp_path / "fraction.csv").collect()
+
+
+def test_a_quoted_line_break_does_not_split_a_row(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(f'{HEADER}\n{START},1,"two\nlines, ""ü"""\n{START},2,plain\n')
+    assert column(read_log(spark, tmp_path / "log.csv"), "extra") == ['two\nlines, "ü"', "plain"]
+
+
 def test_a_log_without_its_keys_is_refused(spark, tmp_path):
     (tmp_path / "log.csv").write_text("srch_id,price_usd\n1,2\n")
     with pytest.raises(ValueError, match="prop_id"):
@@ -94,7 +113,7 @@ def test_ranking_files_carry_the_order_and_a_rerun_replaces_them(spark, settings
     export_ranking(log.where("srch_id < 10"), [], str(tmp_path), single_file=True)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export_ranking(log, stored_trees(spark, sample_dir), str(tmp_path))
-    current = Versions(spark, tmp_path).latest()
+    current = published(tmp_path)
     files = [path.read_text().splitlines() for path in sorted(Path(current).glob("*.csv"))]
     assert len(files) > 1 and {lines[0] for lines in files} == {"srch_id,prop_id"}
     ranking = read_ranking(spark, current).orderBy("line_no").collect()
@@ -108,6 +127,20 @@ def test_a_ranking_that_lost_rows_is_refused(spark, tmp_path):
         write_ranking(log.where("srch_id = 1"), log, f"{tmp_path}/ranking")
 
 
+def test_a_failed_job_leaves_the_published_result_and_a_rerun_keeps_it_aside(spark, tmp_path):
+    def attempt(name):
+        with publishing(spark, str(tmp_path)) as folder:
+            Path(folder, name).mkdir(parents=True)
+            assert name != "failed"
+
+    attempt("first")
+    with pytest.raises(AssertionError):
+        attempt("failed")
+    assert (tmp_path / "current/first").exists()
+    attempt("second")
+    assert {path.name for path in tmp_path.rglob("*")} == {"current", "second", "_earlier", "0000000001", "first"}
+
+
 def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     versions = Versions(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
