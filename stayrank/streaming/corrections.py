@@ -10,24 +10,34 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.expressions import derive, named
-from stayrank.functions.outcomes import BOOKED_REVENUE
-from stayrank.operators.history import DESTINATION, HOTEL, PERFORMANCE, History, outcome_totals
+from stayrank.functions.outcomes import BOOKED_REVENUE, POSITION_VALUE
+from stayrank.operators.history import DESTINATION, HOTEL, PERFORMANCE, TOTALS, History
 from stayrank.operators.joins import lookup
 from stayrank.schema import FEED, IMPRESSION, OUTCOMES
 from stayrank.sources.storage import checkpoint
 from stayrank.streaming.streams import consume
-from stayrank.streaming.tables import MaintainedSummary, UpsertTable
+from stayrank.streaming.summaries import MaintainedSummary, Totals
+from stayrank.streaming.tables import UpsertTable
 
 PAIR = ("srch_id", HOTEL)
 
-_DAILY_TOTALS = {
-    "n_rows": "count(*)",
-    "n_clicks": "count_if(click_bool = 1)",
-    "n_bookings": "count_if(booking_bool = 1)",
-    "n_revenues": f"count(nullif({BOOKED_REVENUE}, 0))",
-    "revenue": f"sum(coalesce({BOOKED_REVENUE}, 0D))",
-    "n_searches": "count(DISTINCT srch_id)",
-}
+_DAILY_TOTALS = Totals(
+    keys={"search_date": "date(date_time)"},
+    counts={
+        "n_rows": "count(*)",
+        "n_searches": "count(DISTINCT srch_id)",
+        "n_clicks": "count_if(click_bool = 1)",
+        "n_bookings": "count_if(booking_bool = 1)",
+    },
+    sums={"revenue_usd": BOOKED_REVENUE},
+)
+
+
+def _outcome_totals(*keys: str) -> Totals:
+    """The totals that a ``History`` starts from."""
+    sums = {"positions": POSITION_VALUE, "revenue": BOOKED_REVENUE}
+    counts = {name: sql for name, sql in TOTALS.items() if name not in sums}
+    return Totals(dict(zip(keys, keys)), counts | {"n_positions": "count(_positions)"}, sums)
 
 
 def impression_table(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(IMPRESSION)) -> UpsertTable:
@@ -77,7 +87,7 @@ def hotel_profiles(spark: SparkSession, folder: str) -> MaintainedSummary:
         return History.from_totals(totals).hotel_profile().select(HOTEL, "modal_destination_id", *PERFORMANCE)
 
     rows = impression_table(spark, folder, (*PAIR, DESTINATION, *OUTCOMES))
-    return MaintainedSummary(rows, f"{folder}/hotel_profile", (HOTEL, DESTINATION), outcome_totals, finish)
+    return MaintainedSummary(rows, f"{folder}/hotel_profile", _outcome_totals(HOTEL, DESTINATION), finish)
 
 
 def destination_profiles(spark: SparkSession, folder: str) -> MaintainedSummary:
@@ -85,8 +95,7 @@ def destination_profiles(spark: SparkSession, folder: str) -> MaintainedSummary:
     return MaintainedSummary(
         impression_table(spark, folder, (*PAIR, DESTINATION, *OUTCOMES)),
         f"{folder}/destination_profile",
-        keys=[DESTINATION],
-        totals=lambda rows: outcome_totals(rows, [DESTINATION]),
+        totals=_outcome_totals(DESTINATION),
         finish=lambda totals: History.from_totals(totals).destination_profile(),
     )
 
@@ -97,16 +106,11 @@ def daily_outcomes(spark: SparkSession, folder: str) -> MaintainedSummary:
     Distinct searches add up only over whole searches, so a correction recounts its whole search.
     """
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*named({"search_date": "date(date_time)"})).agg(*named(_DAILY_TOTALS))
-
     def finish(days: DataFrame) -> DataFrame:
-        revenue = "if(n_revenues = 0, 0D, revenue) AS revenue_usd"
-        counts = ("n_rows AS n_impressions", "n_searches", "n_clicks", "n_bookings")
-        return days.selectExpr("search_date", *counts, revenue)
+        return days.withColumnRenamed("n_rows", "n_impressions")
 
     rows = impression_table(spark, folder, (*PAIR, "date_time", "click_bool", "booking_bool", "gross_bookings_usd"))
-    return MaintainedSummary(rows, f"{folder}/daily_outcomes", ["search_date"], totals, finish, scope=["srch_id"])
+    return MaintainedSummary(rows, f"{folder}/daily_outcomes", _DAILY_TOTALS, finish, scope=["srch_id"])
 
 
 def follow_feed(
@@ -116,5 +120,5 @@ def follow_feed(
     if log is not None:
         start_from_log(summary.rows, log)
     consume(feed, summary.merge, folder, every)
-    summary.refresh()
+    summary.publish()
     return summary.read()

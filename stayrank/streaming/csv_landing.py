@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.functions.expressions import derive, named
 from stayrank.session import small_table
 from stayrank.sources.csv_exports import file_ledger, parse_lines, store_lines, stored_lines
 from stayrank.sources.lines import read_lines
@@ -10,7 +11,7 @@ from stayrank.streaming.streams import consume, escape_glob
 
 _LEDGER = (
     "file_name string, n_accepted bigint, n_rejected bigint, n_searches bigint, n_bookings bigint,"
-    " first_search_at timestamp_ntz, last_search_at timestamp_ntz"
+    " first_search_at timestamp_ntz, last_search_at timestamp_ntz, loads array<bigint>"
 )
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,21 +25,34 @@ class ExportLoader:
 
     def ledger(self) -> DataFrame:
         """One row per loaded file."""
-        folders = [f"{load}/ledger" for load in self._loads.committed().values()]
-        if not folders:
+        return self._ledger_with_loads().drop("loads")
+
+    def _ledger_with_loads(self) -> DataFrame:
+        """Each load stores the whole ledger, which names the loads that hold a file's lines."""
+        if not self._loads.committed():
             return small_table(self._spark, [], _LEDGER)
-        return self._spark.read.schema(_LEDGER).parquet(*folders)
+        return self._spark.read.schema(_LEDGER).parquet(f"{self._loads.latest()}/ledger")
 
     def lines(self) -> DataFrame:
         """All loaded lines, to pass to ``csv_exports.accepted`` or ``csv_exports.quarantined``."""
         return stored_lines(self._spark, *(f"{load}/lines" for load in self._loads.committed().values()))
 
     def load(self, lines: DataFrame) -> None:
-        """Load the lines of whole files, except files that the ledger already lists."""
-        new = lines.join(self.ledger(), "file_name", "left_anti")
-        with self._loads.writing() as load:
-            store_lines(parse_lines(new), f"{load}/lines")
-            file_ledger(stored_lines(self._spark, f"{load}/lines")).write.parquet(f"{load}/ledger")
+        """Load the lines of whole files. Of a file loaded before, known lines are ignored and others quarantined."""
+        ledger, earlier = self._ledger_with_loads(), self._loads.committed()
+        parsed = parse_lines(lines.join(ledger, "file_name", "left_anti"))
+        holders = ledger.join(lines.select("file_name").distinct(), "file_name").selectExpr("explode(loads)").distinct()
+        if revisited := earlier and holders.collect():
+            known = stored_lines(self._spark, *(f"{earlier[number]}/lines" for (number,) in revisited))
+            late = lines.join(ledger, "file_name", "left_semi").join(known, ["file_name", "line_no"], "left_anti")
+            parsed = parsed.unionByName(derive(late, {"outcome": "'late'"}), allowMissingColumns=True)
+        number = max(earlier, default=0) + 1
+        with self._loads.writing(number) as load:
+            store_lines(parsed, f"{load}/lines")
+            added = derive(file_ledger(stored_lines(self._spark, f"{load}/lines")), {"loads": f"array({number}L)"})
+            merged = {name: f"{'sum' if name.startswith('n_') else 'max'}({name})" for name in ledger.columns[1:]}
+            merged["loads"] = "flatten(collect_list(loads))"
+            ledger.union(added).groupBy("file_name").agg(*named(merged)).write.parquet(f"{load}/ledger")
 
     def follow_lines(self, lines: DataFrame, every: str | None = None) -> None:
         """Load a stream of numbered lines in which each file arrives within one batch."""
