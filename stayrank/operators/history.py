@@ -31,34 +31,40 @@ DESTINATION_RATES = ("dest_booking_rate", "dest_click_rate")
 PERFORMANCE = ("hotel_booking_rate", "hotel_click_rate", "hotel_avg_position", "hotel_n_appearances")
 REVENUE = ("hotel_avg_gross_usd", "hotel_total_gross_usd")
 
-TOTALS = {
+# Absurdly large values are summed on their own, so that leaving one out does not take the rest with it.
+AMOUNTS = {
+    "positions": "if(abs(_position) < 1e8, _position, 0D)",
+    "huge_positions": "if(abs(_position) >= 1e8, _position, 0D)",
+    "revenue": "if(abs(_revenue) < 1e8, _revenue, 0D)",
+    "huge_revenue": "if(abs(_revenue) >= 1e8, _revenue, 0D)",
+}
+COUNTS = {
     "n_rows": "count(*)",
     "appearances": "count(booking_bool)",
     "bookings": "sum(coalesce(booking_bool, 0))",
     "n_click_values": "count(click_bool)",
     "clicks": "sum(coalesce(click_bool, 0))",
     "n_positions": "count(_position)",
-    "positions": "sum(coalesce(_position, 0D))",
     "n_revenues": "count(_revenue)",
-    "revenue": "sum(coalesce(_revenue, 0D))",
 }
+TOTALS = COUNTS | {name: f"sum({sql})" for name, sql in AMOUNTS.items()}
 
 # The log-wide means that smoothing and cold-start fallbacks rest on, as aggregates of the totals.
 PRIORS = {
     "n_rows": "coalesce(sum(n_rows), 0L)",
     "global_booking_rate": "try_divide(sum(bookings), sum(appearances))",
     "global_click_rate": "try_divide(sum(clicks), sum(n_click_values))",
-    "global_position_avg": "try_divide(sum(positions), sum(n_positions))",
-    "global_avg_revenue": "try_divide(sum(revenue), sum(n_revenues))",
+    "global_position_avg": "try_divide(sum(positions + huge_positions), sum(n_positions))",
+    "global_avg_revenue": "try_divide(sum(revenue + huge_revenue), sum(n_revenues))",
 }
 
-_PARSED = {"_position": POSITION_VALUE, "_revenue": BOOKED_REVENUE}
+PARSED = {"_position": POSITION_VALUE, "_revenue": BOOKED_REVENUE}
 
 # Per key, the totals that its features need, under the names that they have in a lookup.
 _FOR_RATES = ("appearances", "bookings", "clicks")
 _SUMS = {
     DESTINATION: {f"_dest_{name}": name for name in _FOR_RATES},
-    HOTEL: {f"_hotel_{name}": name for name in (*_FOR_RATES, "positions", "n_revenues", "revenue")},
+    HOTEL: {f"_hotel_{name}": name for name in (*_FOR_RATES, "n_revenues", *AMOUNTS)},
 }
 
 # The rates of the destination that a hotel is most often shown for.
@@ -70,7 +76,7 @@ _FEW_TOTALS = 500_000
 
 def outcome_totals(log: DataFrame, keys: Sequence[str] = (HOTEL, DESTINATION)) -> DataFrame:
     """Counts and sums of the outcomes per combination of ``keys``."""
-    return derive(log, _PARSED).groupBy(*keys).agg(*named(TOTALS))
+    return derive(log, PARSED).groupBy(*keys).agg(*named(TOTALS))
 
 
 def _summed(key: str) -> list[Column]:
@@ -101,17 +107,17 @@ class Smoothing:
 
     def performance(self, booking_prior: str, click_prior: str) -> dict[str, str]:
         """Hotel rates that lean on the given ones, and a position that leans on the global one."""
-        seen = "_hotel_appearances"
+        seen, positions = "_hotel_appearances", "_hotel_positions + _hotel_huge_positions"
         return {
             "hotel_booking_rate": self._toward(booking_prior, "_hotel_bookings", seen),
             "hotel_click_rate": self._toward(click_prior, "_hotel_clicks", seen),
-            "hotel_avg_position": self._toward(self.prior("position_avg"), "_hotel_positions", seen),
+            "hotel_avg_position": self._toward(self.prior("position_avg"), positions, seen),
             "hotel_n_appearances": seen,
         }
 
     def revenue(self) -> dict[str, str]:
         """A hotel's mean revenue, which leans on the global one, and its total."""
-        total = "if(_hotel_n_revenues = 0, 0D, _hotel_revenue)"
+        total = "if(_hotel_n_revenues = 0, 0D, _hotel_revenue + _hotel_huge_revenue)"
         return {
             "hotel_avg_gross_usd": self._toward(self.prior("avg_revenue"), total, "_hotel_n_revenues"),
             "hotel_total_gross_usd": total,
@@ -221,11 +227,11 @@ class History:
 
     def leave_gathered_search_out(self, rows: DataFrame, searches: Groups, held_out: str) -> DataFrame:
         """``leave_search_out`` for rows that come from ``gather``."""
-        rows = source = derive(rows, _PARSED)
+        rows = source = derive(rows, PARSED)
         for key in self.sums:
             shares = {f"_own{name}": TOTALS[total] for name, total in _SUMS[key].items()}
             rows = add_group_aggregates(rows, searches, shares, [key], source)
-        return self._encode(rows.drop(*_PARSED), held_out)
+        return self._encode(rows.drop(*PARSED), held_out)
 
     def _width(self, key: str) -> int:
         return len(self.sums[key].columns) + self.array_values

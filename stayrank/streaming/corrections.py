@@ -10,8 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.expressions import derive, named
-from stayrank.functions.outcomes import BOOKED_REVENUE, POSITION_VALUE
-from stayrank.operators.history import DESTINATION, HOTEL, PERFORMANCE, TOTALS, History
+from stayrank.functions.outcomes import BOOKED_REVENUE
+from stayrank.operators.history import AMOUNTS, COUNTS, DESTINATION, HOTEL, PARSED, PERFORMANCE, History
 from stayrank.operators.joins import lookup
 from stayrank.schema import FEED, IMPRESSION, OUTCOMES
 from stayrank.sources.storage import checkpoint
@@ -22,7 +22,7 @@ from stayrank.streaming.tables import UpsertTable
 PAIR = ("srch_id", HOTEL)
 
 _DAILY_TOTALS = Totals(
-    keys={"search_date": "date(date_time)"},
+    keys=["search_date"],
     counts={
         "n_rows": "count(*)",
         "n_searches": "count(DISTINCT srch_id)",
@@ -30,14 +30,13 @@ _DAILY_TOTALS = Totals(
         "n_bookings": "count_if(booking_bool = 1)",
     },
     sums={"revenue_usd": BOOKED_REVENUE},
+    derived={"search_date": "date(date_time)"},
 )
 
 
 def _outcome_totals(*keys: str) -> Totals:
     """The totals that a ``History`` starts from."""
-    sums = {"positions": POSITION_VALUE, "revenue": BOOKED_REVENUE}
-    counts = {name: sql for name, sql in TOTALS.items() if name not in sums}
-    return Totals(dict(zip(keys, keys)), counts | {"n_positions": "count(_positions)"}, sums)
+    return Totals(keys, COUNTS, AMOUNTS, derived=PARSED)
 
 
 def impression_table(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(IMPRESSION)) -> UpsertTable:

@@ -17,26 +17,27 @@ _SMALL_TOTALS_BYTES = 64 << 20
 class Totals:
     """What is added up per combination of ``keys``: integer aggregates ``counts`` and the doubles ``sums``.
 
-    The counts must include that of the rows, and may refer to a summed value as ``_<name>``. A double is
-    stored as a decimal multiple of a power of 10 ** 10, its *band*. Taking it back then cancels
-    exactly, and an extreme value never touches the ordinary ones.
+    All may use the ``derived`` columns, and the counts must include that of the rows. A double is stored
+    as a decimal multiple of a power of 10 ** 10, its *band*. Taking it back then cancels exactly, and an
+    extreme value never touches the ordinary ones.
     """
 
-    keys: Mapping[str, str]
+    keys: Sequence[str]
     counts: Mapping[str, str]
     sums: Mapping[str, str]
+    derived: Mapping[str, str]
 
     def of(self, rows: DataFrame, sign: int = 1) -> DataFrame:
         """The terms that ``rows`` contribute, by key and band. Counts go to band 0."""
-        bands = {f"_band_{name}": f"coalesce(floor((log10(abs(_{name})) + 2) / 10), 0)" for name in self.sums}
-        rows = derive(derive(rows, {f"_{name}": sql for name, sql in self.sums.items()}), bands)
+        bands = {f"_band_{name}": f"coalesce(floor((log10(abs({name})) + 2) / 10), 0)" for name in self.sums}
+        rows = derive(derive(derive(rows, self.derived), self.sums), bands)
         rows = derive(rows, {"band": f"explode(array_distinct(array({', '.join(['0L', *bands])})))"})
         terms = {name: f"coalesce({sql} FILTER (WHERE band = 0), 0)" for name, sql in self.counts.items()}
         for name in self.sums:
-            in_band = f"if(band = _band_{name}, coalesce(_{name}, 0D) / pow(1e5, band) / pow(1e5, band), 0D)"
+            in_band = f"if(band = _band_{name}, coalesce({name}, 0D) / pow(1e5, band) / pow(1e5, band), 0D)"
             terms[name] = f"sum(CAST({in_band} AS decimal(28, 18)))"
         signed = {name: sql if sign > 0 else f"-{sql}" for name, sql in terms.items()}
-        return rows.groupBy(*named(self.keys), "band").agg(*named(signed))
+        return rows.groupBy(*self.keys, "band").agg(*named(signed))
 
     def folded(self, terms: DataFrame) -> DataFrame:
         """One term per key and band, without those that have cancelled out."""

@@ -77,3 +77,9 @@ def test_the_audit_reports_faults_and_insists_on_the_columns(log, history):
     assert audit["hotel_booking_rate"].values_ok and audit["hotel_booking_rate"].drift_ok
     with pytest.raises(ValueError, match="hotel_avg_position"):
         audit_encodings(good, good.drop("hotel_avg_position"))
+
+
+def test_leaving_out_an_extreme_value_keeps_the_others_exact(spark):
+    log = log_of(spark, srch_id=[1, 2], booking_bool=[1, 1], gross_bookings_usd=[1e18, 123.45])
+    encoded = History.fit(log).leave_search_out(log, Groups.of(log, ["srch_id"]))
+    assert column(encoded, "hotel_total_gross_usd") == [123.45, 1e18]
