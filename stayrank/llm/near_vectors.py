@@ -3,7 +3,8 @@
 A random hyperplane parts two vectors with probability angle / pi (Charikar, 2002). Each table
 hashes a vector to its signs against several hyperplanes, and vectors that share a bucket are
 compared exactly, in the first table where they meet. Longer hashes keep buckets nearly empty as the
-input grows, and more tables keep the chance of missing a link fixed.
+input grows, and more tables keep the chance of missing a link fixed. A sketch of further signs
+exposes most chance meetings before any vector is moved.
 
 Groups of copies cost linear work. Equal vectors are collapsed. Vectors within half the link angle
 of a common centre all link with each other, so the members of such a *core* are only counted.
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.functions.expressions import named
 from stayrank.llm.batches import as_lists, whole_groups
 from stayrank.llm.components import connected_components, smallest_reachable
 from stayrank.llm.tiles import pairs_to_compare, tiled
@@ -32,12 +34,22 @@ _CORE_MIN_SAMPLED = 4
 _NO_CORE = 2**31 - 1
 _HASHED_AT_ONCE = 1024
 
+# The sketch may use up this share of the miss rate; the tables have the rest.
+_SKETCH_BITS, _SKETCH_MISS_SHARE = 63, 0.01
+
 
 def table_shape(n_vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The tables, and the bits in each, that miss a pair right on the threshold at most at this rate."""
     agreement = 1 - math.acos(threshold) / math.pi
     bits = max(n_vectors, 2).bit_length() + 2
-    return math.ceil(math.log(miss_rate) / math.log1p(-min(agreement**bits, 0.99))), bits
+    return math.ceil(math.log(miss_rate * (1 - _SKETCH_MISS_SHARE)) / math.log1p(-min(agreement**bits, 0.99))), bits
+
+
+def _sketch_tolerance(threshold: float, miss_rate: float) -> int:
+    """In how many signs the sketches of a linked pair can be expected to differ at most."""
+    parting = math.acos(threshold) / math.pi
+    chances = [math.comb(_SKETCH_BITS, n) * parting**n * (1 - parting) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS + 1)]
+    return next(n for n in range(_SKETCH_BITS + 1) if sum(chances[n + 1 :]) <= miss_rate * _SKETCH_MISS_SHARE)
 
 
 def _core_centres(vectors: DataFrame, dimension: int, threshold: float) -> np.ndarray:
@@ -53,12 +65,15 @@ def _core_centres(vectors: DataFrame, dimension: int, threshold: float) -> np.nd
     return np.array(centres).reshape(-1, dimension)
 
 
-def _hashed(vectors: DataFrame, planes: np.ndarray, centres: np.ndarray, threshold: float) -> DataFrame:
-    """Add each vector's ``buckets``, which hold the table's number above the signs, and its ``core``."""
-    dimension, n_tables, bits = planes.shape
+def _hashed(vectors: DataFrame, shape: tuple[int, int, int], threshold: float, seed: int) -> DataFrame:
+    """Add each vector's ``buckets``, which hold the table's number above the signs, its ``sketch`` and its ``core``."""
+    dimension, n_tables, bits = shape
+    draw = np.random.default_rng(seed)
+    planes, sketch_planes = draw.standard_normal(shape), draw.standard_normal((dimension, _SKETCH_BITS))
+    centres = _core_centres(vectors, dimension, threshold)
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
-    @F.arrow_udf("buckets array<long>, core int")
+    @F.arrow_udf("buckets array<long>, sketch long, core int")
     def locate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for start in range(0, len(column), _HASHED_AT_ONCE):
@@ -67,15 +82,16 @@ def _hashed(vectors: DataFrame, planes: np.ndarray, centres: np.ndarray, thresho
                 buckets = signs @ (1 << np.arange(bits)) | np.arange(n_tables) << bits
                 inside = points @ centres.T >= core_cosine
                 core = np.where(inside, np.arange(len(centres)), _NO_CORE).min(axis=1, initial=_NO_CORE)
-                fields = [as_lists(buckets.ravel(), n_tables * np.arange(len(points) + 1)), pa.array(core, pa.int32())]
-                yield pa.StructArray.from_arrays(fields, ["buckets", "core"])
+                sketch = (points @ sketch_planes > 0) @ (1 << np.arange(_SKETCH_BITS))
+                buckets = as_lists(buckets.ravel(), n_tables * np.arange(len(points) + 1))
+                yield pa.StructArray.from_arrays([buckets, sketch, core.astype(np.int32)], ["buckets", "sketch", "core"])
 
     return vectors.withColumn("place", locate("embedding")).select("node", "copies", "embedding", "place.*")
 
 
-def _verified_links(tiles: DataFrame, planes_shape: tuple[int, ...], threshold: float) -> DataFrame:
+def _verified_links(tiles: DataFrame, shape: tuple[int, int, int], threshold: float) -> DataFrame:
     """``node, root, partners``: edges that connect what the links connect, and shares of the link counts."""
-    dimension, n_tables, bits = planes_shape
+    dimension, n_tables, bits = shape
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, groups in whole_groups(batches, "bucket", "tile"):
@@ -108,21 +124,32 @@ def _verified_links(tiles: DataFrame, planes_shape: tuple[int, ...], threshold:
     )
 
 
-def _shared_bucket_tiles(hashed: DataFrame, tile_vectors: int, workspace: Workspace) -> DataFrame:
-    """Ids alone find out which buckets hold a pair to compare; vectors travel only to those."""
-    entries = hashed.selectExpr("node", "core", "explode(buckets) AS bucket")
+def _shared_bucket_tiles(hashed: DataFrame, tolerance: int, tile_vectors: int, workspace: Workspace) -> DataFrame:
+    """Ids and sketches find out which buckets hold a pair to compare; vectors travel only to those."""
+    entries = hashed.selectExpr("node", "core", "sketch", "explode(buckets) AS bucket")
+    outline = {
+        "n": "count(*)",
+        "n_in_cores": f"count_if(core != {_NO_CORE})",
+        "main_core": "min(core)",
+        "core_sum": f"sum(if(core = {_NO_CORE}, 0, core))",
+        "low": "min(sketch)",
+        "high": "max(sketch)",
+        "mixed": "bit_xor(sketch)",
+    }
+    # The lowest, the highest and the exclusive or of up to three sketches give all their distances.
+    of_three = "least(bit_count(low ^ high), bit_count(mixed ^ low), bit_count(mixed ^ high))"
+    closest = f"CASE n WHEN 2 THEN bit_count(mixed) WHEN 3 THEN {of_three} ELSE 0 END"
+    # Every member of another core adds at least 1 to the sum beyond the main core's number.
+    outsiders = "n - n_in_cores + least(n_in_cores, core_sum - n_in_cores * main_core)"
     crowded = workspace.stage(
-        entries.groupBy("bucket", "core")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("sum(count) AS n"), F.expr("min(core) AS main_core"), F.expr("min_by(count, core) AS in_core"))
-        .withColumn("in_core", F.expr(f"if(main_core = {_NO_CORE}, 0, in_core)"))
-        .where("n > greatest(in_core, 1)")
+        entries.groupBy("bucket")
+        .agg(*named(outline))
+        .where(f"n > 1 AND {outsiders} > 0 AND {closest} <= {tolerance}")
         .selectExpr(
             "bucket",
             "main_core",
-            f"ceil((n - in_core) / {tile_vectors}) AS open_blocks",
-            f"ceil(in_core / {tile_vectors}) AS settled_blocks",
+            f"ceil(({outsiders}) / {tile_vectors}) AS open_blocks",
+            f"ceil(n_in_cores / {tile_vectors}) AS settled_blocks",
         )
     )
     members = entries.join(crowded, "bucket").withColumn("flags", F.lit(0))
@@ -152,7 +179,7 @@ def near_duplicate_vectors(
     spark = embeddings.sparkSession
     ship_package(spark)
     dimension, n_vectors = usual_dimension(embeddings)
-    planes = np.random.default_rng(seed).standard_normal((dimension, *table_shape(n_vectors, threshold, miss_rate)))
+    shape = (dimension, *table_shape(n_vectors, threshold, miss_rate))
     with Workspace(spark) as workspace:
         content = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
         vectors = workspace.stage(one_per_id(usable_vectors(embeddings, dimension)).withColumn("content", content))
@@ -161,9 +188,9 @@ def near_duplicate_vectors(
                 F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"), F.expr("first(embedding) AS embedding")
             )
         )
-        hashed = workspace.stage(_hashed(distinct, planes, _core_centres(distinct, dimension, threshold), threshold))
-        verified = _verified_links(_shared_bucket_tiles(hashed, tile_vectors, workspace), planes.shape, threshold)
-        links = workspace.stage(verified.union(_core_links(hashed)))
+        hashed = workspace.stage(_hashed(distinct, shape, threshold, seed))
+        tiles = _shared_bucket_tiles(hashed, _sketch_tolerance(threshold, miss_rate), tile_vectors, workspace)
+        links = workspace.stage(_verified_links(tiles, shape, threshold).union(_core_links(hashed)))
 
         outcomes = (
             distinct.select("content", "node", "copies")
