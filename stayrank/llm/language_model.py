@@ -62,7 +62,7 @@ def _train_once(texts: DataFrame, model: MaxEnt, n_tasks: int) -> MaxEnt:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value.weights
-        own = replace(shared.value, weights=Weights(start.values.copy(), start.visits.copy()))
+        own = replace(shared.value, weights=start.copy())
         for batch in small_batches(batches):
             own.learn(tokenize(batch["text"]))
         visits, change = own.weights.visits - start.visits, own.weights.values - start.values
@@ -85,7 +85,7 @@ def _train_once(texts: DataFrame, model: MaxEnt, n_tasks: int) -> MaxEnt:
         n_tasks = -(-n_tasks // _CHANGES_PER_MERGE)
         changes = changes.withColumn("source", F.col("source") % n_tasks).repartition("source", "block")
         changes = changes.sortWithinPartitions("source", "block").mapInArrow(merge, _CHANGES)
-    weights = Weights(model.weights.values.copy(), model.weights.visits.copy())
+    weights = model.weights.copy()
     for row in changes.collect():
         visits, change = _unpacked(row)
         weights.visits[row["block"] :: _TABLE_BLOCKS] += visits
@@ -158,6 +158,7 @@ class LanguageModel:
 
         def score_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             maxent, head = shared.value
+            maxent = replace(maxent, weights=maxent.weights.copy())
             log_counts = np.append(np.log10(head.to_numpy() + SMOOTHING), 0)
             for batch in small_batches(batches):
                 tokens = tokenize(batch["text"])

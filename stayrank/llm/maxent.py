@@ -105,6 +105,13 @@ class Weights(NamedTuple):
         n_rows = 1 << settings.table_bits
         return cls(np.zeros((n_rows, FAN), np.float32), np.zeros(n_rows))
 
+    def copy(self) -> "Weights":
+        """A copy whose rows do not straddle cache lines."""
+        room = np.empty(self.values.size + FAN, np.float32)
+        values = room[-room.ctypes.data // room.itemsize % FAN :][: self.values.size].reshape(self.values.shape)
+        values[:] = self.values
+        return Weights(values, self.visits.copy())
+
 
 @dataclass(frozen=True)
 class MaxEnt:
