@@ -5,11 +5,25 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stayrank.session import ship_package
+
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the package and, unless the session sets its own limit, hand texts to Python 12 MB at a time.
+
+    A batch is held several times over, outside the executor's heap, and texts fill Spark's default of 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 12_000_000)
+
 
 def whole_text(column: str | Column) -> Column:
     """A text column as tasks expect it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

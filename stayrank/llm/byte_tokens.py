@@ -16,12 +16,12 @@ from stayrank.llm.batches import (
     list_values,
     offsets_of,
     places_in_runs,
+    prepare_text_tasks,
     small_batches,
     text_bytes,
     whole_text,
 )
 from stayrank.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
-from stayrank.session import ship_package
 
 # First bytes of characters that cannot be white space.
 _VISIBLE_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
@@ -110,7 +110,7 @@ def token_pieces(
     ``end_id``. Each row is a document, even if its id is null or repeated; other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,11 @@ turns the links into groups. Shingles are compared by 64-bit hashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.llm.batches import whole_text
+from stayrank.llm.batches import prepare_text_tasks, whole_text
 from stayrank.llm.components import connected_components
 from stayrank.llm.neighbourhoods import Similarity, may_have_partner, neighbourhoods, sketch, whole_sets
 from stayrank.llm.regions import RegionLimits, join_regions
 from stayrank.operators.joins import join_side
-from stayrank.session import ship_package
 from stayrank.sources.storage import Workspace, stage
 
 
@@ -25,7 +24,7 @@ def _row_key(documents: DataFrame) -> Column:
 def _grouped_rows(documents: DataFrame, similarity: Similarity, limits: RegionLimits, count_links: bool) -> DataFrame:
     """Per input row: ``doc_id, row_key, n_shingles, n_links``, and the ``first`` row of its group if it has company."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     texts = documents.select(
         F.col("doc_id").cast("long"), _row_key(documents).alias("row_key"), whole_text("text").alias("text")
     )

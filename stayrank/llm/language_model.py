@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.llm.batches import as_lists, offsets_of, small_batches, whole_text
+from stayrank.llm.batches import as_lists, offsets_of, prepare_text_tasks, small_batches, whole_text
 from stayrank.llm.maxent import FAN, MaxEnt, MaxEntSettings, Weights, WordClasses, tokenize
-from stayrank.session import ship_package
 from stayrank.sources.storage import stage
 
 # Added to the count of every word, and of the one outcome that stands for all unknown words.
@@ -123,7 +122,7 @@ class LanguageModel:
         counts are exact; the weights vary slightly with how the texts are partitioned. Up to
         ``head_words`` counts are broadcast when scoring, and the others are joined.
         """
-        ship_package(documents.sparkSession)
+        prepare_text_tasks(documents.sparkSession)
         texts = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(passes)).alias("turn"), whole_text("text").alias("text"))
         counts = stage(
             texts.mapInArrow(_count_in_task, "word long, initials int, n long")

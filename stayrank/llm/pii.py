@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from stayrank.llm.batches import text_slices, whole_text
+from stayrank.llm.batches import prepare_text_tasks, text_slices, whole_text
 from stayrank.llm.pii_examples import made_up_sentences
 from stayrank.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from stayrank.llm.pii_segments import ANCHOR
 from stayrank.llm.semi_crf import SemiCrf
-from stayrank.session import ship_package
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
@@ -71,7 +70,7 @@ def _anchored_texts(columns: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, lis
 
 
 def _shared(documents: DataFrame, model: SemiCrf | None):
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     return documents.sparkSession.sparkContext.broadcast(model or default_model())
 
 

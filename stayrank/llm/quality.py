@@ -14,9 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.llm.batches import small_batches, text_slices, whole_text
+from stayrank.llm.batches import prepare_text_tasks, small_batches, text_slices, whole_text
 from stayrank.operators.joins import join_side
-from stayrank.session import ship_package
 from stayrank.sources.storage import Workspace
 
 KEEP_THRESHOLD = 0.3
@@ -124,7 +123,7 @@ class QualityClassifier:
         Without any labelled text every score is 0.5.
         """
         spark = documents.sparkSession
-        ship_package(spark)
+        prepare_text_tasks(spark)
         known = (
             labels.select("doc_id", F.col(label).cast("int").alias("label"))
             .where("label IN (0, 1)")
@@ -164,7 +163,7 @@ class QualityClassifier:
         return np.where([bool(text) for text in texts], scores, 0.0)
 
     def _score_column(self, documents: DataFrame, text: str):
-        ship_package(documents.sparkSession)
+        prepare_text_tasks(documents.sparkSession)
 
         @F.arrow_udf("double")
         def quality_score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,9 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.llm.batches import list_values, slices, text_bytes, text_slices, whole_text
+from stayrank.llm.batches import list_values, prepare_text_tasks, slices, text_bytes, text_slices, whole_text
 from stayrank.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
-from stayrank.session import ship_package
 
 _SPACE_MARK = "▁"
 _NO_TOKEN = -1
@@ -197,7 +196,7 @@ def _as_text(data: bytes) -> str:
 
 
 def _shared(table: DataFrame, model: PieceModel):
-    ship_package(table.sparkSession)
+    prepare_text_tasks(table.sparkSession)
     return table.sparkSession.sparkContext.broadcast(model)
 
 

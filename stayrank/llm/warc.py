@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayrank.llm.batches import SLICE_BYTES, text_slices
+from stayrank.llm.batches import SLICE_BYTES, prepare_text_tasks, text_slices
 from stayrank.llm.warc_records import info_member, page_member, read_pages
 from stayrank.operators.joins import join_side
-from stayrank.session import ship_package
-from stayrank.sources.storage import Workspace, qualified
+from stayrank.sources.storage import Workspace, list_names, qualified
 
 MANIFEST = "file_name string, records long, bytes long, sha256 string, first_page_id long, last_page_id long"
 RECORDS = (
@@ -123,7 +122,7 @@ def write_archive(
     manifest, and other columns are ignored. A ``path`` that already holds a manifest is an error.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     folder = qualified(spark, path)
     date = F.lit(None).cast("string")
     if fetched_at:
@@ -178,7 +177,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit has the size and digest of the full payload, but no ``payload``.
     """
-    ship_package(spark)
+    prepare_text_tasks(spark)
     folder = qualified(spark, path)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
