@@ -119,11 +119,13 @@ def write_archive(
 
     A null html is an empty payload, and a null or empty URL is ``about:blank``. Pages without an id
     come first and are always responses. Repeated rows give repeated records, no pages give an empty
-    manifest, and other columns are ignored. A ``path`` that already holds a manifest is an error.
+    manifest, and other columns are ignored. Nothing is overwritten: ``path`` must be new or empty.
     """
     spark = pages.sparkSession
     prepare_text_tasks(spark)
     folder = qualified(spark, path)
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
     date = F.lit(None).cast("string")
     if fetched_at:
         time = pages[fetched_at]

@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from stayrank.llm.warc import read_archive, write_archive
 from stayrank.llm.warc_records import page_member, read_pages
@@ -65,12 +64,12 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
 
 
 def test_only_the_manifest_counts(spark, tmp_path):
-    # Made-up leftovers of an attempt that failed.
-    (tmp_path / "pages-00009-00000.warc.gz").write_bytes(b"cut off")
     no_pages = table(spark, [], PAGES)
     assert write_archive(no_pages, str(tmp_path)).collect() == []
+    # A made-up stray file.
+    (tmp_path / "pages-00009-00000.warc.gz").write_bytes(b"cut off")
     assert read_archive(spark, str(tmp_path)).collect() == []
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_archive(no_pages, str(tmp_path))
 
 
