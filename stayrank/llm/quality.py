@@ -5,6 +5,7 @@ compressed sizes, divided by the text's length, goes through a logistic calibrat
 probability that the text is good. Scoring is a map-only step.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,13 +23,20 @@ KEEP_THRESHOLD = 0.3
 
 # Texts are compressed block by block; in one long frame the text itself would soon outweigh the dictionary.
 _BLOCK_BYTES = 1024
+_FRAME_BYTES = 9
 _LEVEL = 3
 _TRAINING_BLOCK_BYTES = 256
 
 # A text of this many bytes gives half as much evidence as a long one.
 _HALF_EVIDENCE_BYTES = 64
+
+# Saving much more than this share of a text's bytes adds no certainty.
+_DECISIVE_SAVING = 0.07
 _FOLDS = 4
 
+# How firmly the calibration holds the weight of each kind of evidence near zero.
+_RIDGE = np.array([1e-4, 1e-2, 1e-2, 1e-4])
+
 
 def _blocks(text: bytes, size: int) -> list[bytes]:
     return [text[start : start + size] for start in range(0, len(text), size)]
@@ -38,7 +46,7 @@ def _build_dictionary(excerpts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little of it to train on."""
     blocks = [block for excerpt in excerpts for block in _blocks(excerpt, _TRAINING_BLOCK_BYTES)]
     try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, blocks, k=200, d=6, split_point=1.0, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b"".join(excerpts)[:size]
 
@@ -58,7 +66,11 @@ class Dictionaries:
         return cls(*(_build_dictionary(excerpts, size) for excerpts in classes))
 
     def evidence(self, texts: Iterable[bytes]) -> np.ndarray:
-        """Per text: the share of bytes saved by the good dictionary over the bad, its shortness, and 1."""
+        """Per text: the share of bytes that the good dictionary saves over the bad, and three calibration terms.
+
+        Short or repetitive texts leave little for either dictionary to save, so the same share means
+        something else for them. The terms are shortness, compressibility and a constant.
+        """
         bad, good = (
             zstandard.ZstdCompressor(
                 _LEVEL, zstandard.ZstdCompressionDict(content), write_content_size=False, write_dict_id=False
@@ -67,10 +79,13 @@ class Dictionaries:
         )
         rows = []
         for text in texts:
-            saved = sum(len(bad(block)) - len(good(block)) for block in _blocks(text, _BLOCK_BYTES))
+            blocks = _blocks(text, _BLOCK_BYTES)
+            as_bad, as_good = (sum(len(compress(block)) - _FRAME_BYTES for block in blocks) for compress in (bad, good))
             scale = len(text) + _HALF_EVIDENCE_BYTES
-            rows.append((saved / scale, _HALF_EVIDENCE_BYTES / scale, 1.0))
-        return np.array(rows).reshape(-1, 3)
+            saving = math.tanh((as_bad - as_good) / scale / _DECISIVE_SAVING)
+            remaining = (min(as_bad, as_good) + _HALF_EVIDENCE_BYTES / 3) / scale
+            rows.append((saving, _HALF_EVIDENCE_BYTES / scale, math.log(remaining), 1.0))
+        return np.array(rows).reshape(-1, len(_RIDGE))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -81,20 +96,20 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray
     """Platt scaling by damped Newton steps, shifted from the sample's class shares to the true ones."""
     sampled = np.bincount(labels, minlength=2)
     targets = np.where(labels == 1, (sampled[1] + 1) / (sampled[1] + 2), 1 / (sampled[0] + 2))
-    ridge = np.array([1e-4, 1e-2, 1e-4])
 
     def loss(weights):
         logits = evidence @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + ridge @ weights**2 / 2
+        return (np.logaddexp(0, logits) - targets * logits).sum() + _RIDGE @ weights**2 / 2
 
-    weights = np.zeros(3)
+    weights = np.zeros(len(_RIDGE))
     for _ in range(40):
         scores = _sigmoid(evidence @ weights)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + np.diag(ridge)
-        step = np.linalg.solve(curvature, evidence.T @ (scores - targets) + ridge * weights)
+        curvature = (evidence.T * scores * (1 - scores)) @ evidence + np.diag(_RIDGE)
+        step = np.linalg.solve(curvature, evidence.T @ (scores - targets) + _RIDGE * weights)
         weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
     shift = np.log((class_sizes + 1) / (sampled + 1))
-    return weights + [0, 0, shift[1] - shift[0]]
+    weights[-1] += shift[1] - shift[0]
+    return weights
 
 
 @dataclass(frozen=True)
@@ -154,7 +169,7 @@ class QualityClassifier:
                 for left_out in range(_FOLDS + 1)
             )
             evidence, outcomes = _held_out_evidence(sample, without_fold)
-        weights = _calibrate(evidence, outcomes, class_sizes) if excerpts else np.zeros(3)
+        weights = _calibrate(evidence, outcomes, class_sizes) if excerpts else np.zeros(len(_RIDGE))
         return cls(final, tuple(weights.tolist()))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -194,4 +209,5 @@ def _held_out_evidence(sample: DataFrame, without_fold: Sequence[Dictionaries])
                 yield pa.record_batch([evidence, rows["label"]], ["evidence", "label"])
 
     rows = sorted(sample.mapInArrow(measure, "evidence array<double>, label int").collect())
-    return np.array([row.evidence for row in rows]).reshape(-1, 3), np.array([row.label for row in rows], np.int64)
+    evidence = np.array([row.evidence for row in rows]).reshape(-1, len(_RIDGE))
+    return evidence, np.array([row.label for row in rows], np.int64)
