@@ -223,7 +223,9 @@ class History:
             for key, table in self.sums.items()
             if not fits_broadcast(table, self.max_rows[key] * self._width(key))
         }
-        return together_with(rows, searches, large) if large and not searches.oversized_rows else searches.together(rows)
+        if large and not searches.oversized_rows:
+            return together_with(rows, searches, large)
+        return searches.together(rows)
 
     def leave_gathered_search_out(self, rows: DataFrame, searches: Groups, held_out: str) -> DataFrame:
         """``leave_search_out`` for rows that come from ``gather``."""

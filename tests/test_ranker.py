@@ -255,7 +255,11 @@ def test_the_edges_of_a_large_table_do_not_depend_on_its_layout(spark):
 
 
 def test_rare_values_get_edges_and_a_dominant_one_takes_a_single_bin(spark):
-    columns = {"flag": "int(id % 20000 = 7)", "close": "1000 + int(id = 5)", "sparse": "if(id % 100 < 93, -999, -ln(id))"}
+    columns = {
+        "flag": "int(id % 20000 = 7)",
+        "close": "1000 + int(id = 5)",
+        "sparse": "if(id % 100 < 93, -999, -ln(id))",
+    }
     rows = spark.range(2_000_000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
     edges = fit_bin_edges(rows, list(columns), 256)
     assert edges["flag"][:-1] == pytest.approx([0.4973]) and edges["close"][:-1] == pytest.approx([1000.4973])

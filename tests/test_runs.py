@@ -129,7 +129,10 @@ def test_each_compared_split_has_its_own_folds_and_ndcg(spark, sample_dir, tmp_p
     outcomes = rows.selectExpr("split_no", "fold", "score IS NULL", "valid_ndcg").distinct().collect()
     ndcg = pytest.approx(by_search["ndcg"].mean())
     assert sorted(outcomes) == [(1, "train", True, ndcg), (1, "valid", False, ndcg), (2, "train", True, None)]
-    assert read_csv(published(tmp_path))[["method", "share", "seed"]].values.tolist() == [["exact", 0.25, 42], ["stable", 0, 7]]
+    assert read_csv(published(tmp_path))[["method", "share", "seed"]].values.tolist() == [
+        ["exact", 0.25, 42],
+        ["stable", 0, 7],
+    ]
 
 
 @pytest.mark.parametrize(

@@ -72,7 +72,9 @@ def test_personas_by_party(run):
 
 
 def test_the_catalog_takes_each_hotel_wholly_from_its_first_row(run):
-    catalog = run(features.hotel_catalog_job, HOTELS).select("prop_id", "prop_starrating", "price_usd", "is_well_located_hotel")
+    catalog = run(features.hotel_catalog_job, HOTELS).select(
+        "prop_id", "prop_starrating", "price_usd", "is_well_located_hotel"
+    )
     expected = [(1, 0, None, False), (2, 3, 90, False), (3, 4, None, False), (4, 4, 70, False), (5, None, 50, False)]
     assert sorted(catalog.collect()) == expected
 
@@ -116,14 +118,17 @@ def test_party_and_trip_flags(run):
         "is_last_minute": [1, 0, 0, 0, 0],
         "is_planned": [0, 0, 0, 1, 0],
     }
-    assert run(features.search_context_features, log).orderBy("row_id").select(*expected).toArrow().to_pydict() == expected
+    found = run(features.search_context_features, log).orderBy("row_id").select(*expected)
+    assert found.toArrow().to_pydict() == expected
 
 
 def test_each_log_fills_unknown_rates_with_its_own_row_weighted_quantiles(run):
     train = rows_of(prop_id=[1, 1, 2, 3], prop_country_id=[1, 1, 2, None], click_bool=[1, 0, 1, None])
     test = rows_of(prop_id=[1, 2, 2, 9], prop_country_id=[1, 2, 2, 9])
     filled = run(history.apply_plain_stats, train, test).where("row_id = 3")
-    found = filled.select("log_name", "prop_click_rate", "country_click_rate", "prop_book_rate", "prop_n_queries").collect()
+    found = filled.select(
+        "log_name", "prop_click_rate", "country_click_rate", "prop_book_rate", "prop_n_queries"
+    ).collect()
     assert sorted(found) == [("test", 0.75, 1.0, None, None), ("train", 0.5, 0.5, None, 1)]
 
 
@@ -165,11 +170,14 @@ def test_ranking_file_ndcg(run):
     log = rows_of(srch_id=[1, 1, 1, 2], prop_id=[5, 5, 6, 7], booking_bool=[0, 1, 0, 0], click_bool=[0, 0, 1, None])
     lines = ranking_lines({("a", "train"): [(1, 6), (1, 6), (1, 99), (1, 5), (2, 7), (3, 1)], ("b", "test"): [(1, 5)]})
     first_search = (1 + 31 / 2) / (31 + 1 / math.log2(3))
-    assert run(ranking.ranking_file_ndcg, log, ranking_lines=lines).collect() == [("a", 2, approx((first_search + 1) / 2))]
+    found = run(ranking.ranking_file_ndcg, log, ranking_lines=lines)
+    assert found.collect() == [("a", 2, approx((first_search + 1) / 2))]
 
 
 def test_feature_audit(spark):
-    matrix = spark.createDataFrame([("test", 0, 0.0), ("train", 0, None), ("train", 0, 0.0)], "fold string, a int, b double")
+    matrix = spark.createDataFrame(
+        [("test", 0, 0.0), ("train", 0, None), ("train", 0, 0.0)], "fold string, a int, b double"
+    )
     assert sorted(audit_features(matrix, ["a", "b"]).collect()) == [
         ("test", "*", 1, 2, 0, True),
         ("test", "a", 1, 1, 0, True),
