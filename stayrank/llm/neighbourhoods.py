@@ -118,7 +118,7 @@ def whole_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
 
 
 def neighbourhoods(sets: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """The sets that have possible partners, each with its ``region`` and its ``centrality``.
+    """The sets that have possible partners, each with its ``region``, ``rarest`` shingles and ``centrality``.
 
     With shingles ordered from rare to frequent, linked sets share one among the first few that they
     can miss plus one. A passage common to many documents thus connects only those that consist of
@@ -138,4 +138,4 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity, workspace: Workspace
     first_holders = join_side(keys.groupBy("shingle").agg(F.min("node").alias("first")))
     stars = connected_components(keys.join(first_holders, "shingle").select("node", "first").distinct())
     members = stars.union(stars.select("root", "root").distinct()).toDF("node", "region")
-    return sets.join(members, "node").join(rarest.select("node", "centrality"), "node")
+    return sets.join(members, "node").join(rarest, "node")

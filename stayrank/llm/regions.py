@@ -6,7 +6,8 @@ visit p's region too, but only towards earlier pivots and without meeting other
 linked pair is compared exactly once.
 
 Regions too large for a task are split by Spark, level by level; the others are split further in
-memory. Where pivots no longer separate anything, tiles finish the region exactly.
+memory. Where pivots no longer separate anything, tiles finish the region exactly. Should that take
+more copies of a set than it has rare shingles, the region is first scattered into one per such shingle.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from stayrank.llm.components import smallest_reachable
 from stayrank.llm.neighbourhoods import Similarity
 from stayrank.llm.tiles import FIRST_FREE_FLAG, pairs_to_compare, tiled
 from stayrank.llm.words import mix
+from stayrank.schema import ddl
 from stayrank.sources.storage import Workspace
 
 # Sets linked with their region's pivot are already connected with each other.
@@ -41,6 +43,14 @@ _MATRIX_COLUMNS = 2048
 # A split is worth it if it leaves no more than this share of a region in one piece.
 _SHRINKAGE = 0.9
 
+_SET_COLUMNS = {
+    "node": "long",
+    "copies": "long",
+    "centrality": "double",
+    "rarest": "array<long>",
+    "shingles": "array<long>",
+}
+
 
 @dataclass(frozen=True)
 class RegionLimits:
@@ -181,22 +191,25 @@ def _split_regions(rows: DataFrame, similarity: Similarity, n_pivots: int, depth
             "root": np.where(split.linked, pivots["node"].to_numpy().take(split.pivot, mode="clip"), nodes),
             "parent_load": members["load"],
         }
-        return pa.table({name: members[name] for name in ("node", "copies", "centrality", "shingles")} | changed)
+        return pa.table({name: members[name] for name in _SET_COLUMNS} | changed)
 
-    schema = (
-        "node long, copies long, centrality double, shingles array<long>,"
-        " region long, flags long, root long, parent_load double"
-    )
+    schema = f"{ddl(_SET_COLUMNS)}, region long, flags long, root long, parent_load double"
     blocks = rows.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).groupBy("region", "block")
-    return blocks.cogroup(candidates.toDF(*candidates.columns).groupBy("region", "block")).applyInArrow(
-        split_block, schema
-    )
+    offers = candidates.toDF(*candidates.columns).groupBy("region", "block")
+    return blocks.cogroup(offers).applyInArrow(split_block, schema)
+
+
+def _scatter_regions(rows: DataFrame) -> DataFrame:
+    """One region per rare shingle. Linked sets meet in at least one, and perhaps in several."""
+    scattered = rows.withColumn("shingle", F.explode("rarest")).withColumn("rarest", F.slice("rarest", 1, 0))
+    placed = ("xxhash64(region, shingle) AS region", "flags", "node AS root", "double('inf') AS parent_load")
+    return scattered.selectExpr(*_SET_COLUMNS, *placed)
 
 
 def join_regions(
     rows: DataFrame, similarity: Similarity, limits: RegionLimits, count_links: bool, workspace: Workspace
 ) -> DataFrame:
-    """Join the sets of each region; ``rows`` has ``region, node, copies, centrality, shingles``.
+    """Join the sets of each region; ``rows`` has ``region, node, copies, centrality, rarest, shingles``.
 
     Returns ``node, root, partners``: edges that connect what the links connect, and numbers that add
     up to each set's partners, weighted by their copies. Those are complete only with ``count_links``;
@@ -205,6 +218,8 @@ def join_regions(
     rows = workspace.stage(rows.withColumns({"flags": F.lit(0).cast("long"), "parent_load": F.lit(float("inf"))}))
     load = f"greatest({1 / limits.sets}D, size(shingles) / {limits.shingles}D)"
     settled = f"flags & {_LINKED_TO_PIVOT} != 0"
+    method = f"""CASE WHEN load BETWEEN 1 AND {_SHRINKAGE} * parent_load THEN 'split'
+        WHEN n_rarest BETWEEN 1 AND open_blocks - 1 AND NOT {count_links} THEN 'scatter' ELSE 'tile' END"""
     tiles, pivot_links = [], []
     for depth in range(_MAX_DEPTH + 1):
         regions = workspace.stage(
@@ -213,15 +228,22 @@ def join_regions(
                 F.expr(f"sum({load}) AS load"),
                 F.expr(f"ceil(sum(if({settled}, 0, {load}))) AS open_blocks"),
                 F.expr(f"ceil(sum(if({settled}, {load}, 0))) AS settled_blocks"),
-                F.expr(f"sum({load}) BETWEEN 1 AND {_SHRINKAGE} * max(parent_load) AND {depth < _MAX_DEPTH} AS splits"),
+                F.expr("max(parent_load) AS parent_load"),
+                F.expr("avg(size(rarest)) AS n_rarest"),
                 F.expr("count(*) > 1 AND bit_and(flags) = 0 AS has_pairs"),
             )
             .where("has_pairs")
+            .withColumn("method", F.expr(method if depth < _MAX_DEPTH else "'tile'"))
+            .selectExpr("region", "method", "load", "ceil(load) AS blocks", "open_blocks", "settled_blocks")
+        )
+        to_tile, to_split, to_scatter = (
+            rows.drop("root").join(regions.where(F.col("method") == name), "region")
+            for name in ("tile", "split", "scatter")
         )
-        tiles.append(tiled(rows.drop("root").join(regions.where("NOT splits"), "region"), "region", settled))
-        if regions.where("splits").isEmpty():
+        tiles.append(tiled(to_tile, "region", settled))
+        if regions.where("method != 'tile'").isEmpty():
             break
-        large = rows.join(regions.where("splits").selectExpr("region", "load", "ceil(load) AS blocks"), "region")
-        rows = workspace.stage(_split_regions(large, similarity, limits.pivots, depth, count_links))
+        split = _split_regions(to_split, similarity, limits.pivots, depth, count_links)
+        rows = workspace.stage(split.union(_scatter_regions(to_scatter)))
         pivot_links.append(rows.where("node != root").selectExpr("node", "root", "0L AS partners"))
     return reduce(DataFrame.union, pivot_links, _join_tiles(reduce(DataFrame.unionByName, tiles), similarity, depth))

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from stayrank.llm import regions
 from stayrank.llm.components import connected_components
 from stayrank.llm.jaccard import drop_near_duplicates, jaccard_join
 from stayrank.llm.neighbourhoods import Similarity
@@ -89,6 +90,17 @@ def test_join_equals_brute_force(spark, similarity, limits, count_links):
         assert [row.n_links for row in rows] == linked.sum(axis=1).tolist()
 
 
+def test_a_wide_neighbourhood_of_distant_texts_costs_linear_work(spark, monkeypatch):
+    """Every text shares its words with two others, so all are possible partners, yet pivots are far from most."""
+    texts = [f"w{n} w{n + 1}" for n in range(400)] + [f"w{n} w{n + 1} w{n + 2}" for n in range(0, 400, 7)]
+    copied, join_tiles = [], regions._join_tiles
+    monkeypatch.setattr(regions, "_join_tiles", lambda *args: copied.append(args[0].count()) or join_tiles(*args))
+    found = jaccard_join(documents_of(spark, texts), Similarity(1, 0.5), limits=RegionLimits(sets=10, pivots=2))
+    linked = links_of([shingles_of(text, 1) for text in texts], 0.5)
+    assert [row.component_id for row in sorted(found.collect())] == component_labels(linked)
+    assert copied[0] < 10 * len(texts)
+
+
 def test_odd_rows_and_pairs_on_the_threshold(spark):
     long_text = prose(random.Random(2), 60_000)
     twelve = "a b c d e f g h i j k l"
