@@ -84,8 +84,10 @@ def _rerank_tile(tile: pa.RecordBatch, dimension: int, k: int, skip_own_id: bool
     return ids[query], ids[row], scores
 
 
-def _search(rows: DataFrame, probes: DataFrame, dimension: int, k: int, skip_own_id: bool, tile_vectors: int):
-    """Rerank ``rows`` for ``probes``; both have ``vec_id, embedding, cell, axes``."""
+def _search(
+    rows: DataFrame, probes: DataFrame, n_cells: int, dimension: int, k: int, skip_own_id: bool, tile_vectors: int
+) -> DataFrame:
+    """Rerank ``rows`` for ``probes``; both have ``vec_id, embedding, axes`` and one of ``n_cells`` as ``cell``."""
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tiles in whole_groups(batches, "cell", "row_block", "query_block"):
@@ -99,7 +101,7 @@ def _search(rows: DataFrame, probes: DataFrame, dimension: int, k: int, skip_own
         F.expr(f"ceil(count_if(is_query) / {tile_vectors}) AS query_blocks"),
     )
     candidates = (
-        both.join(join_side(cells.where("row_blocks > 0 AND query_blocks > 0")), "cell")
+        both.join(join_side(cells.where("row_blocks > 0 AND query_blocks > 0"), 3 * n_cells), "cell")
         .selectExpr("*", "explode(sequence(0, if(is_query, row_blocks, query_blocks) - 1)) AS other")
         .selectExpr(
             *both.columns,
@@ -117,7 +119,7 @@ def _search(rows: DataFrame, probes: DataFrame, dimension: int, k: int, skip_own
 
 def _search_everything(rows: DataFrame, queries: DataFrame, *options) -> DataFrame:
     in_one_bucket = ("vec_id", "embedding", "0L AS cell", "array(0) AS axes")
-    return _search(rows.selectExpr(*in_one_bucket), queries.selectExpr(*in_one_bucket), *options)
+    return _search(rows.selectExpr(*in_one_bucket), queries.selectExpr(*in_one_bucket), 1, *options)
 
 
 def _in_cells(vectors: DataFrame, family: CrossPolytope, n_probes: int | None = None) -> DataFrame:
@@ -208,7 +210,8 @@ def nearest_neighbours(
             workspace.stage(placed).selectExpr("vec_id", "embedding", "inline(places)")
             for placed in (_in_cells(rows, family), _in_cells(askers, family, n_probes))
         )
-        found = workspace.stage(_search(index, probes, *options))
+        n_cells = family.tables * family.axes ** max(family.hashes - 1, 1)
+        found = workspace.stage(_search(index, probes, n_cells, *options))
         complete = found.where(f"rank = {k}").select("query_id")
         unlucky = workspace.stage(askers.join(complete.toDF("vec_id"), "vec_id", "anti"))
         if unlucky.isEmpty():
