@@ -58,7 +58,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of about ``limit`` bytes; a text is never cut."""
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+    for rows in slices(pc.binary_length(texts).to_numpy(), limit):
+        yield rows
+        # Arrow's allocator would keep a slice's temporaries, which can be ten times its size.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

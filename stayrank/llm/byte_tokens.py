@@ -1,6 +1,7 @@
 """Tokenizing documents with a byte-level BPE vocabulary and cutting them to a context length."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -48,6 +49,8 @@ class ByteTokenizer:
             or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
         ):
             raise ValueError("the tokenizer must be byte-level BPE that neither normalises nor pads its input")
+        # A task has one core; the library's own threads would only add memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from stayrank.llm.batches import as_lists
 
 # Larger slices repeat more of their words, and the cache is searched once per slice.
-ENCODING_SLICE_BYTES = 6 << 20
+ENCODING_SLICE_BYTES = 3 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
