@@ -122,15 +122,17 @@ def _compare_all(sets: pa.Array, flags: np.ndarray, similarity: Similarity) -> n
     owner = owner[np.repeat(telling, holders)]
     column = np.repeat(np.arange(telling.sum()), holders[telling])
 
-    common = np.full((len(sets), len(sets)), (holders == len(sets)).sum())
+    common = np.full((len(sets), len(sets)), (holders == len(sets)).sum(), np.int32)
     for start in range(0, telling.sum(), _MATRIX_COLUMNS):
         cells = slice(*np.searchsorted(column, [start, start + _MATRIX_COLUMNS]))
         holds = np.zeros((len(sets), column[cells][-1] - start + 1), np.float32)
         holds[owner[cells], column[cells] - start] = 1
         common += (holds @ holds.T).astype(np.int32)
     above, below = similarity.ratio
-    linked = common * (above + below) >= (sizes[:, None] + sizes) * above
-    return np.array(np.nonzero(linked & pairs_to_compare(flags)))
+    linked = pairs_to_compare(flags)
+    for row, size in enumerate(sizes):
+        linked[row] &= common[row] >= -(-(size + sizes) * above // (above + below))
+    return np.array(np.nonzero(linked), np.int32)
 
 
 def join_region(sets: pa.Array, flags: np.ndarray, similarity: Similarity, depth: int = 0) -> np.ndarray:
