@@ -12,6 +12,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_NAME = f"stayrank-{uuid.uuid4().hex}"
+_MIN_BYTES_PER_FILE = 2 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -111,9 +112,20 @@ class RollingCheckpoint:
             _remove_own(self.spark, self._marked.pop(0).getCheckpointFile())
 
 
+def _in_few_files(table: DataFrame) -> DataFrame:
+    """Without adaptive coalescing every shuffle partition becomes a file, however little the table reads."""
+    settings = table.sparkSession.conf
+    if all(settings.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "coalescePartitions.enabled")):
+        return table
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    n_files = n_bytes // _MIN_BYTES_PER_FILE + 1
+    return table.repartition(n_files) if n_files < int(settings.get("spark.sql.shuffle.partitions")) else table
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
-    table.write.parquet(path)
+    _in_few_files(table).write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -174,6 +174,12 @@ def test_scratch_space_and_checkpoints_follow_the_session_setting(spark, setting
     assert {path.name.split("-")[0] for path in application.iterdir()} == {"rdd", "stayrank"}
 
 
+def test_a_small_table_is_staged_in_few_files_even_without_adaptive_coalescing(spark, settings):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        staged = stage(spark.range(1000).groupBy("id").count())
+    assert (staged.count(), len(staged.inputFiles())) == (1000, 1)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
