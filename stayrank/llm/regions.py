@@ -218,9 +218,9 @@ def join_regions(
     without it, sets linked with the pivot of a large region are not compared with each other.
     """
     rows = workspace.stage(rows.withColumns({"flags": F.lit(0).cast("long"), "parent_load": F.lit(float("inf"))}))
-    load = f"greatest({1 / limits.sets}D, size(shingles) / {limits.shingles}D)"
+    load = f"least(greatest({1 / limits.sets}D, size(shingles) / {limits.shingles}D), 0.5D)"
     settled = f"flags & {_LINKED_TO_PIVOT} != 0"
-    method = f"""CASE WHEN load BETWEEN 1 AND {_SHRINKAGE} * parent_load THEN 'split'
+    method = f"""CASE WHEN load > 1 AND load <= {_SHRINKAGE} * parent_load THEN 'split'
         WHEN n_rarest BETWEEN 1 AND open_blocks - 1 AND NOT {count_links} THEN 'scatter' ELSE 'tile' END"""
     tiles, pivot_links = [], []
     for depth in range(_MAX_DEPTH + 1):

@@ -116,6 +116,13 @@ def test_odd_rows_and_pairs_on_the_threshold(spark):
     assert in_order(kept.select("doc_id", "winners").collect()) == in_order((n, 4) for n in (1, 3, 4, None, 5, 6, 7, 8))
 
 
+def test_texts_that_each_exceed_the_limit_of_a_task(spark):
+    draw = random.Random(4)
+    texts = [f"{base} {end}" for base in (prose(draw, 200) for _ in range(6)) for end in "abcde"]
+    found = jaccard_join(documents_of(spark, texts), count_links=True, limits=RegionLimits(shingles=10))
+    assert [row[2:] for row in sorted(found.collect())] == [(n // 5 * 5, 4) for n in range(30)]
+
+
 def test_no_documents(spark):
     assert jaccard_join(documents_of(spark, [])).collect() == []
 
