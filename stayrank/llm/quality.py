@@ -6,11 +6,13 @@ probability that the text is good. Scoring is a map-only step.
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ _BLOCK_BYTES = 1024
 _FRAME_BYTES = 9
 _LEVEL = 3
 _TRAINING_BLOCK_BYTES = 256
+_BOILERPLATE_WORDS = 5
 
 # A text of this many bytes gives half as much evidence as a long one.
 _HALF_EVIDENCE_BYTES = 64
@@ -42,6 +45,24 @@ def _blocks(text: bytes, size: int) -> list[bytes]:
     return [text[start : start + size] for start in range(0, len(text), size)]
 
 
+def without_boilerplate(excerpts: Sequence[bytes]) -> list[bytes]:
+    """Cut out passages that different excerpts share. Training favours repeats, yet they say nothing about quality."""
+
+    def phrases(excerpt: bytes) -> np.ndarray:
+        words = excerpt.split()
+        runs = zip(*(words[skipped:] for skipped in range(_BOILERPLATE_WORDS)))
+        return np.array([xxhash.xxh3_64_intdigest(b" ".join(run)) for run in runs], np.uint64)
+
+    hashed = {excerpt: phrases(excerpt) for excerpt in [b"", *excerpts]}
+    distinct, holders = np.unique_counts(np.concatenate([np.unique(own) for own in hashed.values()]))
+    kept = []
+    for excerpt in excerpts:
+        shared = np.flatnonzero(holders[np.searchsorted(distinct, hashed[excerpt])] > 1)
+        cut = set(np.add.outer(shared, range(_BOILERPLATE_WORDS)).ravel().tolist())
+        kept.append(b"".join(word for place, word in enumerate(re.findall(rb"\S+\s*", excerpt)) if place not in cut))
+    return kept
+
+
 def _build_dictionary(excerpts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little of it to train on."""
     blocks = [block for excerpt in excerpts for block in _blocks(excerpt, _TRAINING_BLOCK_BYTES)]
@@ -164,8 +185,10 @@ class QualityClassifier:
             start = f"int(pmod(xxhash64(doc_id), greatest(length(text) - {excerpt_bytes}, 0) + 1)) + 1"
             excerpts = sample.selectExpr("xxhash64(doc_id)", "fold", "label", f"substr(text, {start}, {excerpt_bytes})")
             excerpts = sorted(excerpts.collect())
+            texts = without_boilerplate([bytes(row[-1]) for row in excerpts])
+            examples = [(row.fold, (row.label, text)) for row, text in zip(excerpts, texts)]
             *without_fold, final = (
-                Dictionaries.build([(y, bytes(x)) for _, fold, y, x in excerpts if fold != left_out], dictionary_bytes)
+                Dictionaries.build([example for fold, example in examples if fold != left_out], dictionary_bytes)
                 for left_out in range(_FOLDS + 1)
             )
             evidence, outcomes = _held_out_evidence(sample, without_fold)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from stayrank.llm.quality import QualityClassifier
+from stayrank.llm.quality import QualityClassifier, without_boilerplate
 from stayrank.llm.queries import in_fold, quality_scores
 from stayrank.queries.tables import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, junk, prose, table
@@ -13,7 +13,9 @@ LABELS = "doc_id long, quality int"
 def labelled_corpus(spark):
     draw = random.Random(0)
     texts = [(junk if number % 4 == 0 else prose)(draw, draw.randint(20, 300)) for number in range(200)]
-    labels = [(number, int(number % 4 != 0)) for number in range(200)] + [(None, 1), (1, None), (2, 1), (3, 7), (999, 0)]
+    labels = [
+        (number, int(number % 4 != 0)) for number in range(200)
+    ] + [(None, 1), (1, None), (2, 1), (3, 7), (999, 0)]
     return documents_of(spark, texts), table(spark, labels, LABELS)
 
 
@@ -45,6 +47,12 @@ def test_the_whole_text_counts(classifier):
     assert low < 0.1 and high > 0.9
 
 
+def test_shared_passages_stay_out_of_the_dictionaries():
+    footer = b"subscribe to our weekly newsletter today"
+    excerpts = [b"first " + footer, b"second " + footer + b" and\nmore", b"a b c d e f", b"a b c d e f", b""]
+    assert without_boilerplate(excerpts) == [b"first ", b"second and\nmore", *excerpts[2:]]
+
+
 def test_odd_rows(spark, classifier):
     text = prose(random.Random(6), 100)
     rows = [*enumerate(ODD_TEXTS), (None, text), (50, text), (50, text)]
