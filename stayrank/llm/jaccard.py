@@ -51,7 +51,8 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, limits: RegionLi
             distinct.join(ends.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
             .where("copies > 1 OR partners IS NOT NULL")
             .join(connected_components(links.select("node", "root")), "node", "left")
-            .selectExpr("fingerprint", "first", "coalesce(root, node) AS root", "copies - 1 + nvl(partners, 0) AS n_links")
+            .withColumn("n_links", F.expr("copies - 1 + coalesce(partners, 0)"))
+            .selectExpr("fingerprint", "first", "coalesce(root, node) AS root", "n_links")
         )
         firsts = join_side(in_groups.groupBy("root").agg(F.min("first").alias("first")))
         return stage(

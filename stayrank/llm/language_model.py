@@ -26,6 +26,7 @@ _WORDS_IN_MEMORY = 2_000_000
 _TABLE_BLOCKS = 64
 _CHANGES_PER_MERGE = 256
 _CHANGES = "source int, block int, visits binary, change binary"
+_HEAD_SCORES = "doc_id long, n_tokens long, log_counts double, gain double, tail array<struct<word: long, gain: float>>"
 
 
 def _tally(words: np.ndarray, initials: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -123,7 +124,9 @@ class LanguageModel:
         ``head_words`` counts are broadcast when scoring, and the others are joined.
         """
         prepare_text_tasks(documents.sparkSession)
-        texts = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(passes)).alias("turn"), whole_text("text").alias("text"))
+        texts = documents.select(
+            F.pmod(F.xxhash64("doc_id"), F.lit(passes)).alias("turn"), whole_text("text").alias("text")
+        )
         counts = stage(
             texts.mapInArrow(_count_in_task, "word long, initials int, n long")
             .groupBy("word")
@@ -175,9 +178,8 @@ class LanguageModel:
                     }
                 )
 
-        schema = "doc_id long, n_tokens long, log_counts double, gain double, tail array<struct<word: long, gain: float>>"
         texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-        partial = stage(texts.mapInArrow(score_head, schema).withColumn("row", F.monotonically_increasing_id()))
+        partial = stage(texts.mapInArrow(score_head, _HEAD_SCORES).withColumn("row", F.monotonically_increasing_id()))
         tails = (
             partial.selectExpr("row", "inline(tail)")
             .join(self.counts.select("word", "n"), "word", "left")

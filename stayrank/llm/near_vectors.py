@@ -48,7 +48,9 @@ def table_shape(n_vectors: int, threshold: float, miss_rate: float) -> tuple[int
 def _sketch_tolerance(threshold: float, miss_rate: float) -> int:
     """In how many signs the sketches of a linked pair can be expected to differ at most."""
     parting = math.acos(threshold) / math.pi
-    chances = [math.comb(_SKETCH_BITS, n) * parting**n * (1 - parting) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS + 1)]
+    chances = [
+        math.comb(_SKETCH_BITS, n) * parting**n * (1 - parting) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS + 1)
+    ]
     return next(n for n in range(_SKETCH_BITS + 1) if sum(chances[n + 1 :]) <= miss_rate * _SKETCH_MISS_SHARE)
 
 
@@ -84,7 +86,9 @@ def _hashed(vectors: DataFrame, shape: tuple[int, int, int], threshold: float, s
                 core = np.where(inside, np.arange(len(centres)), _NO_CORE).min(axis=1, initial=_NO_CORE)
                 sketch = (points @ sketch_planes > 0) @ (1 << np.arange(_SKETCH_BITS))
                 buckets = as_lists(buckets.ravel(), n_tables * np.arange(len(points) + 1))
-                yield pa.StructArray.from_arrays([buckets, sketch, core.astype(np.int32)], ["buckets", "sketch", "core"])
+                yield pa.StructArray.from_arrays(
+                    [buckets, sketch, core.astype(np.int32)], ["buckets", "sketch", "core"]
+                )
 
     return vectors.withColumn("place", locate("embedding")).select("node", "copies", "embedding", "place.*")
 
@@ -104,7 +108,8 @@ def _verified_links(tiles: DataFrame, shape: tuple[int, int, int], threshold: fl
                 np.fill_diagonal(linked, False)
                 if not linked.any():
                     continue
-                linked &= pairs_to_compare(flags[rows]) & ((cores[rows, None] != cores[rows]) | (cores[rows] == _NO_CORE))
+                linked &= pairs_to_compare(flags[rows])
+                linked &= (cores[rows, None] != cores[rows]) | (cores[rows] == _NO_CORE)
                 left, right = np.nonzero(linked)
                 for earlier in buckets[rows, : tables[rows.start]].T:
                     if not len(left):
@@ -160,7 +165,9 @@ def _shared_bucket_tiles(hashed: DataFrame, tolerance: int, tile_vectors: int, w
 def _core_links(hashed: DataFrame) -> DataFrame:
     members = hashed.where(F.col("core") != _NO_CORE)
     cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return members.join(join_side(cores, 3 * _CORE_SAMPLE), "core").selectExpr("node", "root", "total - copies AS partners")
+    return members.join(join_side(cores, 3 * _CORE_SAMPLE), "core").selectExpr(
+        "node", "root", "total - copies AS partners"
+    )
 
 
 def near_duplicate_vectors(
@@ -201,5 +208,7 @@ def near_duplicate_vectors(
         )
         linked = vectors.select("vec_id", "content").join(outcomes, "content")
         result = embeddings.select(F.col("vec_id").cast("long")).join(linked, "vec_id", "left")
-        result = result.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
+        result = result.selectExpr(
+            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
+        )
         return stage(result.withColumn("kept", F.expr("vec_id <=> component_id")))

@@ -50,7 +50,9 @@ class Similarity:
 
 def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = offsets.tolist()
-    return pa.array([xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(bounds, bounds[1:])], pa.binary())
+    return pa.array(
+        [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(bounds, bounds[1:])], pa.binary()
+    )
 
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -146,7 +146,9 @@ def _in_cells(vectors: DataFrame, family: CrossPolytope, n_probes: int | None =
     return vectors.withColumn("places", places("embedding"))
 
 
-def tune(queries: np.ndarray, neighbours: np.ndarray, n_rows: int, settings: SearchSettings) -> tuple[CrossPolytope, int]:
+def tune(
+    queries: np.ndarray, neighbours: np.ndarray, n_rows: int, settings: SearchSettings
+) -> tuple[CrossPolytope, int]:
     """The finest tables and fewest probes with which enough of these queries reach their neighbour."""
     family = CrossPolytope(queries.shape[1], settings.tables, 1, settings.seed)
     if not len(queries):

@@ -21,7 +21,10 @@ _ALPHABETS = {
 }
 
 _FORMATS = {
-    "email": "&@&.com|&.&@&.org|&##@&.&.net|&.##@&#.&.com|&_&@&-&.de|&+&@&.co.uk|&-&.#@&.io|& [at] & [dot] com|&.&(at)&.org",
+    "email": (
+        "&@&.com|&.&@&.org|&##@&.&.net|&.##@&#.&.com|&_&@&-&.de|&+&@&.co.uk|&-&.#@&.io"
+        "|& [at] & [dot] com|&.&(at)&.org"
+    ),
     "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####|###############",
     "phone": (
         "+1 (%##) ###-####|+1-%##-###-####|+%# ## #### ####|+%# % ## ## ## ##|+%##########|+%# (0)%# #######"
@@ -29,7 +32,9 @@ _FORMATS = {
     ),
     "ssn": "%##-##-####",
     "iban": "DE00 #### #### #### #### ##|GB00 ^^^^ #### #### #### ##|FR00#######################|NL00^^^^##########",
-    "secret": "|".join(["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 23, "*" * 39 + "#", "&_#" + "*" * 30, "&-#" + "*" * 40]),
+    "secret": "|".join(
+        ["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 23, "*" * 39 + "#", "&_#" + "*" * 30, "&-#" + "*" * 40]
+    ),
 }
 
 # Words that tend to announce each kind.
@@ -66,8 +71,12 @@ class _Writer(random.Random):
         return "".join(self.word() if mark == "&" else self.choice(_ALPHABETS.get(mark, mark)) for mark in form)
 
     def filler(self) -> str:
-        words = (self.choice(_FILLERS) if self.random() < 0.4 else self.word() for _ in range(self.choice([0, 1, 2, 3, 3])))
-        return "".join(word + self.choice(["", "", "", "", "", ",", ".", self.noise()]) + self.space() for word in words)
+        words = (
+            self.choice(_FILLERS) if self.random() < 0.4 else self.word() for _ in range(self.choice([0, 1, 2, 3, 3]))
+        )
+        return "".join(
+            word + self.choice(["", "", "", "", "", ",", ".", self.noise()]) + self.space() for word in words
+        )
 
     def space(self) -> str:
         return self.choice([" "] * 14 + ["\n", " | "])
@@ -104,7 +113,8 @@ class _Writer(random.Random):
             value = self.value(kind) if kind else self.harmless()
             if kind:
                 spans.append(Span(kind, len(text + opening), len(text + opening + value)))
-            text += opening + value + closing + (self.noise() if self.random() < 0.15 else "") + self.space() + self.filler()
+            text += opening + value + closing + (self.noise() if self.random() < 0.15 else "")
+            text += self.space() + self.filler()
         return text.upper() if self.random() < 0.1 else text, spans
 
 

@@ -94,7 +94,9 @@ class Tokens:
         check = _passed_check(span, digits)
         has_letters = not {"a", "h", "m"}.isdisjoint(classes)
         left, right = self._side(first, -1), self._side(last, 1)
-        cue = next((self.word(token) for token in range(first - 1, max(first - 5, 0), -1) if self.shapes[token] == "a"), "")
+        cue = next(
+            (self.word(token) for token in range(first - 1, max(first - 5, 0), -1) if self.shapes[token] == "a"), ""
+        )
         return [
             ("bias",),
             ("outline", outline),
@@ -138,7 +140,8 @@ def _openings(tokens: Tokens, last: int, anchor: int) -> list[int]:
             found.append(first)
         if gap := tokens.gaps[first]:
             n_gaps += 1
-            if gap == "\n" or n_gaps > _MAX_GAPS or (tokens.shapes[first] == "a" and tokens.shapes[first - 1] in "a,.;!?"):
+            in_prose = tokens.shapes[first] == "a" and tokens.shapes[first - 1] in "a,.;!?"
+            if gap == "\n" or n_gaps > _MAX_GAPS or in_prose:
                 break
     return found
 

@@ -139,12 +139,16 @@ class SemiCrf:
             label = previous[end, label]
             start = began[end, label]
             if label:
-                yield Span(self.kinds[label - 1], tokens.starts[lattice.first + start], tokens.ends[lattice.first + end - 1])
+                yield Span(
+                    self.kinds[label - 1], tokens.starts[lattice.first + start], tokens.ends[lattice.first + end - 1]
+                )
             end = start
 
     def spans(self, text: str) -> list[Span]:
         """The entities of a whole text, in order."""
-        return sorted((span for lattice in lattices(text) for span in self.decode(lattice)), key=lambda span: span.start)
+        return sorted(
+            (span for lattice in lattices(text) for span in self.decode(lattice)), key=lambda span: span.start
+        )
 
 
 def _example(lattice: Lattice, truth: dict[tuple[int, int], int], feature_rows: dict[tuple, int]) -> _Example:

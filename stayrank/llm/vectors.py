@@ -15,7 +15,8 @@ _HAS_DIRECTION = """
 
 def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> DataFrame:
     """``vec_id, embedding`` for rows with an id and a finite, non-zero vector without null components."""
-    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(f"vec_id IS NOT NULL AND {_HAS_DIRECTION}")
+    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    vectors = vectors.where(f"vec_id IS NOT NULL AND {_HAS_DIRECTION}")
     return vectors if dimension is None else vectors.where(F.size("embedding") == dimension)
 
 

@@ -28,7 +28,15 @@ ODD_TEXTS = [
     "ab" * 40 + " " + "ab" * 39 + "ba",
 ]
 
-UNUSABLE_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [float("nan")], [1.0] * 7 + [float("-inf")], [1.0]]
+UNUSABLE_VECTORS = [
+    None,
+    [],
+    [0.0] * 8,
+    [1.0] * 7 + [None],
+    [1.0] * 7 + [float("nan")],
+    [1.0] * 7 + [float("-inf")],
+    [1.0],
+]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ka lo mi ren tu sha bel dor win ex".split()
@@ -71,7 +79,9 @@ def edited(draw: random.Random, text: str, n_edits: int):
 def component_labels(linked: np.ndarray):
     """The smallest index reachable from each index of a symmetric boolean matrix."""
     labels = np.arange(len(linked))
-    while not np.array_equal(lower := np.where(linked, labels, labels[:, None]).min(axis=1, initial=len(linked)), labels):
+    while not np.array_equal(
+        lower := np.where(linked, labels, labels[:, None]).min(axis=1, initial=len(linked)), labels
+    ):
         labels = np.minimum(lower, labels)
     return labels.tolist()
 

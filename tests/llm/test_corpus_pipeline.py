@@ -20,7 +20,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {number: prose(draw, 300) for number in range(60)} | {60: prose(draw, 30_000)}
     # The address is made up.
     private = f"{prose(draw, 100)} jo@example.org {prose(draw, 100)}"
-    texts = [*clean.items(), *((number, junk(draw, 200)) for number in range(100, 130)), (5, clean[5]), (None, clean[6])]
+    texts = [
+        *clean.items(),
+        *((number, junk(draw, 200)) for number in range(100, 130)),
+        (5, clean[5]),
+        (None, clean[6]),
+    ]
     texts += [(200, None), (201, ""), (202, clean[0]), (203, edited(draw, clean[1], 3)), (204, private)]
     docs = write_corpus(spark, tmp_path, texts, [(number, int(number < 100)) for number in range(10, 125)])
     schema, kept = docs.dtypes, []

@@ -15,7 +15,17 @@ from stayrank.llm.neighbourhoods import Similarity
 from stayrank.llm.regions import RegionLimits, join_region, voronoi_split
 from stayrank.llm.tiles import tiled
 from stayrank.llm.words import shingle_sets
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, component_labels, documents_of, edited, in_order, prose, table, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    component_labels,
+    documents_of,
+    edited,
+    in_order,
+    prose,
+    table,
+    words_of,
+)
 
 
 def shingles_of(text, width):
@@ -104,7 +114,15 @@ def test_a_wide_neighbourhood_of_distant_texts_costs_linear_work(spark, monkeypa
 def test_odd_rows_and_pairs_on_the_threshold(spark):
     long_text = prose(random.Random(2), 60_000)
     twelve = "a b c d e f g h i j k l"
-    rows = [(1, twelve), (2, twelve[:-2]), (3, "x" + twelve[1:]), (4, "same"), (4, "same"), (None, "SAME"), (None, "alone")]
+    rows = [
+        (1, twelve),
+        (2, twelve[:-2]),
+        (3, "x" + twelve[1:]),
+        (4, "same"),
+        (4, "same"),
+        (None, "SAME"),
+        (None, "alone"),
+    ]
     rows += [(5, None), (6, ""), (8, long_text), (7, long_text + " more"), (8, "another text of that id")]
     documents = table(spark, rows, DOCUMENTS).selectExpr("*", "1 AS node", "2 AS row", "3 AS row_key", "4 AS winners")
     found = jaccard_join(documents, Similarity(3, 0.9)).select("doc_id", "component_id").collect()
@@ -136,7 +154,9 @@ def test_components_of_a_long_path_and_a_hub(spark, settings):
 
 
 def test_a_settled_group_with_few_outsiders_is_copied_once(spark):
-    rows = spark.range(3000).selectExpr("id AS node", "0 AS kind", "0 AS flags", "1 AS open_blocks", "30 AS settled_blocks")
+    rows = spark.range(3000).selectExpr(
+        "id AS node", "0 AS kind", "0 AS flags", "1 AS open_blocks", "30 AS settled_blocks"
+    )
     tiles = tiled(rows, "kind", settled="node >= 2")
     assert tiles.count() == 2998 + 2 * 31
     assert tiles.groupBy("tile").count().selectExpr("max(count)").first()[0] < 150

@@ -66,7 +66,9 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark):
         for row in found:
             tokens = [*words_of(dict(rows)[row.doc_id]), " "]
             assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
-            assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / total) for t in tokens), rel=1e-10)
+            assert row.base_score == pytest.approx(
+                sum(math.log10((counts[t] + 0.5) / total) for t in tokens), rel=1e-10
+            )
         scores.append([row.score for row in found])
     assert scores[0] == pytest.approx(scores[1], rel=1e-6) and max(scores[0]) < 0
 
@@ -80,5 +82,7 @@ def test_no_training_text(spark):
 
 def test_the_model_beats_the_unigram_model_on_held_out_documents(spark, data_root):
     scores = language_model_scores(spark, str(data_root / "sf0.01")).where("held_out")
-    gain, share_better = scores.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))").first()
+    gain, share_better = scores.selectExpr(
+        "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
+    ).first()
     assert gain > 0.1 and share_better > 0.85

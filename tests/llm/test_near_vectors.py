@@ -36,10 +36,24 @@ def test_the_miss_rate_holds_at_every_size(n_vectors):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1.0] * 8), (2, [1e300] * 8), (3, [1e-320] * 8), (3, [1e-320] * 8), (4, [-1.0] * 8), (None, [1.0] * 8)]
+    usable = [
+        (1, [1.0] * 8),
+        (2, [1e300] * 8),
+        (3, [1e-320] * 8),
+        (3, [1e-320] * 8),
+        (4, [-1.0] * 8),
+        (None, [1.0] * 8),
+    ]
     unusable = list(enumerate(UNUSABLE_VECTORS * 2, 10))
     embeddings = table(spark, usable + unusable, EMBEDDINGS).selectExpr("*", "0 AS node", "0 AS content", "0 AS kept")
-    expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True), (None, 0, None, True)]
+    expected = [
+        (1, 2, 1, True),
+        (2, 2, 1, False),
+        (3, 2, 1, False),
+        (3, 2, 1, False),
+        (4, 0, 4, True),
+        (None, 0, None, True),
+    ]
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in unusable]
     assert in_order(near_duplicate_vectors(embeddings).collect()) == in_order(expected)
     assert near_duplicate_vectors(embeddings.limit(0)).collect() == []

@@ -52,7 +52,13 @@ def test_recall_and_scores_against_brute_force(spark):
 
 def test_ties_and_odd_rows(spark):
     ones, opposite = [1.0] * 8, [-2.0] * 8
-    rows = [*((n, ones) for n in range(20, 0, -1)), (2, ones), (None, ones), (30, opposite), *enumerate(UNUSABLE_VECTORS, 40)]
+    rows = [
+        *((n, ones) for n in range(20, 0, -1)),
+        (2, ones),
+        (None, ones),
+        (30, opposite),
+        *enumerate(UNUSABLE_VECTORS, 40),
+    ]
     embeddings = table(spark, rows, EMBEDDINGS).selectExpr("*", "0 AS score", "0 AS cell")
     found = sorted(nearest_neighbours(embeddings, embeddings.where("vec_id = 3 OR vec_id >= 30"), k=3).collect())
     assert [row[:3] for row in found] == [(3, 1, 1), (3, 2, 2), (3, 3, 4), (30, 1, 1), (30, 2, 2), (30, 3, 3)]
@@ -60,7 +66,9 @@ def test_ties_and_odd_rows(spark):
 
 def test_fewer_rows_than_wanted(spark):
     embeddings = table(spark, [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 1.0])], EMBEDDINGS)
-    assert sorted(nearest_neighbours(embeddings, embeddings.where("vec_id = 0")).collect()) == [(0, 1, 2, 0), (0, 2, 1, -1)]
+    assert sorted(
+        nearest_neighbours(embeddings, embeddings.where("vec_id = 0")).collect()
+    ) == [(0, 1, 2, 0), (0, 2, 1, -1)]
     assert nearest_neighbours(embeddings.limit(0), embeddings).collect() == []
     assert nearest_neighbours(embeddings, embeddings.limit(0)).collect() == []
 
@@ -68,4 +76,6 @@ def test_fewer_rows_than_wanted(spark):
 def test_recall_of_the_query(spark, data_root):
     folder = str(data_root / "sf0.1")
     embeddings = read_table(spark, folder, "embeddings")
-    assert recall(embedding_neighbours(spark, folder), exact_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))) >= 0.9
+    assert recall(
+        embedding_neighbours(spark, folder), exact_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+    ) >= 0.9

@@ -14,7 +14,9 @@ from stayrank.llm.queries import BYTE_VOCABULARY
 from stayrank.llm.word_cache import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, in_order, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "a", "The", "'s", "'", "12", "é", "Ж", "漢", "😀", ".", "<", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", " ", " ", "a", "The", "'s", "'", "12", "é", "Ж", "漢", "😀", ".", "<", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,9 @@ def cached(library):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_word_by_word_encoding_gives_the_ids_of_the_library(library, cached, texts):
-    assert cached.encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert cached.encode(pa.array(texts)).to_pylist() == [
+        library.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 @given(st.lists(st.integers(1, 12), max_size=60))
@@ -42,7 +46,9 @@ def test_every_placement_minimises_the_sum_of_squares(lengths):
     bins, offsets = place_by_sum_of_squares(np.array(lengths, int), 12, free_bins=len(lengths))
     loads = [0] * len(lengths)
     for length, chosen, offset in zip(lengths, bins, offsets):
-        options = [squares([*loads[:n], load + length, *loads[n + 1 :]]) for n, load in enumerate(loads) if load + length <= 12]
+        options = [
+            squares([*loads[:n], load + length, *loads[n + 1 :]]) for n, load in enumerate(loads) if load + length <= 12
+        ]
         assert offset == loads[chosen] <= 12 - length
         loads[chosen] += length
         assert squares(loads) == min(options)
@@ -50,7 +56,12 @@ def test_every_placement_minimises_the_sum_of_squares(lengths):
 
 def test_pieces_and_sequences_hold_every_token(spark, library):
     exact_fits = ["a" + " a" * (n_tokens - 2) for n_tokens in (64, 65, 128)]
-    rows = [*enumerate([*ODD_TEXTS, *exact_fits, prose(random.Random(0), 20_000)]), (None, "no id"), (77, "twice"), (77, "twice")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *exact_fits, prose(random.Random(0), 20_000)]),
+        (None, "no id"),
+        (77, "twice"),
+        (77, "twice"),
+    ]
     expected = []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]

@@ -18,13 +18,17 @@ from stayrank.llm.semi_crf import expectations
 from stayrank.queries.tables import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, in_order, prose, table
 
+FRAGMENTS = [*"a@._+- ()0é", "1.", "255", "256", "00000", "x@y.z", "4111", "1111", "+1 "]
+
 
 def plain_pattern_spans(text):
     def digits(found):
         return [int(character) for character in found if character.isdigit()]
 
     def luhn(found):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(found)[::-1])) % 10 == 0
+        return sum(
+            sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(found)[::-1])
+        ) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -32,14 +36,18 @@ def plain_pattern_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])
+    ]
 
 
 def labellings(segments, start, n_tokens):
     """Every way to cover the tokens from ``start`` on with (start, end, label, score) segments."""
     if start == n_tokens:
         return [[]]
-    return [[first, *rest] for first in segments if first[0] == start for rest in labellings(segments, first[1], n_tokens)]
+    return [
+        [first, *rest] for first in segments if first[0] == start for rest in labellings(segments, first[1], n_tokens)
+    ]
 
 
 def path_score(path, transitions):
@@ -47,7 +55,7 @@ def path_score(path, transitions):
     return sum(segment[3] for segment in path) + transitions[labels[:-1], labels[1:]].sum()
 
 
-@given(st.lists(st.sampled_from([*"a@._+- ()0é", "1.", "255", "256", "00000", "x@y.z", "4111", "1111", "+1 "]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 @settings(deadline=None, max_examples=1500)
 def test_linear_scans_equal_the_plain_patterns(parts):
     assert pattern_spans("".join(parts)) == plain_pattern_spans("".join(parts))
@@ -109,7 +117,8 @@ def test_the_model_adds_what_patterns_miss(before, kind, value, after):
 
 
 def test_harmless_numbers_are_left_alone():
-    text = "On 2021-03-14 at 15:09, version 3.12.1 cost $1,299.00 (see pages 112-118, section 4.2.). In 1999, 45 of 300 left."
+    text = "On 2021-03-14 at 15:09, version 3.12.1 cost $1,299.00 (see pages 112-118, section 4.2.)."
+    text += " In 1999, 45 of 300 left."
     assert all_spans(text, default_model()) == []
 
 
@@ -136,6 +145,8 @@ def test_own_annotations_teach_a_new_kind(spark):
 def test_the_query_reports_the_patterns_exactly(spark, data_root):
     folder = str(data_root / "sf0.01")
     for row in personal_data_spans(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").collect():
-        base = [f"{kind}:{start}:{end}" for kind, start, end in sorted(plain_pattern_spans(row.text), key=lambda s: s[1])]
+        base = [
+            f"{kind}:{start}:{end}" for kind, start, end in sorted(plain_pattern_spans(row.text), key=lambda s: s[1])
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(base) and set(base) <= set(row.spans.split(","))

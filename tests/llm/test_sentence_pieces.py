@@ -13,7 +13,9 @@ from stayrank.llm.word_cache import tokenizer_file
 from stayrank.queries.tables import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, in_order, prose, table
 
-FRAGMENTS = [" ", " " * 7, "▁", "\n", "\x00", "a", "aa", "the", "ing", "=", "--", "..", "12", "é", "Ж", "漢", "😀", "𝔘", "<s>"]
+FRAGMENTS = [
+    " ", " " * 7, "▁", "\n", "\x00", "a", "aa", "the", "ing", "=", "--", "..", "12", "é", "Ж", "漢", "😀", "𝔘", "<s>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +54,18 @@ def test_the_table_holds_the_last_token_of_every_prefix(library, codec):
 @given(st.lists(st.lists(st.integers(0, 270) | st.integers(0, 31_999) | st.sampled_from([1, 35, 28_705])), min_size=1))
 @settings(deadline=None, max_examples=500)
 def test_decoding_any_ids_equals_the_library(library, codec, id_lists):
-    assert codec.decode(pa.array(id_lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in id_lists]
+    assert codec.decode(
+        pa.array(id_lists, pa.list_(pa.int32()))
+    ).to_pylist() == [library.decode(ids) for ids in id_lists]
 
 
 def test_odd_rows(spark, library, model):
-    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(1), 100_000), "漢字" * 50_000]), (None, "x"), (50, "y"), (50, "y")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(random.Random(1), 100_000), "漢字" * 50_000]),
+        (None, "x"),
+        (50, "y"),
+        (50, "y"),
+    ]
     documents = table(spark, rows, DOCUMENTS).selectExpr("*", "'old' AS ids", "0 AS decoded")
     expected = [(doc_id, text, ids := library.encode(text or ""), library.decode(ids)) for doc_id, text in rows]
     assert in_order(decode(encode(documents, model), model).collect()) == in_order(expected)

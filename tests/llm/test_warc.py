@@ -18,7 +18,9 @@ def many_pages():
     """A third of the pages share one payload."""
     draw = random.Random(0)
     hot = prose(draw, 100)
-    pages = [(n, f"https://example.org/{n}", hot if n % 3 == 1 else prose(draw, draw.randint(20, 400))) for n in range(300)]
+    pages = [
+        (n, f"https://example.org/{n}", hot if n % 3 == 1 else prose(draw, draw.randint(20, 400))) for n in range(300)
+    ]
     return draw.sample(pages, len(pages))
 
 
@@ -47,7 +49,14 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     # Made up to break a careless writer: a URL and a payload that imitate record syntax.
     forged_url, forged_html = "http://a/\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     below, at_limit, huge = "b" * 99, "é" * 50, prose(random.Random(1), 400_000)
-    rows = [(1, None, None), (2, "", ""), (3, forged_url, forged_html), (4, "u", below), (5, "u", below), (-6, "ü", at_limit)]
+    rows = [
+        (1, None, None),
+        (2, "", ""),
+        (3, forged_url, forged_html),
+        (4, "u", below),
+        (5, "u", below),
+        (-6, "ü", at_limit),
+    ]
     rows += [(7, "u", at_limit), (7, "u", at_limit), (None, "u", at_limit), (8, "u", huge), (8, "u", huge)]
     pages = table(spark, rows, PAGES).selectExpr("*", "1 AS digest", "2 AS payload", "timestamp_seconds(86399) AS seen")
     write_archive(pages, str(tmp_path), fetched_at="seen", max_file_bytes=5000)
