@@ -4,6 +4,7 @@ from datetime import datetime
 
 from stayrank.functions import features
 from stayrank.functions.expressions import derive, named
+from stayrank.operators.cleaning import shared_features
 from stayrank.operators.groups import Groups
 from stayrank.operators.splits import add_stable_fold
 from stayrank.operators.within_search import add_deviations, add_measure_ranks
@@ -66,7 +67,7 @@ def test_validation_outcomes_change_no_feature(spark, sample_dir):
     log = labelled_log(spark, sample_dir)
     outcomes = {"click_bool": "1", "booking_bool": "1", "position": "'9'", "gross_bookings_usd": "1e6"}
     tampered = derive(add_stable_fold(log), {n: f"if(fold = 'valid', {v}, {n})" for n, v in outcomes.items()})
-    before, after = (validation_matrix(rows).drop("relevance").toArrow() for rows in (log, tampered.drop("fold")))
+    before, after = (validation_matrix(rows)[0].drop("relevance").toArrow() for rows in (log, tampered.drop("fold")))
     assert_same_rows(after, before)
 
 
@@ -82,7 +83,8 @@ def test_the_submission_matrix_adds_embeddings_to_capped_features(spark, odd_dir
 
 def test_the_automatic_matrix_takes_up_unknown_columns_and_position_on_request(spark):
     log = log_of(spark, position=["0", "x"]).selectExpr("*", "1.5D AS `odd. name`", "'text' AS note")
-    matrix, names = automatic_matrix(log, log, with_position=True)
+    matrix, _ = automatic_matrix(log, log, with_position=True)
+    names = shared_features(matrix, matrix)
     assert "odd. name" in names and not {"note", "row_id", "booking_bool", "relevance"} & set(names)
     assert column(matrix.where("log_name = 'train'"), "log_position") == [0, -999]
     assert column(matrix.where("log_name = 'test'"), "log_position") == [0, 0]

@@ -87,7 +87,7 @@ def test_the_stable_split_survives_growth(spark):
 
 def test_the_layout_describes_the_ordered_log(spark, odd_dir, tmp_path):
     layout = preparation.search_group_layout(spark, odd_dir, f"{tmp_path}/log").collect()
-    files = sorted(map(str, tmp_path.glob("log/*.parquet")))
+    files = sorted(map(str, tmp_path.glob("log/current/*.parquet")))
     stored = [row.srch_id for path in files for row in spark.read.parquet(path).collect()]
     assert len(stored) == sum(search.n_rows for search in layout)
     for search in layout:
@@ -98,7 +98,7 @@ def test_the_layout_describes_the_ordered_log(spark, odd_dir, tmp_path):
 def test_prepared_logs_are_delivered_whole(spark, odd_dir, tmp_path, query):
     query(spark, odd_dir, str(tmp_path))
     log = labelled_log(spark, odd_dir)
-    stored = spark.read.parquet(f"{tmp_path}/train")
+    stored = spark.read.parquet(f"{tmp_path}/current/train")
     assert stored.columns == log.columns
     assert column(stored, "position") == column(log, "position")
-    assert (tmp_path / "test" / "_SUCCESS").exists()
+    assert (tmp_path / "current" / "test" / "_SUCCESS").exists()
