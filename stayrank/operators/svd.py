@@ -5,7 +5,7 @@ Randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Dense factors
 tall-skinny QR of which only the small triangular factors are collected.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.operators.joins import lookup
+from stayrank.operators.groups import Groups, partitions_for
+from stayrank.operators.joins import fits_broadcast
 from stayrank.session import ship_package
 from stayrank.sources.storage import checkpoint
 
@@ -97,16 +98,63 @@ def _sum_by(cells: DataFrame, side: str, terms: Iterable[str]) -> DataFrame:
     return cells.groupBy(F.expr(f"{side} AS id")).agg(F.expr(f"array({sums}) AS vector"))
 
 
-def _multiply(cells: DataFrame, n_ids: Mapping[str, int], block: _Block, times: int) -> _Block:
-    """The block's basis multiplied by the matrix and its transpose in turn."""
-    table = block.basis()
-    side = block.side
-    width = len(block.lengths)
-    for _ in range(times):
-        joined = lookup(cells, table.withColumnRenamed("id", side), side, n_ids[side], width)
-        side = "row" if side == "column" else "column"
-        table = _sum_by(joined, side, (f"get(vector, {place})" for place in range(width)))
-    return _Block.store(table, side)
+class _Layout:
+    """The cells cached in order of one side's ids, so that a product moves only the vectors.
+
+    The cells of a hot id are cut into pieces, and each piece gets a copy of its vector.
+    """
+
+    def __init__(self, cells: DataFrame, side: str):
+        self._side, self._ids = side, Groups.of(cells, [side])
+        self._keys = [side, "piece"] if self._ids.oversized_rows else [side]
+        self._n_partitions = partitions_for(cells.sparkSession, self._ids.n_rows)
+        self.cells = self._placed(cells, "pmod(xxhash64(row, column), {})").sortWithinPartitions(*self._keys).persist()
+        # Spark plans on a cached table's partitioning only once the cache is filled.
+        self.cells.count()
+
+    def _placed(self, table: DataFrame, piece_among: str) -> DataFrame:
+        if self._ids.oversized_rows:
+            piece = piece_among.format(f"coalesce(ceil(group_rows / {self._ids.limit}), 1L)")
+            table = table.join(self._ids.sizes, self._side, "left").selectExpr(*table.columns, f"{piece} AS piece")
+        return table.repartition(self._n_partitions, *self._keys)
+
+    def with_vectors(self, vectors: DataFrame) -> DataFrame:
+        return self.cells.join(self._placed(vectors, "explode(sequence(0L, {} - 1))").hint("merge"), self._keys)
+
+
+class _Matrix:
+    """The cells of a matrix that is multiplied many times. Use it in a ``with`` block."""
+
+    def __init__(self, cells: DataFrame):
+        self.cells = checkpoint(cells.where("value != 0").selectExpr("row", "column", "double(value) AS value"))
+        sides = (f"count(DISTINCT {side}) AS {side}" for side in ("row", "column"))
+        self.n_ids = self.cells.selectExpr(*sides).first().asDict()
+        self._layouts: dict[str, _Layout] = {}
+
+    def __enter__(self) -> "_Matrix":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for layout in self._layouts.values():
+            layout.cells.unpersist()
+
+    def with_vectors(self, vectors: DataFrame, side: str, width: int) -> DataFrame:
+        """Each cell with the vector of its row or column."""
+        vectors = vectors.withColumnRenamed("id", side)
+        if fits_broadcast(vectors, self.n_ids[side] * width):
+            return self.cells.join(F.broadcast(vectors), side)
+        if side not in self._layouts:
+            self._layouts[side] = _Layout(self.cells, side)
+        return self._layouts[side].with_vectors(vectors)
+
+    def multiply(self, block: _Block, times: int) -> _Block:
+        """The block's basis multiplied by the matrix and its transpose in turn."""
+        table, side, width = block.basis(), block.side, len(block.lengths)
+        for _ in range(times):
+            joined = self.with_vectors(table, side, width)
+            side = "row" if side == "column" else "column"
+            table = _sum_by(joined, side, (f"get(vector, {place})" for place in range(width)))
+        return _Block.store(table, side)
 
 
 def _settled(progress: list[float], tolerance: float) -> bool:
@@ -117,17 +165,15 @@ def _settled(progress: list[float], tolerance: float) -> bool:
     return latest < 1e-9 or (latest < previous and latest**2 / (previous - latest) < tolerance)
 
 
-def _iterate(
-    cells: DataFrame, n_ids: Mapping[str, int], block: _Block, rank: int, tolerance: float, max_iterations: int
-) -> _Block:
+def _iterate(matrix: _Matrix, block: _Block, rank: int, tolerance: float, max_iterations: int) -> _Block:
     progress = []
     steep = block.lengths[0] > _STEEP * block.lengths[-1]
     for _ in range(max_iterations):
         if steep:
             # Two products in a row would let one huge cell swamp the other directions.
-            block = _multiply(cells, n_ids, _multiply(cells, n_ids, block, times=1), times=1)
+            block = matrix.multiply(matrix.multiply(block, times=1), times=1)
         else:
-            block = _multiply(cells, n_ids, block, times=2)
+            block = matrix.multiply(block, times=2)
         squares = block.lengths[:rank] ** (2 if steep else 1)
         progress.append(np.log(squares).mean())
         if _settled(progress, tolerance):
@@ -151,22 +197,21 @@ def truncated_svd(
     """
     ship_package(cells.sparkSession)
     rank = size if max_rank is None else min(size, max_rank)
-    cells = checkpoint(cells.where("value != 0").selectExpr("row", "column", "double(value) AS value"))
-    n_ids = cells.selectExpr(*(f"count(DISTINCT {side}) AS {side}" for side in ("row", "column"))).first().asDict()
-    if rank < 1 or not n_ids["row"]:
-        nothing = cells.where("false").selectExpr("row AS id", "array(value) AS vector")
-        return Factors(nothing, nothing, np.zeros(0), 0, 0)
-
-    width = rank + _EXTRA_DIRECTIONS
-    noise = (f"xxhash64({seed}L, {place}, row) * {2.0**-63}D" for place in range(width))
-    block = _Block.store(_sum_by(cells, "column", noise), "column")
-    # A narrower block already spans the whole matrix.
-    if len(block.lengths) == width:
-        block = _iterate(cells, n_ids, block, rank, tolerance, max_iterations)
-
-    image = _multiply(cells, n_ids, block, times=1)
+    with _Matrix(cells) as matrix:
+        if rank < 1 or not matrix.n_ids["row"]:
+            nothing = matrix.cells.where("false").selectExpr("row AS id", "array(value) AS vector")
+            return Factors(nothing, nothing, np.zeros(0), 0, 0)
+
+        width = rank + _EXTRA_DIRECTIONS
+        noise = (f"xxhash64({seed}L, {place}, row) * {2.0**-63}D" for place in range(width))
+        block = _Block.store(_sum_by(matrix.cells, "column", noise), "column")
+        # A narrower block already spans the whole matrix.
+        if len(block.lengths) == width:
+            block = _iterate(matrix, block, rank, tolerance, max_iterations)
+        image = matrix.multiply(block, times=1)
+
     rank = min(rank, len(image.lengths))
     leading = np.pad(image.axes[:, :rank], ((0, 0), (0, size - rank)))
     rows = _times_dense(image.table, leading)
     columns = block.basis(leading)
-    return Factors(rows, columns, image.lengths[:rank], n_ids["row"], n_ids["column"])
+    return Factors(rows, columns, image.lengths[:rank], matrix.n_ids["row"], matrix.n_ids["column"])

@@ -7,6 +7,7 @@ import pytest
 
 from stayrank.operators import svd
 from stayrank.operators.embeddings import Affinity
+from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
 from stayrank.queries import embeddings
 from stayrank.queries.embeddings_sql import DESTINATION_HOTEL_MATRIX, SEARCH_HOTEL_MATRIX
 from tests.comparison import sql_session
@@ -68,6 +69,15 @@ def test_factors_of_many_partitions_are_merged_on_the_cluster(spark, settings, m
         assert_leading_components(matrix, factorize(spark, matrix, 4)[1], 4)
 
 
+def test_factors_too_large_to_broadcast_give_the_same_result(spark, settings, tiny_groups):
+    matrix = np.random.default_rng(3).choice([0.0, 1, 5], (90, 40), p=[0.9, 0.05, 0.05])
+    matrix[0], matrix[:, 0] = 1, 5
+    with settings({MAX_BROADCAST_VALUES_SETTING: 100}):
+        shuffled = factorize(spark, matrix, 4)
+    for found, expected in zip(shuffled, factorize(spark, matrix, 4)):
+        np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
 def test_embeddings_use_fewer_components_than_hotels(spark):
     log = log_of(spark, srch_destination_id=[1, 2, 2], prop_id=[1, 2, 1], click_bool=[1] * 3, booking_bool=[1, 0, 0])
     hotels = np.array([row.v for row in Affinity.fit(log).hotels.table("v").orderBy("prop_id").collect()])

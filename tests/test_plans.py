@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stayrank.operators import svd
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
 from stayrank.queries import features, features_sql, history
 from tests.comparison import assert_same_rows, sql_session
@@ -36,3 +37,14 @@ def test_moving_them_once_changes_no_feature(spark, odd_dir):
 def test_many_hotels_cause_no_shuffle_by_country(spark, sample_dir, query):
     shuffles = [keys for _, keys in exchanges(query(spark, sample_dir))]
     assert any("prop_id" in keys for keys in shuffles) and not any("prop_country_id" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize("side, n_ids", [("row", 5000), ("column", 6)])
+def test_a_matrix_product_moves_the_vectors_and_leaves_the_cells_in_place(spark, tiny_groups, side, n_ids):
+    cells = spark.range(30_000).selectExpr("id div 6 AS row", "id % 6 AS column", "1 AS value")
+    vectors = spark.range(n_ids).selectExpr("id", "array(double(id)) AS vector")
+    with svd._Matrix(cells) as matrix:
+        joined = matrix.with_vectors(vectors, side, width=60)
+        above_cache = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
+        assert joined.where(f"vector[0] = {side}").count() == 30_000
