@@ -6,9 +6,8 @@ compared exactly, in the first table where they meet. Longer hashes keep buckets
 input grows, and more tables keep the chance of missing a link fixed. A sketch of further signs
 exposes most chance meetings before any vector is moved.
 
-Groups of copies cost linear work. Equal vectors are collapsed. Vectors within half the link angle
-of a common centre all link with each other, so the members of such a *core* are only counted.
-Whatever else crowds a bucket is spread over tiles.
+Groups of copies cost linear work. Equal vectors are collapsed, and the links within a tight group of
+near copies are only counted (see ``vector_cores``). Whatever else crowds a bucket is spread over tiles.
 """
 
 import math
@@ -23,15 +22,11 @@ from stayrank.functions.expressions import named
 from stayrank.llm.batches import as_lists, whole_groups
 from stayrank.llm.components import connected_components, smallest_reachable
 from stayrank.llm.tiles import pairs_to_compare, tiled
+from stayrank.llm.vector_cores import CROWD, find_cores
 from stayrank.llm.vectors import one_per_id, unit_rows, usable_vectors, usual_dimension
-from stayrank.operators.joins import join_side
 from stayrank.session import ship_package
 from stayrank.sources.storage import Workspace, stage
 
-# Cores are looked for among this many vectors. They save work; missing one loses no link.
-_CORE_SAMPLE = 2048
-_CORE_MIN_SAMPLED = 4
-_NO_CORE = 2**31 - 1
 _HASHED_AT_ONCE = 1024
 
 # The sketch may use up this share of the miss rate; the tables have the rest.
@@ -54,41 +49,22 @@ def _sketch_tolerance(threshold: float, miss_rate: float) -> int:
     return next(n for n in range(_SKETCH_BITS + 1) if sum(chances[n + 1 :]) <= miss_rate * _SKETCH_MISS_SHARE)
 
 
-def _core_centres(vectors: DataFrame, dimension: int, threshold: float) -> np.ndarray:
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(_CORE_SAMPLE).select("embedding").toArrow()
-    points = unit_rows(sample["embedding"], dimension)
-    near = points @ points.T >= threshold
-    free, centres = np.ones(len(points), bool), []
-    for point in np.argsort(-near.sum(axis=1), kind="stable"):
-        if free[point] and (members := near[point] & free).sum() >= _CORE_MIN_SAMPLED:
-            centre = points[members].sum(axis=0)
-            centres.append(centre / np.linalg.norm(centre))
-            free &= ~members
-    return np.array(centres).reshape(-1, dimension)
-
-
-def _hashed(vectors: DataFrame, shape: tuple[int, int, int], threshold: float, seed: int) -> DataFrame:
-    """Add each vector's ``buckets``, which hold the table's number above the signs, its ``sketch`` and its ``core``."""
+def _hashed(vectors: DataFrame, shape: tuple[int, int, int], seed: int) -> DataFrame:
+    """Add each vector's ``buckets``, which hold the table's number above the signs, and its ``sketch``."""
     dimension, n_tables, bits = shape
     draw = np.random.default_rng(seed)
     planes, sketch_planes = draw.standard_normal(shape), draw.standard_normal((dimension, _SKETCH_BITS))
-    centres = _core_centres(vectors, dimension, threshold)
-    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
-    @F.arrow_udf("buckets array<long>, sketch long, core int")
+    @F.arrow_udf("buckets array<long>, sketch long")
     def locate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for start in range(0, len(column), _HASHED_AT_ONCE):
                 points = unit_rows(column[start : start + _HASHED_AT_ONCE], dimension)
                 signs = np.tensordot(points, planes, 1) > 0
                 buckets = signs @ (1 << np.arange(bits)) | np.arange(n_tables) << bits
-                inside = points @ centres.T >= core_cosine
-                core = np.where(inside, np.arange(len(centres)), _NO_CORE).min(axis=1, initial=_NO_CORE)
                 sketch = (points @ sketch_planes > 0) @ (1 << np.arange(_SKETCH_BITS))
                 buckets = as_lists(buckets.ravel(), n_tables * np.arange(len(points) + 1))
-                yield pa.StructArray.from_arrays(
-                    [buckets, sketch, core.astype(np.int32)], ["buckets", "sketch", "core"]
-                )
+                yield pa.StructArray.from_arrays([buckets, sketch], ["buckets", "sketch"])
 
     return vectors.withColumn("place", locate("embedding")).select("node", "copies", "embedding", "place.*")
 
@@ -108,8 +84,7 @@ def _verified_links(tiles: DataFrame, shape: tuple[int, int, int], threshold: fl
                 np.fill_diagonal(linked, False)
                 if not linked.any():
                     continue
-                linked &= pairs_to_compare(flags[rows])
-                linked &= (cores[rows, None] != cores[rows]) | (cores[rows] == _NO_CORE)
+                linked &= pairs_to_compare(flags[rows]) & (cores[rows, None] != cores[rows])
                 left, right = np.nonzero(linked)
                 for earlier in buckets[rows, : tables[rows.start]].T:
                     if not len(left):
@@ -129,45 +104,38 @@ def _verified_links(tiles: DataFrame, shape: tuple[int, int, int], threshold: fl
     )
 
 
-def _shared_bucket_tiles(hashed: DataFrame, tolerance: int, tile_vectors: int, workspace: Workspace) -> DataFrame:
-    """Ids and sketches find out which buckets hold a pair to compare; vectors travel only to those."""
-    entries = hashed.selectExpr("node", "core", "sketch", "explode(buckets) AS bucket")
-    outline = {
-        "n": "count(*)",
-        "n_in_cores": f"count_if(core != {_NO_CORE})",
-        "main_core": "min(core)",
-        "core_sum": f"sum(if(core = {_NO_CORE}, 0, core))",
-        "low": "min(sketch)",
-        "high": "max(sketch)",
-        "mixed": "bit_xor(sketch)",
-    }
+def _shared_buckets(hashed: DataFrame, tolerance: int, workspace: Workspace) -> DataFrame:
+    """``bucket, node, sketch, crowded`` for the buckets that may hold a link. No vector moves to find them."""
+    entries = hashed.selectExpr("node", "sketch", "explode(buckets) AS bucket")
+    outline = {"n": "count(*)", "low": "min(sketch)", "high": "max(sketch)", "mixed": "bit_xor(sketch)"}
     # The lowest, the highest and the exclusive or of up to three sketches give all their distances.
     of_three = "least(bit_count(low ^ high), bit_count(mixed ^ low), bit_count(mixed ^ high))"
     closest = f"CASE n WHEN 2 THEN bit_count(mixed) WHEN 3 THEN {of_three} ELSE 0 END"
-    # Every member of another core adds at least 1 to the sum beyond the main core's number.
-    outsiders = "n - n_in_cores + least(n_in_cores, core_sum - n_in_cores * main_core)"
-    crowded = workspace.stage(
-        entries.groupBy("bucket")
+    shared = entries.groupBy("bucket").agg(*named(outline)).where(f"n > 1 AND {closest} <= {tolerance}")
+    return entries.join(workspace.stage(shared.selectExpr("bucket", f"n >= {CROWD} AS crowded")), "bucket")
+
+
+def _tiles(members: DataFrame, cores: DataFrame, tile_vectors: int, workspace: Workspace) -> DataFrame:
+    """Tile the buckets that hold more than one ``core``; a vector outside all cores counts as its own."""
+    members = members.join(cores, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS core")
+    outline = {"n": "sum(count)", "n_main": "max(count)", "main_core": "max_by(core, count)"}
+    mixed = workspace.stage(
+        members.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
         .agg(*named(outline))
-        .where(f"n > 1 AND {outsiders} > 0 AND {closest} <= {tolerance}")
+        .where("n > n_main")
+        .withColumn("n_settled", F.expr(f"if(n > {tile_vectors} AND n_main > 1, n_main, 0)"))
         .selectExpr(
             "bucket",
             "main_core",
-            f"ceil(({outsiders}) / {tile_vectors}) AS open_blocks",
-            f"ceil(n_in_cores / {tile_vectors}) AS settled_blocks",
+            f"ceil((n - n_settled) / {tile_vectors}) AS open_blocks",
+            f"ceil(n_settled / {tile_vectors}) AS settled_blocks",
         )
     )
-    members = entries.join(crowded, "bucket").withColumn("flags", F.lit(0))
-    tiles = tiled(members, "bucket", settled=f"core = main_core AND core != {_NO_CORE}")
-    return tiles.select("node", "bucket", "tile", "flags").join(hashed, "node")
-
-
-def _core_links(hashed: DataFrame) -> DataFrame:
-    members = hashed.where(F.col("core") != _NO_CORE)
-    cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return members.join(join_side(cores, 3 * _CORE_SAMPLE), "core").selectExpr(
-        "node", "root", "total - copies AS partners"
-    )
+    members = members.join(mixed, "bucket").withColumn("flags", F.lit(0))
+    tiles = tiled(members, "bucket", settled="core = main_core AND settled_blocks > 0")
+    return tiles.select("node", "core", "bucket", "tile", "flags")
 
 
 def near_duplicate_vectors(
@@ -187,6 +155,7 @@ def near_duplicate_vectors(
     ship_package(spark)
     dimension, n_vectors = usual_dimension(embeddings)
     shape = (dimension, *table_shape(n_vectors, threshold, miss_rate))
+    tolerance = _sketch_tolerance(threshold, miss_rate)
     with Workspace(spark) as workspace:
         content = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
         vectors = workspace.stage(one_per_id(usable_vectors(embeddings, dimension)).withColumn("content", content))
@@ -195,9 +164,11 @@ def near_duplicate_vectors(
                 F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"), F.expr("first(embedding) AS embedding")
             )
         )
-        hashed = workspace.stage(_hashed(distinct, shape, threshold, seed))
-        tiles = _shared_bucket_tiles(hashed, _sketch_tolerance(threshold, miss_rate), tile_vectors, workspace)
-        links = workspace.stage(_verified_links(tiles, shape, threshold).union(_core_links(hashed)))
+        hashed = workspace.stage(_hashed(distinct, shape, seed))
+        members = workspace.stage(_shared_buckets(hashed, tolerance, workspace))
+        cores = find_cores(members.where("crowded"), hashed, dimension, threshold, tolerance, workspace)
+        tiles = _tiles(members, cores, tile_vectors, workspace).join(hashed, "node")
+        links = workspace.stage(_verified_links(tiles, shape, threshold).union(cores))
 
         outcomes = (
             distinct.select("content", "node", "copies")

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from stayrank.llm import near_vectors
 from stayrank.llm.near_vectors import near_duplicate_vectors, table_shape
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, component_labels, cosine_matrix, in_order, table
 
@@ -29,6 +30,24 @@ def test_links_and_components_equal_brute_force(spark, tile_vectors):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_tight_groups_of_any_share_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    draw, sizes, compared = np.random.default_rng(1), [4000, *[80] * 100], []
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    vectors = np.eye(128)[group] + 0.002 * draw.normal(size=(len(group), 128))
+    verify = near_vectors._verified_links
+
+    def counting(tiles, *options):
+        compared.append(tiles.count())
+        return verify(tiles, *options)
+
+    monkeypatch.setattr(near_vectors, "_verified_links", counting)
+    rows = sorted(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), EMBEDDINGS)).collect())
+    assert [row.n_links + 1 for row in rows] == np.repeat(sizes, sizes).tolist()
+    assert [row.component_id for row in rows] == np.searchsorted(group, group).tolist()
+    n_tables, _ = table_shape(len(group), 0.95, 1e-3)
+    assert compared[0] < 0.05 * n_tables * len(group)
+
+
 @pytest.mark.parametrize("n_vectors", [0, 1000, 10**9])
 def test_the_miss_rate_holds_at_every_size(n_vectors):
     n_tables, bits = table_shape(n_vectors, 0.95, 1e-3)
