@@ -2,8 +2,8 @@
 
 Checked patterns for e-mail addresses, IP addresses, card and phone numbers are always reported. The
 model adds what they miss: national phone formats, disguised or accented addresses, IPv6, numbers run
-together with their neighbours, social security and bank account numbers, and secrets. Both finding
-and masking are map-only steps.
+together with their neighbours, social security, bank account and device numbers, secrets, passwords,
+dates of birth, street addresses, and names after a form of address. Finding and masking are map-only.
 """
 
 from collections.abc import Iterator

@@ -2,7 +2,7 @@
 
 All of it is made up: random values in the usual formats, amid filler words and harmless numbers
 that look similar. In a format, # is a digit, % one from 1 to 9, ~ a hexadecimal digit, ^ a capital
-or digit, * a letter or digit, and & a word.
+or digit, * a letter or digit, & a word and § a capitalised one.
 """
 
 import random
@@ -10,7 +10,7 @@ import string
 from collections.abc import Iterator
 
 from stayrank.llm.pii_patterns import Span, digits_of, is_card_number
-from stayrank.llm.pii_segments import iban_remainder
+from stayrank.llm.pii_segments import TITLES, iban_remainder
 
 _ALPHABETS = {
     "#": string.digits,
@@ -23,7 +23,7 @@ _ALPHABETS = {
 _FORMATS = {
     "email": (
         "&@&.com|&.&@&.org|&##@&.&.net|&.##@&#.&.com|&_&@&-&.de|&+&@&.co.uk|&-&.#@&.io"
-        "|& [at] & [dot] com|&.&(at)&.org"
+        "|& [at] & [dot] com|&.&(at)&.org|§.§@&.com"
     ),
     "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####|###############",
     "phone": (
@@ -35,6 +35,14 @@ _FORMATS = {
     "secret": "|".join(
         ["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 23, "*" * 39 + "#", "&_#" + "*" * 30, "&-#" + "*" * 40]
     ),
+    "password": "&#|§##|&####|§#!&|&_§##|****#***|§#$&#",
+    "device": "~~:~~:~~:~~:~~:~#",
+    "birth_date": "19##-0%-1#|1#/0%/19##|0%/2#/200#|1#.0%.19##|% § 19##|§ 1#, 19##",
+    "name": "|".join(f"{title} {name}" for title in TITLES for name in ("§", "§ §", "§ §-§")),
+    "address": (
+        "%## § Street|%# § § Road|%### § Avenue|% § Lane|%#b § Drive|%## § St|%### § § Ave"
+        "|%# rue § §|%, avenue de la §|§straße %#|§gasse %a|Calle § %#|Avenida § §, %##"
+    ),
 }
 
 # Words that tend to announce each kind.
@@ -46,15 +54,29 @@ _CUES = {
     "ssn": ("SSN", "social security:", "ssn:"),
     "iban": ("IBAN", "account", "iban:"),
     "secret": ("token =", "api_key =", "secret:", "password =", "Bearer", "key:", "token:", "apikey ="),
+    "password": ("password:", "password =", "passwd:", "pwd =", "password is", "Passwort:"),
+    "device": ("MAC", "ether", "device"),
+    "birth_date": ("born", "born on", "DOB:", "date of birth:", "birthday", "geboren am", "née le"),
+    "name": ("Dear", "by", "with", "signed:"),
+    "address": ("at", "address:", "lives at", "ship to"),
 }
 
-# Dates, times, versions, amounts, references and checksums: numbers that identify nobody.
+# Without their cue, these look like any checksum, product code or date.
+_ALWAYS_CUED = ("secret", "password", "birth_date")
+
+# Only their capitals show where these end.
+_CAPITALISED = ("name", "address")
+
+# Dates, times, versions, amounts, table rows, references and checksums: numbers that identify nobody.
 _HARMLESS = (
     "20##-0%-1#|1#/0%/20##|1#.0%.19##|1#:3#|1#:2#:4#|19##|20##-20##|(c) 20##|%|%#|%##|%###|%#####|%.|%.#.|%.#|v%.#.##"
     "|%.#.#|version %.#.####.#|%##.9##.%#.8##|%#.##|$%,###.##|%,###,###|% ### ###|%# %# %# %# %#|%## %## %###"
     "|%### %### %###|%-%#|+%#|+%.#|[%#]|(%###)|%#th|%#x%#|&#|&-%.#|&_##.txt|@&|&@|%#@%.##|page %##-%##|order %#########"
     "|id %###########|ISBN 978-#-###-#####-#|0.############|################|tracking ####################|&%#&"
     "|https://&.com/&/%###?&=%|~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~|%.#.#.#.#|~~~~~~~"
+    "|% § 19##|§ 1#, 20##|on 19##-0%-1#|am 1#.0%.19##|le % § 19##|date: 1#/0%/19##|§ %#|%# § §|20## § §|§ § %|§##"
+    "|%## %## %## %## %## %## %##|%## %# %## %## % %## %# %##|%# %## %## %# %## %## %##"
+    "|is &##|§ §, version %|under ^^ ^^-^^ %.#|§ %.#|1#:2#:3#:4#"
     f"|commit {'~' * 40}|sha256 {'~' * 64}|md5: {'~' * 32}|{'~' * 40}|checksum = \"{'~' * 40}\""
 ).split("|")
 
@@ -68,11 +90,13 @@ class _Writer(random.Random):
         return "".join(self.choices(letters, k=self.randint(2, 10)))
 
     def filled(self, form: str) -> str:
-        return "".join(self.word() if mark == "&" else self.choice(_ALPHABETS.get(mark, mark)) for mark in form)
+        words = {"&": self.word, "§": lambda: self.word().capitalize()}
+        return "".join(words[mark]() if mark in words else self.choice(_ALPHABETS.get(mark, mark)) for mark in form)
 
     def filler(self) -> str:
         words = (
-            self.choice(_FILLERS) if self.random() < 0.4 else self.word() for _ in range(self.choice([0, 1, 2, 3, 3]))
+            self.choice(_FILLERS) if self.random() < 0.4 else self.filled(self.choice("&&&&§"))
+            for _ in range(self.choice([0, 1, 2, 3, 3]))
         )
         return "".join(
             word + self.choice(["", "", "", "", "", ",", ".", self.noise()]) + self.space() for word in words
@@ -107,15 +131,18 @@ class _Writer(random.Random):
         for _ in range(self.randint(1, 3)):
             kind = self.choice(list(_CUES)) if self.random() < 0.5 else None
             opening, closing = self.choice([('"', '"'), ("'", "'"), ("", "")] if kind == "secret" else _WRAPPERS)
-            if kind == "secret" or (kind and self.random() < 0.35):
+            if kind in _ALWAYS_CUED or (kind and self.random() < 0.35):
                 cue = self.choice(_CUES[kind]) + " "
                 text += cue.replace(" = ", "=") if self.random() < 0.3 else cue
             value = self.value(kind) if kind else self.harmless()
             if kind:
                 spans.append(Span(kind, len(text + opening), len(text + opening + value)))
             text += opening + value + closing + (self.noise() if self.random() < 0.15 else "")
+            if kind in _CAPITALISED and not closing:
+                text += " " + self.choice(_FILLERS)
             text += self.space() + self.filler()
-        return text.upper() if self.random() < 0.1 else text, spans
+        shouted = self.random() < 0.1 and not any(span.kind in _CAPITALISED for span in spans)
+        return text.upper() if shouted else text, spans
 
 
 def made_up_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:

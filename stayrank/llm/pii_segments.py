@@ -1,14 +1,16 @@
 """The segments of a text that might be personal data, and the whole-span features that describe them.
 
-A segment has bounded length, stays on one line, and holds an *anchor*: a digit, an at sign, or a
-spelled-out "[at]" or "[dot]". Text without anchors can only lie outside entities, so it is scanned
-but never tokenized.
+A segment has bounded length, stays on one line, and holds an *anchor*: a digit, an at sign, a
+spelled-out "[at]" or "[dot]", or a form of address such as "Dr.". Text without anchors can only lie
+outside entities, so it is scanned but never tokenized.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
+from typing import NamedTuple
 
 from stayrank.llm.pii_patterns import digits_of, is_card_number, is_ip_address
 
@@ -17,13 +19,30 @@ MAX_CHARACTERS = 160
 _MAX_GAPS = 8
 _CONTEXT_CHARACTERS = 40
 
-ANCHOR = r"[0-9@]|[\[(](?:at|AT|dot|DOT)[\])]"
+# Forms of address in English, German, French and Spanish.
+TITLES = ("Mr.", "Mrs.", "Ms.", "Mx.", "Dr.", "Prof.", "Herr", "Frau", "Madame", "Monsieur", "Sr.", "Sra.")
+
+_TITLED = rf"(?:{'|'.join(map(re.escape, TITLES))}) [A-ZÀ-Þ]"
+ANCHOR = rf"[0-9@]|[\[(](?:at|AT|dot|DOT)[\])]|{_TITLED}"
 _ANCHOR = re.compile(ANCHOR)
 _TOKEN = re.compile(r"[A-Za-z0-9À-ÖØ-öø-ɏ]+|\S")
 _HEX = re.compile(r"[0-9a-fA-F]+")
-_ADDRESS = re.compile(r"[\w.%+-]+(?:@|\s?[\[(]at[\])]\s?)[\w-]+(?:(?:\.|\s?[\[(]dot[\])]\s?)[\w-]+)+", re.IGNORECASE)
-_IPV6 = re.compile(r"(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:)+(?::[0-9a-fA-F]{1,4})+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
+
+# Forms that a whole segment may have. They are evidence for the model, never a verdict.
+_FORMS = {
+    "mailbox": r"(?i:[\w.%+-]++(?:@|\s?[\[(]at[\])]\s?)[\w-]+(?:(?:\.|\s?[\[(]dot[\])]\s?)[\w-]+)+)",
+    "network": r"(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:)+(?::[0-9a-fA-F]{1,4})+",
+    "device": r"(?:[0-9a-fA-F]{2}:){5}[0-9a-fA-F]{2}",
+    "titled": _TITLED + r"[^\W\d]+(?:[ -][A-ZÀ-Þ][^\W\d]+){0,2}",
+    "street": (
+        r"[0-9]{1,5}[A-Za-z]? (?:[^\W\d]+ ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Court)"
+        r"|[0-9]{1,4},? (?:rue|avenue|boulevard) (?:de |du |de la )?[A-ZÀ-Þ]\w+(?: [A-ZÀ-Þ]\w+)?"
+        r"|(?:[A-ZÀ-Þ]\w+(?:straße|strasse|gasse|allee)|(?:Calle|Avenida)(?: [A-ZÀ-Þ]\w+){1,2},?) [0-9]{1,4}[a-z]?"
+    ),
+}
+_FORM = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _FORMS.items()))
 
 
 def iban_remainder(account: str) -> int:
@@ -33,20 +52,20 @@ def iban_remainder(account: str) -> int:
 
 @lru_cache(1 << 16)
 def _shape(token: str) -> str:
-    """A class letter, then a length: digits, a word, hexadecimal, a mixture, or the sign itself."""
+    """A class letter, then a length: digits, a word, a capitalised one, hexadecimal, a mixture, or the sign itself."""
     if token.isdigit():
         return f"d{min(len(token), 20)}"
     if token.isalpha():
-        return "a"
+        return "c" if token.istitle() else "a"
     if token.isalnum():
         return f"{'h' if _HEX.fullmatch(token) else 'm'}{len(token).bit_length()}"
     return token
 
 
 def _passed_check(span: str, digits: str) -> str:
-    if _ADDRESS.fullmatch(span):
-        return "address"
-    if is_ip_address(span) or _IPV6.fullmatch(span):
+    if form := _FORM.fullmatch(span):
+        return form.lastgroup
+    if span.count(".") == 3 and is_ip_address(span):
         return "network"
     compact = span.replace(" ", "").replace("-", "")
     if compact == digits and is_card_number(digits):
@@ -54,6 +73,47 @@ def _passed_check(span: str, digits: str) -> str:
     return "mod97" if _IBAN.fullmatch(compact) and iban_remainder(compact) == 1 else ""
 
 
+class Description(NamedTuple):
+    """All that the model sees of a segment. Tables of numbers repeat a few descriptions over and over."""
+
+    shape: str
+    first: str
+    last: str
+    n_digits: int
+    length: int
+    check: str
+    opening: str
+    right: str
+    left: str
+    cue: str
+    earlier_cue: str
+
+    def features(self) -> list[tuple]:
+        """The segment's features; always equally many."""
+        outline, left, right = self.shape.translate(_WITHOUT_DIGITS), self.left, self.right
+        classes = "".join(sorted(set(outline)))
+        has_letters = not {"a", "c", "h", "m"}.isdisjoint(classes)
+        return [
+            ("bias",),
+            ("outline", outline),
+            ("shape", self.shape),
+            ("classes", classes),
+            ("digits", self.n_digits, has_letters),
+            ("length", self.length, " " in classes, has_letters),
+            ("check", self.check),
+            ("check and digits", self.check, self.n_digits // 4, has_letters),
+            ("first", self.first, outline[1:2]),
+            ("last", self.last, outline[-2:-1]),
+            ("opening", self.opening),
+            ("left", left),
+            ("right", right),
+            ("cut out", left[0] != " " and left[-1].isalnum(), right[0] != " " and right[-1].isalnum()),
+            ("cue", self.cue),
+            ("cue and length", self.cue, self.length > 3, has_letters),
+            ("earlier cue", self.earlier_cue),
+        ]
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of a stretch of text, with an empty one at either end."""
@@ -63,6 +123,8 @@ class Tokens:
     ends: list[int]
     shapes: list[str]
     gaps: list[str]
+    spaced_shapes: list[str]
+    _before: dict[int, tuple[str, str, str]] = field(default_factory=dict)
 
     @classmethod
     def between(cls, text: str, start: int, end: int) -> "Tokens":
@@ -71,7 +133,8 @@ class Tokens:
         starts, ends = map(list, zip(*places))
         spaces = (text[after:before] for after, before in zip(ends[1:], starts[2:-1]))
         gaps = ["\n", "\n", *(space and ("\n" if "\n" in space else " ") for space in spaces), "\n"]
-        return cls(text, starts, ends, [_shape(text[first:last]) for first, last in places], gaps)
+        shapes = [_shape(text[first:last]) for first, last in places]
+        return cls(text, starts, ends, shapes, gaps, list(map(str.__add__, gaps, shapes)))
 
     def word(self, token: int) -> str:
         """A token in lower case."""
@@ -84,37 +147,31 @@ class Tokens:
             return " " + self.shapes[near][:1]
         return self.shapes[near][:1] + (" " if self.gaps[max(near, far)] else self.shapes[far][:1])
 
-    def features(self, first: int, last: int) -> list[tuple]:
-        """The features of the segment from token ``first`` through ``last``; always equally many."""
-        span = self.text[self.starts[first] : self.ends[last]]
-        shapes, gaps = self.shapes[first : last + 1], ["", *self.gaps[first + 1 : last + 1]]
-        outline = "".join(gap + shape[0] for gap, shape in zip(gaps, shapes))
-        classes = "".join(sorted(set(outline)))
-        digits = digits_of(span)
-        check = _passed_check(span, digits)
-        has_letters = not {"a", "h", "m"}.isdisjoint(classes)
-        left, right = self._side(first, -1), self._side(last, 1)
-        cue = next(
-            (self.word(token) for token in range(first - 1, max(first - 5, 0), -1) if self.shapes[token] == "a"), ""
-        )
-        return [
-            ("bias",),
-            ("outline", outline),
-            ("shape", "".join(gap + shape for gap, shape in zip(gaps, shapes))),
-            ("classes", classes),
-            ("digits", min(len(digits), 24), has_letters),
-            ("length", len(span).bit_length(), " " in classes, has_letters),
-            ("check", check),
-            ("check and digits", check, min(len(digits), 24) // 4, has_letters),
-            ("first", shapes[0], outline[1:2]),
-            ("last", shapes[-1], outline[-2:-1]),
-            ("opening", span[:3].lower() if span[0].isalpha() else span[0]),
-            ("left", left),
-            ("right", right),
-            ("cut out", left[0] != " " and left[-1].isalnum(), right[0] != " " and right[-1].isalnum()),
-            ("cue", cue),
-            ("cue and length", cue, len(span) > 8, has_letters),
-        ]
+    def _context_before(self, first: int) -> tuple[str, str, str]:
+        """The left side of a segment that starts here, and the two nearest words before it."""
+        if first not in self._before:
+            nearby = range(first - 1, max(first - 5, 0), -1)
+            words = (self.word(token) for token in nearby if self.shapes[token] in ("a", "c"))
+            self._before[first] = (self._side(first, -1), *islice(words, 2), "", "")[:3]
+        return self._before[first]
+
+    def describe(self, firsts: list[int], last: int) -> Iterator[Description]:
+        """The segments from each of the tokens ``firsts`` through the token ``last``."""
+        right = self._side(last, 1)
+        for first in firsts:
+            span = self.text[self.starts[first] : self.ends[last]]
+            digits = digits_of(span)
+            yield Description(
+                self.shapes[first] + "".join(self.spaced_shapes[first + 1 : last + 1]),
+                self.shapes[first],
+                self.shapes[last],
+                min(len(digits), 24),
+                len(span).bit_length(),
+                _passed_check(span, digits),
+                span[:3].lower() if span[0].isalpha() else span[0],
+                right,
+                *self._context_before(first),
+            )
 
 
 @dataclass(frozen=True)

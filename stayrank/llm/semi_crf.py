@@ -7,16 +7,17 @@ boundaries and kinds together. Label 0 is outside.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from stayrank.llm.pii_patterns import Span
-from stayrank.llm.pii_segments import Lattice, lattices
+from stayrank.llm.pii_segments import Description, Lattice, lattices
 
 _IMPOSSIBLE = -1e4
 _BATCH_LATTICES = 48
+_REMEMBERED_SEGMENTS = 20_000
 
 
 class _Example(NamedTuple):
@@ -35,29 +36,38 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return (peak + np.log(np.exp((values - peak).clip(-60)).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
+def _log_product(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The logarithm of ``exp(values) @ factors``."""
+    peak = values.max(axis=-1, keepdims=True)
+    return peak + np.log(np.exp((values - peak).clip(-60)) @ factors)
+
+
 def expectations(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward for ``scores[lattice, end, length - 1, label]``, padded with impossible segments.
 
     Returns the probability of each segment and the expected number of each transition.
     """
     n_lattices, n_ends, reach, n_labels = scores.shape
-    ended, entered, ahead, remaining = (np.full((n_lattices, n_ends, n_labels), _IMPOSSIBLE) for _ in range(4))
+    transitions = transitions.astype(scores.dtype)
+    factors = np.exp(transitions)
+    ended, entered, ahead, remaining = np.full((4, n_lattices, n_ends, n_labels), _IMPOSSIBLE, scores.dtype)
     ended[:, 0, 0] = 0
-    paths = np.full(scores.shape, _IMPOSSIBLE)
+    paths = np.full_like(scores, _IMPOSSIBLE)
     for end in range(n_ends):
         if back := min(end, reach):
             paths[:, end, :back] = entered[:, end - back : end][:, ::-1] + scores[:, end, :back]
             ended[:, end] = _log_sum(paths[:, end, :back], 1)
-        entered[:, end] = _log_sum(ended[:, end, :, None] + transitions, 1)
-    total = entered[np.arange(n_lattices), sizes, 0][:, None, None, None]
+        entered[:, end] = _log_product(ended[:, end], factors)
+    total = entered[np.arange(n_lattices), sizes, 0][:, None, None]
 
     for start in reversed(range(n_ends)):
         if (steps := np.arange(min(n_ends - 1 - start, reach))).size:
             ahead[:, start] = _log_sum(scores[:, start + 1 + steps, steps] + remaining[:, start + 1 + steps], 1)
         ahead[sizes == start, start, 0] = 0
-        remaining[:, start] = _log_sum(transitions + ahead[:, start, None], 2)
-    switches = ended[..., None] + transitions + ahead[:, :, None] - total
-    return np.exp((paths + remaining[:, :, None] - total).clip(-60)), np.exp(switches.clip(-60)).sum(axis=(0, 1))
+        remaining[:, start] = _log_product(ahead[:, start], factors.T)
+    paths += (remaining - total)[:, :, None]
+    switches = ended[..., None] + transitions + (ahead - total)[:, :, None]
+    return np.exp(paths.clip(-60, out=paths), out=paths), np.exp(switches.clip(-60)).sum(axis=(0, 1))
 
 
 @dataclass(frozen=True)
@@ -68,6 +78,7 @@ class SemiCrf:
     feature_rows: dict[tuple, int]
     weights: np.ndarray
     transitions: np.ndarray
+    _remembered: dict[Description, np.ndarray] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fit(
@@ -100,13 +111,14 @@ class SemiCrf:
         sizes, *columns, true_paths = zip(*batch)
         ends, lengths, features, labels = map(np.concatenate, columns)
         owner, sizes = np.repeat(np.arange(len(batch)), [len(example.ends) for example in batch]), np.array(sizes)
-        scores = np.full((len(batch), sizes.max() + 1, lengths.max(), len(self.transitions)), _IMPOSSIBLE)
+        scores = np.full((len(batch), sizes.max() + 1, lengths.max(), len(self.transitions)), _IMPOSSIBLE, np.float32)
         scores[:, 1:, 0, 0] = np.where(np.arange(sizes.max()) < sizes[:, None], 0, _IMPOSSIBLE)
-        scores[owner, ends, lengths - 1, 1:] = self.weights[features].sum(axis=1)
+        scores[owner, ends, lengths - 1, 1:] = sum(self.weights.take(rows, axis=0) for rows in features.T)
 
         chances, switches = expectations(scores, sizes, self.transitions)
         excess = chances[owner, ends, lengths - 1, 1:] - (labels[:, None] == np.arange(1, len(self.transitions)))
-        rows, place = np.unique(features, return_inverse=True)
+        used = np.bincount(features.ravel()) > 0
+        rows, place = np.flatnonzero(used), (np.cumsum(used) - 1)[features]
         gradient = np.zeros((len(rows), len(self.kinds)))
         for kind, column in enumerate(excess.T):
             gradient[:, kind] = np.bincount(place.ravel(), np.repeat(column, features.shape[1]))
@@ -114,10 +126,17 @@ class SemiCrf:
             np.subtract.at(switches, (path[:-1], path[1:]), 1)
         return rows, gradient, switches
 
+    def _scores(self, segment: Description) -> np.ndarray:
+        if (scores := self._remembered.get(segment)) is None:
+            if len(self._remembered) >= _REMEMBERED_SEGMENTS:
+                self._remembered.clear()
+            rows = [self.feature_rows.get(name, 0) for name in segment.features()]
+            scores = self._remembered[segment] = np.add.reduce(self.weights.take(rows, axis=0))
+        return scores
+
     def segment_scores(self, lattice: Lattice, last: int) -> np.ndarray:
         """The score per kind of each segment that ends in the lattice's token number ``last``."""
-        features = (lattice.tokens.features(first, lattice.first + last) for first in lattice.openings[last])
-        return self.weights[[[self.feature_rows.get(name, 0) for name in names] for names in features]].sum(axis=1)
+        return np.array(list(map(self._scores, lattice.tokens.describe(lattice.openings[last], lattice.first + last))))
 
     def decode(self, lattice: Lattice) -> Iterator[Span]:
         """The entities of the best labelling, last first. Ties go to outside, then to shorter segments."""
@@ -155,12 +174,12 @@ def _example(lattice: Lattice, truth: dict[tuple[int, int], int], feature_rows:
     tokens, segments, path, covered = lattice.tokens, [], [0], 0
     for end, openings in enumerate(lattice.openings, 1):
         last = lattice.first + end - 1
-        for first in openings:
+        for first, segment in zip(openings, tokens.describe(openings, last)):
             start = first - lattice.first
             label = truth.get((tokens.starts[first], tokens.ends[last]), 0) if start >= covered else 0
             if label:
                 path, covered = [*path, *[0] * (start - covered), label], end
-            rows = [feature_rows.setdefault(name, len(feature_rows) + 1) for name in tokens.features(first, last)]
+            rows = [feature_rows.setdefault(name, len(feature_rows) + 1) for name in segment.features()]
             segments.append((end, end - start, rows, label))
     path += [0] * (len(lattice.openings) - covered + 1)
     return _Example(len(lattice.openings), *map(np.array, zip(*segments)), path)

@@ -1,4 +1,4 @@
-"""Every address, number and key in this file is made up for the tests."""
+"""Every name, address, number and key in this file is made up for the tests."""
 
 import hashlib
 import random
@@ -110,6 +110,13 @@ def test_accuracy_on_unseen_sentences():
         ("Pay into ", "iban", "DE89 3704 0044 0532 0130 00", " by May."),
         ('Set token = "', "secret", "0123456789abcdef0123456789abcdef01234567", '" first.'),
         ("Dial ", "phone", "+1 (212) 555-0147", " 2024-01-15 was the day."),
+        ("Please ask ", "name", "Dr. Maria Keller", " about it."),
+        ("Gestern kam ", "name", "Frau Özdemir", ", wie immer."),
+        ("They live at ", "address", "221 Maple Street", ", near the park."),
+        ("Wir wohnen in der ", "address", "Lindenstraße 12", " am Fluss."),
+        ("Alex was born on ", "birth_date", "1984-03-12", " in a small town."),
+        ("The adapter ", "device", "00:1A:2B:3C:4D:5E", " went silent."),
+        ("Log in with password: ", "password", "Tulip42", " today."),
     ],
 )
 def test_the_model_adds_what_patterns_miss(before, kind, value, after):
@@ -118,10 +125,15 @@ def test_the_model_adds_what_patterns_miss(before, kind, value, after):
 
 def test_harmless_numbers_are_left_alone():
     text = "On 2021-03-14 at 15:09, version 3.12.1 cost $1,299.00 (see pages 112-118, section 4.2.)."
-    text += " In 1999, 45 of 300 left."
+    text += " In 1999, 45 of 300 left. Chapter 12 of the 2020 Annual Report came out on 1984-03-12."
     assert all_spans(text, default_model()) == []
 
 
+def test_a_table_of_numbers_holds_no_card_though_some_runs_pass_the_checksum():
+    draw = random.Random(0)
+    assert all_spans(" ".join(str(draw.randrange(1000)) for _ in range(3000)), default_model()) == []
+
+
 def test_odd_rows_are_found_and_masked(spark):
     filler = prose(random.Random(0), 50_000) + " " + "x" * 200_000 + " " + "7" * 200_000
     unchanged = [*enumerate(ODD_TEXTS), (50, filler)]
