@@ -4,7 +4,8 @@ Dated entries become validity intervals. Each capture looks up its host suffixes
 with an equi-join, and keeps the intervals that contain its fetch day. All of it is native Spark.
 
 Entries are reduced to one per pattern and day, so no window outgrows the calendar, and captures to
-one per address and day, so a hot host is judged once per day rather than once per page.
+one per address and day. A pattern's history is searched once per day, not once per address below it,
+so a hot host with a long history does not multiply the two.
 """
 
 from pyspark.sql import DataFrame
@@ -100,12 +101,20 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, url: str = "url",
         .selectExpr(*address, f"{_pattern('slice(labels, -hosts, hosts)', 'slice(segments, 1, depth)')} AS pattern")
     )
     precedence = "struct(-n_segments, -n_labels, action = 'allow' AS allows, list_name, pattern, valid_from, valid_to)"
-    verdicts = (
-        lookups.join(intervals, "pattern")
+    listed = stage(lookups.join(intervals.select("pattern"), "pattern", "semi"))
+    active = (
+        listed.select("pattern", "day")
+        .distinct()
+        .join(intervals, "pattern")
         .where("valid_from <= day AND (valid_to IS NULL OR day < valid_to)")
-        .groupBy(*address)
+        .groupBy("pattern", "day")
         .agg(F.expr("count(*) AS n_active"), F.expr(f"min({precedence}) AS entry"))
     )
+    verdicts = (
+        listed.join(join_side(active), ["pattern", "day"])
+        .groupBy(*address)
+        .agg(F.expr("sum(n_active) AS n_active"), F.expr("min(entry) AS entry"))
+    )
     return keyed.join(join_side(verdicts), address, "left").selectExpr(
         "capture.*",
         "coalesce(NOT entry.allows, false) AS blocked",
