@@ -33,6 +33,19 @@ def test_moving_them_once_changes_no_feature(spark, odd_dir):
     assert_same_rows(features.validation_feature_matrix(spark, odd_dir).toArrow(), expected)
 
 
+def test_the_wide_rows_of_the_automatic_table_move_once(spark, sample_dir, settings):
+    matrix = features.auto_feature_matrix(spark, sample_dir)
+    (keys,) = [keys for width, keys in exchanges(matrix) if width > 15]
+    assert "srch_id" in keys and "prop_id" not in keys
+    with settings({MAX_BROADCAST_VALUES_SETTING: 10**6}):
+        assert features.auto_feature_matrix(spark, sample_dir).dtypes == matrix.dtypes
+
+
+def test_moving_them_once_changes_no_automatic_feature(spark, odd_dir):
+    expected = sql_session(odd_dir).sql(features_sql.AUTO_FEATURE_MATRIX).to_arrow_table()
+    assert_same_rows(features.auto_feature_matrix(spark, odd_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize("query", [history.apply_plain_stats, features.auto_feature_matrix])
 def test_many_hotels_cause_no_shuffle_by_country(spark, sample_dir, query):
     shuffles = [keys for _, keys in exchanges(query(spark, sample_dir))]
