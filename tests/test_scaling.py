@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from stayrank.operators import groups
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
+from stayrank.streaming.tables import UpsertTable
 
 
 def final_plan(table) -> str:
@@ -28,3 +31,17 @@ def test_the_columns_of_frequent_keys_stay_out_of_the_shuffle(spark, settings):
         gathered = groups.together_with(rows, groups.Groups.of(rows, ["search"]), {"hotel": hotels})
         assert shuffled_rows(gathered, "row_id") == [440]
     assert sorted(gathered.collect()) == sorted(rows.join(hotels, "hotel", "left").select(gathered.columns).collect())
+
+
+@pytest.mark.parametrize("max_values, n_shuffled", [(1000, 50), (10, 75 + 5), (1, 425)])
+def test_reading_an_upsert_table_moves_a_stored_row_at_most_once(spark, settings, tmp_path, max_values, n_shuffled):
+    stored = spark.range(400).selectExpr("id div 10 AS srch_id", "id % 10 AS prop_id", "1L AS version", "id AS price")
+    table = UpsertTable(spark, str(tmp_path), dict(stored.dtypes), ["srch_id", "prop_id"], ["version"])
+    table.start_from(stored)
+    changed = stored.where("srch_id < 5 AND prop_id < 5")
+    table.merge(changed.selectExpr("srch_id", "prop_id", "2 * prop_id AS version", "-price AS price"))
+    with settings({MAX_BROADCAST_VALUES_SETTING: max_values, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        current = table.read()
+        assert 0 < sum(shuffled_rows(current, "srch_id")) <= n_shuffled
+    expected = [-n if n < 50 and 0 < n % 10 < 5 else n for n in range(400)]
+    assert [row.price for row in sorted(current.collect())] == expected
