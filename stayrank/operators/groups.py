@@ -65,7 +65,7 @@ class Groups:
 
     def together(self, rows: DataFrame) -> DataFrame:
         """Partition by group if that is safe, so that several windows share one shuffle."""
-        return rows if self.oversized_rows else rows.repartition(*self.keys)
+        return rows if self.oversized_rows else partition_for_sorting(rows, self.keys, self.n_rows)
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of oversized groups, of which there must be some."""

@@ -6,7 +6,11 @@ import pytest
 
 from stayrank.operators import groups
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
+from stayrank.queries import ranking, ranking_sql
 from stayrank.streaming.tables import UpsertTable
+from tests.comparison import assert_same_rows, sql_session
+
+TASK_ROWS = 100
 
 
 def final_plan(table) -> str:
@@ -23,6 +27,19 @@ def shuffled_rows(table, column: str) -> list[int]:
     return [int(float(n_rows)) for number, n_rows in stages if number in carrying]
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    monkeypatch.setattr(groups, "_SORTED_TASK_ROWS", TASK_ROWS)
+
+
+def assert_right_in_small_tasks(table, data_dir: str, sql: str) -> None:
+    """The log's rows are shuffled once, to tasks of about ``TASK_ROWS``, and give the result of ``sql``."""
+    (n_rows,) = shuffled_rows(table, "row_id")
+    sized = re.findall(r"hashpartitioning\(srch_id#.*, (\d+)\), REPARTITION_BY_NUM", final_plan(table))
+    assert sized and n_rows / int(sized[0]) <= TASK_ROWS
+    assert_same_rows(table.toArrow(), sql_session(data_dir).sql(sql).to_arrow_table())
+
+
 def test_the_columns_of_frequent_keys_stay_out_of_the_shuffle(spark, settings):
     hotel = "CASE WHEN id = 0 THEN NULL WHEN id % 10 = 0 THEN id ELSE id % 10 END AS hotel"
     rows = spark.range(400).selectExpr("id AS row_id", "id div 10 AS search", hotel)
@@ -45,3 +62,8 @@ def test_reading_an_upsert_table_moves_a_stored_row_at_most_once(spark, settings
         assert 0 < sum(shuffled_rows(current, "srch_id")) <= n_shuffled
     expected = [-n if n < 50 and 0 < n % 10 < 5 else n for n in range(400)]
     assert [row.price for row in sorted(current.collect())] == expected
+
+
+def test_the_leakage_report_sorts_few_rows_per_task(spark, sample_dir, tiny_tasks):
+    report = ranking.encoding_leakage_report(spark, sample_dir)
+    assert_right_in_small_tasks(report, sample_dir, ranking_sql.ENCODING_LEAKAGE_REPORT)
