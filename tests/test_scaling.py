@@ -6,7 +6,7 @@ import pytest
 
 from stayrank.operators import groups
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
-from stayrank.queries import ranking, ranking_sql
+from stayrank.queries import features, features_sql, ranking, ranking_sql
 from stayrank.streaming.tables import UpsertTable
 from tests.comparison import assert_same_rows, sql_session
 
@@ -67,3 +67,8 @@ def test_reading_an_upsert_table_moves_a_stored_row_at_most_once(spark, settings
 def test_the_leakage_report_sorts_few_rows_per_task(spark, sample_dir, tiny_tasks):
     report = ranking.encoding_leakage_report(spark, sample_dir)
     assert_right_in_small_tasks(report, sample_dir, ranking_sql.ENCODING_LEAKAGE_REPORT)
+
+
+def test_ranks_within_searches_sort_few_rows_per_task(spark, sample_dir, tiny_tasks):
+    ranks = features.within_search_ranks(spark, sample_dir)
+    assert_right_in_small_tasks(ranks, sample_dir, features_sql.WITHIN_SEARCH_RANKS)
