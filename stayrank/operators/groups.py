@@ -163,11 +163,14 @@ def add_group_aggregates(
     return lookup(rows, table, keys, table.count())
 
 
-def _frequent_keys(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
-    """At most ``max_keys`` values of ``key``, each on more rows than any that is left out."""
+def _frequent_keys(rows: DataFrame, key: str, max_keys: int) -> tuple[DataFrame, int]:
+    """At most ``max_keys`` values of ``key``, the most frequent ones, and the number of rows with another value."""
     counts = checkpoint(rows.groupBy(key).agg(F.expr("-count(*) AS _rarity")))
     n_keys, found = order_statistics(counts, ["_rarity"], lambda _: [max_keys], "bigint")["_rarity"]
-    return (counts if n_keys <= max_keys else counts.where(f"_rarity < {found[max_keys]}")).select(key)
+    if n_keys <= max_keys:
+        return counts.select(key), 0
+    rare = F.col("_rarity") >= found[max_keys]
+    return counts.where(~rare).select(key), counts.where(rare).selectExpr("-sum(_rarity)").first()[0]
 
 
 def together_with(rows: DataFrame, groups: Groups, tables: Mapping[str, DataFrame], array_values: int = 0) -> DataFrame:
@@ -181,10 +184,11 @@ def together_with(rows: DataFrame, groups: Groups, tables: Mapping[str, DataFram
     everything, sent = derive(rows, {"_is_row": "true"}), {}
     for key, table in tables.items():
         max_keys = max_broadcast_values(table) // (len(table.columns) + array_values)
-        frequent = F.broadcast(_frequent_keys(rows, key, max(max_keys, 0)))
+        frequent, n_rare_rows = _frequent_keys(rows, key, max(max_keys, 0))
+        groups = replace(groups, n_rows=groups.n_rows + n_rare_rows)
         packed = table.select(key, F.struct(*table.drop(key).columns).alias(f"_by_{key}"))
-        sent[key] = packed.join(frequent, key, "left_semi").toDF(key, f"_sent_{key}")
-        pairs = rows.select(*groups.keys, key).join(frequent, key, "left_anti").distinct()
+        sent[key] = packed.join(F.broadcast(frequent), key, "left_semi").toDF(key, f"_sent_{key}")
+        pairs = rows.select(*groups.keys, key).join(F.broadcast(frequent), key, "left_anti").distinct()
         everything = everything.unionByName(lookup(pairs, packed, key), allowMissingColumns=True)
     handed = {f"_by_{key}": f"first(_by_{key}, true) {over([*groups.keys, key])}" for key in tables}
     gathered = derive(groups.together(everything), handed).where("_is_row")

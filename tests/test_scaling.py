@@ -6,7 +6,7 @@ import pytest
 
 from stayrank.operators import groups
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
-from stayrank.queries import features, features_sql, ranking, ranking_sql
+from stayrank.queries import features, features_sql, history, history_sql, ranking, ranking_sql
 from stayrank.streaming.tables import UpsertTable
 from tests.comparison import assert_same_rows, sql_session
 
@@ -72,3 +72,10 @@ def test_the_leakage_report_sorts_few_rows_per_task(spark, sample_dir, tiny_task
 def test_ranks_within_searches_sort_few_rows_per_task(spark, sample_dir, tiny_tasks):
     ranks = features.within_search_ranks(spark, sample_dir)
     assert_right_in_small_tasks(ranks, sample_dir, features_sql.WITHIN_SEARCH_RANKS)
+
+
+@pytest.mark.parametrize("max_values", [100, 10**6])
+def test_leaving_a_search_out_sorts_few_rows_and_matches_per_task(spark, sample_dir, settings, tiny_tasks, max_values):
+    with settings({MAX_BROADCAST_VALUES_SETTING: max_values}):
+        encoded = history.loo_hotel_performance(spark, sample_dir)
+        assert_right_in_small_tasks(encoded, sample_dir, history_sql.LOO_HOTEL_PERFORMANCE)
