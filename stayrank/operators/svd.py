@@ -6,7 +6,9 @@ tall-skinny QR of which only the small triangular factors are collected.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,19 @@ _EXTRA_DIRECTIONS = 40
 _MIN_ITERATIONS = 4
 _NEGLIGIBLE = 1e-11
 _STEEP = 1e4
+_OPPOSITE = {"row": "column", "column": "row"}
 _FACTOR_SCHEMA = "vector array<double>"
 _MAX_COLLECTED_FACTORS = 256
 
+# A product by way of the rows moves up to this many vectors per cell; the Gram matrix moves one per entry.
+_VECTORS_PER_CELL = 3
+
+# Forming this many pairs per cell moves fewer bytes than one product does.
+_MAX_PAIRS_PER_CELL = 20
+
+# One task forms all pairs of a row.
+_MAX_PAIRED_CELLS = 1000
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -130,6 +142,7 @@ class _Matrix:
         sides = (f"count(DISTINCT {side}) AS {side}" for side in ("row", "column"))
         self.n_ids = self.cells.selectExpr(*sides).first().asDict()
         self._layouts: dict[str, _Layout] = {}
+        self._derived = ExitStack()
 
     def __enter__(self) -> "_Matrix":
         return self
@@ -137,6 +150,19 @@ class _Matrix:
     def __exit__(self, *_) -> None:
         for layout in self._layouts.values():
             layout.cells.unpersist()
+        self._derived.close()
+
+    @cached_property
+    def _gram(self) -> "_Matrix | None":
+        """The transpose times the matrix, if the rows are short enough for that to be sparse."""
+        sizes = self.cells.groupBy("row").agg(F.expr("double(count(*)) AS n"))
+        n_cells, n_pairs, longest = sizes.selectExpr("sum(n)", "sum(n * n)", "max(n)").first()
+        if n_pairs > _MAX_PAIRS_PER_CELL * n_cells or longest > _MAX_PAIRED_CELLS:
+            return None
+        pairs = self.cells.join(self.cells.toDF("row", "partner", "weight"), "row").groupBy("partner", "column")
+        entries = pairs.agg(F.expr("sum(value * weight)")).toDF("row", "column", "value")
+        gram = self._derived.enter_context(_Matrix(entries))
+        return gram if gram.cells.count() <= _VECTORS_PER_CELL * n_cells else None
 
     def with_vectors(self, vectors: DataFrame, side: str, width: int) -> DataFrame:
         """Each cell with the vector of its row or column."""
@@ -147,13 +173,17 @@ class _Matrix:
             self._layouts[side] = _Layout(self.cells, side)
         return self._layouts[side].with_vectors(vectors)
 
+    def _product(self, vectors: DataFrame, side: str, width: int) -> DataFrame:
+        terms = (f"get(vector, {place})" for place in range(width))
+        return _sum_by(self.with_vectors(vectors, side, width), _OPPOSITE[side], terms)
+
     def multiply(self, block: _Block, times: int) -> _Block:
         """The block's basis multiplied by the matrix and its transpose in turn."""
         table, side, width = block.basis(), block.side, len(block.lengths)
+        if (side, times) == ("column", 2) and self._gram:
+            return _Block.store(self._gram._product(table, side, width), side)
         for _ in range(times):
-            joined = self.with_vectors(table, side, width)
-            side = "row" if side == "column" else "column"
-            table = _sum_by(joined, side, (f"get(vector, {place})" for place in range(width)))
+            table, side = self._product(table, side, width), _OPPOSITE[side]
         return _Block.store(table, side)
 
 

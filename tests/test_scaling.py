@@ -2,9 +2,10 @@
 
 import re
 
+import numpy as np
 import pytest
 
-from stayrank.operators import groups
+from stayrank.operators import groups, svd
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
 from stayrank.queries import features, features_sql, history, history_sql, ranking, ranking_sql
 from stayrank.streaming.tables import UpsertTable
@@ -79,3 +80,22 @@ def test_leaving_a_search_out_sorts_few_rows_and_matches_per_task(spark, sample_
     with settings({MAX_BROADCAST_VALUES_SETTING: max_values}):
         encoded = history.loo_hotel_performance(spark, sample_dir)
         assert_right_in_small_tasks(encoded, sample_dir, history_sql.LOO_HOTEL_PERFORMANCE)
+
+
+@pytest.mark.parametrize("max_values", [100, 10**6])
+def test_short_rows_get_their_vectors_only_once_in_a_factorization(spark, settings, monkeypatch, max_values):
+    draw, dense = np.random.default_rng(0), np.zeros((600, 120))
+    dense[np.arange(900) % 600, (120 * draw.random(900) ** 3).astype(int)] = draw.choice([1, 5], 900)
+    cells = [(int(row), int(column), float(dense[row, column])) for row, column in np.argwhere(dense)]
+    summed, sum_by = [], svd._sum_by
+
+    def counting(*arguments):
+        vectors = sum_by(*arguments)
+        summed.append(vectors.count())
+        return vectors
+
+    monkeypatch.setattr(svd, "_sum_by", counting)
+    with settings({MAX_BROADCAST_VALUES_SETTING: max_values}):
+        factors = svd.truncated_svd(spark.createDataFrame(cells, ["row", "column", "value"]), 3)
+    assert summed.count(600) == 1
+    np.testing.assert_allclose(factors.singular_values, np.linalg.svd(dense)[1][:3], rtol=1e-5)
