@@ -99,3 +99,9 @@ def test_short_rows_get_their_vectors_only_once_in_a_factorization(spark, settin
         factors = svd.truncated_svd(spark.createDataFrame(cells, ["row", "column", "value"]), 3)
     assert summed.count(600) == 1
     np.testing.assert_allclose(factors.singular_values, np.linalg.svd(dense)[1][:3], rtol=1e-5)
+
+
+def test_the_automatic_table_sorts_few_rows_per_task_and_by_search_first(spark, sample_dir, tiny_tasks):
+    matrix = features.auto_feature_matrix(spark, sample_dir)
+    assert_right_in_small_tasks(matrix, sample_dir, features_sql.AUTO_FEATURE_MATRIX)
+    assert set(re.findall(r"\) Sort\b.*\nInput .*\nArguments: \[(\w+)#", final_plan(matrix))) == {"srch_id"}
