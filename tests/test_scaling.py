@@ -105,3 +105,8 @@ def test_the_automatic_table_sorts_few_rows_per_task_and_by_search_first(spark,
     matrix = features.auto_feature_matrix(spark, sample_dir)
     assert_right_in_small_tasks(matrix, sample_dir, features_sql.AUTO_FEATURE_MATRIX)
     assert set(re.findall(r"\) Sort\b.*\nInput .*\nArguments: \[(\w+)#", final_plan(matrix))) == {"srch_id"}
+
+
+def test_comparing_orderings_sorts_few_rows_per_task(spark, sample_dir, tiny_tasks):
+    report = ranking.baseline_ndcg_comparison(spark, sample_dir)
+    assert_right_in_small_tasks(report, sample_dir, ranking_sql.BASELINE_NDCG_COMPARISON)
