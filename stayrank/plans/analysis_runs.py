@@ -10,6 +10,7 @@ from stayrank.operators.audits import audit_encodings
 from stayrank.operators.cleaning import head, stack_logs
 from stayrank.operators.groups import Groups
 from stayrank.operators.history import DESTINATION_RATES, REVENUE, History
+from stayrank.operators.joins import fits_broadcast
 from stayrank.operators.ndcg import ndcg_by_search, with_every_group
 from stayrank.operators.personas import hotel_catalog
 from stayrank.operators.profiling import describe, missing_values, outliers, top_values
@@ -121,7 +122,13 @@ def run_segment_features(spark: SparkSession, labelled_path: str, unlabelled_pat
     """Publish the folds 'train', 'valid' and 'test', each row with the traveller type of its search."""
     labelled, unlabelled = read_log(spark, labelled_path), read_log(spark, unlabelled_path)
     rows = derive(add_stable_fold(stack_logs(labelled, unlabelled)), {"fold": "if(log_name = 'test', 'test', fold)"})
-    rows = attach_segments(rows.drop("log_name"), holdout_segments(labelled, unlabelled), ["fold", "srch_id"])
+    segments = holdout_segments(labelled, unlabelled)
     with publishing(spark, output) as folder:
-        rows.write.partitionBy("fold").parquet(folder)
-    return Run(published(output), spark.read.schema(rows.schema).parquet(published(output)))
+        # A partitioned write would sort the wide rows by fold.
+        for fold in ("train", "valid", "test"):
+            part, assigned = (table.where(f"fold = '{fold}'") for table in (rows.drop("log_name"), segments))
+            if not fits_broadcast(assigned, 2 * assigned.count()):
+                part = Groups.of(part, ["srch_id"]).together(part)
+            part = attach_segments(part, assigned)
+            part.drop("fold").write.parquet(f"{folder}/fold={fold}")
+    return Run(published(output), spark.read.schema(part.schema).parquet(published(output)))

@@ -7,7 +7,7 @@ import pytest
 
 from stayrank.operators import groups, svd
 from stayrank.operators.joins import MAX_BROADCAST_VALUES_SETTING
-from stayrank.queries import features, features_sql, history, history_sql, ranking, ranking_sql
+from stayrank.queries import features, features_sql, history, history_sql, ranking, ranking_sql, segments
 from stayrank.streaming.tables import UpsertTable
 from tests.comparison import assert_same_rows, sql_session
 
@@ -110,3 +110,18 @@ def test_the_automatic_table_sorts_few_rows_per_task_and_by_search_first(spark,
 def test_comparing_orderings_sorts_few_rows_per_task(spark, sample_dir, tiny_tasks):
     report = ranking.baseline_ndcg_comparison(spark, sample_dir)
     assert_right_in_small_tasks(report, sample_dir, ranking_sql.BASELINE_NDCG_COMPARISON)
+
+
+def test_segmenting_and_writing_the_folds_sorts_no_impressions(spark, sample_dir, tmp_path):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription(str(tmp_path))
+    try:
+        written = segments.train_segment_features(spark, sample_dir, str(tmp_path))
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions.executionsList())
+    plans = "".join(run.physicalPlanDescription() for run in runs if run.description() == str(tmp_path))
+    sorted_columns = re.findall(r"\) Sort\b.*\nInput (.*)", plans)
+    assert sorted_columns and not any(re.search(r"\b(row_id|_order)#", columns) for columns in sorted_columns)
+    assert {row.fold for row in written.collect()} == {"train", "valid", "test"}
