@@ -3,8 +3,15 @@
 import numpy as np
 import pytest
 
-from stayrank.ranker import histograms
+from stayrank.ranker import blocks, boosting, histograms
+from stayrank.ranker.training import fit_ranker
 from stayrank.ranker.trees import Node, route
+from tests.test_ranker import FEATURES, SMALL, searches
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    return spark.createDataFrame(searches(0, 80)).coalesce(2)
 
 
 @pytest.mark.parametrize("n_rows, n_leaves", [(0, 1), (1, 2), (900, 300), (800, 1), (60_000, 1), (60_000, 5)])
@@ -26,3 +33,13 @@ def test_a_split_between_equal_labels_reads_no_column():
     tree = [Node("x", 0, True, 1, 2), Node(), Node("absent", 0, True, 3, 4), Node(), Node()]
     reached = route(tree, np.array([0, 7, 0, 300, 300]), {"x": np.array([0, 1, np.nan])}, 3)
     assert reached.tolist() == [7, 300, 7]
+
+
+def test_training_rows_are_shuffled_as_bins_and_packed_once(spark, train, monkeypatch):
+    n_packed, shuffled = spark.sparkContext.accumulator(0), []
+    pack, deal_lists = blocks.pack, boosting.deal_lists
+    monkeypatch.setattr(blocks, "pack", lambda *given: n_packed.add(1) or pack(*given))
+    monkeypatch.setattr(boosting, "deal_lists", lambda *given: shuffled.extend(given[0].columns) or deal_lists(*given))
+    assert len(fit_ranker(train, FEATURES, SMALL).trees) == SMALL.rounds
+    assert n_packed.value == 1
+    assert shuffled and not any(name.startswith("_input") for name in shuffled)
