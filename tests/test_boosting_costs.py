@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from stayrank.ranker import blocks, boosting, histograms
+from stayrank.ranker.growth import TreeGrower
 from stayrank.ranker.training import fit_ranker
 from stayrank.ranker.trees import Node, route
 from tests.test_ranker import FEATURES, SMALL, searches
@@ -43,3 +44,14 @@ def test_training_rows_are_shuffled_as_bins_and_packed_once(spark, train, monkey
     assert len(fit_ranker(train, FEATURES, SMALL).trees) == SMALL.rounds
     assert n_packed.value == 1
     assert shuffled and not any(name.startswith("_input") for name in shuffled)
+
+
+def test_only_features_with_missing_values_are_tried_on_both_sides(monkeypatch):
+    weighed, merit = [], TreeGrower._merit
+    monkeypatch.setattr(TreeGrower, "_merit", lambda self, sums: weighed.append(sums[0].size) or merit(self, sums))
+    counts = np.array([[0, 45, 45], [30, 30, 30]])
+    grower = TreeGrower(SMALL, ["full", "gappy"])
+    grower.request()
+    grower.absorb(np.array([[[[0, 1, -1], [4, 4, -8]], counts / 10, counts]]))
+    assert grower.tree()[0][:3] == ("gappy", 1, True)
+    assert max(weighed) == 6
