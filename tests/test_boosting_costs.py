@@ -1,9 +1,12 @@
 """The shortcuts that make boosting cheaper save work and change no result."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from stayrank.ranker import blocks, boosting, histograms
+from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
+from stayrank.ranker import blocks, boosting, curves, histograms, training
 from stayrank.ranker.growth import TreeGrower
 from stayrank.ranker.training import fit_ranker
 from stayrank.ranker.trees import Node, route
@@ -38,9 +41,9 @@ def test_a_split_between_equal_labels_reads_no_column():
 
 def test_training_rows_are_shuffled_as_bins_and_packed_once(spark, train, monkeypatch):
     n_packed, shuffled = spark.sparkContext.accumulator(0), []
-    pack, deal_lists = blocks.pack, boosting.deal_lists
+    pack, deal_lists = blocks.pack, blocks.deal_lists
     monkeypatch.setattr(blocks, "pack", lambda *given: n_packed.add(1) or pack(*given))
-    monkeypatch.setattr(boosting, "deal_lists", lambda *given: shuffled.extend(given[0].columns) or deal_lists(*given))
+    monkeypatch.setattr(blocks, "deal_lists", lambda *given: shuffled.extend(given[0].columns) or deal_lists(*given))
     assert len(fit_ranker(train, FEATURES, SMALL).trees) == SMALL.rounds
     assert n_packed.value == 1
     assert shuffled and not any(name.startswith("_input") for name in shuffled)
@@ -55,3 +58,22 @@ def test_only_features_with_missing_values_are_tried_on_both_sides(monkeypatch):
     grower.absorb(np.array([[[[0, 1, -1], [4, 4, -8]], counts / 10, counts]]))
     assert grower.tree()[0][:3] == ("gappy", 1, True)
     assert max(weighed) == 6
+
+
+@pytest.mark.parametrize("max_group_rows", [20, 1000])
+def test_held_out_rows_are_shuffled_once_and_give_the_curve_of_their_values(
+    spark, train, settings, monkeypatch, max_group_rows
+):
+    unseen = "if(row_id % 50 = 0, double('inf'), price * 1.3 - 4) AS price"
+    valid = spark.createDataFrame(searches(1, 60)).coalesce(2)
+    valid = valid.selectExpr("greatest(srch_id, 9) AS srch_id", "row_id", "relevance", unseen, "stars", "noise")
+    shuffles, deal_lists = [], curves.deal_lists
+    for module in (blocks, curves):
+        monkeypatch.setattr(module, "deal_lists", lambda *given: shuffles.append(given[1].n_rows) or deal_lists(*given))
+    monkeypatch.setattr(training, "ROUNDS_PER_STRETCH", 2)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 1)
+    with settings({MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        ranker = fit_ranker(train, FEATURES, replace(SMALL, rounds=7), valid)
+    assert shuffles == [960, 720]
+    expected = [ndcg for _, ndcg in sorted(curves.ndcg_curve(valid, ranker.trees).collect())]
+    assert len(expected) == 7 and ranker.curve == pytest.approx(expected, rel=1e-12)
