@@ -8,6 +8,7 @@ import pytest
 from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
 from stayrank.ranker import blocks, boosting, curves, histograms, training
 from stayrank.ranker.growth import TreeGrower
+from stayrank.ranker.lists import Lists
 from stayrank.ranker.training import fit_ranker
 from stayrank.ranker.trees import Node, route
 from tests.test_ranker import FEATURES, SMALL, searches
@@ -77,3 +78,18 @@ def test_held_out_rows_are_shuffled_once_and_give_the_curve_of_their_values(
     assert shuffles == [960, 720]
     expected = [ndcg for _, ndcg in sorted(curves.ndcg_curve(valid, ranker.trees).collect())]
     assert len(expected) == 7 and ranker.curve == pytest.approx(expected, rel=1e-12)
+
+
+def test_lists_of_distinct_or_tied_scores_are_ranked_without_an_indirect_sort(monkeypatch):
+    draw = np.random.default_rng(0)
+    lists = Lists(draw.integers(1, 33, 256))
+    scores = draw.normal(0, 1, lists.sizes.sum()).round(1)
+    monkeypatch.setattr(np, "argsort", None)
+    np.testing.assert_array_equal(lists.ranking(scores), np.lexsort([-scores, lists.owner]))
+
+
+@pytest.mark.parametrize("values", [[0.0, -0.0], [0, 5e-324], [1, 1 + 2e-16, -1e9], [1e308, 0, -1e308]])
+def test_scores_that_are_very_close_or_very_far_apart_are_ranked_exactly(values):
+    lists = Lists(np.array([31, 1, 32]))
+    scores = np.random.default_rng(0).choice(values, 64)
+    np.testing.assert_array_equal(lists.ranking(scores), np.lexsort([-scores, lists.owner]))
