@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
-from stayrank.ranker import blocks, boosting, curves, histograms, training
+from stayrank.ranker import blocks, boosting, curves, histograms, training, trees
 from stayrank.ranker.growth import TreeGrower
 from stayrank.ranker.lists import Lists
 from stayrank.ranker.training import fit_ranker
-from stayrank.ranker.trees import Node, route
+from stayrank.ranker.trees import Node, add_scores, route
+from tests.made_up import column as column_of
 from tests.test_ranker import FEATURES, SMALL, searches
 
 
@@ -93,3 +94,37 @@ def test_scores_that_are_very_close_or_very_far_apart_are_ranked_exactly(values)
     lists = Lists(np.array([31, 1, 32]))
     scores = np.random.default_rng(0).choice(values, 64)
     np.testing.assert_array_equal(lists.ranking(scores), np.lexsort([-scores, lists.owner]))
+
+
+def random_tree(draw: np.random.Generator, n_splits: int) -> list[Node]:
+    tree, leaves = [Node(leaf_value=0.5)], [0]
+    for _ in range(n_splits):
+        test = FEATURES[draw.integers(3)], float(draw.integers(9)), bool(draw.integers(2))
+        tree[leaves.pop(draw.integers(len(leaves)))] = Node(*test, len(tree), len(tree) + 1)
+        leaves += [len(tree), len(tree) + 1]
+        tree += [Node(leaf_value=draw.normal()), Node(leaf_value=draw.normal())]
+    return tree
+
+
+def walk_down(tree: list[Node], row: dict) -> float:
+    node = tree[0]
+    while node.feature is not None:
+        left = node.missing_left if np.isnan(row[node.feature]) else row[node.feature] <= node.threshold
+        node = tree[node.left_child if left else node.right_child]
+    return node.leaf_value
+
+
+def test_scores_from_masks_equal_those_of_walking_each_row_down(train):
+    ensemble = [random_tree(np.random.default_rng(size), size) for size in (0, 1, 2, 40, 127, 600)]
+    *_, expected = np.cumsum([[walk_down(t, row) for row in searches(0, 80).to_dict("records")] for t in ensemble], 0)
+    assert column_of(add_scores(train, ensemble, rounded=False), "score") == expected.tolist()
+
+
+@pytest.mark.parametrize("room, n_tests", [(1 << 20, 54), (0, 1000)])
+def test_an_ensemble_makes_each_distinct_test_once_while_there_is_room(monkeypatch, room, n_tests):
+    monkeypatch.setattr(trees, "_MAX_OUTCOME_BYTES", room)
+    made, draw = [], np.random.default_rng(0)
+    router = trees.Router(dict.fromkeys(FEATURES, np.ones(5)), 5, lambda values, _: made.append(1) or values > 0)
+    for _ in range(20):
+        router.output(trees.Walk.of(random_tree(draw, 50)))
+    assert len(made) == n_tests
