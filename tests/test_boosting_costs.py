@@ -1,9 +1,11 @@
 """The shortcuts that make boosting cheaper save work and change no result."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
 from stayrank.ranker import blocks, boosting, curves, histograms, training, trees
@@ -128,3 +130,17 @@ def test_an_ensemble_makes_each_distinct_test_once_while_there_is_room(monkeypat
     for _ in range(20):
         router.output(trees.Walk.of(random_tree(draw, 50)))
     assert len(made) == n_tests
+
+
+@pytest.mark.parametrize("n_bits", [[6] * 12, [8, 7, 7, 6, 5, 3, 2, 1, 1, 0], [7] * 9, [1]])
+def test_a_cached_block_takes_only_the_bits_that_its_bins_need(n_bits):
+    draw, names = np.random.default_rng(0), [f"feature_{place}" for place in range(len(n_bits))]
+    bins = np.stack([draw.integers(0, 2**size, 20_000, np.uint8) for size in n_bits])
+    row_ids = np.array([2**63 - 1, -(2**63), *range(19_998)])
+    lists = {"sizes": np.array([20_000]), "srch_ids": np.array([1]), "whole": np.array([True])}
+    arrays = {**lists, "row_ids": row_ids, "relevance": np.zeros(20_000, np.int8), "bins": bins}
+    cached = pickle.dumps(blocks.unpack_block(names, Row(**{name: array.tobytes() for name, array in arrays.items()})))
+    assert len(cached) < 20_000 * (sum(n_bits) / 8 + 2.2)
+    block = pickle.loads(cached)
+    np.testing.assert_array_equal([block.bins[name] for name in names], bins)
+    np.testing.assert_array_equal(block.row_ids, row_ids)
