@@ -11,10 +11,10 @@ from stayrank.operators.groups import MAX_GROUP_ROWS_SETTING
 from stayrank.ranker import blocks, boosting, curves, histograms, training, trees
 from stayrank.ranker.growth import TreeGrower
 from stayrank.ranker.lists import Lists
-from stayrank.ranker.training import fit_ranker
+from stayrank.ranker.training import Ranker, fit_ranker, train_together
 from stayrank.ranker.trees import Node, add_scores, route
 from tests.made_up import column as column_of
-from tests.test_ranker import FEATURES, SMALL, searches
+from tests.test_ranker import FEATURES, SAMPLED, SMALL, searches
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +144,29 @@ def test_a_cached_block_takes_only_the_bits_that_its_bins_need(n_bits):
     block = pickle.loads(cached)
     np.testing.assert_array_equal([block.bins[name] for name in names], bins)
     np.testing.assert_array_equal(block.row_ids, row_ids)
+
+
+@pytest.mark.parametrize("most, n_bytes", [(0, 1), (127, 1), (128, 2), (2**31 - 1, 4), (2**31, 8), (2**52, 8)])
+def test_histograms_travel_in_narrow_integers_without_loss(most, n_bytes):
+    sums = np.array([[[-most, most]], [[0, most]], [[0, most]]], float)
+    sums[:2] *= histograms.GRADIENT_UNIT
+    sent = histograms.to_units(sums)
+    assert {units.itemsize for units in sent} == {n_bytes}
+    np.testing.assert_array_equal(histograms.from_units(boosting._merge({"m": sent}, {"m": sent})["m"]), 2 * sums)
+
+
+def test_shared_passes_carry_no_scores_and_grow_the_same_trees(spark, train, monkeypatch):
+    wanted = [replace(SMALL, rounds=1), replace(SAMPLED, rounds=3)]
+    alone = [fit_ranker(train, FEATURES, settings).trees for settings in wanted]
+    n_carried, sum_up = spark.sparkContext.accumulator(0), boosting._partition_histograms
+
+    def watched(requests, widths, held):
+        return sum_up(requests, widths, (n_carried.add(len(pair[1].scores)) or pair for pair in held))
+
+    monkeypatch.setattr(boosting, "_partition_histograms", watched)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 400)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 2)
+    rankers = [Ranker(FEATURES, settings) for settings in wanted]
+    train_together(rankers, train)
+    assert [ranker.trees for ranker in rankers] == alone
+    assert n_carried.value == 0
