@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -170,3 +171,14 @@ def test_shared_passes_carry_no_scores_and_grow_the_same_trees(spark, train, mon
     train_together(rankers, train)
     assert [ranker.trees for ranker in rankers] == alone
     assert n_carried.value == 0
+
+
+def test_fits_on_different_folds_overlap_and_equal_those_made_in_turn(spark, monkeypatch):
+    tables = [spark.createDataFrame(searches(seed, 60)).coalesce(2) for seed in range(2)]
+    folds, wanted = [tables, tables[::-1]], replace(SAMPLED, rounds=2)
+    in_turn = [fit_ranker(rows, FEATURES, wanted, valid) for rows, valid in folds]
+    both_boosting, boost = Barrier(2, timeout=120), training._boost
+    monkeypatch.setattr(training, "_boost", lambda *given: (both_boosting.wait(), boost(*given)))
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 400)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 1)
+    assert training.fit_rankers(folds, FEATURES, wanted) == in_turn
