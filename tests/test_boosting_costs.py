@@ -182,3 +182,15 @@ def test_fits_on_different_folds_overlap_and_equal_those_made_in_turn(spark, mon
     monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 400)
     monkeypatch.setattr(boosting, "_CHECKPOINT_EVERY", 1)
     assert training.fit_rankers(folds, FEATURES, wanted) == in_turn
+
+
+def test_the_trees_of_a_validation_check_share_their_tests(monkeypatch):
+    made, goes_left = [], curves.bin_goes_left
+    monkeypatch.setattr(curves, "bin_goes_left", lambda *given: made.append(1) or goes_left(*given))
+    lists = {"sizes": np.array([2]), "srch_ids": np.array([1]), "whole": np.array([True])}
+    arrays = {**lists, "row_ids": np.arange(2), "relevance": np.int8([0, 5]), "bins": np.uint8([0, 1])}
+    block = blocks.unpack_block(["x"], Row(**{name: array.tobytes() for name, array in arrays.items()}))
+    stumps = [[Node("x", 1, False, 1, 2), Node(leaf_value=step), Node(leaf_value=0.0)] for step in (-1.0, 2.0)]
+    found = curves._follow_block({"m": stumps}, (block, blocks.Standing({"m": np.zeros(2)}, {}, {})))
+    assert [row["ndcg_sum"] for row in found] == pytest.approx([1 / np.log2(3), 1])
+    assert len(made) == 1
